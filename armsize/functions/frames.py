@@ -29,6 +29,15 @@ def for_each(rows: DataFrame, name: str, values: Iterable[Any]) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
+def for_each_trial(units: DataFrame, name: str, trials: int) -> DataFrame:
+    """Repeat rows, of which each device has few, once for each of many numbered trials.
+
+    Spark sizes tasks by their input and cannot foresee the growth, so the rows are spread first.
+    """
+    spread = units.repartition(units.sparkSession.sparkContext.defaultParallelism, "device_id")
+    return spread.withColumn(name, F.expr(f"explode(sequence(1, {trials:d}))"))
+
+
 def label_rows(rows: DataFrame, name: str, tests: Mapping[Any, Column]) -> DataFrame:
     """Keep a row once for every test that it passes, so that many filters share one scan."""
     passing = rows.where(any_of(tests.values()))
@@ -41,7 +50,7 @@ def label_rows(rows: DataFrame, name: str, tests: Mapping[Any, Column]) -> DataF
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to a ``lookup`` without null keys.
+    """Join ``rows``, where one key may be very frequent, to a ``lookup``. Null keys match.
 
     Adaptive execution splits an oversized partition over many tasks, but only if both sides come
     straight from a shuffle and nothing above relies on the join's partitioning. Next to a grouping

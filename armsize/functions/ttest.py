@@ -49,6 +49,11 @@ def detectable_effect_size(
     return _batched(_effect_size, first_arm, alpha, power, ratio, sides)
 
 
+def two_sided_p_value(t: Column, freedom: Column) -> Column:
+    """The chance of a statistic at least this far from 0 when there is no difference."""
+    return _batched(lambda t, freedom: 2 * _tail(np.abs(t), freedom, np.zeros_like(t)), t, freedom)
+
+
 def _batched(solve: Callable[..., np.ndarray], *columns: Column) -> Column:
     def on_batch(inputs: pd.DataFrame) -> pd.Series:
         values = inputs.to_numpy(dtype=float)

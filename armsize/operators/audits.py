@@ -31,7 +31,9 @@ def event_health(events: DataFrame, window: AnalysisWindow) -> DataFrame:
     return _daily_health(events, window, "ts", "date", flawed, ["device_id", "event_id"])
 
 
-def reconcile_daily_hourly(daily: DataFrame, hourly: DataFrame, window: AnalysisWindow) -> DataFrame:
+def reconcile_daily_hourly(
+    daily: DataFrame, hourly: DataFrame, window: AnalysisWindow
+) -> DataFrame:
     """Per day and platform, the devices that each table has and how their viewing agrees."""
     sides = [
         table.where(in_lookback(time, window)).selectExpr(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback
@@ -13,9 +14,7 @@ from armsize.functions.predicates import all_of, any_of, event_match, meets, mee
 from armsize.operators.events import enrich_events
 from armsize.operators.lifetime import lifetime_peaks
 from armsize.operators.sessions import session_events
-from armsize.settings import AnalysisWindow, Condition, Step, as_tuple
-
-Conditions = Iterable[Condition] | Condition
+from armsize.settings import AnalysisWindow, Condition, Conditions, Step, as_tuple
 
 
 def attribute_cohort(
@@ -31,8 +30,18 @@ def attribute_cohorts(
 ) -> DataFrame:
     """Several named attribute cohorts from one scan, as ``cohort`` and ``device_id``."""
     tests = {name: meets_all(hourly, attributes) for name, attributes in cohorts.items()}
-    labelled = label_rows(hourly.where(in_lookback("hs", window)), "cohort", tests)
-    return labelled.select("cohort", "device_id").distinct()
+    return matching_devices(hourly.where(in_lookback("hs", window)), "cohort", tests)
+
+
+def matching_devices(rows: DataFrame, name: str, tests: Mapping[Any, Column]) -> DataFrame:
+    """Each test's label with the devices that have a row passing it.
+
+    A device is shuffled as one row of flags, however many tests it passes.
+    """
+    flags = {label: f"passed_{i}" for i, label in enumerate(tests)}
+    devices = _device_flags(rows, dict(zip(flags.values(), tests.values())))
+    passed = {label: F.col(flag) for label, flag in flags.items()}
+    return label_rows(devices, name, passed).select(name, "device_id")
 
 
 def threshold_cohort(
@@ -66,15 +75,14 @@ def threshold_cohorts(
 def event_cohort(events: DataFrame, window: AnalysisWindow, steps: Sequence[Step]) -> DataFrame:
     """Devices that took every one of ``steps`` during the lookback, in any order and session."""
     matches = {f"step_{i}": event_match(step) for i, step in enumerate(steps)}
-    return (
-        enrich_events(session_events(events, window))
-        .withColumns(matches)
-        .where(any_of(map(F.col, matches)))
-        .groupBy("device_id")
-        .agg(all_of(map(F.bool_or, matches)).alias("took_all"))
-        .where("took_all")
-        .select("device_id")
-    )
+    devices = _device_flags(enrich_events(session_events(events, window)), matches)
+    return devices.where(all_of(map(F.col, matches))).select("device_id")
+
+
+def _device_flags(rows: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
+    """For each device that passes any test, whether it passes each of them on some row."""
+    passing = rows.where(any_of(tests.values())).withColumns(dict(tests))
+    return passing.groupBy("device_id").agg(*[F.bool_or(flag).alias(flag) for flag in tests])
 
 
 def _peaks(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from armsize.functions.calendar import in_lookback
 from armsize.functions.frames import exprs
 from armsize.functions.statistics import uniform_draw
 from armsize.operators.cuped import cuped_statistics
-from armsize.operators.metrics import Metric, resolve_metrics
+from armsize.operators.metrics import Metrics, resolve_metrics
 from armsize.operators.regression import cross_fitted, least_squares
 from armsize.operators.units import wide_units
 from armsize.operators.viewing import device_days, device_outcomes, hours_where
@@ -35,7 +35,7 @@ _HISTORY_FEATURES = {
 }
 
 
-def compare_covariates(panel: DataFrame, metrics: Iterable[Metric | str]) -> DataFrame:
+def compare_covariates(panel: DataFrame, metrics: Metrics) -> DataFrame:
     """The variance left when each metric is adjusted by the earlier value of each metric."""
     metrics = resolve_metrics(metrics)
     trials = [

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs, lookup_join
 from armsize.functions.statistics import sample_variance
-from armsize.operators.segments import in_segments
+from armsize.operators.segments import in_segments, units_in_segments
 from armsize.storage import snapshot
 from armsize.vocabulary import REPORTED_PLATFORMS
 
 _MOMENTS = (
-    "count(DISTINCT device_id) AS size",
     "count(*) AS units",
     "count(x) AS covariate_units",
     "count(y) AS result_units",
@@ -57,16 +56,19 @@ SUMMARY_COLUMNS = (
 )
 
 
-def cuped_statistics(units: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the fit and the mean and deviation of the raw and the adjusted result.
+def cuped_statistics(
+    units: DataFrame, by: Sequence[str], size: str = "count(DISTINCT device_id)"
+) -> DataFrame:
+    """Per group, its ``size``, the fit, and the mean and deviation of raw and adjusted results.
 
     The adjusted figures follow from the group's moments, so one aggregate replaces fitting, joining
     the fit back and aggregating again. A group's rows never meet in one task.
     """
+    variances = [sample_variance(name).alias(f"{name}_variance") for name in "xy"]
     moments = (
-        units.selectExpr(*by, "device_id", "metric_covariate AS x", "metric_result AS y")
+        units.withColumnsRenamed({"metric_covariate": "x", "metric_result": "y"})
         .groupBy(*by)
-        .agg(*exprs(*_MOMENTS), *[sample_variance(v).alias(f"{v}_variance") for v in "xy"])
+        .agg(*exprs(f"{size} AS size", *_MOMENTS), *variances)
     )
     return moments.selectExpr("*", *_ADJUSTMENT).select(*by, *FIT_COLUMNS, *SUMMARY_COLUMNS)
 
@@ -96,7 +98,8 @@ def cuped_summary(
     ``size`` counts distinct devices, while means and deviations are taken over units.
     """
     keys = [*by, "metric_name"]
-    statistics = cuped_statistics(in_segments(units, platforms), [*keys, "segment"])
+    segmented = units_in_segments(units, keys, platforms)
+    statistics = cuped_statistics(segmented, [*keys, "segment"], size="count_if(counts_device)")
     return statistics.selectExpr(*keys, "segment AS platform", *SUMMARY_COLUMNS)
 
 

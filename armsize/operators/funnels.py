@@ -7,13 +7,13 @@ and the last B. These *marks* are minima and maxima, so they fold along with the
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from armsize.functions.calendar import whole_seconds
+from armsize.functions.calendar import in_lookback, whole_seconds
 from armsize.functions.events import event_order, is_activity
 from armsize.functions.frames import exprs, lookup_join
 from armsize.functions.predicates import event_match, meets_all
@@ -28,7 +28,7 @@ from armsize.operators.sessions import (
     slice_spans,
     time_slice,
 )
-from armsize.settings import AnalysisWindow, Condition, Funnel
+from armsize.settings import AnalysisWindow, Conditions, Funnel
 
 MARKS: Folds = {
     "first_a": "min",
@@ -42,6 +42,12 @@ MARKS: Folds = {
 _SESSION = ("device_id", "session_num")
 
 
+def funnel_events(events: DataFrame, attributes: Conditions = ()) -> DataFrame:
+    """The enriched events that form sessions. Removing some by ``attributes`` can split one."""
+    enriched = enrich_events(session_events(events))
+    return enriched.where(meets_all(enriched, attributes))
+
+
 def mark_steps(events: DataFrame, is_a: Column, is_b: Column) -> DataFrame:
     """Make each event a span with its :data:`MARKS`. One event can be both steps."""
     order, ts = event_order(), F.col("ts")
@@ -83,17 +89,10 @@ def completing_devices(
 
 
 def funnel_cohort(
-    events: DataFrame,
-    window: AnalysisWindow,
-    funnel: Funnel,
-    attributes: Iterable[Condition] | Condition = (),
+    events: DataFrame, window: AnalysisWindow, funnel: Funnel, attributes: Conditions = ()
 ) -> DataFrame:
-    """Active devices that complete ``funnel`` during the lookback.
-
-    ``attributes`` remove events before sessions form, so they can also split a session.
-    """
-    recent = enrich_events(session_events(events, window))
-    marked = mark_funnel(recent.where(meets_all(recent, attributes)), funnel)
+    """Active devices that complete ``funnel`` in the lookback, on events with ``attributes``."""
+    marked = mark_funnel(funnel_events(events.where(in_lookback("ts", window)), attributes), funnel)
     return completing_devices(marked, funnel.gap, funnel.limit_seconds)
 
 
@@ -103,7 +102,7 @@ def funnel_flags(events: DataFrame, funnel: Funnel) -> DataFrame:
     Adds ``session_num``; ``has_condition1``, ``has_condition2`` and ``has_condition1_condition2``
     for an A, a B, and a B at or after the first A; and the times of the first A and first B so far.
     """
-    events = enrich_events(session_events(events))
+    events = funnel_events(events)
     placed = events.withColumns({"slice": time_slice("ts", funnel.gap), "place": event_order()})
     return lookup_join(placed, _session_marks(events, placed, funnel), SLICE_KEY).select(
         *events.columns,
@@ -154,7 +153,7 @@ def session_summary(flags: DataFrame, limit_seconds: int) -> DataFrame:
 
 def quick_completers(summary: DataFrame, max_steps: int) -> DataFrame:
     """Devices with sessions that get from A to B within ``max_steps`` events, and their fewest."""
-    quick = summary.where(F.col("has_both_conditions") & (F.col("condition_difference") <= max_steps))
+    quick = summary.where("has_both_conditions").where(F.col("condition_difference") <= max_steps)
     return quick.groupBy("device_id").agg(
         *exprs("count(*) AS sessions", "min(condition_difference) AS fewest_steps")
     )

@@ -6,14 +6,14 @@ sees them, so a window holds at most one row for each day of the history.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.operators.events import measure_names
-from armsize.operators.membership import restrict
+from armsize.operators.membership import for_cohort
 from armsize.settings import InvalidSettings
 
 HISTORY_KEY = ("device_id", "platform_type", "platform")
@@ -49,12 +49,8 @@ def lifetime_peaks(
     negative, so the peak can lie above the final total.
     """
     days = _day_totals(daily, peaks, cohort).repartition("device_id")
-    return peaks_of(days, list(peaks))
-
-
-def peaks_of(days: DataFrame, columns: Sequence[str]) -> DataFrame:
-    running = days.withColumns({name: running_total(name) for name in columns})
-    return running.groupBy("device_id").agg(*[F.max(name).alias(name) for name in columns])
+    running = days.withColumns({name: running_total(name) for name in peaks})
+    return running.groupBy("device_id").agg(*[F.max(name).alias(name) for name in peaks])
 
 
 def _day_totals(
@@ -66,4 +62,4 @@ def _day_totals(
         for name, (measure, through) in totals.items()
     ]
     history = daily.where(F.col("ds") <= max(through for _, through in totals.values()))
-    return restrict(history.groupBy(*HISTORY_KEY, "ds").agg(*sums), cohort)
+    return for_cohort(cohort, lambda keep: keep(history).groupBy(*HISTORY_KEY, "ds").agg(*sums))

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs, union_all
 from armsize.storage import snapshot
 
+RowFilter = Callable[[DataFrame], DataFrame]
 
-def restrict(rows: DataFrame, cohort: DataFrame | None) -> DataFrame:
-    """Keep the rows of the cohort's devices; all rows without a cohort.
+_BYTES_PER_ID = 8
 
-    Pass rows that are already aggregated. The cohort's size is measured first: a small one is
-    broadcast, and Spark then moves the filter below the aggregate to the scan. A large one is
-    joined by shuffle above the aggregate, where even the busiest device has few rows left.
+
+def for_cohort(cohort: DataFrame | None, reduce: Callable[[RowFilter], DataFrame]) -> DataFrame:
+    """The cohort's part of a result that ``reduce`` builds per device; all of it without a cohort.
+
+    ``reduce`` is given a filter to apply to each table that it reads. The cohort is counted first.
+    If it fits a broadcast, that filter drops the other devices at the scan. If not, raw rows pass
+    and the cohort is joined to the reduced result, in which even the busiest device has few rows.
     """
     if cohort is None:
-        return rows
+        return reduce(lambda rows: rows)
     members = snapshot(cohort.select("device_id"), "cohort")
-    return rows.join(members, "device_id", "left_semi").select(*rows.columns)
+    if members.count() * _BYTES_PER_ID <= _broadcast_limit(members.sparkSession):
+        return reduce(lambda rows: rows.join(F.broadcast(members), "device_id", "left_semi"))
+    return reduce(lambda rows: rows).join(members, "device_id", "left_semi")
 
 
 def intersect_cohorts(cohorts: Sequence[DataFrame]) -> DataFrame:
@@ -79,9 +86,16 @@ def overlap(members: DataFrame, label: str, group: str) -> DataFrame:
     )
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit on a broadcast, in bytes. It is negative if broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def _leading_memberships(cohorts: Sequence[DataFrame]) -> DataFrame:
     """Per device, ``stages``: how many of the cohorts hold it before the first that does not."""
-    numbered = [cohort.selectExpr("device_id", f"{i} AS cohort") for i, cohort in enumerate(cohorts)]
+    numbered = [each.selectExpr("device_id", f"{i} AS cohort") for i, each in enumerate(cohorts)]
     misses = " ".join(f"WHEN NOT bool_or(cohort = {i}) THEN {i}" for i in range(len(cohorts)))
     stages = f"CASE {misses} ELSE {len(cohorts)} END AS stages"
     return union_all(numbered).groupBy("device_id").agg(*exprs(stages))

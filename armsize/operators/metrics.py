@@ -1,21 +1,19 @@
-"""The metrics that a test can be sized for, and their daily values."""
+"""The metrics that a test can be sized for."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 
-from armsize.functions.calendar import in_first_week
-from armsize.functions.predicates import all_of
-from armsize.operators.panel import VISITOR_DAY
 from armsize.settings import InvalidSettings, as_tuple
 
 COLLECTION_METHODS = ("SUM", "MAX", "AVG", "SUMGREATERTHAN")
 SECONDS_PER_HOUR = 3600
 DAILY_CAP_HOURS = 4
+NAME_DASHES = "--?"
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,10 +51,15 @@ class Metric:
             )
         if self.merge_first_views not in (None, "SUM", "MAX"):
             raise InvalidSettings("first views can be merged only by SUM or MAX")
+        if self.merge_first_views and self.daily_cap is not None:
+            raise InvalidSettings("a metric can merge first views or have a daily cap, not both")
         if not self.divisor > 0:
             raise InvalidSettings("the divisor must be positive")
 
 
+Metrics = Iterable[Metric | str] | Metric | str
+
+
 def viewing_hours(label: str, **options: object) -> Metric:
     """Hours viewed on demand and live. The value is null if either part is."""
     return Metric(label, _VIEWED, divisor=SECONDS_PER_HOUR, **options)
@@ -102,10 +105,10 @@ METRICS = {
 
 def name_key(name: str) -> str:
     """The form in which metric names compare: ``--``, ``-`` and ``_`` are all the same."""
-    return "_".join(part for piece in name.split("--") for part in piece.split("-"))
+    return re.sub(NAME_DASHES, "_", name)
 
 
-def resolve_metrics(wanted: Iterable[Metric | str] | Metric | str) -> list[Metric]:
+def resolve_metrics(wanted: Metrics) -> list[Metric]:
     """Look up built-in names and pass custom metrics through. Asking twice changes nothing."""
     built_in = {name_key(name): metric for name, metric in METRICS.items()}
     by_label: dict[str, Metric] = {}
@@ -118,59 +121,3 @@ def resolve_metrics(wanted: Iterable[Metric | str] | Metric | str) -> list[Metri
     if not by_label:
         raise InvalidSettings("at least one metric is needed")
     return list(by_label.values())
-
-
-def score_panel(panel: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Add ``kept_<i>`` and the undivided ``value_<i>`` of each metric to every panel row.
-
-    Metrics stand side by side so that any number of them costs one pass. The windows run on the
-    summed panel and span one day of one device on one platform, usually a single row.
-    """
-    plain, capped, merged = {}, {}, {}
-    for i, metric in enumerate(metrics):
-        kept, value = f"kept_{i}", f"value_{i}"
-        plain[kept] = _keeps(metric)
-        plain[value] = F.when(plain[kept], _column(metric.value).cast("double"))
-        if metric.daily_cap is not None:
-            capped[value] = _capped_day_total(value, metric.daily_cap * metric.divisor)
-        if metric.merge_first_views:
-            alike = Window.partitionBy(*VISITOR_DAY, "first_exposure_ds")
-            merged[value] = F.expr(f"{metric.merge_first_views}({value})").over(alike)
-            merged[kept] = F.col(kept) & (F.row_number().over(alike.orderBy(F.desc(kept))) == 1)
-    return panel.withColumns(plain).withColumns(capped).withColumns(merged)
-
-
-def metric_values(panel: DataFrame, metrics: Iterable[Metric | str]) -> DataFrame:
-    """The daily values of the metrics in long form: one row per metric and panel row it keeps."""
-    metrics = resolve_metrics(metrics)
-    values = [
-        F.struct(
-            F.lit(metric.label).alias("metric_name"),
-            F.lit(metric.collect).alias("metric_collection_method"),
-            F.expr(f"value_{i} / {metric.divisor} AS metric_value"),
-            F.expr(f"kept_{i} AS kept"),
-        )
-        for i, metric in enumerate(metrics)
-    ]
-    return (
-        score_panel(panel, metrics)
-        .select(*VISITOR_DAY, F.inline(F.array(*values)))
-        .where("kept")
-        .select("metric_name", "metric_collection_method", *VISITOR_DAY, "metric_value")
-    )
-
-
-def _column(expression: Column | str) -> Column:
-    return F.expr(expression) if isinstance(expression, str) else expression
-
-
-def _keeps(metric: Metric) -> Column:
-    tests = [] if metric.row_filter is None else [_column(metric.row_filter)]
-    if metric.first_week_of:
-        tests.append(in_first_week(metric.first_week_of))
-    return all_of(tests)
-
-
-def _capped_day_total(value: str, cap: float) -> Column:
-    total = f"sum({value}) OVER (PARTITION BY device_id, ds, platform, first_exposure_ds)"
-    return F.expr(f"if({total} > {cap}D, {cap}D, {total})")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback
 from armsize.functions.events import platform_type
-from armsize.functions.frames import exprs, label_rows
+from armsize.functions.frames import exprs, label_rows, lookup_join
 from armsize.functions.predicates import any_of
 from armsize.settings import AnalysisWindow
 from armsize.vocabulary import MEASURES
@@ -57,7 +57,7 @@ def with_revenue(panel: DataFrame, revenue: DataFrame, *windows: AnalysisWindow)
     Platforms are not matched, so a device on two platforms gets the day's amount on both. Without
     advertising rows, impressions are 0 and revenue is null. Revenue on idle days is dropped.
     """
-    joined = panel.join(day_revenue(revenue, *windows), ["device_id", "ds"], "left")
+    joined = lookup_join(panel, day_revenue(revenue, *windows), ["device_id", "ds"], "left")
     impressions = F.expr("double(coalesce(ad_impression_total_count, 0))")
     return joined.withColumn("ad_impression_total_count", impressions)
 

@@ -22,7 +22,9 @@ def attribute_values(rows: DataFrame, attributes: Sequence[str], keep: Sequence[
     return rows.unpivot(list(keep), list(attributes), "attribute", "attribute_value")
 
 
-def audience_sizes(hourly: DataFrame, window: AnalysisWindow, attributes: Sequence[str]) -> DataFrame:
+def audience_sizes(
+    hourly: DataFrame, window: AnalysisWindow, attributes: Sequence[str]
+) -> DataFrame:
     """Estimated devices for each value of each attribute, overall and per platform type.
 
     A device repeats its attributes hour after hour, so repeats are removed before rows multiply.
@@ -50,7 +52,8 @@ def rolling_reach(daily: DataFrame, window_days: Sequence[int]) -> DataFrame:
     cells = daily.groupBy("ds", "platform", "platform_type").agg(
         F.hll_sketch_agg("device_id", SKETCH_BITS).alias("sketch")
     )
-    days = in_segments(cells).groupBy("segment", "ds").agg(F.hll_union_agg("sketch").alias("sketch"))
+    union = F.hll_union_agg("sketch").alias("sketch")
+    days = in_segments(cells).groupBy("segment", "ds").agg(union)
     trailing = "PARTITION BY segment ORDER BY unix_date(ds) RANGE {} PRECEDING"
     estimates = [
         f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({trailing.format(n - 1)})) AS `{n}`"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import after_exposure, in_lookback
-from armsize.functions.frames import exprs, label_rows
+from armsize.functions.frames import exprs, for_each_trial, label_rows
 from armsize.functions.statistics import uniform_draw
 from armsize.operators.cuped import cuped_statistics, scale_observations
 from armsize.operators.segments import in_segments
@@ -58,22 +58,24 @@ def bootstrap_sizes(
     members = in_segments(exposed, platforms=()).select("segment", "device_id").distinct()
     results = members.join(device_outcomes(device_days(exposed), window), "device_id")
     moments = _resample_moments(results, resamples).where(F.col("devices") >= least_devices)
-    sizes = required_sample(with_design(moments, design), "mean", "deviation")
+    # The size rises with deviation over mean, so only that ratio's two percentiles are solved.
     tail = (1 - confidence) / 2
-    return sizes.groupBy(F.col("segment").alias("platform"), "devices").agg(
-        F.percentile("first_arm", tail).alias("sample_low"),
-        F.percentile("first_arm", 1 - tail).alias("sample_high"),
+    noise = F.expr("nullif(try_divide(deviation, mean), 0)")
+    ends = (
+        moments.groupBy("segment", "devices")
+        .agg(F.percentile(noise, [tail, 1 - tail]).alias("noise"))
+        .selectExpr("segment AS platform", "devices", "explode_outer(noise) AS noise")
+    )
+    sizes = required_sample(with_design(ends, design), mean="1", deviation="noise")
+    return sizes.groupBy("platform", "devices").agg(
+        *exprs("min(first_arm) AS sample_low", "max(first_arm) AS sample_high")
     )
 
 
 def _resample_moments(results: DataFrame, resamples: int) -> DataFrame:
-    # Rows are about to multiply, which Spark cannot foresee when it sizes the tasks.
-    tasks = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(tasks, 4 * results.sparkSession.sparkContext.defaultParallelism)
+    units = results.selectExpr("segment", "device_id", "metric_result AS y")
     drawn = (
-        results.selectExpr("segment", "device_id", "metric_result AS y")
-        .repartition(tasks, "device_id", "segment")
-        .withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
+        for_each_trial(units, "resample", resamples)
         .withColumn("draw", uniform_draw("bootstrap", "device_id", "resample"))
         .withColumn("times", _poisson_count("draw"))
     )

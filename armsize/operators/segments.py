@@ -16,9 +16,31 @@ def in_segments(rows: DataFrame, platforms: Sequence[str] = REPORTED_PLATFORMS)
     Those are ``ALL``, its platform type if it has one, and its platform if that is listed.
     """
     listed = F.when(F.col("platform").isin(*platforms), F.col("platform")) if platforms else None
-    levels = {"overall": "ALL", "platform_type": F.col("platform_type"), "platform": listed}
-    segments = [
-        F.struct(F.lit(level).alias("level"), F.lit(segment).cast("string").alias("segment"))
-        for level, segment in levels.items()
-    ]
-    return rows.select("*", F.inline(F.array(*segments))).where("segment IS NOT NULL")
+    levels = "'overall', 'ALL', 'platform_type', platform_type, 'platform', listed_platform"
+    return (
+        rows.withColumn("listed_platform", F.lit(listed).cast("string"))
+        .selectExpr(*rows.columns, f"stack(3, {levels}) AS (level, segment)")
+        .where("segment IS NOT NULL")
+    )
+
+
+def units_in_segments(
+    units: DataFrame, by: Sequence[str], platforms: Sequence[str] = REPORTED_PLATFORMS
+) -> DataFrame:
+    """Like :func:`in_segments`, with ``counts_device`` on one unit of each device in a segment.
+
+    Counting that flag gives the distinct devices at a fraction of the cost of a distinct aggregate,
+    which would carry every other aggregate through a hash table with a row per device.
+    """
+    device = ", ".join(["device_id", *by])
+    numbered = units.selectExpr(
+        "*",
+        f"row_number() OVER (PARTITION BY {device} ORDER BY platform) AS in_device",
+        f"rank() OVER (PARTITION BY {device} ORDER BY platform) AS platform_from",
+        f"row_number() OVER (PARTITION BY {device}, platform_type ORDER BY platform) AS in_type",
+    )
+    counts_device = """CASE level WHEN 'overall' THEN in_device = 1
+                                  WHEN 'platform' THEN in_device = platform_from
+                                  ELSE in_type = 1 END AS counts_device"""
+    segmented = in_segments(numbered, platforms)
+    return segmented.selectExpr(*units.columns, "level", "segment", counts_device)

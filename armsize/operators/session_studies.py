@@ -10,58 +10,51 @@ from pyspark.sql import functions as F
 
 from armsize.functions.calendar import microseconds
 from armsize.functions.events import event_order
-from armsize.functions.frames import exprs, for_each, union_all
-from armsize.operators.events import enrich_events
-from armsize.operators.funnels import MARKS, mark_funnel
+from armsize.functions.frames import exprs
+from armsize.operators.funnels import MARKS, funnel_events, mark_funnel
 from armsize.operators.sessions import (
     as_spans,
     fold_spans,
-    merge_into_sessions,
     number_spans,
     session_events,
     slice_spans,
 )
 from armsize.settings import SESSION_GAP, Funnel
 
+_IN_ORDER = "PARTITION BY device_id ORDER BY slice"
+_SO_FAR = f"{_IN_ORDER} ROWS UNBOUNDED PRECEDING"
+_EARLIER = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def gap_sensitivity(events: DataFrame, funnel: Funnel, gap_minutes: Sequence[int]) -> DataFrame:
     """Per gap: the number and size of sessions, and the devices completing ``funnel`` at any speed.
 
-    A wider gap only ever joins sessions, so events are read once, for the narrowest gap, and its
-    sessions are merged again for the others without another shuffle.
+    Slices of the narrowest gap suit all wider ones too, and the gaps differ only in which pauses
+    between slices open a session. So all of them are judged side by side, in one ordered pass.
     """
-    folds = {**MARKS, "session_rows": "sum"}
-    marked = mark_funnel(enrich_events(session_events(events)), funnel)
-    narrowest = timedelta(minutes=min(gap_minutes))
-    finest = merge_into_sessions(marked.withColumn("session_rows", F.lit(1)), narrowest, folds)
-    numbered = number_spans(
-        for_each(finest, "gap_minutes", gap_minutes),
-        F.expr("make_dt_interval(0, 0, gap_minutes)"),
-        by=["gap_minutes"],
-    )
-    devices = (
-        fold_spans(numbered, ["gap_minutes", "device_id", "session_num"], folds)
-        .groupBy("gap_minutes", "device_id")
-        .agg(
-            F.sum(microseconds("last_ts") - microseconds("first_ts")).alias("length"),
-            *exprs(
-                "count(*) AS sessions",
-                "count_if(session_rows = 1) AS single",
-                "max(session_rows) AS largest",
-                "bool_or(last_b >= first_a) AS completes",
-            ),
+    spans = _spans_with_pauses(events, funnel, timedelta(minutes=min(gap_minutes)))
+    starts, per_device, reports = [], [], []
+    for gap in gap_minutes:
+        joined = f"<= {gap * 60_000_000}"
+        opens, closes = (f"({pause} {joined}) IS NOT TRUE" for pause in ("pause", "next_pause"))
+        starts.append(f"max(if({opens}, rows_before, NULL)) OVER ({_SO_FAR}) AS start_{gap}")
+        per_device += [
+            f"count_if({opens}) AS sessions_{gap}",
+            f"count_if({opens} AND {closes} AND span_rows = 1) AS single_{gap}",
+            f"max(rows_before + span_rows - start_{gap}) AS largest_{gap}",
+            f"sum(ends - begins + if({opens}, 0, pause)) / 1e6 AS seconds_{gap}",
+            f"bool_or(completes_alone OR latest_a >= start_{gap}) AS completes_{gap}",
+        ]
+        reports.append(
+            f"""struct({gap} AS gap_minutes,
+                       coalesce(sum(sessions_{gap}), 0) AS sessions,
+                       coalesce(sum(single_{gap}), 0) AS single_row_sessions,
+                       coalesce(max(largest_{gap}), 0) AS largest_session_rows,
+                       sum(seconds_{gap}) / sum(sessions_{gap}) AS mean_seconds,
+                       count_if(completes_{gap}) AS funnel_devices)"""
         )
-    )
-    every_gap = for_each(events.sparkSession.range(1, numPartitions=1), "gap_minutes", gap_minutes)
-    return union_all([devices, every_gap]).groupBy("gap_minutes").agg(
-        *exprs(
-            "coalesce(sum(sessions), 0) AS sessions",
-            "coalesce(sum(single), 0) AS single_row_sessions",
-            "coalesce(max(largest), 0) AS largest_session_rows",
-            "sum(length / 1e6) / sum(sessions) AS mean_seconds",
-            "count_if(completes) AS funnel_devices",
-        )
-    )
+    devices = spans.selectExpr("*", *starts).groupBy("device_id").agg(*exprs(*per_device))
+    return devices.agg(F.array(*exprs(*reports)).alias("gaps")).select(F.inline("gaps"))
 
 
 def pair_reach(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -93,3 +86,32 @@ def pair_reach(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .where("pre_event <> primary_event")
         .withColumn("completion_rate", F.expr("sessions / pre_sessions"))
     )
+
+
+def _spans_with_pauses(events: DataFrame, funnel: Funnel, gap: timedelta) -> DataFrame:
+    """Each slice with the pauses around it, in microseconds, and its device's rows before it.
+
+    On a slice with a primary step, ``latest_a`` is ``rows_before`` of the last earlier slice that
+    has an earlier step. The two complete the funnel if no session opens between them.
+    """
+    marked = mark_funnel(funnel_events(events), funnel)
+    folds = {**MARKS, "span_rows": "sum"}
+    spans = slice_spans(marked.withColumn("span_rows", F.lit(1)), gap, folds)
+    timed = spans.withColumns({"begins": microseconds("first_ts"), "ends": microseconds("last_ts")})
+    paused = timed.selectExpr(
+        "device_id",
+        "slice",
+        "begins",
+        "ends",
+        "span_rows",
+        "first_a IS NOT NULL AS has_a",
+        "last_b IS NOT NULL AS has_b",
+        "last_b >= first_a AS completes_alone",
+    ).selectExpr(
+        "*",
+        f"begins - lag(ends) OVER ({_IN_ORDER}) AS pause",
+        f"lead(begins) OVER ({_IN_ORDER}) - ends AS next_pause",
+        f"sum(span_rows) OVER ({_SO_FAR}) - span_rows AS rows_before",
+    )
+    latest_a = f"if(has_b, max(if(has_a, rows_before, NULL)) OVER ({_EARLIER}), NULL)"
+    return paused.withColumn("latest_a", F.expr(latest_a))

@@ -112,12 +112,10 @@ def _split_ties(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     instant = ["device_id", "ts"]
     details = [F.max_by(c, "event_id").alias(c) for c in events.columns if c not in instant]
-    closing = events.groupBy(*instant).agg(*details)
-    crowded = (
-        events.groupBy(*instant)
-        .agg(*exprs("max(event_id) AS closing_id", "count(*) AS tied_rows"))
-        .where("tied_rows > 1")
-    )
+    instants = events.groupBy(*instant).agg(*details, F.count("*").alias("tied_rows"))
+    # Both uses test the count, so Spark prunes them alike and runs the aggregate's shuffle once.
+    closing = instants.where("tied_rows > 0").drop("tied_rows")
+    crowded = instants.where("tied_rows > 1").selectExpr(*instant, "event_id AS closing_id")
     others = (
         lookup_join(events, crowded, instant)
         .groupBy(*events.columns)

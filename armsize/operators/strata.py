@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_days
 from armsize.functions.frames import exprs
+from armsize.functions.statistics import sample_variance
 from armsize.operators.metrics import SECONDS_PER_HOUR
 from armsize.settings import AnalysisWindow
 from armsize.storage import snapshot
@@ -35,6 +36,35 @@ def behaviour_strata(daily: DataFrame, window: AnalysisWindow, strata: int = 6)
     return k_means(devices, list(_LEVELS), strata).withColumnRenamed("cluster", "stratum")
 
 
+def stratified_spread(outcomes: DataFrame, strata: DataFrame) -> DataFrame:
+    """The mean of ``metric_result`` and its deviation, one row per ``method`` of assigning arms.
+
+    Assigning ``at_random`` faces all of the variance, and ``within_strata`` only the part inside
+    the strata. Devices without earlier behaviour form one more stratum.
+    """
+    groups = (
+        outcomes.join(strata.select("device_id", "stratum"), "device_id", "left")
+        .groupBy("stratum")
+        .agg(*exprs("count(*) AS n", "avg(metric_result) AS y"), sample_variance("metric_result"))
+        .toDF("stratum", "n", "y", "variance")
+    )
+    pooled = groups.agg(
+        *exprs(
+            "double(sum(n)) AS observations",
+            "sum(n * y) / sum(n) AS mean",
+            "coalesce(sum((n - 1) * variance), 0) AS inside",
+            "sum(n * y * y) - pow(sum(n * y), 2) / sum(n) AS across",
+            "min(y) < max(y) AS differ",
+            "count(*) AS strata",
+        )
+    )
+    overall = "inside + if(differ, greatest(across, 0), 0)"
+    methods = f"""stack(2,
+        'at_random', sqrt(try_divide({overall}, observations - 1)),
+        'within_strata', sqrt(try_divide(inside, observations - strata))) AS (method, deviation)"""
+    return pooled.where("strata > 0").selectExpr("observations", "mean", methods)
+
+
 def k_means(
     points: DataFrame,
     axes: Sequence[str],

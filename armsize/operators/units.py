@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs
-from armsize.operators.metrics import Metric, resolve_metrics, score_panel
+from armsize.operators.daily_values import (
+    CAPPED_DAY,
+    add_up,
+    capped,
+    merge_first_views,
+    tally_panel,
+)
+from armsize.operators.metrics import Metric, Metrics, resolve_metrics
 from armsize.settings import PERIOD_DAYS
 
 UNIT_KEY = ("first_exposure_ds", "device_id", "platform", "platform_type")
@@ -18,9 +25,7 @@ _AFTER = "ds >= first_exposure_ds"
 _ACROSS_TYPES = "OVER (PARTITION BY device_id, platform, first_exposure_ds)"
 
 
-def unit_metrics(
-    panel: DataFrame, metrics: Iterable[Metric | str] | Metric | str, before_days: int = PERIOD_DAYS
-) -> DataFrame:
+def unit_metrics(panel: DataFrame, metrics: Metrics, before_days: int = PERIOD_DAYS) -> DataFrame:
     """One row per unit and metric, with ``metric_result`` and ``metric_covariate``.
 
     The result collects the days from exposure on; a device seen only earlier has result 0, or null
@@ -49,38 +54,60 @@ def wide_units(
 ) -> DataFrame:
     """One row per unit, with ``kept_<i>``, ``result_<i>`` and ``covariate_<i>`` for each metric.
 
-    Days are folded with partial aggregates first, so even the busiest device arrives at the last
-    shuffle as one row per platform and type. That shuffle is by device, which later joins on the
-    device and counts of distinct devices reuse.
+    Rows are folded with partial aggregates first, so even the busiest device arrives at the last
+    shuffle as one row per platform and type, or one per day of those if a metric is capped. That
+    shuffle is by device, which later joins and windows on the device reuse.
     """
-    partials, finals = [], []
-    for i, metric in enumerate(metrics):
-        partials.append(f"bool_or(kept_{i}) AS kept_{i}")
-        finals.append(f"kept_{i}")
-        for name, daily_value in _period_values(i, metric, before_days).items():
-            partials += _partials(name, daily_value, metric)
-            finals.append(f"{_collected(name, metric)} AS {name}")
-    scored = score_panel(panel, [_without_idle_merge(metric) for metric in metrics])
-    typed = scored.groupBy(*UNIT_KEY).agg(*exprs(*partials))
-    return typed.repartition("device_id").selectExpr(*UNIT_KEY, *finals)
-
-
-def _period_values(i: int, metric: Metric, before_days: int) -> dict[str, str]:
-    """What one panel row adds to the result and to the covariate."""
-    unexposed = "NULL" if metric.collect == "AVG" else "0D"
+    tallies = tally_panel(panel, metrics)
+    # Merging first views changes nothing if the days are then collected in the same way.
+    if any(metric.merge_first_views not in (None, metric.collect) for metric in metrics):
+        tallies = merge_first_views(tallies, metrics)
+    metrics = [replace(metric, merge_first_views=None) for metric in metrics]
     tenured = f"device_first_seen_ts < date_sub(first_exposure_ds, {before_days})"
-    return {
-        f"result_{i}": f"if(kept_{i}, if({_AFTER}, value_{i}, {unexposed}), NULL)",
-        f"covariate_{i}": f"if(kept_{i}, if({_AFTER}, if({tenured}, 0D, NULL), value_{i}), NULL)",
-    }
+    tallies = tallies.withColumn("tenured", F.expr(tenured))
+
+    partials = exprs(*[text for i, metric in enumerate(metrics) for text in _partials(i, metric)])
+    if any(metric.daily_cap is not None for metric in metrics):
+        days = add_up(tallies, [*UNIT_KEY, "ds", "tenured"], metrics).repartition("device_id")
+        typed = _apply_caps(days, metrics).groupBy(*UNIT_KEY).agg(*partials)
+    else:
+        typed = tallies.groupBy(*UNIT_KEY).agg(*partials).repartition("device_id")
+
+    finals = [
+        f"{_collected(name, metric)} AS {name}"
+        for i, metric in enumerate(metrics)
+        for name in (f"result_{i}", f"covariate_{i}")
+    ]
+    return typed.selectExpr(*UNIT_KEY, *[f"kept_{i}" for i in range(len(metrics))], *finals)
 
 
-def _partials(name: str, daily_value: str, metric: Metric) -> list[str]:
-    if metric.collect == "MAX":
-        return [f"max({daily_value}) AS {name}"]
-    if metric.collect == "AVG":
-        return [f"sum({daily_value}) AS {name}", f"count({daily_value}) AS {name}_days"]
-    return [f"sum({daily_value}) AS {name}"]
+def _apply_caps(days: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
+    """Restate tallies as if each of their rows had the capped total of its day as its value."""
+    totals, restated = {}, {}
+    for i, metric in enumerate(metrics):
+        if metric.daily_cap is not None:
+            total, times = f"total_{i}", "1" if metric.collect == "MAX" else f"rows_{i}"
+            totals[total] = F.expr(f"sum(value_{i}) OVER (PARTITION BY {', '.join(CAPPED_DAY)})")
+            restated[f"value_{i}"] = F.expr(f"{capped(total, metric)} * {times}")
+            restated[f"known_{i}"] = F.expr(f"if({total} IS NULL, 0, rows_{i})")
+    return days.withColumns(totals).withColumns(restated)
+
+
+def _partials(i: int, metric: Metric) -> list[str]:
+    """The aggregates that take a metric's tallies to one row per device, platform and type."""
+    fold = "max" if metric.collect == "MAX" else "sum"
+    unexposed = "NULL" if metric.collect == "AVG" else "0D"
+    kept, value = f"rows_{i} > 0", f"value_{i}"
+    partials = [
+        f"bool_or({kept}) AS kept_{i}",
+        f"{fold}(if({kept}, if({_AFTER}, {value}, {unexposed}), NULL)) AS result_{i}",
+        f"{fold}(if({kept}, if({_AFTER}, if(tenured, 0D, NULL), {value}), NULL)) AS covariate_{i}",
+    ]
+    counts = [
+        f"sum(if({_AFTER}, known_{i}, 0)) AS result_{i}_days",
+        f"sum(if({_AFTER}, if(tenured, rows_{i}, 0), known_{i})) AS covariate_{i}_days",
+    ]
+    return partials + counts if metric.collect == "AVG" else partials
 
 
 def _collected(name: str, metric: Metric) -> str:
@@ -91,10 +118,3 @@ def _collected(name: str, metric: Metric) -> str:
         "AVG": f"try_divide({total}, sum({name}_days) {_ACROSS_TYPES})",
         "SUMGREATERTHAN": f"if({total} > 1, 1D, 0D)",
     }[metric.collect]
-
-
-def _without_idle_merge(metric: Metric) -> Metric:
-    """Merging first views changes nothing if days are then collected in the same way."""
-    if metric.merge_first_views == metric.collect:
-        return replace(metric, merge_first_views=None)
-    return metric

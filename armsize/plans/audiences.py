@@ -45,7 +45,9 @@ def attrition_by_stage(sources: Sources, audience: Audience, window: AnalysisWin
     return attrition([active, filtered, eligible, in_panel, exposed])
 
 
-def _recent_cohorts(sources: Sources, audience: Audience, window: AnalysisWindow) -> list[DataFrame]:
+def _recent_cohorts(
+    sources: Sources, audience: Audience, window: AnalysisWindow
+) -> list[DataFrame]:
     cohorts = []
     if audience.funnel:
         cohorts.append(funnel_cohort(sources.events, window, audience.funnel, audience.attributes))

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.operators.cuped import cuped_summary, scale_observations
-from armsize.operators.metrics import resolve_metrics
+from armsize.operators.metrics import Metrics, resolve_metrics
 from armsize.operators.sizing import size_experiments, with_design
 from armsize.operators.units import unit_metrics
-from armsize.plans.experiment import REPORT_COLUMNS, Metrics, metric_panel
+from armsize.plans.experiment import REPORT_COLUMNS, metric_panel
 from armsize.settings import PERIOD_DAYS, AnalysisWindow, Design, InvalidSettings
 from armsize.sources import Sources
 from armsize.storage import StoredTable
@@ -30,7 +30,7 @@ def mondays(first: date, last: date) -> list[date]:
 def weekly_reports(
     sources: Sources, weeks: Sequence[date], metrics: Metrics, design: Design = Design()
 ) -> DataFrame:
-    """The report for all devices as of each Monday. Lookbacks overlap, so the weeks share a scan."""
+    """The report for all devices as of each Monday. The overlapping lookbacks share a scan."""
     units = unit_metrics(metric_panel(sources, metrics, *map(AnalysisWindow, weeks)), metrics)
     statistics = scale_observations(cuped_summary(units, by=["first_exposure_ds"]))
     week_start = F.date_add("first_exposure_ds", PERIOD_DAYS).alias("week_start")
@@ -60,5 +60,6 @@ def backfill_reports(
     stored = history.stamps()
     missing = {week for week in weeks if stored.get(str(week)) != stamp}
     for group in batched(sorted(missing | rerun), weeks_per_pass):
-        history.replace(weekly_reports(sources, group, metrics, design), dict.fromkeys(group, stamp))
+        reports = weekly_reports(sources, group, metrics, design)
+        history.replace(reports, dict.fromkeys(group, stamp))
     return history.read(weeks)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from armsize.functions.calendar import in_lookback
 from armsize.functions.frames import for_each
 from armsize.operators.cuped import cuped_statistics, cuped_summary, scale_observations
-from armsize.operators.membership import restrict
-from armsize.operators.metrics import Metric, resolve_metrics
+from armsize.operators.membership import RowFilter, for_cohort
+from armsize.operators.metrics import Metric, Metrics, resolve_metrics
 from armsize.operators.panel import daily_panel, with_revenue
+from armsize.operators.ratios import ratio_statistics
 from armsize.operators.reach import attribute_values
 from armsize.operators.sizing import (
     SIZE_COLUMNS,
@@ -28,8 +29,6 @@ from armsize.plans.audiences import eligible_devices
 from armsize.settings import AnalysisWindow, Audience, Design
 from armsize.sources import Sources
 
-Metrics = Iterable[Metric | str] | Metric | str
-
 REPORT_COLUMNS = ("metric_name", "platform", *SIZE_COLUMNS)
 
 
@@ -63,8 +62,12 @@ def audience_units(
 ) -> DataFrame:
     """Result and covariate of each metric, for every device and platform of the audience."""
     metrics = resolve_metrics(metrics)
-    units = unit_metrics(metric_panel(sources, metrics, window), metrics, window.before_days)
-    return restrict(units, eligible_devices(sources, audience, window))
+
+    def units(keep: RowFilter) -> DataFrame:
+        panel = metric_panel(sources.filtered(keep), metrics, window)
+        return unit_metrics(panel, metrics, window.before_days)
+
+    return for_cohort(eligible_devices(sources, audience, window), units)
 
 
 def segment_statistics(
@@ -123,3 +126,17 @@ def plan_attribute_values(
     keys = ["metric_name", "attribute", "attribute_value"]
     statistics = scale_observations(cuped_statistics(units, keys))
     return size_experiments(with_design(statistics, design)).select(*keys, *SIZE_COLUMNS)
+
+
+def plan_ratios(
+    sources: Sources,
+    window: AnalysisWindow,
+    ratios: Mapping[str, tuple[Metric | str, Metric | str]],
+    design: Design = Design(),
+) -> DataFrame:
+    """Size a test for all devices on ratios, each a label with its top and bottom metric."""
+    panel = metric_panel(sources, [part for pair in ratios.values() for part in pair], window)
+    scenarios = with_design(scale_observations(ratio_statistics(panel, ratios)), design)
+    figures = ("observations", "ratio_of_totals", "unit_std", "sample_required", "weeks_required")
+    sized = size_experiments(scenarios, "ratio_of_totals", "unit_std")
+    return sized.select("metric_name", "platform", *figures).orderBy("platform", "metric_name")

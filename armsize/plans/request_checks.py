@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from armsize.functions.frames import first_broken
 from armsize.operators.events import enrich_events, measure_names
-from armsize.operators.metrics import METRICS, name_key
+from armsize.operators.metrics import METRICS, NAME_DASHES, name_key
 from armsize.settings import (
     EVENT_ATTRIBUTE_FIELDS,
     NUMBER_FIELDS,
@@ -54,7 +54,7 @@ def check_requests(sources: Sources) -> DataFrame:
     }
     limits = {
         "design": design_limits(requests).values(),
-        "metric": F.regexp_replace("metric", "--?", "_").isin(*map(name_key, METRICS)),
+        "metric": F.regexp_replace("metric", NAME_DASHES, "_").isin(*map(name_key, METRICS)),
         "steps": F.expr(f"{_HAS_PRIMARY} OR NOT {_HAS_EARLIER}"),
         "field": [
             F.expr(unused) | F.array_contains(fields[name], F.col(f"{name}.field"))
@@ -74,7 +74,7 @@ def _offered(fields: Sequence[str], columns: Sequence[str]) -> Column:
 
 def _operands_fit(name: str, number_fields: Sequence[str]) -> Column:
     field, op, operands = f"{name}.field", f"{name}.op", f"{name}.operands"
-    wanted = f"CASE {op} WHEN 'IN' THEN greatest(size({operands}), 1) WHEN 'BETWEEN' THEN 2 ELSE 1 END"
+    wanted = f"if({op} = 'IN', greatest(size({operands}), 1), if({op} = 'BETWEEN', 2, 1))"
     readable = rf"""
         CASE WHEN {field} IN {tuple(number_fields)} THEN text RLIKE r'^{NUMBER_PATTERN}\z'
              WHEN {field} IN {TIMESTAMP_FIELDS} THEN text RLIKE r'^{TIMESTAMP_PATTERN}\z'

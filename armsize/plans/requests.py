@@ -7,10 +7,11 @@ key, so its cost is close to that of a single request.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from itertools import batched
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from armsize.functions.calendar import in_lookback
 from armsize.functions.frames import label_rows, union_all
 from armsize.functions.predicates import all_of, event_match, meets, meets_all
+from armsize.operators.cohorts import matching_devices
 from armsize.operators.cuped import cuped_summary, scale_observations
 from armsize.operators.events import enrich_events
 from armsize.operators.funnels import completing_devices, mark_steps
@@ -75,9 +77,9 @@ class Request:
 
 
 def valid_requests(checked: DataFrame) -> Iterator[Request]:
-    """The settings of the checked requests that have no problem, fetched as they are needed."""
+    """The settings of the checked requests without a problem, fetched in order as needed."""
     valid = checked.where("problem IS NULL").withColumn("as_of", F.col("as_of").cast("string"))
-    return map(Request.from_row, valid.toLocalIterator())
+    return map(Request.from_row, valid.orderBy("request_id").toLocalIterator())
 
 
 def run_saved_requests(
@@ -100,7 +102,8 @@ def run_saved_requests(
     for group in batched(pending, requests_per_pass):
         reports.replace(request_reports(sources, group), {r.request_id: r.stamp for r in group})
 
-    spoiled = [key for key in reports.partitions_of(rejected) if finished.get(key)] if finished else []
+    # A request that an edit has made invalid loses its report.
+    spoiled = [key for key in reports.partitions_of(rejected) if finished.get(key)]
     if spoiled or not reports.exists():
         reports.replace(spark.createDataFrame([], _REPORT_SCHEMA), spoiled)
     return reports.read()
@@ -129,51 +132,50 @@ def request_reports(sources: Sources, requests: Sequence[Request]) -> DataFrame:
     """The reports of a group of requests. Units are computed once per week and metric."""
     metrics = [request.metric for request in requests]
     panel = metric_panel(sources, metrics, *[request.window for request in requests])
-    asks = {
-        request.request_id: (F.col("first_exposure_ds") == request.window.exposure)
-        & (F.col("metric_name") == request.metric.label)
-        for request in requests
-    }
-    units = label_rows(unit_metrics(panel, metrics), "request_id", asks).join(
-        request_members(sources, requests), ["request_id", "device_id"], "left_semi"
-    )
+
+    def asks_for(request: Request) -> Column:
+        same_week = F.col("first_exposure_ds") == request.window.exposure
+        return same_week & (F.col("metric_name") == request.metric.label)
 
     def settings(request: Request) -> Column:
-        values = asdict(request.design) | {"factor": float(sample_factor(sources, request.audience))}
+        factor = float(sample_factor(sources, request.audience))
+        values = {**asdict(request.design), "factor": factor}
         return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
 
-    summary = cuped_summary(units, by=["request_id"])
+    units = unit_metrics(panel, metrics).join(request_members(sources, requests), "device_id")
+    summary = cuped_summary(units.where(_per_request(requests, asks_for)), by=["request_id"])
     scenarios = summary.withColumn("own", _per_request(requests, settings)).select("*", "own.*")
     sized = size_experiments(scale_observations(scenarios, F.col("factor")))
     return sized.select(F.col("request_id").cast("bigint"), *REPORT_COLUMNS)
 
 
-def _per_request(requests: Sequence[Request], value_for) -> Column:
+def _per_request(requests: Sequence[Request], value_for: Callable[[Request], Any]) -> Column:
     """A column that takes, on each row, the value that belongs to the row's request."""
-    request_id = F.col("request_id")
-    return F.coalesce(*[F.when(request_id == r.request_id, value_for(r)) for r in requests])
+    cases = [F.when(F.expr(f"request_id = {r.request_id:d}"), value_for(r)) for r in requests]
+    return F.coalesce(*cases)
 
 
-def _by_request(rows: DataFrame, time_column: str, requests: Sequence[Request]) -> DataFrame:
-    """Each row once for every request whose period and attribute filter it passes."""
-    tests = {
+def _row_tests(rows: DataFrame, time_column: str, requests: Sequence[Request]) -> dict[int, Column]:
+    """For each request, whether a row lies in its period and passes its attribute filter."""
+    return {
         r.request_id: in_lookback(time_column, r.window) & meets_all(rows, r.audience.attributes)
         for r in requests
     }
-    return label_rows(rows, "request_id", tests)
 
 
 def _all_devices(sources: Sources, requests: Sequence[Request]) -> DataFrame:
-    return _by_request(sources.daily, "ds", requests).select("request_id", "device_id").distinct()
+    return matching_devices(sources.daily, "request_id", _row_tests(sources.daily, "ds", requests))
 
 
 def _attribute_devices(sources: Sources, requests: Sequence[Request]) -> DataFrame:
-    return _by_request(sources.hourly, "hs", requests).select("request_id", "device_id").distinct()
+    hourly = sources.hourly
+    return matching_devices(hourly, "request_id", _row_tests(hourly, "hs", requests))
 
 
 def _funnel_devices(sources: Sources, requests: Sequence[Request]) -> DataFrame:
+    events = enrich_events(session_events(sources.events))
     marked = mark_steps(
-        _by_request(enrich_events(session_events(sources.events)), "ts", requests),
+        label_rows(events, "request_id", _row_tests(events, "ts", requests)),
         _per_request(requests, lambda r: event_match(r.audience.funnel.earlier)),
         _per_request(requests, lambda r: event_match(r.audience.funnel.primary)),
     )
@@ -194,5 +196,6 @@ def _apply_thresholds(
     is_tested = F.col("request_id").isin(*[request.request_id for request in tested])
     wanted = {peak(r, t): (t.field, r.window.today) for r in tested for t in r.audience.thresholds}
     peaks = lifetime_peaks(sources.daily, wanted, candidates.where(is_tested))
-    passing = candidates.where(is_tested).join(peaks, "device_id").where(_per_request(tested, passes))
+    with_peaks = candidates.where(is_tested).join(peaks, "device_id")
+    passing = with_peaks.where(_per_request(tested, passes))
     return candidates.where(~is_tested).union(passing.select(*candidates.columns))

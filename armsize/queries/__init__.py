@@ -4,3 +4,24 @@ They hold settings only and leave the work to the operators and jobs, so each is
 start from. Beside each module, a ``_sql`` module states the same results in DuckDB SQL, row by row
 and without any of the shortcuts taken for scale.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query of this package."""
+    modules = [import_module(found.name) for found in iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "folder"]
+    }

@@ -50,7 +50,8 @@ COHORT_SEVERAL_FILTERS = f"""
     INTERSECT ({sql.peak_devices("tvt_sec", ">= 3600")})
     INTERSECT ({sql.peak_devices("visit_total_count", "< 60")})
     INTERSECT ({_RECENT_EVENT_DEVICES} AND {sql.PLAY})
-    INTERSECT ({_RECENT_EVENT_DEVICES} AND event_name = 'PageLoadEvent' AND page_type = 'DETAILS')"""
+    INTERSECT ({_RECENT_EVENT_DEVICES}
+               AND event_name = 'PageLoadEvent' AND page_type = 'DETAILS')"""
 
 COHORT_HALF_WATCHED_TITLES = f"""
     SELECT *, watched_sec / duration_sec AS watched_share

@@ -7,7 +7,8 @@ their results.
 from armsize.queries import sql_parts as sql
 
 _CAPPED_VALUES = sql.stacked(
-    sql.daily_values(str(cap), "SUM", sql.capped_hours(cap), sql.panel()) for cap in (1, 2, 4, 8, 24)
+    sql.daily_values(str(cap), "SUM", sql.capped_hours(cap), sql.panel())
+    for cap in (1, 2, 4, 8, 24)
 )
 
 VIEWING_CAP_SENSITIVITY = f"""

@@ -16,7 +16,8 @@ _DETAILS = "event_name IN ('PageLoadEvent', 'NavigateEvent') AND page_type = 'DE
 
 FUNNEL_EVENT_FLAGS = f"""
     SELECT event_id, device_id, ts, session_num, a_ts IS NOT NULL AS has_condition1,
-           b_ts IS NOT NULL AS has_condition2, completed_ts IS NOT NULL AS has_condition1_condition2,
+           b_ts IS NOT NULL AS has_condition2,
+           completed_ts IS NOT NULL AS has_condition1_condition2,
            a_ts AS ts_condition1, b_ts AS ts_condition2
     FROM ({sql.funnel_progress("event_name = 'PageLoadEvent'", _DETAILS)})"""
 

@@ -11,7 +11,12 @@ from armsize.operators.metrics import METRICS, Metric, ever
 from armsize.operators.panel import event_panel
 from armsize.operators.units import unit_metrics
 from armsize.plans.backfill import backfill_reports, mondays
-from armsize.plans.experiment import plan_attribute_values, plan_experiment, size_report
+from armsize.plans.experiment import (
+    plan_attribute_values,
+    plan_experiment,
+    plan_ratios,
+    size_report,
+)
 from armsize.queries.defaults import (
     AN_HOUR_VIEWED,
     ON_ROKU_OR_AMAZON,
@@ -74,6 +79,12 @@ def plan_custom_revenue_metric(spark: SparkSession, folder: str) -> DataFrame:
     return plan_experiment(Sources.from_folder(spark, folder), WINDOW, metric)
 
 
+def plan_ratio_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Size tests on two ratios of totals: viewing hours per visit, and ads per viewing hour."""
+    ratios = {"hours_per_visit": ("tvt", "visits"), "ads_per_hour": ("ad_impressions", "tvt")}
+    return plan_ratios(Sources.from_folder(spark, folder), WINDOW, ratios)
+
+
 def plan_verification_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Size a test on account verification, which only the sampled event log records."""
     sources = Sources.from_folder(spark, folder)

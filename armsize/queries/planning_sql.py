@@ -77,3 +77,24 @@ def _week_report(monday: date) -> str:
 PLAN_WEEKLY_BACKFILL = sql.stacked(
     _week_report(date(2023, 12, 4) + timedelta(weeks=week)) for week in range(9)
 )
+
+_RATIO_UNITS = sql.stacked(
+    f"""SELECT '{label}' AS metric_name, device_id, platform, platform_type,
+               coalesce(sum(metric_result) FILTER (u.metric_name = '{top}'), 0) AS top,
+               coalesce(sum(metric_result) FILTER (u.metric_name = '{bottom}'), 0) AS bottom
+        FROM ({sql.units(sql.metric_values(top, bottom))}) u GROUP BY 2, 3, 4"""
+    for label, top, bottom in [
+        ("hours_per_visit", "tvt", "visit"),
+        ("ads_per_hour", "ad_impressions", "tvt"),
+    ]
+)
+
+PLAN_RATIO_METRICS = sql.sized(
+    f"""SELECT metric_name, segment AS platform, count(DISTINCT device_id)::DOUBLE AS observations,
+               max(r) AS ratio_of_totals, stddev_samp((top - r * bottom) / scale) AS unit_std
+        FROM (SELECT *, avg(bottom) OVER g AS scale, avg(top) OVER g / nullif(scale, 0) AS r
+              FROM ({sql.segmented(_RATIO_UNITS)}) WINDOW g AS (PARTITION BY metric_name, segment))
+        GROUP BY 1, 2""",
+    "ratio_of_totals",
+    "unit_std",
+)

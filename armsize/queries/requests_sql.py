@@ -51,8 +51,9 @@ PLAN_REQUEST_VALIDATION = f"""
     SELECT request_id, CASE
         WHEN NOT (effect > 0 AND effect <= 1 AND allocation > 0 AND allocation <= 1
                   AND treatments BETWEEN 1 AND 8 AND 0 < alpha AND alpha < power AND power < 1)
-             OR isnan(effect + allocation + alpha + power) THEN 'design'
-        WHEN NOT list_contains({_METRIC_KEYS}, regexp_replace(metric, '--?', '_', 'g')) THEN 'metric'
+            THEN 'design'
+        WHEN NOT list_contains({_METRIC_KEYS}, regexp_replace(metric, '--?', '_', 'g'))
+            THEN 'metric'
         WHEN {_HAS_PRE} AND NOT {_HAS_PRIMARY} THEN 'steps'
         WHEN {_any_fails(_FIELD_OFFERED)} THEN 'field'
         WHEN {_any_fails({name: _fits(name) for name in _CHECKED})} THEN 'comparison' END AS problem
@@ -94,7 +95,8 @@ _REQUEST_EVENTS = f"""
            list_contains(primary_events, event_name)
                AND {_passes("primary_filter", STEP_FIELDS)} AS is_b
     FROM valid JOIN ({sql.ENRICHED_EVENTS}) e ON {_in_period("ts")}
-    WHERE {_HAS_PRIMARY} AND e.device_id IS NOT NULL AND {_passes("attribute_filter", _ON_EVENTS)}"""
+    WHERE {_HAS_PRIMARY} AND e.device_id IS NOT NULL
+      AND {_passes("attribute_filter", _ON_EVENTS)}"""
 
 _REQUEST_PROGRESS = sql.funnel_progress("is_a", "is_b", sql.sessions("true", 30, _REQUEST_EVENTS))
 
@@ -122,8 +124,10 @@ REQUEST_AUDIENCES = f"""
             AND epoch(date_trunc('second', b_ts)) - epoch(date_trunc('second', a_ts))
                 <= coalesce(within_seconds, 999999))
     ), peaks AS (
-        SELECT request_id, device_id, max(running_total)::DECIMAL(30, 9) AS peak, true AS has_history
-        FROM valid JOIN ({_RUNNING_TOTALS}) ON measure = threshold_filter.field AND ds <= as_of::DATE
+        SELECT request_id, device_id, max(running_total)::DECIMAL(30, 9) AS peak,
+               true AS has_history
+        FROM valid
+        JOIN ({_RUNNING_TOTALS}) ON measure = threshold_filter.field AND ds <= as_of::DATE
         GROUP BY 1, 2)
     SELECT request_id, device_id
     FROM candidates JOIN valid USING (request_id) LEFT JOIN peaks USING (request_id, device_id)

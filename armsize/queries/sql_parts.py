@@ -45,7 +45,8 @@ def running_totals(measure: str, days: str = "ds <= DATE '2024-01-30'") -> str:
 
 
 def peaks(measure: str) -> str:
-    return f"SELECT device_id, max(running_total) AS peak FROM ({running_totals(measure)}) GROUP BY 1"
+    totals = running_totals(measure)
+    return f"SELECT device_id, max(running_total) AS peak FROM ({totals}) GROUP BY device_id"
 
 
 def peak_devices(measure: str, test: str) -> str:
@@ -90,7 +91,8 @@ def funnel_devices(a: str, b: str, seconds: int, events: str = sessions()) -> st
 
 def panel(cohort: str | None = None, days: str = lookback("ds")) -> str:
     members = f"AND device_id IN ({cohort})" if cohort else ""
-    return f"SELECT {PANEL_KEY}, {MEASURE_SUMS} FROM device_daily WHERE {days} {members} GROUP BY ALL"
+    return f"""
+        SELECT {PANEL_KEY}, {MEASURE_SUMS} FROM device_daily WHERE {days} {members} GROUP BY ALL"""
 
 
 def advertised(key: str, rows: str = panel()) -> str:
@@ -156,8 +158,9 @@ def metric_values(*labels: str, rows: str = panel()) -> str:
 
 def units(values: str, exposure: str = "DATE '2024-01-15'") -> str:
     def collected(column: str) -> str:
-        return f"""CASE any_value(method) WHEN 'SUM' THEN sum({column}) WHEN 'MAX' THEN max({column})
-                   WHEN 'AVG' THEN avg({column}) ELSE ((sum({column}) > 1) IS TRUE)::DOUBLE END"""
+        return f"""
+            CASE any_value(method) WHEN 'SUM' THEN sum({column}) WHEN 'MAX' THEN max({column})
+                 WHEN 'AVG' THEN avg({column}) ELSE ((sum({column}) > 1) IS TRUE)::DOUBLE END"""
 
     return f"""
         SELECT device_id, platform, unnest(types) AS platform_type, metric_name,
@@ -188,28 +191,36 @@ def adjusted(rows: str, keys: str = "metric_name, segment") -> str:
     """Every unit with its group's ``theta`` and its own adjusted result ``z``."""
     return f"""
         SELECT *, coalesce(y - theta * dx, y) AS z
-        FROM (SELECT *, sum(dx * dy) OVER g / nullif(var_samp(x) OVER g * count(*) OVER g, 0) AS theta
+        FROM (SELECT *, sum(dx * dy) OVER g / nullif(var_samp(x) OVER g * count(*) OVER g, 0)
+                            AS theta
               FROM (SELECT *, x - avg(x) OVER g AS dx, y - avg(y) OVER g AS dy
                     FROM (SELECT *, metric_covariate AS x, metric_result AS y FROM ({rows}))
                     WINDOW g AS (PARTITION BY {keys}))
               WINDOW g AS (PARTITION BY {keys}))"""
 
 
-def sizes(rows: str, keys: str, factor: int = 1) -> str:
+def sized(statistics: str, mean: str, deviation: str) -> str:
     """Sizes for the default design by Guenther's formula (The American Statistician, 1981).
 
     It is within about 1/n of the exact size n, which at a 1% effect is far less than one device.
     """
-    arm = "2 * (2.801581787014 * std_cuped_result / (0.01 * avg_cuped_result)) ** 2 + 0.960364705174"
+    arm = f"2 * (2.801581787014 * {deviation} / (0.01 * {mean})) ** 2 + 1.959963984540 ** 2 / 4"
     return f"""
-        SELECT *, if(avg_cuped_result <> 0 AND std_cuped_result <> 0,
-                     try_cast(round({arm}) AS BIGINT), NULL) AS sample_required,
+        SELECT *, if({mean} <> 0 AND {deviation} <> 0, try_cast(round({arm}) AS BIGINT), NULL)
+                      AS sample_required,
                sample_required / (observations * 0.25) AS weeks_required
-        FROM (SELECT {keys}, count(DISTINCT device_id)::DOUBLE * {factor} AS observations,
-                     avg(z) AS avg_cuped_result, stddev_samp(z) AS std_cuped_result
-              FROM ({adjusted(rows, keys)}) GROUP BY {keys})"""
+        FROM ({statistics})"""
+
+
+def sizes(rows: str, keys: str, factor: int = 1) -> str:
+    statistics = f"""
+        SELECT {keys}, count(DISTINCT device_id)::DOUBLE * {factor} AS observations,
+               avg(z) AS avg_cuped_result, stddev_samp(z) AS std_cuped_result
+        FROM ({adjusted(rows, keys)}) GROUP BY {keys}"""
+    return sized(statistics, "avg_cuped_result", "std_cuped_result")
 
 
 def report(values: str, factor: int = 1, exposure: str = "DATE '2024-01-15'") -> str:
-    sized = sizes(segmented(units(values, exposure)), "metric_name, segment", factor)
-    return f"SELECT metric_name, segment AS platform, * EXCLUDE (metric_name, segment) FROM ({sized})"
+    rows = sizes(segmented(units(values, exposure)), "metric_name, segment", factor)
+    return f"""
+        SELECT metric_name, segment AS platform, * EXCLUDE (metric_name, segment) FROM ({rows})"""

@@ -1,4 +1,4 @@
-"""DuckDB SQL for :mod:`armsize.queries.streams`: each final result, from the whole table at once."""
+"""DuckDB SQL for :mod:`armsize.queries.streams`: each final result, from the whole table."""
 
 from armsize.queries import sql_parts as sql
 
@@ -23,7 +23,8 @@ STREAM_ATTRIBUTE_COHORT = """
     FROM activity_hourly WHERE app_mode = 'KIDS' GROUP BY 1, 2"""
 
 STREAM_LIFETIME_THRESHOLD = f"""
-    SELECT device_id, min(ds) FILTER (running_total >= 3600) AS reached_ds, max(running_total) AS peak
+    SELECT device_id, min(ds) FILTER (running_total >= 3600) AS reached_ds,
+           max(running_total) AS peak
     FROM ({sql.running_totals("tvt_sec", "true")}) GROUP BY device_id HAVING peak >= 3600"""
 
 _DEVICE_DAYS = f"SELECT device_id, ds, {sql.MEASURE_SUMS} FROM device_daily GROUP BY 1, 2"

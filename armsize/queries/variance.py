@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from armsize.functions.calendar import in_lookback
 from armsize.operators import covariates, cuped
+from armsize.operators.calibration import false_positive_rates
 from armsize.operators.forecast import forecast_returns
 from armsize.operators.linkage import design_effects, linked_groups
 from armsize.operators.panel import daily_panel
 from armsize.operators.sampling import sampled_statistics
-from armsize.operators.strata import behaviour_strata
+from armsize.operators.sizing import size_experiments, with_design
+from armsize.operators.strata import behaviour_strata, stratified_spread
+from armsize.operators.viewing import device_days, device_outcomes
 from armsize.plans.experiment import audience_units
 from armsize.queries.defaults import UNCAPPED_TOTALS, WINDOW
+from armsize.settings import Design
 from armsize.sources import Sources
 
 
@@ -35,7 +40,8 @@ def cuped_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def cuped_covariate_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each of four metrics as the covariate of each, to find which cuts variance most."""
-    return covariates.compare_covariates(daily_panel(_daily(spark, folder), WINDOW), UNCAPPED_TOTALS)
+    panel = daily_panel(_daily(spark, folder), WINDOW)
+    return covariates.compare_covariates(panel, UNCAPPED_TOTALS)
 
 
 def cuped_history_length(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +75,22 @@ def viewing_strata(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour_strata(_daily(spark, folder), WINDOW, strata=6)
 
 
+def stratified_sample_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """The devices that a test on capped viewing hours needs with and without those six strata."""
+    daily = _daily(spark, folder).where(in_lookback("ds", WINDOW))
+    outcomes = device_outcomes(device_days(daily), WINDOW)
+    spread = stratified_spread(outcomes, behaviour_strata(daily, WINDOW, strata=6))
+    return size_experiments(with_design(spread, Design()), "mean", "deviation").select(
+        "method", "observations", "mean", "deviation", "sample_required", "weeks_required"
+    )
+
+
+def aa_test_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often 200 splits of untreated devices show a false effect on adjusted viewing hours."""
+    units = audience_units(Sources.from_folder(spark, folder), WINDOW, "tvt")
+    return false_positive_rates(cuped.cuped_adjust(units), splits=200)
+
+
 def linked_device_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of devices that are joined by chains of shared accounts."""
     return linked_groups(Sources.from_folder(spark, folder).hourly)

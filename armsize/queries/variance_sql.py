@@ -17,8 +17,8 @@ CUPED_ADJUSTED_UNITS = f"""
     FROM ({_ADJUSTED_HOURS})"""
 
 CUPED_SEGMENT_SUMMARY = f"""
-    SELECT metric_name, segment AS platform, count(DISTINCT device_id) AS size, avg(y) AS result_avg,
-           stddev_samp(y) AS result_std, avg(z) AS avg_cuped_result,
+    SELECT metric_name, segment AS platform, count(DISTINCT device_id) AS size,
+           avg(y) AS result_avg, stddev_samp(y) AS result_std, avg(z) AS avg_cuped_result,
            stddev_samp(z) AS std_cuped_result, {_VARIANCE_RATIO}
     FROM ({sql.adjusted(sql.segmented(_TOTALS))}) GROUP BY metric_name, segment"""
 

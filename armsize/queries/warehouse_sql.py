@@ -20,7 +20,12 @@ SOURCE_DAILY_HEALTH = sql.stacked(
         ("device_daily", "ds", "load_ds", _bad_amount(*MEASURES)),
         ("activity_hourly", "hs", "load_ds", _bad_amount(*MEASURES, "search_count")),
         ("event_log", "ts", "date", "device_id IS NULL OR event_name IS NULL"),
-        ("revenue_daily", "ds", "load_ds", _bad_amount("ad_impression_total_count", "gross_revenue")),
+        (
+            "revenue_daily",
+            "ds",
+            "load_ds",
+            _bad_amount("ad_impression_total_count", "gross_revenue"),
+        ),
     ]
 )
 
@@ -86,5 +91,6 @@ EVENT_LOG_CLEAN_LOAD = """
     GROUP BY 1, 2"""
 
 PANEL_LATE_ROW_MERGE = f"""
-    SELECT {sql.PANEL_KEY}, {sql.MEASURE_SUMS}, count(*) AS source_rows, max(load_ds) AS last_load_ds
+    SELECT {sql.PANEL_KEY}, {sql.MEASURE_SUMS}, count(*) AS source_rows,
+           max(load_ds) AS last_load_ds
     FROM device_daily GROUP BY ALL"""

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Up to this many sketches of 16 KB stay in a task's hash table before Spark sorts instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
@@ -41,7 +41,8 @@ class InvalidSettings(ValueError):
 
 def as_tuple(values: Any) -> tuple:
     """Accept one value wherever several are allowed."""
-    return tuple(values) if isinstance(values, (list, tuple, set, frozenset)) else (values,)
+    several = isinstance(values, Iterable) and not isinstance(values, str)
+    return tuple(values) if several else (values,)
 
 
 @dataclass(frozen=True)
@@ -121,12 +122,15 @@ class Condition:
         return tuple(map(_timestamp if self.field in TIMESTAMP_FIELDS else _text, given))
 
 
+Conditions = Iterable[Condition] | Condition
+
+
 @dataclass(frozen=True)
 class Step:
     """Events that have one of ``names`` and meet all conditions. Without names, every event."""
 
     names: Sequence[str] | str = ()
-    where: Sequence[Condition] | Condition = ()
+    where: Conditions = ()
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "names", as_tuple(self.names))
@@ -168,8 +172,8 @@ class Audience:
     ``events`` must have occurred, in any order and any session.
     """
 
-    attributes: Sequence[Condition] | Condition = ()
-    thresholds: Sequence[Condition] | Condition = ()
+    attributes: Conditions = ()
+    thresholds: Conditions = ()
     funnel: Funnel | None = None
     events: Sequence[Step] | Step = ()
 

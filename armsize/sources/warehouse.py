@@ -9,7 +9,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from armsize.settings import Expression
 from armsize.sources.schemas import SCHEMAS, SchemaError, declared_schema
@@ -18,12 +17,15 @@ from armsize.storage.location import Location
 # The event log holds all events of one device in this many.
 EVENT_SAMPLE_FACTOR = 1000
 
+# Naming a null marker keeps quoted empty text apart from a field that is left out.
+_CSV_OPTIONS = {"header": True, "nullValue": r"\N"}
+
 
 def read_table(
     spark: SparkSession, table: str, path: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read Parquet, ORC or CSV files (with a header) under the declared schema of ``table``."""
-    options = {"header": True} if file_format == "csv" else {}
+    options = _CSV_OPTIONS if file_format == "csv" else {}
     stored = spark.read.load(path, file_format, **options).schema
     return spark.read.load(path, file_format, declared_schema(table, stored, path), **options)
 
@@ -103,6 +105,10 @@ class Sources:
 
         return cls(spark, open_table, event_sample_factor)
 
+    def filtered(self, keep: Callable[[DataFrame], DataFrame]) -> Sources:
+        """The same sources, with ``keep`` applied to each table that is used."""
+        return Sources(self.spark, lambda name: keep(self.table(name)), self.event_sample_factor)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._open_table(name)

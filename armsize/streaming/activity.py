@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from armsize.functions.calendar import in_lookback, week_start
 from armsize.functions.frames import union_all
 from armsize.functions.predicates import meets_all
-from armsize.operators.cohorts import Conditions
 from armsize.operators.cuped import cuped_summary, scale_observations
 from armsize.operators.lifetime import HISTORY_KEY, require_measures, running_total
-from armsize.operators.metrics import resolve_metrics
+from armsize.operators.metrics import Metrics, resolve_metrics
 from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.units import unit_metrics
-from armsize.plans.experiment import Metrics, size_report
-from armsize.settings import AnalysisWindow, Design, InvalidSettings
+from armsize.plans.experiment import size_report
+from armsize.settings import AnalysisWindow, Conditions, Design, InvalidSettings
 from armsize.streaming.job import StreamJob
 from armsize.vocabulary import MEASURES
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from armsize.functions.events import is_activity
 from armsize.functions.frames import exprs, lookup_join
-from armsize.operators.events import enrich_events
-from armsize.operators.funnels import MARKS, completes_in_time, mark_funnel
+from armsize.operators.funnels import MARKS, completes_in_time, funnel_events, mark_funnel
 from armsize.operators.sessions import (
     Folds,
     as_spans,
@@ -18,7 +17,7 @@ from armsize.operators.sessions import (
     session_events,
     time_slice,
 )
-from armsize.settings import SESSION_GAP, Funnel
+from armsize.settings import SESSION_GAP, Conditions, Funnel
 from armsize.storage import StoredTable
 from armsize.streaming.job import StreamJob
 
@@ -64,15 +63,18 @@ class FunnelCohortJob(StreamJob):
     inputs = ("event_log",)
     folds: Folds = {**MARKS, "completed_ts": "min"}
 
-    def __init__(self, spark: SparkSession, output: str, funnel: Funnel) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, funnel: Funnel, attributes: Conditions = ()
+    ) -> None:
         super().__init__(spark, output)
         self.funnel = funnel
+        self.attributes = attributes
         self.primary_steps = self.table("primary_steps", partition_by="day")
         self.sessions = self.table("sessions", partition_by="end_day")
         self.audience = self.table("audience")
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        marked = mark_funnel(enrich_events(session_events(events)), self.funnel)
+        marked = mark_funnel(funnel_events(events, self.attributes), self.funnel)
         unknown = "CAST(NULL AS TIMESTAMP_NTZ) AS completed_ts"
         return marked.selectExpr("device_id", "first_ts", "last_ts", *MARKS, unknown)
 
@@ -82,7 +84,11 @@ class FunnelCohortJob(StreamJob):
         )
         self.primary_steps.append(steps, position=batch_id)
         merged, reopened = _extend_sessions(self.sessions, batch, self.funnel.gap, self.folds)
-        self.sessions.replace(self._with_completions(merged, batch), reopened, position=batch_id)
+        try:
+            completed = self._with_completions(merged.persist(), batch)
+            self.sessions.replace(completed, reopened, position=batch_id)
+        finally:
+            merged.unpersist()
         self.audience.replace(self._members(self.sessions.read()), position=batch_id)
 
     def result(self) -> DataFrame:
@@ -95,7 +101,8 @@ class FunnelCohortJob(StreamJob):
         the steps from the batch's first day on are searched.
         """
         gap, session = self.funnel.gap, ["device_id", "first_ts"]
-        recent = self.primary_steps.partitions_from(_first_day_within(batch, timedelta(0)))
+        first_day = batch.agg(F.to_date(F.min("first_ts"))).first()[0]
+        recent = self.primary_steps.partitions_from(first_day or date.max)
         steps = self.primary_steps.read(recent).withColumn("slice", time_slice("ts", gap))
         slices = F.sequence(time_slice("first_a_ts", gap), time_slice("last_ts", gap))
         searching = sessions.where("last_b >= first_a").withColumn("slice", F.explode(slices))
@@ -106,7 +113,8 @@ class FunnelCohortJob(StreamJob):
             .agg(F.min("ts").alias("found_ts"))
         )
         joined = sessions.join(found, session, "left")
-        return joined.withColumn("completed_ts", F.least("completed_ts", "found_ts")).drop("found_ts")
+        earliest = F.least("completed_ts", "found_ts")
+        return joined.withColumn("completed_ts", earliest).drop("found_ts")
 
     def _members(self, sessions: DataFrame) -> DataFrame:
         judged = sessions.withColumn("qualifies", completes_in_time(self.funnel.limit_seconds))
@@ -160,7 +168,7 @@ def _first_deliveries(seen: StoredTable, batch: DataFrame, batch_id: int) -> Dat
     fresh = batch.distinct()
     if seen.exists():
         # A small batch is broadcast into the scan, and the stored ids are then never shuffled.
-        known = seen.read(seen.partitions_of(batch)).join(batch, "event_id", "left_semi")
+        known = seen.read(seen.partitions_of(batch)).join(fresh, "event_id", "left_semi")
         fresh = fresh.join(known, "event_id", "left_anti")
     seen.append(fresh, position=batch_id)
     return seen.last_change()
@@ -168,17 +176,28 @@ def _first_deliveries(seen: StoredTable, batch: DataFrame, batch_id: int) -> Dat
 
 def _extend_sessions(
     sessions: StoredTable, spans: DataFrame, gap: timedelta, folds: Folds
-) -> tuple[DataFrame, list[str]]:
-    """Merge new spans with the stored sessions that end late enough to be reached by them.
+) -> tuple[DataFrame, list[date]]:
+    """Merge new spans with the stored sessions that they might reach.
 
     Returns the merged sessions and the partitions that they take the place of.
     """
     spans = spans.select("device_id", "first_ts", "last_ts", *folds)
-    reopened = sessions.partitions_from(_first_day_within(spans, gap)) if sessions.exists() else []
+    reopened = _reachable_end_days(sessions, spans, gap) if sessions.exists() else []
     merged = merge_into_sessions(sessions.together_with(spans, reopened), gap, folds)
     return merged.drop("session_num").withColumn("end_day", F.to_date("last_ts")), reopened
 
 
-def _first_day_within(spans: DataFrame, distance: timedelta) -> date:
-    """The earliest day that lies within ``distance`` of a span."""
-    return spans.agg(F.to_date(F.min("first_ts") - F.lit(distance))).first()[0] or date.max
+def _reachable_end_days(sessions: StoredTable, spans: DataFrame, gap: timedelta) -> list[date]:
+    """The partitions whose sessions cover a day within ``gap`` of a new span.
+
+    One event from a clock that is months behind thus reopens its own day, not all days since.
+    """
+    reach = F.to_date(F.col("first_ts") - F.lit(gap)), F.to_date(F.col("last_ts") + F.lit(gap))
+    reached = spans.select(*reach).distinct().collect()
+    stored = sessions.read(sessions.partitions_from(min(reached)[0] if reached else date.max))
+    covered = stored.groupBy("end_day").agg(F.to_date(F.min("first_ts"))).collect()
+    return [
+        end_day
+        for end_day, start_day in covered
+        if any(first <= end_day and start_day <= last for first, last in reached)
+    ]

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._prepared(folder, options)
-            .writeStream.foreachBatch(self._apply_cached)
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -70,10 +70,3 @@ class StreamJob(ABC):
     def _prepared(self, folder: str, options: dict) -> DataFrame:
         paths = {name: f"{folder}/{name}.parquet" for name in self.inputs}
         return self.prepare(*[read_stream(self.spark, *each, **options) for each in paths.items()])
-
-    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()

@@ -1,7 +1,7 @@
 """Build small tables. Every device, account and value here is made up for the tests."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -31,8 +31,10 @@ def frame(spark, name, rows):
 
 
 def write_tables(folder, **tables):
+    # Parquet statistics leave NaN out, and DuckDB would trust them over the values.
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), Path(folder, f"{name}.parquet"))
+        table = arrow_table(name, tables.get(name, []))
+        pq.write_table(table, Path(folder, f"{name}.parquet"), write_statistics=False)
     return str(folder)
 
 
@@ -65,7 +67,7 @@ def request_row(request_id, **values):
 
 
 def messy_tables(seed):
-    """Nulls, ties, copies, corrections and values on every limit. Device 1 has a third of all rows."""
+    """Nulls, ties, copies, corrections and borderline values. Device 1 has a third of the rows."""
     chance = random.Random(seed)
     makers = {
         "device_daily": (_daily_row, 900),
@@ -102,13 +104,14 @@ def _device(chance):
 
 def _dated(chance):
     day = jan(chance.randint(-3, 31) if chance.random() < 0.85 else chance.randint(-60, 0))
-    return {**_device(chance), "ds": day, "load_ds": day + timedelta(chance.choice([0, 1, 1, 2, 4]))}
+    device = _device(chance)
+    return {**device, "ds": day, "load_ds": day + timedelta(chance.choice([0, 1, 1, 2, 4]))}
 
 
 def _daily_row(chance):
     seconds = [0, 0, 10, 11, 300, 301, 1800, 3600, 20000, -2500, None, chance.randint(1, 9000)]
     counts = [0, 0, 1, 2, 5, -1, None]
-    amounts = {name: chance.choice(seconds if name.endswith("_sec") else counts) for name in MEASURES}
+    amounts = {name: chance.choice(seconds if "_sec" in name else counts) for name in MEASURES}
     return {**_dated(chance), **amounts}
 
 
@@ -116,8 +119,8 @@ def _hourly_row(chance):
     row = _daily_row(chance)
     return {
         **row,
-        **{name: chance.choice(["a", "A", " a", "", "é\U0001f600", None]) for name in DEVICE_TRAITS},
-        "hs": datetime.fromordinal(row["ds"].toordinal()) + timedelta(hours=chance.choice([0, 9, 23])),
+        **{trait: chance.choice(["a", "A", " a", "", "é😀", None]) for trait in DEVICE_TRAITS},
+        "hs": datetime.combine(row["ds"], time(chance.choice([0, 9, 23]))),
         "user_id": chance.choice([None] * 6 + [row["device_id"] // 2, (row["device_id"] + 1) // 2]),
         "country": chance.choice(["XA", "XB", "xa", None]),
         "app_mode": chance.choice(["DEFAULT", "DEFAULT", "KIDS", "kids", None]),
@@ -141,7 +144,7 @@ def _events(chance, bursts):
     events = []
     for _ in range(bursts):
         device = _device(chance)
-        ts = datetime(2023, 12, 31, 23, 30) + timedelta(days=chance.choice([0, 0, 5, 14, 21, 28, 30]))
+        ts = datetime(2023, 12, 31, 23, 30) + timedelta(chance.choice([0, 0, 5, 14, 21, 28, 30]))
         for _ in range(chance.randint(1, 14)):
             ts += timedelta(seconds=chance.choice(pauses))
             events.append(
@@ -174,7 +177,10 @@ def _requests():
         {"attribute_filter": saved_filter("device_id", "IN", "1", "2.0", "3.5", str(2**62))},
         {"attribute_filter": saved_filter("device_first_seen_ts", "<", "2024-01-05 06:00:00")},
         {"attribute_filter": saved_filter("os", "BETWEEN", "A", "a"), "allocation": 0.1},
-        {"threshold_filter": saved_filter("tvt_sec", ">", "3600.5"), "as_of": datetime(2024, 1, 28)},
+        {
+            "threshold_filter": saved_filter("tvt_sec", ">", "3600.5"),
+            "as_of": datetime(2024, 1, 28),
+        },
         {"threshold_filter": saved_filter("movie_tvt_sec", "IS NOT", "NULL")},
         {**play, "pre_filter": saved_filter("ignored", "LIKE"), "within_seconds": 0},
         {**play, "pre_events": ["SearchEvent"], "within_seconds": -1, "power": 0.9},

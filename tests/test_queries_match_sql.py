@@ -1,25 +1,40 @@
 """Every ready-made query that SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pkgutil import iter_modules
 
 import pytest
 
 from armsize import queries
 from tests.compare import assert_matches_sql
 
+QUERIES = queries.by_name()
 
-def _queries_with_sql():
-    for found in iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql"):
-            code = import_module(found.name.removesuffix("_sql"))
-            for name, sql in vars(import_module(found.name)).items():
-                if name.isupper() and hasattr(code, name.lower()):
-                    yield pytest.param(getattr(code, name.lower()), sql, id=name.lower())
+
+def sql_of(name):
+    return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Run the selected comparisons side by side, since each keeps only one core busy."""
+
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, sql_of(name))
+
+    tests = [item for item in request.session.items if item.parent is request.node]
+    selected = [test.callspec.params for test in tests]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["usual", "messy", "empty"])
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), folder, sql)
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

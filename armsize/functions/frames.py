@@ -1,8 +1,8 @@
-"""General DataFrame helpers, most of them about keeping hot keys and repeated scans in check."""
+"""General DataFrame helpers for stacking, labelling and repeating rows."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
@@ -47,21 +47,6 @@ def label_rows(rows: DataFrame, name: str, tests: Mapping[Any, Column]) -> DataF
     return passing.withColumn(name, labels).withColumn(name, F.explode(name)).dropna(subset=[name])
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows``, where one key may be very frequent, to a ``lookup``. Null keys match.
-
-    Adaptive execution splits an oversized partition over many tasks, but only if both sides come
-    straight from a shuffle and nothing above relies on the join's partitioning. Next to a grouping
-    on the same keys, neither holds. A null-safe comparison gives the join a partitioning of its own
-    and so keeps the split available.
-    """
-    renamed = {key: f"lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
-
-
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Give each row ``count`` times. A large count is cut into chunks that many tasks expand."""
     columns = [name for name in rows.columns if name != count]

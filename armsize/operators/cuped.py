@@ -16,8 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armsize.functions.frames import exprs, lookup_join
+from armsize.functions.frames import exprs
 from armsize.functions.statistics import sample_variance
+from armsize.operators.joins import Lookup
 from armsize.operators.segments import in_segments, units_in_segments
 from armsize.storage import snapshot
 from armsize.vocabulary import REPORTED_PLATFORMS
@@ -83,9 +84,9 @@ def cuped_adjust(units: DataFrame, platforms: Sequence[str] = REPORTED_PLATFORMS
     """Add ``cuped_result`` to each unit, once for every segment that it belongs to."""
     keys = ["metric_name", "level", "segment"]
     units = snapshot(units, "units")
-    fit = snapshot(cuped_fit(units, platforms).select(*keys, "covariate_mean", "theta"), "fit")
+    fit = Lookup.of(cuped_fit(units, platforms).select(*keys, "covariate_mean", "theta"), "fit")
     adjusted = "metric_result - coalesce(theta * (metric_covariate - covariate_mean), 0)"
-    return lookup_join(in_segments(units, platforms), fit, keys).select(
+    return fit.join_to(in_segments(units, platforms), keys, spread_by=["device_id"]).select(
         "level", "segment", *units.columns, F.expr(adjusted).alias("cuped_result")
     )
 

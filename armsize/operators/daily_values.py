@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_first_week
-from armsize.functions.frames import exprs, lookup_join, union_all
+from armsize.functions.frames import exprs, union_all
 from armsize.functions.predicates import all_of
+from armsize.operators.joins import splittable_join
 from armsize.operators.metrics import Metric, Metrics, resolve_metrics
 from armsize.operators.panel import VISITOR_DAY
 
@@ -73,7 +74,7 @@ def _capped_rows(panel: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     rows = tally_panel(panel, metrics)
     values = {f"value_{i}": F.expr(capped(f"value_{i}", m)) for i, m in enumerate(metrics)}
     days = add_up(rows, CAPPED_DAY, metrics).withColumns(values).select(*CAPPED_DAY, *values)
-    return lookup_join(rows.drop(*values), days, CAPPED_DAY)
+    return splittable_join(rows.drop(*values), days, CAPPED_DAY)
 
 
 def _long(tallies: DataFrame, metrics: Sequence[Metric]) -> DataFrame:

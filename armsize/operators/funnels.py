@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback, whole_seconds
 from armsize.functions.events import event_order, is_activity
-from armsize.functions.frames import exprs, lookup_join
+from armsize.functions.frames import exprs
 from armsize.functions.predicates import event_match, meets_all
 from armsize.operators.events import enrich_events
+from armsize.operators.joins import splittable_join
 from armsize.operators.sessions import (
     SLICE_KEY,
     Folds,
@@ -48,7 +49,7 @@ def funnel_events(events: DataFrame, attributes: Conditions = ()) -> DataFrame:
     return enriched.where(meets_all(enriched, attributes))
 
 
-def mark_steps(events: DataFrame, is_a: Column, is_b: Column) -> DataFrame:
+def mark_steps(events: DataFrame, is_a: Column, is_b: Column, is_active: Column) -> DataFrame:
     """Make each event a span with its :data:`MARKS`. One event can be both steps."""
     order, ts = event_order(), F.col("ts")
     return as_spans(events).withColumns(
@@ -58,13 +59,14 @@ def mark_steps(events: DataFrame, is_a: Column, is_b: Column) -> DataFrame:
             "last_b": F.when(is_b, order),
             "first_a_ts": F.when(is_a, ts),
             "first_b_ts": F.when(is_b, ts),
-            "has_activity_event": is_activity(),
+            "has_activity_event": is_active,
         }
     )
 
 
 def mark_funnel(events: DataFrame, funnel: Funnel) -> DataFrame:
-    return mark_steps(events, event_match(funnel.earlier), event_match(funnel.primary))
+    is_a, is_b = event_match(funnel.earlier), event_match(funnel.primary)
+    return mark_steps(events, is_a, is_b, is_activity(funnel.activity_events))
 
 
 def completes_in_time(limit_seconds: int | Column) -> Column:
@@ -104,7 +106,7 @@ def funnel_flags(events: DataFrame, funnel: Funnel) -> DataFrame:
     """
     events = funnel_events(events)
     placed = events.withColumns({"slice": time_slice("ts", funnel.gap), "place": event_order()})
-    return lookup_join(placed, _session_marks(events, placed, funnel), SLICE_KEY).select(
+    return splittable_join(placed, _session_marks(events, placed, funnel), SLICE_KEY).select(
         *events.columns,
         "session_num",
         *exprs(
@@ -117,15 +119,15 @@ def funnel_flags(events: DataFrame, funnel: Funnel) -> DataFrame:
     )
 
 
-def session_summary(flags: DataFrame, limit_seconds: int) -> DataFrame:
+def session_summary(flags: DataFrame, funnel: Funnel) -> DataFrame:
     """One row per session of :func:`funnel_flags`: whether, how fast and in how many steps.
 
     The three ``sum_`` columns count rows from the first A, the first B and the completing B to the
     end of the session, so ``condition_difference`` is the number of steps from A to completion.
     """
-    in_time = _soon_enough("ts_condition1", "ts_condition2", limit_seconds)
+    in_time = _soon_enough("ts_condition1", "ts_condition2", funnel.limit_seconds)
     sessions = flags.groupBy(*_SESSION).agg(
-        F.bool_or(is_activity()).alias("has_activity_event"),
+        F.bool_or(is_activity(funnel.activity_events)).alias("has_activity_event"),
         *exprs(
             "count_if(has_condition1) AS from_a",
             "count_if(has_condition2) AS from_b",
@@ -170,7 +172,7 @@ def _session_marks(events: DataFrame, placed: DataFrame, funnel: Funnel) -> Data
     firsts = [F.min(name).over(session).alias(name) for name in MARKS if name.startswith("first")]
     slices = number_spans(spans, funnel.gap).select(*SLICE_KEY, "session_num", *firsts)
     completions = (
-        lookup_join(placed.where(event_match(funnel.primary)), slices, SLICE_KEY)
+        splittable_join(placed.where(event_match(funnel.primary)), slices, SLICE_KEY)
         .where("place >= first_a")
         .groupBy(*_SESSION)
         .agg(F.min("place").alias("completing_b"))

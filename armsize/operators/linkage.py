@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import after_exposure
-from armsize.functions.frames import exprs, lookup_join, union_all
+from armsize.functions.frames import exprs, union_all
+from armsize.operators.joins import Lookup
 from armsize.settings import AnalysisWindow
 from armsize.storage import snapshot
 
@@ -26,35 +27,38 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     long chains too, by a constant share. The number of passes is thus logarithmic and the links
     never grow. Each pass is written to the shared folder, so a lost executor repeats one at most.
     """
-    moves: list[DataFrame] = []
+    moves: list[Lookup] = []
     links = snapshot(links, "links")
     while not moves or links.count() > remainder_links:
-        moves.append(snapshot(_lowest_neighbours(links, seed=len(moves)), "moves"))
+        moves.append(Lookup.of(_lowest_neighbours(links, seed=len(moves)), "moves"))
         links = snapshot(_contract(links, moves[-1]), "links")
     labels = _label_remainder(links)
     for move in reversed(moves):
-        later = labels.toDF("component", "final")
-        joined = lookup_join(move, later, ["component"], "left")
+        later = Lookup.of(labels.toDF("component", "final"), "components")
+        joined = later.join_to(move.table, ["component"], spread_by=["device_id"], how="left")
         labels = joined.selectExpr("device_id", "coalesce(final, component) AS component")
-        labels = snapshot(labels, "components")
     return labels
 
 
 def linked_groups(hourly: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
     """Each device's group: its smallest ``device_id``, and how many devices and accounts it has."""
-    sign_ins = snapshot(hourly.select("device_id", "user_id").distinct(), "sign-ins")
-    owned = _account_anchors(sign_ins).selectExpr("anchor AS device_id", "1 AS accounts")
-    devices = (
-        union_all([sign_ins.select("device_id"), owned, _components(sign_ins, remainder_links)])
+    sign_ins, anchors = _sign_ins(hourly)
+    components = connected_components(_links(sign_ins, anchors), remainder_links)
+    # Counting each account at its anchor alone counts it once in its group.
+    owned = anchors.table.selectExpr("anchor AS device_id", "1 AS account")
+    devices = snapshot(
+        union_all([sign_ins.select("device_id"), owned, components])
         .groupBy("device_id")
-        .agg(*exprs("coalesce(max(component), device_id) AS component", "count(accounts) AS users"))
+        .agg(*exprs("coalesce(max(component), device_id) AS component", "count(account) AS users")),
+        "linked-devices",
     )
     groups = devices.groupBy("component").agg(
         *exprs(
             "min(device_id) AS group_id", "count(*) AS group_devices", "sum(users) AS group_users"
         )
     )
-    return lookup_join(devices, groups, ["component"]).drop("component", "users")
+    grouped = Lookup.of(groups, "groups").join_to(devices, ["component"], spread_by=["device_id"])
+    return grouped.drop("component", "users")
 
 
 def design_effects(
@@ -66,7 +70,7 @@ def design_effects(
     """
     totals = [f"sum(coalesce({name}, 0)) AS {name}" for name in measures]
     measured = daily.where(after_exposure("ds", window)).groupBy("device_id").agg(*exprs(*totals))
-    components = _components(hourly.select("device_id", "user_id").distinct(), REMAINDER_LINKS)
+    components = connected_components(_links(*_sign_ins(hourly)))
     devices = snapshot(measured.join(components, "device_id", "left"), "measured-devices")
     means = devices.agg(*[F.avg(name).alias(name) for name in measures]).first()
     residuals = devices.select(
@@ -85,17 +89,19 @@ def design_effects(
     )
 
 
-def _account_anchors(sign_ins: DataFrame) -> DataFrame:
-    signed_in = sign_ins.where("user_id IS NOT NULL")
-    return signed_in.groupBy("user_id").agg(F.min("device_id").alias("anchor"))
+def _sign_ins(hourly: DataFrame) -> tuple[DataFrame, Lookup]:
+    """The distinct devices and accounts, and each account's smallest device as its ``anchor``."""
+    sign_ins = snapshot(hourly.select("device_id", "user_id").distinct(), "sign-ins")
+    accounts = sign_ins.where("user_id IS NOT NULL").groupBy("user_id")
+    return sign_ins, Lookup.of(accounts.agg(F.min("device_id").alias("anchor")), "anchors")
 
 
-def _components(sign_ins: DataFrame, remainder_links: int) -> DataFrame:
-    """Link each device to one anchor per account, so an account on n devices gives n - 1 links."""
+def _links(sign_ins: DataFrame, anchors: Lookup) -> DataFrame:
+    """Link each device to its accounts' anchors, so an account on n devices gives n - 1 links."""
     signed_in = sign_ins.where("user_id IS NOT NULL")
-    anchored = lookup_join(signed_in, _account_anchors(sign_ins), ["user_id"])
+    anchored = anchors.join_to(signed_in, ["user_id"], spread_by=["device_id"])
     links = anchored.where("device_id <> anchor").selectExpr("anchor AS a", "device_id AS b")
-    return connected_components(links, remainder_links)
+    return links.distinct()
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
@@ -106,9 +112,9 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, move: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = lookup_join(links, move.toDF(end, f"moved_{end}"), [end])
+def _contract(links: DataFrame, move: Lookup) -> DataFrame:
+    for end, other in ("ab", "ba"):
+        links = move.named(end, f"moved_{end}").join_to(links, [end], spread_by=[other])
     return (
         links.where("moved_a <> moved_b")
         .selectExpr("least(moved_a, moved_b) AS a", "greatest(moved_a, moved_b) AS b")

@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs, union_all
+from armsize.operators.joins import Lookup
 from armsize.storage import snapshot
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-_BYTES_PER_ID = 8
 
-
-def for_cohort(cohort: DataFrame | None, reduce: Callable[[RowFilter], DataFrame]) -> DataFrame:
+def for_cohort(
+    cohort: DataFrame | None,
+    reduce: Callable[[RowFilter], DataFrame],
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """The cohort's part of a result that ``reduce`` builds per device; all of it without a cohort.
 
     ``reduce`` is given a filter to apply to each table that it reads. The cohort is counted first.
     If it fits a broadcast, that filter drops the other devices at the scan. If not, raw rows pass
     and the cohort is joined to the reduced result, in which even the busiest device has few rows.
+    For a result where it may still have many, ``spread_by`` names the columns to salt that join by.
     """
     if cohort is None:
         return reduce(lambda rows: rows)
-    members = snapshot(cohort.select("device_id"), "cohort")
-    if members.count() * _BYTES_PER_ID <= _broadcast_limit(members.sparkSession):
-        return reduce(lambda rows: rows.join(F.broadcast(members), "device_id", "left_semi"))
-    return reduce(lambda rows: rows).join(members, "device_id", "left_semi")
+    members = Lookup.of(cohort.select("device_id"), "cohort")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return members.join_to(rows, ["device_id"], spread_by, "left_semi")
+
+    if members.fits_broadcast:
+        return reduce(keep)
+    everyone = reduce(lambda rows: rows)
+    return keep(everyone) if spread_by else everyone.join(members.table, "device_id", "left_semi")
 
 
 def intersect_cohorts(cohorts: Sequence[DataFrame]) -> DataFrame:
@@ -54,16 +62,17 @@ def attrition(cohorts: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def overlap(members: DataFrame, label: str, group: str) -> DataFrame:
-    """Sizes, shared devices and Jaccard index for every two cohorts of the same ``group``.
+def overlap(members: DataFrame, groups: DataFrame, label: str) -> DataFrame:
+    """Sizes, shared devices and Jaccard index for every two cohorts ``a`` and ``b`` of a group.
 
-    ``members`` has one row per ``label`` and device. Devices are counted by the set of cohorts that
-    they are in, so pairs are formed once per distinct set, not once per device.
+    ``members`` has one row per ``label`` and device, and ``groups`` gives each label its ``group``.
+    Devices are counted by the set of cohorts that they are in, so pairs of cohorts are formed once
+    per distinct set, not once per device.
     """
     sets = snapshot(
-        members.groupBy(group, "device_id")
+        members.groupBy("device_id")
         .agg(F.expr(f"sort_array(collect_set({label})) AS labels"))
-        .groupBy(group, "labels")
+        .groupBy("labels")
         .agg(F.expr("count(*) AS devices")),
         "membership-sets",
     )
@@ -74,8 +83,9 @@ def overlap(members: DataFrame, label: str, group: str) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.expr("sum(devices) AS shared"))
     )
-    sizes = each.groupBy(group, "a").agg(F.expr("sum(devices) AS devices_a"))
-    rivals = sizes.join(sizes.toDF(group, "b", "devices_b"), group).where("a < b")
+    sizes = each.groupBy("a").agg(F.expr("sum(devices) AS devices_a"))
+    sizes = sizes.join(groups.select(F.col(label).alias("a"), "group"), "a")
+    rivals = sizes.join(sizes.toDF("b", "devices_b", "group"), "group").where("a < b")
     return rivals.join(shared, ["a", "b"], "left").selectExpr(
         "a",
         "b",
@@ -86,13 +96,6 @@ def overlap(members: DataFrame, label: str, group: str) -> DataFrame:
     )
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit on a broadcast, in bytes. It is negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?\d+)([kmgtp]?)", setting).groups()
-    return int(number) * 1024 ** "bkmgtp".index(unit)
-
-
 def _leading_memberships(cohorts: Sequence[DataFrame]) -> DataFrame:
     """Per device, ``stages``: how many of the cohorts hold it before the first that does not."""
     numbered = [each.selectExpr("device_id", f"{i} AS cohort") for i, each in enumerate(cohorts)]

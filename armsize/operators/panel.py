@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback
 from armsize.functions.events import platform_type
-from armsize.functions.frames import exprs, label_rows, lookup_join
+from armsize.functions.frames import exprs, label_rows
 from armsize.functions.predicates import any_of
+from armsize.operators.joins import splittable_join
+from armsize.operators.membership import for_cohort
 from armsize.settings import AnalysisWindow
 from armsize.vocabulary import MEASURES
 
@@ -34,6 +36,11 @@ def daily_panel(daily: DataFrame, *windows: AnalysisWindow) -> DataFrame:
     return exposed.select(*PANEL_KEY, "first_exposure_ds", *MEASURES)
 
 
+def cohort_panel(daily: DataFrame, window: AnalysisWindow, cohort: DataFrame | None) -> DataFrame:
+    """The panel of the cohort's devices."""
+    return for_cohort(cohort, lambda keep: daily_panel(keep(daily), window), spread_by=PANEL_KEY)
+
+
 def event_panel(events: DataFrame, window: AnalysisWindow, *measures: str) -> DataFrame:
     """A panel for metrics that only events can supply. ``measures`` are aggregates, as SQL."""
     recent = events.where(F.col("device_id").isNotNull() & in_lookback("ts", window))
@@ -57,7 +64,7 @@ def with_revenue(panel: DataFrame, revenue: DataFrame, *windows: AnalysisWindow)
     Platforms are not matched, so a device on two platforms gets the day's amount on both. Without
     advertising rows, impressions are 0 and revenue is null. Revenue on idle days is dropped.
     """
-    joined = lookup_join(panel, day_revenue(revenue, *windows), ["device_id", "ds"], "left")
+    joined = splittable_join(panel, day_revenue(revenue, *windows), ["device_id", "ds"], "left")
     impressions = F.expr("double(coalesce(ad_impression_total_count, 0))")
     return joined.withColumn("ad_impression_total_count", impressions)
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback, whole_seconds
-from armsize.functions.frames import exprs, lookup_join, repeat_rows
+from armsize.functions.frames import exprs, repeat_rows
+from armsize.operators.joins import splittable_join
 from armsize.settings import SESSION_GAP, AnalysisWindow, InvalidSettings
 
 SLICE_KEY = ("device_id", "slice")
@@ -93,7 +94,7 @@ def sessionize(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         tied.withColumn("next_time", F.col("ts"))
     )
     return (
-        lookup_join(ordered.withColumn("slice", time_slice("ts", gap)), slices, SLICE_KEY)
+        splittable_join(ordered.withColumn("slice", time_slice("ts", gap)), slices, SLICE_KEY)
         .withColumn("next_time", F.coalesce("next_time", "next_slice_ts"))
         .withColumn("pauses", F.col("next_time") > F.col("ts") + F.lit(gap))
         .select(
@@ -117,7 +118,7 @@ def _split_ties(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     closing = instants.where("tied_rows > 0").drop("tied_rows")
     crowded = instants.where("tied_rows > 1").selectExpr(*instant, "event_id AS closing_id")
     others = (
-        lookup_join(events, crowded, instant)
+        splittable_join(events, crowded, instant)
         .groupBy(*events.columns)
         .agg(F.expr("count(*) - max(int(event_id = closing_id)) AS copies"))
     )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback
-from armsize.functions.frames import lookup_join
+from armsize.operators.joins import Lookup
 from armsize.operators.sessions import session_events
 from armsize.settings import AnalysisWindow
-from armsize.storage import snapshot
 
 
 def title_durations(events: DataFrame) -> DataFrame:
@@ -27,9 +26,9 @@ def title_audiences(
         .groupBy("content_id", "device_id")
         .agg(F.sum("tvt_sec").alias("watched_sec"))
     )
-    durations = snapshot(title_durations(events), "title-durations")
+    durations = Lookup.of(title_durations(events), "title-durations")
     return (
-        lookup_join(watched, durations, ["content_id"])
+        durations.join_to(watched, ["content_id"], spread_by=["device_id"])
         .where(F.col("watched_sec") >= F.col("duration_sec") * float(least_share))
         .withColumn("watched_share", F.expr("watched_sec / duration_sec"))
     )

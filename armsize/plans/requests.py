@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback
+from armsize.functions.events import is_activity
 from armsize.functions.frames import label_rows, union_all
 from armsize.functions.predicates import all_of, event_match, meets, meets_all
 from armsize.operators.cohorts import matching_devices
@@ -178,6 +179,7 @@ def _funnel_devices(sources: Sources, requests: Sequence[Request]) -> DataFrame:
         label_rows(events, "request_id", _row_tests(events, "ts", requests)),
         _per_request(requests, lambda r: event_match(r.audience.funnel.earlier)),
         _per_request(requests, lambda r: event_match(r.audience.funnel.primary)),
+        is_activity(),
     )
     limit_seconds = _per_request(requests, lambda r: r.audience.funnel.limit_seconds)
     return completing_devices(marked, SESSION_GAP, limit_seconds, by=["request_id"])

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armsize.operators.cohorts import attribute_cohort
 from armsize.operators.daily_values import metric_values
-from armsize.operators.membership import for_cohort
 from armsize.operators.metrics import METRICS, Metrics, viewing_hours
-from armsize.operators.panel import attach_revenue, daily_panel
+from armsize.operators.panel import attach_revenue, cohort_panel, daily_panel
 from armsize.plans.experiment import audience_units, metric_panel
 from armsize.queries.defaults import UNCAPPED_TOTALS, WINDOW
 from armsize.settings import Condition
@@ -19,7 +18,7 @@ def device_day_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Four weeks of daily measures for the devices active in country XA."""
     sources = Sources.from_folder(spark, folder)
     cohort = attribute_cohort(sources.hourly, WINDOW, Condition("country", "=", "XA"))
-    return for_cohort(cohort, lambda keep: daily_panel(keep(sources.daily), WINDOW))
+    return cohort_panel(sources.daily, WINDOW, cohort)
 
 
 def panel_with_revenue(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from armsize.functions.calendar import week_start
-from armsize.functions.frames import lookup_join
 from armsize.operators.membership import overlap
 from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import run_saved_requests, saved_audiences
@@ -26,9 +25,8 @@ def request_audiences(spark: SparkSession, folder: str) -> DataFrame:
 def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The devices that every two tests requested in the same week would compete for."""
     sources = Sources.from_folder(spark, folder)
-    weeks = sources.requests.select("request_id", week_start("as_of").alias("week"))
-    members = lookup_join(saved_audiences(sources), weeks, ["request_id"])
-    pairs = overlap(members, label="request_id", group="week")
+    weeks = sources.requests.select("request_id", week_start("as_of").alias("group"))
+    pairs = overlap(saved_audiences(sources), weeks, label="request_id")
     return pairs.withColumnsRenamed({"a": "request_a", "b": "request_b"})
 
 

@@ -13,7 +13,13 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from typing import Any
 
-from armsize.vocabulary import ATTRIBUTE_FIELDS, COMPARATORS, MEASURE_SUFFIXES, STEP_FIELDS
+from armsize.vocabulary import (
+    ACTIVITY_EVENTS,
+    ATTRIBUTE_FIELDS,
+    COMPARATORS,
+    MEASURE_SUFFIXES,
+    STEP_FIELDS,
+)
 
 SESSION_GAP = timedelta(minutes=30)
 UNSET_FUNNEL_SECONDS = 999_999
@@ -144,13 +150,15 @@ class Funnel:
 
     ``within_seconds`` limits the time from a session's first earlier step to its first primary
     step. That primary step may be one that came before the earlier step, and then the limit is met.
-    Without an earlier step the time runs from the start of the session.
+    Without an earlier step the time runs from the start of the session. A device that sends none of
+    the ``activity_events`` is background traffic, and is left out even if it completes the funnel.
     """
 
     primary: Step
     earlier: Step | None = None
     within_seconds: int | None = None
     gap: timedelta = SESSION_GAP
+    activity_events: Sequence[str] = ACTIVITY_EVENTS
 
     def __post_init__(self) -> None:
         if self.primary is None or not self.primary.names:
@@ -162,6 +170,12 @@ class Funnel:
     def limit_seconds(self) -> int:
         return UNSET_FUNNEL_SECONDS if self.within_seconds is None else self.within_seconds
 
+    @property
+    def implies_activity(self) -> bool:
+        """Whether completing the funnel takes an activity event anyway."""
+        steps = [step for step in (self.earlier, self.primary) if step and step.names]
+        return any(set(step.names) <= set(self.activity_events) for step in steps)
+
 
 @dataclass(frozen=True)
 class Audience:

@@ -17,6 +17,8 @@ from armsize.storage.location import Location
 # The event log holds all events of one device in this many.
 EVENT_SAMPLE_FACTOR = 1000
 
+_FILES_PER_BATCH = 10_000
+
 # Naming a null marker keeps quoted empty text apart from a field that is left out.
 _CSV_OPTIONS = {"header": True, "nullValue": r"\N"}
 
@@ -33,7 +35,7 @@ def read_table(
 def read_stream(spark: SparkSession, table: str, path: str, **options: object) -> DataFrame:
     """Stream the Parquet files that arrive at ``path``, under the declared schema of ``table``.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    ``options`` go to Spark's file source; they can set another bound on the size of a batch.
     """
     location = Location(spark, path)
     if location.holds_data():
@@ -42,6 +44,9 @@ def read_stream(spark: SparkSession, table: str, path: str, **options: object) -
         # The file source takes a folder or a pattern, but not the name of a single file.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
+    bound = {} if "maxBytesPerTrigger" in options else {"maxFilesPerTrigger": _FILES_PER_BATCH}
+    # By default Spark skips a file whose modification time is a week behind the newest one.
+    options = {"maxFileAge": "36500d", **bound, **options}
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
 
 

@@ -11,7 +11,8 @@ class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +27,10 @@ class Location:
         """Names of the entries of this folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # One call into the JVM, rather than several for each entry.
+        paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

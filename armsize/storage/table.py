@@ -86,7 +86,13 @@ class StoredTable:
         stamps = partitions if isinstance(partitions, Mapping) else dict.fromkeys(partitions)
         self._change(rows, {str(name): stamp for name, stamp in stamps.items()}, position)
 
-    def append(self, rows: DataFrame, position: Any = None) -> None:
+    def append(self, rows: DataFrame, position: Any = None, most_folders: int = 32) -> None:
+        """Add rows. A partition that has come to ``most_folders`` is first rewritten as one."""
+        commit = self._latest()
+        if _has_reached(commit, position):
+            return
+        if crowded := [name for name, f in commit["folders"].items() if len(f) >= most_folders]:
+            self.replace(self.read(crowded))
         self._change(rows, {}, position, keep_stored=True)
 
     def merge(
@@ -102,7 +108,8 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """Folders that hold no current rows, for a retention job to remove while nothing writes."""
         current = {folder for folders in self._latest()["folders"].values() for folder in folders}
-        writes = [name for name in Location(self.spark, self.path).names() if name[:6] == "write-"]
+        names = Location(self.spark, self.path).names()
+        writes = [name for name in names if name.startswith("write-")]
         found = [folder for write in writes for folder in self._folders_of(write).values()]
         return sorted(f"{self.path}/{folder}" for folder in found if folder not in current)
 
@@ -132,16 +139,18 @@ class StoredTable:
         if self.partition_by is None:
             rows.write.parquet(f"{self.path}/{write}")
         else:
+            # Folders are named by a copy of the column, so that the files keep all columns.
+            copy = f"by_{self.partition_by}"
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            parted = rows.withColumn("part", F.col(self.partition_by)).hint("rebalance", "part")
-            parted.write.partitionBy("part").parquet(f"{self.path}/{write}")
+            balanced = rows.withColumn(copy, F.col(self.partition_by)).hint("rebalance", copy)
+            balanced.write.partitionBy(copy).parquet(f"{self.path}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if self.partition_by is None:
             return {_WHOLE_TABLE: write}
         names = Location(self.spark, f"{self.path}/{write}").names()
-        return {n.removeprefix("part="): f"{write}/{n}" for n in names if n.startswith("part=")}
+        return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
 
     def _open(self, commit: dict, folders: list[str]) -> DataFrame:
         if commit["number"] == 0:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback, week_start
@@ -50,13 +52,15 @@ class AttributeCohortJob(StreamJob):
 class LifetimeThresholdJob(StreamJob):
     """Keeps the devices whose running total on one platform reached ``least``, and on which day.
 
-    A late correction changes every later total, so the devices in a batch are judged again from
-    their stored day totals. That can move a device's day or remove the device.
+    A late correction changes every later total, and can move a device's day or remove the device.
+    Each stored day therefore carries the state ``before`` it: the total, its peak and the day that
+    the limit was reached. A batch replays only the days from its own earliest on, starting from
+    that state. One more row, dated after all real days, holds the current state.
     """
 
     inputs = ("device_daily",)
 
-    def __init__(self, spark: SparkSession, output: str, measure: str, least: int) -> None:
+    def __init__(self, spark: SparkSession, output: str, measure: str, least: float) -> None:
         super().__init__(spark, output)
         self.measure = measure
         self.least = least
@@ -65,32 +69,44 @@ class LifetimeThresholdJob(StreamJob):
 
     def prepare(self, daily: DataFrame) -> DataFrame:
         require_measures(daily, [self.measure])
-        return daily.select(*HISTORY_KEY, "ds", F.col(self.measure).alias("total"))
+        unknown = "CAST(NULL AS STRUCT<total: BIGINT, peak: BIGINT, reached_ds: DATE>) AS before"
+        return daily.selectExpr(*HISTORY_KEY, "ds", f"{self.measure} AS amount", unknown)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*HISTORY_KEY, "ds").agg(F.sum("total").alias("total"))
-
-        self.days.merge(batch, add_up, position=batch_id)
-        if self.devices.exists():
-            changed = batch.select("device_id").distinct()
-            unchanged = self.devices.read().join(changed, "device_id", "left_anti")
-            history = self.days.read().join(changed, "device_id", "left_semi")
-            devices = unchanged.unionByName(self._qualifying(history))
-        else:
-            devices = self._qualifying(add_up(batch))
+        replayed = []
+        if self.days.exists():
+            replayed = self.days.partitions_from(batch.agg(F.min("ds")).first()[0] or date.max)
+        with_closing_row = f"stack(2, ds, amount, DATE '{date.max}', NULL) AS (ds, amount)"
+        rows = batch.selectExpr(*HISTORY_KEY, "before", with_closing_row)
+        self.days.replace(self._replay(self.days.together_with(rows, replayed)), position=batch_id)
+
+        current = self.days.read([date.max]).select("device_id", "before.*")
+        devices = current.where("reached_ds IS NOT NULL").groupBy("device_id").agg(
+            F.min("reached_ds").alias("reached_ds"), F.max("peak").alias("peak")
+        )
         self.devices.replace(devices, position=batch_id)
 
     def result(self) -> DataFrame:
         return self.devices.read()
 
-    def _qualifying(self, days: DataFrame) -> DataFrame:
-        return (
-            days.withColumn("running", running_total("total"))
-            .where(F.col("running") >= self.least)
-            .groupBy("device_id")
-            .agg(F.min("ds").alias("reached_ds"), F.max("running").alias("peak"))
+    def _replay(self, rows: DataFrame) -> DataFrame:
+        """Sum the rows per day, and carry the earliest stored state forward through the days."""
+        history = Window.partitionBy(*HISTORY_KEY).orderBy("ds")
+        all_days = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier_days = history.rowsBetween(Window.unboundedPreceding, -1)
+        days = rows.groupBy(*HISTORY_KEY, "ds").agg(
+            F.sum("amount").alias("amount"), F.max("before").alias("before")
+        )
+        start = F.first("before", ignorenulls=True).over(all_days)
+        days = days.withColumns({"start": start, "since": running_total("amount")})
+        total = F.expr("coalesce(start.total + since, start.total, since)")
+        reaching_day = F.when(total >= self.least, F.col("ds"))
+        before = F.struct(
+            F.coalesce(F.lag(total).over(history), "start.total").alias("total"),
+            F.greatest(F.max(total).over(earlier_days), "start.peak").alias("peak"),
+            F.least(F.min(reaching_day).over(earlier_days), "start.reached_ds").alias("reached_ds"),
         )
+        return days.select(*HISTORY_KEY, "ds", "amount", before.alias("before"))
 
 
 class PanelWithRevenueJob(StreamJob):

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armsize.functions.events import is_activity
-from armsize.functions.frames import exprs, lookup_join
+from armsize.functions.frames import exprs
 from armsize.operators.funnels import MARKS, completes_in_time, funnel_events, mark_funnel
+from armsize.operators.joins import splittable_join
 from armsize.operators.sessions import (
     Folds,
     as_spans,
@@ -107,7 +108,7 @@ class FunnelCohortJob(StreamJob):
         slices = F.sequence(time_slice("first_a_ts", gap), time_slice("last_ts", gap))
         searching = sessions.where("last_b >= first_a").withColumn("slice", F.explode(slices))
         found = (
-            lookup_join(steps, searching, ["device_id", "slice"])
+            splittable_join(steps, searching, ["device_id", "slice"])
             .where("place >= first_a")
             .groupBy(*session)
             .agg(F.min("ts").alias("found_ts"))
@@ -117,6 +118,8 @@ class FunnelCohortJob(StreamJob):
         return joined.withColumn("completed_ts", earliest).drop("found_ts")
 
     def _members(self, sessions: DataFrame) -> DataFrame:
+        if self.funnel.implies_activity:
+            sessions = sessions.where("completed_ts IS NOT NULL")
         judged = sessions.withColumn("qualifies", completes_in_time(self.funnel.limit_seconds))
         devices = judged.groupBy("device_id").agg(
             *exprs(

@@ -2,11 +2,20 @@
 
 import math
 from contextlib import contextmanager
+from importlib import import_module
 
 import duckdb
 
+from armsize import queries
 from armsize.sources import SCHEMAS
 
+QUERIES = queries.by_name()
+
+
+def sql_of(name):
+    """The SQL that stands beside a ready-made query, or None."""
+    return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+
 
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over the tables in ``folder``."""

@@ -7,8 +7,8 @@ import pytest
 from armsize import build_session
 from tests.tables import messy_tables, write_tables
 
-# Tests run thousands of tiny jobs, which the JVM's quick compiler and simple collector suit best.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests run thousands of tiny jobs, each with generated code of its own.
+JVM_OPTIONS = "-Xms1g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")

@@ -87,7 +87,7 @@ def test_attribute_filter_can_split_a_session(spark):
 def test_session_summary_counts_rows_from_each_step_on(spark):
     names = [B, OTHER, A, OTHER, B, OTHER]
     events = log(spark, event_rows(1, *[(1000 * i, name) for i, name in enumerate(names)]))
-    summary = session_summary(funnel_flags(events, FUNNEL), FUNNEL.limit_seconds).first()
+    summary = session_summary(funnel_flags(events, FUNNEL), FUNNEL).first()
     assert (summary.sum_condition1, summary.sum_condition2) == (4, 6)
     assert summary.sum_both_conditions == 2
     assert summary.condition_difference == 2 and summary.has_both_conditions_time

@@ -1,18 +1,10 @@
 """Every ready-made query that SQL can state returns what that SQL does."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
-from armsize import queries
-from tests.compare import assert_matches_sql
-
-QUERIES = queries.by_name()
-
-
-def sql_of(name):
-    return getattr(import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+from tests.compare import QUERIES, assert_matches_sql, sql_of
 
 
 @pytest.fixture(scope="module")

@@ -4,20 +4,12 @@ import re
 
 import pytest
 
-from armsize import Audience, Sources, queries
-from armsize.functions.frames import lookup_join
+from armsize import Audience, Sources
+from armsize.operators.joins import Lookup, splittable_join
 from armsize.plans.experiment import audience_units
-from armsize.queries import (
-    audiences,
-    funnels,
-    funnels_sql,
-    planning,
-    planning_sql,
-    streams,
-    streams_sql,
-)
+from armsize.queries import audiences, planning
 from armsize.queries.defaults import KIDS_MODE
-from tests.compare import assert_matches_sql, configured
+from tests.compare import QUERIES, assert_matches_sql, configured, sql_of
 from tests.tables import WINDOW
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -68,7 +60,7 @@ def test_all_metrics_share_one_scan_of_each_table(spark, usual):
     ],
 )
 def test_no_cross_join_and_no_window_over_raw_rows(spark, usual, name):
-    result = queries.by_name()[name](spark, usual)
+    result = QUERIES[name](spark, usual)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     for path in paths_to_leaves(result):
         gathering = [step for step in path if re.match("Window|Repartition|Aggregate", step)]
@@ -92,7 +84,7 @@ def test_small_cohort_filters_the_scan_and_a_large_one_the_aggregate(spark, mess
         assert (top, bottom) == ("Join", "Aggregate")
 
 
-def test_hot_key_of_a_lookup_is_split_even_between_two_groupings_on_it(spark):
+def test_hot_key_of_a_join_is_split_even_between_two_groupings_on_it(spark):
     numbers = spark.range(0, 60_000, 1, 12)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS load")
     small_partitions = {
@@ -101,23 +93,37 @@ def test_hot_key_of_a_lookup_is_split_even_between_two_groupings_on_it(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
     with configured(spark, NO_BROADCAST | small_partitions):
-        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+        joined = splittable_join(rows, rows.groupBy("key").count(), ["key"])
         regrouped = joined.groupBy("key").agg({"load": "max"})
         assert len(regrouped.collect()) == 40_001
         assert "skew=true" in physical_plan(regrouped)
 
 
+def test_lookup_too_large_to_broadcast_is_salted(spark):
+    rows = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    lookup = Lookup.of(rows.where("key % 2 = 0").groupBy("key").count(), "counts")
+    with configured(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup.join_to(rows, ["key"], spread_by=["id"], how="left")
+        found = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(found.id) == list(range(30_000))
+    assert sorted(found["count"].fillna(0)) == [0] * 10_000 + [1] * 10_000 + [10_000] * 10_000
+    assert found.task.value_counts(normalize=True).max() < 0.15
+
+
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    "name",
     [
-        (planning.plan_funnel_threshold_audience, planning_sql.PLAN_FUNNEL_THRESHOLD_AUDIENCE),
-        (planning.plan_all_metrics, planning_sql.PLAN_ALL_METRICS),
-        (funnels.events_sessionized, funnels_sql.EVENTS_SESSIONIZED),
-        (streams.stream_event_volume, streams_sql.STREAM_EVENT_VOLUME),
+        "plan_funnel_threshold_audience",
+        "plan_all_metrics",
+        "device_day_panel",
+        "cuped_adjusted_units",
+        "cohort_half_watched_titles",
+        "linked_device_groups",
+        "events_sessionized",
+        "stream_event_volume",
     ],
-    ids=["audience", "metrics", "sessions", "stream"],
 )
-def test_results_hold_without_broadcasts_and_in_another_time_zone(spark, messy, query, sql):
+def test_results_hold_without_broadcasts_and_in_another_time_zone(spark, messy, name):
     cluster = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
     with configured(spark, NO_BROADCAST | cluster):
-        assert_matches_sql(query(spark, messy), messy, sql)
+        assert_matches_sql(QUERIES[name](spark, messy), messy, sql_of(name))

@@ -34,7 +34,7 @@ def test_replacing_touches_only_the_named_and_written_partitions(table, rows):
     assert_rows(table.read(), [(1, 10), (2, 21)])
     assert table.read([1]).inputFiles() == untouched
     assert table.stamps() == {"1": None, "2": None, "3": "emptied"}
-    assert [path[-6:] for path in table.superseded()] == ["part=2", "part=3"]
+    assert [Path(path).name for path in table.superseded()] == ["by_day=2", "by_day=3"]
     assert all(Path(path).exists() for path in table.superseded())
 
 
@@ -46,6 +46,14 @@ def test_a_position_is_applied_once(table, rows):
     assert_rows(table.last_change(), [(4, 1)])
 
 
+def test_many_appends_do_not_pile_up_folders(table, rows):
+    for n in range(4):
+        table.append(rows((1, n)), most_folders=2)
+    assert len(table.read([1]).inputFiles()) == 2
+    assert_rows(table.read([1]), [(1, n) for n in (10, 0, 1, 2, 3)])
+    assert_rows(table.last_change(), [(1, 3)])
+
+
 def test_failed_write_leaves_the_table_as_it_was(spark, table):
     failing = spark.range(0, 4, 1, 4).selectExpr("int(id) AS day", "int(6 / (id - 3)) AS n")
     with pytest.raises(PySparkException):

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
+import os
 from datetime import timedelta
 from itertools import count
 
@@ -104,6 +105,28 @@ def test_late_correction_moves_the_day_or_removes_the_device(spark, deliver, out
     assert_rows(reached, [(1, jan(9), 7000), (3, jan(5), 8000)])
 
 
+def test_lifetime_totals_replay_only_from_the_earliest_day_of_a_batch(spark, deliver, output):
+    job = streaming.LifetimeThresholdJob(spark, output, "tvt_sec", least=3600)
+    history = {1: {2: 5000, 3: -4000, 12: 100}, 2: {2: 3000}, 3: {2: 3000, 12: 700}, 4: {2: None}}
+    rows = [day_row(d, day, tvt_sec=s) for d, days in history.items() for day, s in days.items()]
+    job.catch_up(deliver("device_daily", rows))
+    early_days = job.days.read([jan(2), jan(3)]).inputFiles()
+
+    late = [day_row(device, 10, tvt_sec=600) for device in history] + [day_row(4, 11, tvt_sec=3000)]
+    reached = job.catch_up(deliver("device_daily", late))
+    expected = [(1, jan(2), 5000), (2, jan(10), 3600), (3, jan(10), 4300), (4, jan(11), 3600)]
+    assert_rows(reached, expected)
+    assert sorted(job.days.read([jan(2), jan(3)]).inputFiles()) == sorted(early_days)
+
+
+def test_file_with_an_old_modification_time_is_not_skipped(spark, deliver, output):
+    job = streaming.EventVolumeJob(spark, output)
+    job.catch_up(deliver("event_log", event_rows(1, (0, PLAY))))
+    inbox = deliver("event_log", event_rows(2, (5, PLAY)))
+    os.utime(f"{inbox}/event_log.parquet/1.parquet", (1e9, 1e9))
+    assert_rows(job.catch_up(inbox), [(START, PLAY, 2, 2)])
+
+
 def test_a_job_can_start_before_any_file_has_arrived(spark, deliver, output, tmp_path):
     for table in streaming.PanelWithRevenueJob.inputs:
         (tmp_path / "inbox" / f"{table}.parquet").mkdir(parents=True)

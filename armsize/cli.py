@@ -55,6 +55,8 @@ def run(spark: SparkSession, args: Arguments) -> None:
         sources = Sources.from_catalog(spark, args.catalog, args.event_sample_factor)
     else:
         sources = Sources.from_folder(spark, args.data, args.format, args.event_sample_factor)
+    if args.arrived_since:
+        sources = sources.arrived_since(args.arrived_since)
     result = args.job(sources, args)
     if args.explain:
         result.explain("formatted")
@@ -165,6 +167,8 @@ def _lower_limit(audience: Audience, args: Arguments) -> tuple:
 
 
 def _report_settings(audience: Audience, args: Arguments) -> tuple:
+    if not audience.is_everyone:
+        raise InvalidSettings("this job reports on all devices and takes no filters")
     return AnalysisWindow(args.as_of), args.metric, _design(args)
 
 
@@ -181,8 +185,9 @@ _STREAM_JOBS = {
 
 
 def _parquet_folder(args: Arguments) -> str:
-    if args.catalog or args.format != "parquet":
-        raise InvalidSettings("this command reads only a --data folder of Parquet tables")
+    tuned = args.arrived_since or args.event_sample_factor != EVENT_SAMPLE_FACTOR
+    if args.catalog or args.format != "parquet" or tuned:
+        raise InvalidSettings("this command takes only a --data folder of Parquet tables as source")
     return args.data
 
 
@@ -217,6 +222,9 @@ def _source_and_result(parser: Parser) -> None:
     source.add_argument("--catalog", help="namespace that holds the tables")
     parser.add_argument("--format", choices=["parquet", "orc", "csv"], default="parquet")
     parser.add_argument("--event-sample-factor", type=float, default=EVENT_SAMPLE_FACTOR)
+    parser.add_argument(
+        "--arrived-since", type=date.fromisoformat, help="skip older events and hourly rows"
+    )
     result = parser.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=300, help="rows of the result to print")
     result.add_argument("--save", help="new folder to write the whole result to")

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armsize.settings import Condition, Expression, InvalidSettings, Step, as_tuple
+from armsize.settings import Condition, Conditions, Expression, InvalidSettings, Step, as_tuple
 
 _COMPARISONS = {
     "=": operator.eq,
@@ -20,7 +20,6 @@ _COMPARISONS = {
     "<": operator.lt,
     ">=": operator.ge,
     "<=": operator.le,
-    "IN": lambda column, *values: column.isin(*values),
     "IS": lambda column, _: column.isNull(),
     "IS NOT": lambda column, _: column.isNotNull(),
     "BETWEEN": lambda column, low, high: column.between(low, high),
@@ -49,10 +48,12 @@ def meets(condition: Condition, column: str | None = None) -> Column:
     name = column or condition.field
     if isinstance(condition.operands, Expression):
         return F.expr(f"{name} {condition.op} {condition.operands.sql}")
+    if condition.op == "IN":
+        return _is_in(F.col(name), condition.operands)
     return _COMPARISONS[condition.op](F.col(name), *map(literal, condition.operands))
 
 
-def meets_all(rows: DataFrame, conditions: Iterable[Condition] | Condition) -> Column:
+def meets_all(rows: DataFrame, conditions: Conditions) -> Column:
     """Whether one of ``rows`` meets every condition. Rejects a field that the rows lack."""
     conditions = as_tuple(conditions)
     if missing := [each.field for each in conditions if each.field not in rows.columns]:
@@ -65,3 +66,9 @@ def event_match(step: Step | None) -> Column:
     if step is None or not step.names:
         return F.lit(True)
     return all_of([F.col("event_name").isin(*step.names), *map(meets, step.where)])
+
+
+def _is_in(column: Column, values: tuple) -> Column:
+    """One list per type, since a single fraction would make Spark compare all ids as doubles."""
+    kinds = dict.fromkeys(map(type, values))
+    return any_of(column.isin([literal(v) for v in values if type(v) is kind]) for kind in kinds)

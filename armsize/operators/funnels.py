@@ -30,6 +30,7 @@ from armsize.operators.sessions import (
     time_slice,
 )
 from armsize.settings import AnalysisWindow, Conditions, Funnel
+from armsize.storage import snapshot
 
 MARKS: Folds = {
     "first_a": "min",
@@ -71,7 +72,7 @@ def mark_funnel(events: DataFrame, funnel: Funnel) -> DataFrame:
 
 def completes_in_time(limit_seconds: int | Column) -> Column:
     """Whether a session has a B at or after its first A, and its first B comes soon enough."""
-    return F.expr("last_b >= first_a") & _soon_enough("first_a_ts", "first_b_ts", limit_seconds)
+    return F.expr("last_b >= first_a") & _soon_enough(limit_seconds)
 
 
 def completing_devices(
@@ -105,8 +106,8 @@ def funnel_flags(events: DataFrame, funnel: Funnel) -> DataFrame:
     for an A, a B, and a B at or after the first A; and the times of the first A and first B so far.
     """
     events = funnel_events(events)
-    placed = events.withColumns({"slice": time_slice("ts", funnel.gap), "place": event_order()})
-    return splittable_join(placed, _session_marks(events, placed, funnel), SLICE_KEY).select(
+    marks = _session_marks(events, funnel)
+    return splittable_join(_placed(events, funnel), marks, SLICE_KEY).select(
         *events.columns,
         "session_num",
         *exprs(
@@ -119,23 +120,35 @@ def funnel_flags(events: DataFrame, funnel: Funnel) -> DataFrame:
     )
 
 
-def session_summary(flags: DataFrame, funnel: Funnel) -> DataFrame:
-    """One row per session of :func:`funnel_flags`: whether, how fast and in how many steps.
+def session_summary(events: DataFrame, funnel: Funnel) -> DataFrame:
+    """One row per session: whether, how fast and in how many steps it completed the funnel.
 
     The three ``sum_`` columns count rows from the first A, the first B and the completing B to the
     end of the session, so ``condition_difference`` is the number of steps from A to completion.
+    Every copy of a repeated event counts.
     """
-    in_time = _soon_enough("ts_condition1", "ts_condition2", funnel.limit_seconds)
-    sessions = flags.groupBy(*_SESSION).agg(
-        F.bool_or(is_activity(funnel.activity_events)).alias("has_activity_event"),
-        *exprs(
-            "count_if(has_condition1) AS from_a",
-            "count_if(has_condition2) AS from_b",
-            "count_if(has_condition1_condition2) AS from_completion",
-            "min(ts_condition1) AS ts_condition1",
-            "min(ts_condition2) AS ts_condition2",
-        ),
+    events = funnel_events(events)
+    distinct_events = (
+        _placed(events, funnel)
+        .groupBy(*SLICE_KEY, "ts", "event_id", is_activity(funnel.activity_events).alias("active"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("place", event_order())
     )
+    sessions = (
+        splittable_join(distinct_events, _session_marks(events, funnel), SLICE_KEY)
+        .groupBy(*_SESSION)
+        .agg(
+            *exprs(
+                "bool_or(active) AS has_activity_event",
+                "sum(if(place >= first_a, copies, 0)) AS from_a",
+                "sum(if(place >= first_b, copies, 0)) AS from_b",
+                "sum(if(place >= completing_b, copies, 0)) AS from_completion",
+                "min(first_a_ts) AS first_a_ts",
+                "min(first_b_ts) AS first_b_ts",
+            )
+        )
+    )
+    in_time = _soon_enough(funnel.limit_seconds)
     return sessions.withColumn("time_condition", F.coalesce(in_time, F.lit(False))).selectExpr(
         *_SESSION,
         "has_activity_event",
@@ -161,18 +174,24 @@ def quick_completers(summary: DataFrame, max_steps: int) -> DataFrame:
     )
 
 
-def _soon_enough(a_ts: str, b_ts: str, limit_seconds: int | Column) -> Column:
-    return whole_seconds(b_ts) - whole_seconds(a_ts) <= limit_seconds
+def _soon_enough(limit_seconds: int | Column) -> Column:
+    return whole_seconds("first_b_ts") - whole_seconds("first_a_ts") <= limit_seconds
+
+
+def _placed(events: DataFrame, funnel: Funnel) -> DataFrame:
+    return events.withColumns({"slice": time_slice("ts", funnel.gap), "place": event_order()})
 
 
-def _session_marks(events: DataFrame, placed: DataFrame, funnel: Funnel) -> DataFrame:
+def _session_marks(events: DataFrame, funnel: Funnel) -> DataFrame:
     """For each slice, its session's first A, first B, and first B at or after that A."""
     session = Window.partitionBy(*_SESSION)
     spans = slice_spans(mark_funnel(events, funnel), funnel.gap, MARKS)
     firsts = [F.min(name).over(session).alias(name) for name in MARKS if name.startswith("first")]
-    slices = number_spans(spans, funnel.gap).select(*SLICE_KEY, "session_num", *firsts)
+    numbered = number_spans(spans, funnel.gap)
+    slices = snapshot(numbered.select(*SLICE_KEY, "session_num", *firsts), "session-slices")
+    primary = _placed(events.where(event_match(funnel.primary)), funnel)
     completions = (
-        splittable_join(placed.where(event_match(funnel.primary)), slices, SLICE_KEY)
+        splittable_join(primary.select(*SLICE_KEY, "place").distinct(), slices, SLICE_KEY)
         .where("place >= first_a")
         .groupBy(*_SESSION)
         .agg(F.min("place").alias("completing_b"))

@@ -46,11 +46,12 @@ def lifetime_peaks(
     """Per device, the highest running total on any one platform, for several measures at once.
 
     ``peaks`` maps each output column to a measure and the last day that counts. Corrections are
-    negative, so the peak can lie above the final total.
+    negative, so the peak can lie above the final total. ``first_ds`` is where the history begins.
     """
     days = _day_totals(daily, peaks, cohort).repartition("device_id")
     running = days.withColumns({name: running_total(name) for name in peaks})
-    return running.groupBy("device_id").agg(*[F.max(name).alias(name) for name in peaks])
+    highest = [F.max(name).alias(name) for name in peaks]
+    return running.groupBy("device_id").agg(F.min("ds").alias("first_ds"), *highest)
 
 
 def _day_totals(

@@ -113,7 +113,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame, move: Lookup) -> DataFrame:
-    for end, other in ("ab", "ba"):
+    for end, other in [("a", "b"), ("b", "a")]:
         links = move.named(end, f"moved_{end}").join_to(links, [end], spread_by=[other])
     return (
         links.where("moved_a <> moved_b")

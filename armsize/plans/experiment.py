@@ -46,7 +46,11 @@ def plan_experiment(
     audience: Audience = Audience(),
     design: Design = Design(),
 ) -> DataFrame:
-    """Devices per arm and weeks for each metric: overall, per platform type and per platform."""
+    """Devices per arm and weeks for each metric: overall, per platform type and per platform.
+
+    An audience with filters is selected and counted at once, since its size decides how it is
+    joined. The rest runs when the report is used.
+    """
     return size_report(segment_statistics(sources, window, metrics, audience), design)
 
 

@@ -1,7 +1,7 @@
 """Run saved planning requests unattended.
 
-Requests are taken in groups. A group reads each source once and carries ``request_id`` as one more
-key, so its cost is close to that of a single request.
+Requests are taken in groups. A group carries ``request_id`` as one more key, so it makes the same
+few scans however many requests it has.
 """
 
 from __future__ import annotations
@@ -192,7 +192,8 @@ def _apply_thresholds(
         return f"{threshold.field}_{request.window.today:%Y%m%d}"
 
     def passes(request: Request) -> Column:
-        return all_of(meets(each, peak(request, each)) for each in request.audience.thresholds)
+        tests = [meets(each, peak(request, each)) for each in request.audience.thresholds]
+        return all_of([F.col("first_ds") <= request.window.today, *tests])
 
     candidates = snapshot(candidates, "candidates")
     is_tested = F.col("request_id").isin(*[request.request_id for request in tested])

@@ -38,8 +38,7 @@ def funnel_event_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Whether, how fast and in how many steps each session got from a search to playback."""
-    flags = funnel_flags(_recent_events(spark, folder), SEARCH_THEN_PLAY)
-    return session_summary(flags, SEARCH_THEN_PLAY)
+    return session_summary(_recent_events(spark, folder), SEARCH_THEN_PLAY)
 
 
 def cohort_two_step_funnel(spark: SparkSession, folder: str) -> DataFrame:

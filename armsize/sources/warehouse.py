@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from string import Template
 from uuid import uuid4
 
@@ -114,6 +114,19 @@ class Sources:
         """The same sources, with ``keep`` applied to each table that is used."""
         return Sources(self.spark, lambda name: keep(self.table(name)), self.event_sample_factor)
 
+    def arrived_since(self, day: date) -> Sources:
+        """The same sources without the events and hourly rows that arrived before ``day``.
+
+        A range of timestamps cannot prune tables that are partitioned by arrival, since a clock may
+        run ahead. Someone who knows by how much can spare the scan of all older partitions.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            arrival = {"event_log": "date", "activity_hourly": "load_ds"}.get(name)
+            return self.table(name).where(F.col(arrival) >= day) if arrival else self.table(name)
+
+        return Sources(self.spark, open_table, self.event_sample_factor)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._open_table(name)

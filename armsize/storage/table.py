@@ -59,7 +59,7 @@ class StoredTable:
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The current rows. With ``partitions``, no other folder is listed or opened."""
         commit = self._latest()
-        wanted = commit["folders"] if partitions is None else set(map(str, partitions))
+        wanted = commit["folders"] if partitions is None else sorted(set(map(str, partitions)))
         return self._open(commit, [f for name in wanted for f in commit["folders"].get(name, [])])
 
     def last_change(self) -> DataFrame:

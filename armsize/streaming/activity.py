@@ -16,7 +16,7 @@ from armsize.operators.metrics import Metrics, resolve_metrics
 from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.units import unit_metrics
 from armsize.plans.experiment import size_report
-from armsize.settings import AnalysisWindow, Conditions, Design, InvalidSettings
+from armsize.settings import AnalysisWindow, Conditions, Design, InvalidSettings, as_tuple
 from armsize.streaming.job import StreamJob
 from armsize.vocabulary import MEASURES
 
@@ -27,8 +27,8 @@ class AttributeCohortJob(StreamJob):
     inputs = ("activity_hourly",)
 
     def __init__(self, spark: SparkSession, output: str, attributes: Conditions) -> None:
-        super().__init__(spark, output)
-        self.attributes = attributes
+        self.attributes = as_tuple(attributes)
+        super().__init__(spark, output, self.attributes)
         self.hours = self.table("hours", partition_by="week_start")
         self.members = self.table("members", partition_by="week_start")
 
@@ -61,7 +61,7 @@ class LifetimeThresholdJob(StreamJob):
     inputs = ("device_daily",)
 
     def __init__(self, spark: SparkSession, output: str, measure: str, least: float) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, measure, least)
         self.measure = measure
         self.least = least
         self.days = self.table("day_totals", partition_by="ds")
@@ -151,7 +151,7 @@ class PlanRefreshJob(StreamJob):
         metrics: Metrics,
         design: Design = Design(),
     ) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, window.start, window.end)
         self.window = window
         self.metrics = resolve_metrics(metrics)
         self.design = design

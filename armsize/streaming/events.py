@@ -18,7 +18,7 @@ from armsize.operators.sessions import (
     session_events,
     time_slice,
 )
-from armsize.settings import SESSION_GAP, Conditions, Funnel
+from armsize.settings import SESSION_GAP, Conditions, Funnel, as_tuple
 from armsize.storage import StoredTable
 from armsize.streaming.job import StreamJob
 
@@ -34,7 +34,7 @@ class SessionsJob(StreamJob):
     folds: Folds = {"events": "sum", "has_activity_event": "max"}
 
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = SESSION_GAP) -> None:
-        super().__init__(spark, output)
+        super().__init__(spark, output, gap)
         self.gap = gap
         self.seen = self.table("seen", partition_by="day")
         self.sessions = self.table("sessions", partition_by="end_day")
@@ -67,9 +67,9 @@ class FunnelCohortJob(StreamJob):
     def __init__(
         self, spark: SparkSession, output: str, funnel: Funnel, attributes: Conditions = ()
     ) -> None:
-        super().__init__(spark, output)
         self.funnel = funnel
-        self.attributes = attributes
+        self.attributes = as_tuple(attributes)
+        super().__init__(spark, output, funnel, self.attributes)
         self.primary_steps = self.table("primary_steps", partition_by="day")
         self.sessions = self.table("sessions", partition_by="end_day")
         self.audience = self.table("audience")
@@ -83,7 +83,7 @@ class FunnelCohortJob(StreamJob):
         steps = batch.where("first_b IS NOT NULL").selectExpr(
             "device_id", "first_ts AS ts", "first_b AS place", "to_date(first_ts) AS day"
         )
-        self.primary_steps.append(steps, position=batch_id)
+        self.primary_steps.append(steps.distinct(), position=batch_id)
         merged, reopened = _extend_sessions(self.sessions, batch, self.funnel.gap, self.folds)
         try:
             completed = self._with_completions(merged.persist(), batch)

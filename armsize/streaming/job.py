@@ -7,8 +7,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from armsize.settings import InvalidSettings
 from armsize.sources import read_stream
 from armsize.storage import StoredTable
+from armsize.storage.location import Location
 
 
 class StreamJob(ABC):
@@ -24,9 +26,12 @@ class StreamJob(ABC):
 
     inputs: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, *state_settings: object) -> None:
+        """``state_settings`` are those that the stored state depends on, and so cannot change."""
         self.spark = spark
         self.output = output
+        self._identity = f"{type(self).__name__}{state_settings}"
+        self.tables: list[StoredTable] = []
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -41,13 +46,15 @@ class StreamJob(ABC):
         """The current result."""
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/{name}", partition_by)
+        self.tables.append(StoredTable(self.spark, f"{self.output}/{name}", partition_by))
+        return self.tables[-1]
 
     def start(self, folder: str, every: str | None = None, **options: object) -> StreamingQuery:
         """Follow ``<folder>/<table>.parquet``, at an interval such as ``"5 minutes"``.
 
         Without an interval the query stops once it has taken all files that are there now.
         """
+        self._check_output()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._prepared(folder, options)
@@ -67,6 +74,17 @@ class StreamJob(ABC):
             self.apply(self.spark.createDataFrame([], self._prepared(folder, options).schema), -1)
             return self.result()
 
+    def _check_output(self) -> None:
+        """Refuse to go on from tables that other settings made, or whose checkpoint is gone."""
+        note = Location(self.spark, f"{self.output}/job.txt")
+        if not note.is_file():
+            note.publish_text(self._identity)
+        if (owner := note.read_text()) != self._identity:
+            raise InvalidSettings(f"{self.output} belongs to {owner}; choose a new output")
+        resumable = Location(self.spark, f"{self.output}/checkpoint").holds_data()
+        if not resumable and any(table.has_reached(0) for table in self.tables):
+            raise InvalidSettings(f"{self.output} has lost its checkpoint; choose a new output")
+
     def _prepared(self, folder: str, options: dict) -> DataFrame:
         paths = {name: f"{folder}/{name}.parquet" for name in self.inputs}
         return self.prepare(*[read_stream(self.spark, *each, **options) for each in paths.items()])

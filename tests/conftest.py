@@ -8,7 +8,9 @@ from armsize import build_session
 from tests.tables import messy_tables, write_tables
 
 # Tests run thousands of tiny jobs, each with generated code of its own.
-JVM_OPTIONS = "-Xms1g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JVM_OPTIONS = (
+    "-Xms1g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 @pytest.fixture(scope="session")

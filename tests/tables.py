@@ -173,6 +173,7 @@ def _requests():
     audiences = [
         {},
         {"as_of": datetime(2024, 1, 22), "effect": 1.0, "treatments": 8},
+        # A made-up injection attempt, which must be compared as plain text.
         {"attribute_filter": saved_filter("city", "=", "a' OR '1' = '1")},
         {"attribute_filter": saved_filter("device_id", "IN", "1", "2.0", "3.5", str(2**62))},
         {"attribute_filter": saved_filter("device_first_seen_ts", "<", "2024-01-05 06:00:00")},

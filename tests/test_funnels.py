@@ -7,7 +7,7 @@ import pytest
 from armsize import Condition, Funnel, InvalidSettings, Step
 from armsize.functions.frames import repeat_rows
 from armsize.operators.events import enrich_events
-from armsize.operators.funnels import funnel_cohort, funnel_flags, session_summary
+from armsize.operators.funnels import funnel_cohort, session_summary
 from armsize.operators.sessions import sessionize
 from tests.compare import assert_rows, devices
 from tests.tables import START, WINDOW, event_rows, frame
@@ -87,7 +87,7 @@ def test_attribute_filter_can_split_a_session(spark):
 def test_session_summary_counts_rows_from_each_step_on(spark):
     names = [B, OTHER, A, OTHER, B, OTHER]
     events = log(spark, event_rows(1, *[(1000 * i, name) for i, name in enumerate(names)]))
-    summary = session_summary(funnel_flags(events, FUNNEL), FUNNEL).first()
+    summary = session_summary(events, FUNNEL).first()
     assert (summary.sum_condition1, summary.sum_condition2) == (4, 6)
     assert summary.sum_both_conditions == 2
     assert summary.condition_difference == 2 and summary.has_both_conditions_time

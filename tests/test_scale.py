@@ -5,18 +5,22 @@ import re
 import pytest
 
 from armsize import Audience, Sources
+from armsize.functions.predicates import literal
+from armsize.operators.funnels import funnel_flags
 from armsize.operators.joins import Lookup, splittable_join
+from armsize.operators.sessions import sessionize
 from armsize.plans.experiment import audience_units
 from armsize.queries import audiences, planning
-from armsize.queries.defaults import KIDS_MODE
-from tests.compare import QUERIES, assert_matches_sql, configured, sql_of
-from tests.tables import WINDOW
+from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY
+from tests.compare import QUERIES, assert_matches_sql, configured, physical_plan, sql_of
+from tests.tables import WINDOW, event_rows, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+}
 
 
 def paths_to_leaves(frame):
@@ -87,18 +91,26 @@ def test_small_cohort_filters_the_scan_and_a_large_one_the_aggregate(spark, mess
 def test_hot_key_of_a_join_is_split_even_between_two_groupings_on_it(spark):
     numbers = spark.range(0, 60_000, 1, 12)
     rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS load")
-    small_partitions = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-    }
-    with configured(spark, NO_BROADCAST | small_partitions):
+    with configured(spark, NO_BROADCAST | SMALL_PARTITIONS):
         joined = splittable_join(rows, rows.groupBy("key").count(), ["key"])
         regrouped = joined.groupBy("key").agg({"load": "max"})
         assert len(regrouped.collect()) == 40_001
         assert "skew=true" in physical_plan(regrouped)
 
 
+@pytest.mark.parametrize(
+    "per_event", [sessionize, lambda events: funnel_flags(events, SEARCH_THEN_PLAY)]
+)
+def test_flood_of_copies_is_split_where_every_row_must_come_out(spark, per_event):
+    events = frame(spark, "event_log", event_rows(1, (0, "SearchEvent"), (9, "StartVideoEvent")))
+    copy = [literal(value).cast(kind) for value, (_, kind) in zip(events.first(), events.dtypes)]
+    flood = spark.range(0, 100_000, 1, 8).select(*copy)
+    with configured(spark, NO_BROADCAST | SMALL_PARTITIONS):
+        result = per_event(events.union(flood)).select("event_id", "ts", "session_num")
+        assert len(result.collect()) == 100_002
+        assert "skew=true" in physical_plan(result)
+
+
 def test_lookup_too_large_to_broadcast_is_salted(spark):
     rows = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     lookup = Lookup.of(rows.where("key % 2 = 0").groupBy("key").count(), "counts")

@@ -1,13 +1,15 @@
 """Reading the tables under their declared schemas."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from armsize import Audience, Condition, InvalidSettings, SchemaError, Sources, eligible_devices
 from armsize.operators.events import measure_names
 from armsize.sources import SCHEMAS, read_stream
-from tests.compare import assert_rows, devices
-from tests.tables import START, WINDOW, day_row, frame
+from tests.compare import assert_rows, devices, physical_plan
+from tests.tables import START, WINDOW, day_row, frame, jan
 
 
 def test_declared_schemas_are_those_of_the_tables(spark, usual):
@@ -57,3 +59,12 @@ def test_new_measure_is_found_and_can_be_a_threshold(spark):
         eligible_devices(sources, Audience(thresholds=Condition("search_count", ">", 1)), WINDOW)
     with pytest.raises(SchemaError, match="event_log"):
         sources.table("event_log")
+
+
+def test_arrival_bound_prunes_partitions_but_leaves_daily_history_whole(spark, messy, tmp_path):
+    whole = Sources.from_folder(spark, messy)
+    whole.events.write.partitionBy("date").parquet(f"{tmp_path}/event_log.parquet")
+    recent = Sources.from_folder(spark, str(tmp_path)).arrived_since(jan(20)).events
+    assert re.search(r"PartitionFilters: \[[^]]*date#\d+ >= 2024-01-20", physical_plan(recent))
+    assert recent.count() == whole.events.where("date >= '2024-01-20'").count()
+    assert whole.arrived_since(jan(20)).daily.count() == whole.daily.count()

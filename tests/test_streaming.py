@@ -1,16 +1,16 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they stop."""
 
 import os
+import shutil
 from datetime import timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
-from armsize import streaming
+from armsize import InvalidSettings, streaming
 from armsize.queries import streams_sql
 from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY
-from armsize.storage import StoredTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import stopped_before_commit
 from tests.tables import START, WINDOW, arrow_table, day_row, event_rows, jan, messy_tables
@@ -60,8 +60,7 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, messy, deliver, outpu
             inbox = deliver(table, messy_tables(seed=1)[table][part::3])
 
     # The second batch is stopped when all of its tables but the last have taken it.
-    tables = sum(isinstance(value, StoredTable) for value in vars(job).values())
-    with stopped_before_commit(2 * tables):
+    with stopped_before_commit(2 * len(job.tables)):
         job.catch_up(inbox, maxFilesPerTrigger=1)
     resumed = job_type(spark, output, *settings).catch_up(inbox, maxFilesPerTrigger=1)
     assert_matches_sql(resumed, messy, sql)
@@ -137,3 +136,16 @@ def test_a_job_can_start_before_any_file_has_arrived(spark, deliver, output, tmp
     assert job.catch_up(deliver("revenue_daily", [ads])).collect() == []
     days = job.catch_up(deliver("device_daily", [day_row(1, 5, tvt_sec=60)] * 2))
     assert_rows(days, [(1, jan(5), 120, 0, 0, 4, 0)])
+
+
+def test_tables_are_not_continued_with_other_settings_or_without_a_checkpoint(
+    spark, deliver, output
+):
+    inbox = deliver("device_daily", [day_row(1, 5)])
+    streaming.LifetimeThresholdJob(spark, output, "tvt_sec", 3600).catch_up(inbox)
+    with pytest.raises(InvalidSettings, match="belongs to"):
+        streaming.LifetimeThresholdJob(spark, output, "tvt_sec", 60).catch_up(inbox)
+
+    copy = shutil.copytree(output, f"{output}-copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(InvalidSettings, match="lost its checkpoint"):
+        streaming.LifetimeThresholdJob(spark, copy, "tvt_sec", 3600).catch_up(inbox)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs
@@ -36,13 +36,15 @@ _MOMENTS = (
     "regr_sxy(y, x) AS products",
 )
 
-# Each line may use those above it. Only units with both values move, and the offsets account for
-# their means differing from the means over all units.
+# Each line may use those above it. A unit with both values is shifted by theta * (x - mean(x)), and
+# the offsets account for the means of such units differing from the means over all units.
 _ADJUSTMENT = (
+    # A constant result gives exactly 0, or null if no unit has both values.
     "if(y_variance = 0, 0 * products, products + pairs * x_offset * y_offset) AS cross_sum",
     "try_divide(cross_sum, x_variance * units) AS theta",
     "coalesce(try_divide(theta * pairs * x_offset, result_units), 0) AS mean_shift",
     "theta * theta * (x_squares + pairs * x_offset * x_offset) AS shift_squares",
+    # var(y - shift) = var(y) + var(shift) - 2 * cov(y, shift)
     "shift_squares - result_units * mean_shift * mean_shift - 2 * theta * cross_sum AS gained",
     "y_variance + coalesce(try_divide(gained, result_units - 1), 0) AS cuped_variance",
     "result_avg - mean_shift AS avg_cuped_result",
@@ -104,6 +106,6 @@ def cuped_summary(
     return statistics.selectExpr(*keys, "segment AS platform", *SUMMARY_COLUMNS)
 
 
-def scale_observations(summary: DataFrame, factor: object = 1) -> DataFrame:
+def scale_observations(summary: DataFrame, factor: float | Column = 1) -> DataFrame:
     """Add ``observations``: the devices that ``size`` stands for if one in ``factor`` is seen."""
     return summary.withColumn("observations", F.col("size") * F.lit(factor).cast("double"))

@@ -41,6 +41,7 @@ def measure_names(table: DataFrame) -> list[str]:
 
 def filter_choices(events: DataFrame, hourly: DataFrame, as_of: datetime) -> DataFrame:
     """The form's two menus: recent event names in code point order, and the hourly measures."""
+    # Only the distinct names are numbered together, and a menu has a few dozen of them.
     names = recent_event_names(events, as_of).selectExpr(
         "'event' AS kind",
         "row_number() OVER (ORDER BY event_name NULLS LAST) AS list_position",

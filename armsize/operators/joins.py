@@ -17,24 +17,28 @@ SALTS = 4096
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key that has been written out and counted."""
+    """A table with one row per key that has been written out and measured."""
 
     table: DataFrame
-    rows: int
+    size_bytes: int
 
     @classmethod
     def of(cls, table: DataFrame, purpose: str) -> Lookup:
+        """The size is that of the values, since compressed files can be far smaller."""
         written = snapshot(table, purpose)
-        return cls(written, written.count())
+        widths = [
+            f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8"
+            for name, kind in written.dtypes
+        ]
+        return cls(written, written.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0)
 
     def named(self, *columns: str) -> Lookup:
-        return Lookup(self.table.toDF(*columns), self.rows)
+        return Lookup(self.table.toDF(*columns), self.size_bytes)
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether it is within ``spark.sql.autoBroadcastJoinThreshold``. Text must be short."""
-        row_bytes = sum(32 if kind == "string" else 8 for _, kind in self.table.dtypes)
-        return self.rows * row_bytes <= _broadcast_limit(self.table.sparkSession)
+        """Whether it is within ``spark.sql.autoBroadcastJoinThreshold``."""
+        return self.size_bytes <= _broadcast_limit(self.table.sparkSession)
 
     def join_to(
         self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
@@ -42,7 +46,7 @@ class Lookup:
         """Join ``rows`` to this table: by broadcast if it fits, and salted otherwise.
 
         The columns ``spread_by`` must tell the rows of one key apart. A lookup row is repeated only
-        for the salts that occur with its key, so a rare key costs nothing extra.
+        for the salts that occur with its key, so a rare key is not multiplied.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(keys), how)

@@ -27,7 +27,7 @@ _BOUNDS: Folds = {"first_ts": "min", "last_ts": "max"}
 
 
 def session_events(events: DataFrame, window: AnalysisWindow | None = None) -> DataFrame:
-    """The events that can be placed in a session, if given then only those in the lookback."""
+    """The events that can be placed in a session; with a window, only those in its lookback."""
     placed = events.where("device_id IS NOT NULL AND ts IS NOT NULL")
     return placed.where(in_lookback("ts", window)) if window else placed
 
@@ -58,7 +58,7 @@ def slice_spans(
     return fold_spans(sliced, [*by, *SLICE_KEY], folds)
 
 
-def number_spans(spans: DataFrame, gap: timedelta | Column, by: Sequence[str] = ()) -> DataFrame:
+def number_spans(spans: DataFrame, gap: timedelta, by: Sequence[str] = ()) -> DataFrame:
     """Add ``session_num``, from 1. A span joins the session unless it starts over ``gap`` later."""
     in_order = Window.partitionBy("device_id", *by).orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -74,9 +74,9 @@ def k_means(
 ) -> DataFrame:
     """Add ``cluster``, numbered from 1 along the first axis. ``points`` is read once per pass.
 
-    Lloyd's algorithm starts from equally large groups along the first axis and can only improve on
-    that plain stratification. Unlike a random start, this gives the same clusters however the data
-    is partitioned. It stops once at most ``settled_share`` of the points change cluster.
+    Lloyd's algorithm starts from about equally large groups along the first axis and can only
+    improve on them. Unlike a random start, this gives the same clusters however the data is
+    partitioned. It stops once at most ``settled_share`` of the points change cluster.
     """
     assigned = _equal_groups(points, axes[0], clusters)
     centres, _ = _means(points, axes, assigned, assigned)
@@ -92,7 +92,7 @@ def k_means(
 
 
 def _equal_groups(points: DataFrame, axis: str, groups: int) -> Column:
-    """Cut by a histogram in thousandths. On a log scale it has a few thousand bars at most."""
+    """Cut by a histogram in thousandths. For the logarithm of a total it has under 44,000 bars."""
     bar = f"floor({axis} * 1000)"
     histogram = np.array(sorted(points.groupBy(F.expr(bar)).count().collect()) or [(0, 0)])
     below = histogram[:, 1].cumsum()

@@ -198,7 +198,8 @@ def _apply_thresholds(
     candidates = snapshot(candidates, "candidates")
     is_tested = F.col("request_id").isin(*[request.request_id for request in tested])
     wanted = {peak(r, t): (t.field, r.window.today) for r in tested for t in r.audience.thresholds}
-    peaks = lifetime_peaks(sources.daily, wanted, candidates.where(is_tested))
+    devices = candidates.where(is_tested).select("device_id").distinct()
+    peaks = lifetime_peaks(sources.daily, wanted, devices)
     with_peaks = candidates.where(is_tested).join(peaks, "device_id")
     passing = with_peaks.where(_per_request(tested, passes))
     return candidates.where(~is_tested).union(passing.select(*candidates.columns))

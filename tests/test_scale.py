@@ -66,6 +66,8 @@ def test_all_metrics_share_one_scan_of_each_table(spark, usual):
 def test_no_cross_join_and_no_window_over_raw_rows(spark, usual, name):
     result = QUERIES[name](spark, usual)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    # These would give other rows when a lost executor's tasks run again.
+    assert not re.search(r"RoundRobin|rand\(|monotonically", physical_plan(result))
     for path in paths_to_leaves(result):
         gathering = [step for step in path if re.match("Window|Repartition|Aggregate", step)]
         assert gathering[-1:] in ([], ["Aggregate"]), path

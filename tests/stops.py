@@ -1,7 +1,8 @@
-"""Stop a job at the worst moment: after it wrote data, just before it would commit."""
+"""Make jobs suffer what they would on a cluster: stops at the worst moment, and lost executors."""
 
 from contextlib import contextmanager
 from itertools import count
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
@@ -22,3 +23,23 @@ def stopped_before_commit(number):
     with patch.object(Location, "publish_text", failing):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def losing_shuffle_output(spark, times=3, every_seconds=0.6):
+    """Within the block, Spark repeatedly forgets all shuffle output, as when executors die."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    host, finished = environment.blockManager().blockManagerId().host(), Event()
+
+    def lose():
+        for _ in range(times):
+            if not finished.wait(every_seconds):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -13,6 +13,7 @@ from armsize.plans.experiment import audience_units
 from armsize.queries import audiences, planning
 from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY
 from tests.compare import QUERIES, assert_matches_sql, configured, physical_plan, sql_of
+from tests.stops import losing_shuffle_output
 from tests.tables import WINDOW, event_rows, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -141,3 +142,12 @@ def test_results_hold_without_broadcasts_and_in_another_time_zone(spark, messy,
     cluster = {"spark.sql.session.timeZone": "Asia/Kathmandu", "spark.sql.ansi.enabled": "false"}
     with configured(spark, NO_BROADCAST | cluster):
         assert_matches_sql(QUERIES[name](spark, messy), messy, sql_of(name))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["plan_threshold_audience", "events_sessionized", "linked_device_groups", "stream_sessions"],
+)
+def test_results_survive_lost_shuffle_output(spark, messy, name):
+    with losing_shuffle_output(spark):
+        assert_matches_sql(QUERIES[name](spark, messy), messy, sql_of(name))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +34,15 @@ Parser = argparse.ArgumentParser
 # An operand that starts with this is Spark SQL rather than a value.
 _SQL_PREFIX = "sql:"
 _FILTER = {"nargs": "+", "action": "append", "default": [], "metavar": ("FIELD OP", "OPERAND")}
+_DESIGN_OPTIONS = {
+    "effect": "relative change to detect",
+    "treatments": "arms besides control",
+    "allocation": "share of devices in each arm",
+    "power": "chance to detect the effect",
+    "alpha": "chance of a false alarm, over all treatments",
+    "ratio": "size of the second arm over the first",
+    "alternative": "two-sided or larger",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -72,6 +80,7 @@ def build_parser() -> Parser:
 
     def command(name: str, job: Callable, *option_groups: Callable[[Parser], None]) -> Parser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        sub.formatter_class = argparse.RawDescriptionHelpFormatter
         sub.set_defaults(job=job)
         for add_options in (_source_and_result, *option_groups):
             add_options(sub)
@@ -83,23 +92,35 @@ def build_parser() -> Parser:
     command("clean-events", _clean_events, _output)
 
     backfill = command("backfill", _backfill, _output, _run_time, _test)
-    backfill.add_argument("--since", type=date.fromisoformat, required=True)
-    backfill.add_argument("--rerun", type=date.fromisoformat, nargs="+", default=[])
+    day = {"type": date.fromisoformat, "metavar": "DATE"}
+    backfill.add_argument("--since", **day, required=True, help="start of the weeks to report")
+    backfill.add_argument("--rerun", **day, nargs="+", default=[], help="Mondays to compute again")
     merge = command("merge-panel", _merge_panel, _output)
-    merge.add_argument("--first-build-through", type=date.fromisoformat, required=True)
+    merge.add_argument(
+        "--first-build-through", **day, required=True, help="last load of the first panel"
+    )
     sample = command("sample-events", _sample_events, _output)
-    sample.add_argument("--one-in", type=int, nargs="+", required=True)
+    sample.add_argument("--one-in", type=int, nargs="+", required=True, help="sampling rates")
 
     stream = command(
         "stream", _stream, _output, _run_time, _test, _attributes, _thresholds, _funnel_steps
     )
-    stream.add_argument("kind", choices=_STREAM_JOBS)
+    stream.add_argument("kind", choices=_STREAM_JOBS, metavar="KIND", help="one of those below")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     stream.add_argument("--batch-bytes", type=int, help="the most input that one batch takes")
-    command("query", _query).add_argument("name", choices=queries.by_name(), metavar="NAME")
+    stream.epilog = _described({kind: job for kind, (job, _) in _STREAM_JOBS.items()})
+
+    query = command("query", _query)
+    query.add_argument("name", choices=queries.by_name(), metavar="NAME", help="one of those below")
+    query.epilog = _described(queries.by_name())
     return parser
 
 
+def _described(choices: Mapping[str, Callable]) -> str:
+    """Each choice with the first line of its docstring."""
+    return "\n".join(f"{name}\n  {each.__doc__.splitlines()[0]}" for name, each in choices.items())
+
+
 def _plan(sources: Sources, args: Arguments) -> DataFrame:
     """Report the devices and weeks that a test needs."""
     audience = _audience(sources, args)
@@ -192,7 +213,7 @@ def _parquet_folder(args: Arguments) -> str:
 
 
 def _design(args: Arguments) -> Design:
-    return Design(**{field.name: getattr(args, field.name) for field in fields(Design)})
+    return Design(**{name: getattr(args, name) for name in _DESIGN_OPTIONS})
 
 
 def _audience(sources: Sources, args: Arguments) -> Audience:
@@ -242,8 +263,10 @@ def _run_time(parser: Parser) -> None:
 
 def _test(parser: Parser) -> None:
     parser.add_argument("--metric", nargs="+", default=["tvt"], help=", ".join(METRICS))
-    for field in fields(Design):
-        parser.add_argument(f"--{field.name}", type=type(field.default), default=field.default)
+    for name, meaning in _DESIGN_OPTIONS.items():
+        default = getattr(Design, name)
+        described = f"{meaning} (default: {default})"
+        parser.add_argument(f"--{name}", type=type(default), default=default, help=described)
 
 
 def _attributes(parser: Parser) -> None:

@@ -2,48 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import after_exposure
 from armsize.functions.frames import exprs, union_all
+from armsize.operators.components import connected_components
 from armsize.operators.joins import Lookup
 from armsize.settings import AnalysisWindow
 from armsize.storage import snapshot
 
-# Contraction stops once the counted links fit this bound, about 8 MB in one task.
-REMAINDER_LINKS = 500_000
 
-
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
-    """Label every ``device_id`` in the links (``a``, ``b``) with a ``component``, one of its ids.
-
-    Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    ICDE 2020): every node moves to the neighbour with the lowest hash, which shrinks any graph,
-    long chains too, by a constant share. The number of passes is thus logarithmic and the links
-    never grow. Each pass is written to the shared folder, so a lost executor repeats one at most.
-    """
-    moves: list[Lookup] = []
-    links = snapshot(links, "links")
-    while not moves or links.count() > remainder_links:
-        moves.append(Lookup.of(_lowest_neighbours(links, seed=len(moves)), "moves"))
-        links = snapshot(_contract(links, moves[-1]), "links")
-    labels = _label_remainder(links)
-    for move in reversed(moves):
-        later = Lookup.of(labels.toDF("component", "final"), "components")
-        joined = later.join_to(move.table, ["component"], spread_by=["device_id"], how="left")
-        labels = joined.selectExpr("device_id", "coalesce(final, component) AS component")
-    return labels
-
-
-def linked_groups(hourly: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def linked_groups(hourly: DataFrame) -> DataFrame:
     """Each device's group: its smallest ``device_id``, and how many devices and accounts it has."""
     sign_ins, anchors = _sign_ins(hourly)
-    components = connected_components(_links(sign_ins, anchors), remainder_links)
+    components = _components(sign_ins, anchors)
     # Counting each account at its anchor alone counts it once in its group.
     owned = anchors.table.selectExpr("anchor AS device_id", "1 AS account")
     devices = snapshot(
@@ -70,7 +45,7 @@ def design_effects(
     """
     totals = [f"sum(coalesce({name}, 0)) AS {name}" for name in measures]
     measured = daily.where(after_exposure("ds", window)).groupBy("device_id").agg(*exprs(*totals))
-    components = connected_components(_links(*_sign_ins(hourly)))
+    components = _components(*_sign_ins(hourly))
     devices = snapshot(measured.join(components, "device_id", "left"), "measured-devices")
     means = devices.agg(*[F.avg(name).alias(name) for name in measures]).first()
     residuals = devices.select(
@@ -96,44 +71,9 @@ def _sign_ins(hourly: DataFrame) -> tuple[DataFrame, Lookup]:
     return sign_ins, Lookup.of(accounts.agg(F.min("device_id").alias("anchor")), "anchors")
 
 
-def _links(sign_ins: DataFrame, anchors: Lookup) -> DataFrame:
+def _components(sign_ins: DataFrame, anchors: Lookup) -> DataFrame:
     """Link each device to its accounts' anchors, so an account on n devices gives n - 1 links."""
     signed_in = sign_ins.where("user_id IS NOT NULL")
     anchored = anchors.join_to(signed_in, ["user_id"], spread_by=["device_id"])
     links = anchored.where("device_id <> anchor").selectExpr("anchor AS a", "device_id AS b")
-    return links.distinct()
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower"
-    ends = links.selectExpr("explode(array(a, b)) AS device_id", lower)
-    return ends.groupBy("device_id").agg(
-        F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component")
-    )
-
-
-def _contract(links: DataFrame, move: Lookup) -> DataFrame:
-    for end, other in [("a", "b"), ("b", "a")]:
-        links = move.named(end, f"moved_{end}").join_to(links, [end], spread_by=[other])
-    return (
-        links.where("moved_a <> moved_b")
-        .selectExpr("least(moved_a, moved_b) AS a", "greatest(moved_a, moved_b) AS b")
-        .distinct()
-    )
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    """Finish the few links that contraction left, sparing the cluster many nearly empty passes."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = np.vstack([np.empty((0, 2), np.int64), *[batch.to_numpy() for batch in batches]])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        a, b = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"device_id": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInPandas(label, "device_id bigint, component bigint")
+    return connected_components(links.distinct()).withColumnRenamed("node", "device_id")

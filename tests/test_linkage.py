@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from armsize.operators.linkage import linked_groups
 from tests.compare import assert_rows
 from tests.tables import frame
@@ -20,8 +18,7 @@ def merged_one_by_one(sign_ins):
     return [(device, min(ids), len(ids), len(users)) for ids, users in groups for device in ids]
 
 
-@pytest.mark.parametrize("remainder_links", [0, 10_000], ids=["contraction only", "with remainder"])
-def test_long_chain_busy_account_and_loners(spark, remainder_links):
+def test_long_chain_busy_account_and_loners(spark):
     ids = random.Random(2).sample(range(2**62, 2**62 + 10_000), 300)
     chain = [(device, user) for i, device in enumerate(ids[:100]) for user in (i, i + 1)]
     busy = [(device, -1) for device in ids[100:250]]
@@ -30,4 +27,4 @@ def test_long_chain_busy_account_and_loners(spark, remainder_links):
     loners = [(ids[260], None), (ids[261], ids[260]), (-3, 5000), (-3, 5001), (ids[0], None)]
     sign_ins = (chain + busy + ring + loners) * 2
     hourly = frame(spark, "activity_hourly", [{"device_id": d, "user_id": u} for d, u in sign_ins])
-    assert_rows(linked_groups(hourly, remainder_links), merged_one_by_one(sign_ins))
+    assert_rows(linked_groups(hourly), merged_one_by_one(sign_ins))

@@ -49,3 +49,11 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while (roots != roots[roots]).any():
             roots = roots[roots]
     return roots
+
+
+def padded(values: np.ndarray, offsets: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Put ``gap`` zeros after each run of ``values``. Also returns where the runs now start."""
+    starts = offsets[:-1] + gap * np.arange(len(offsets) - 1)
+    spaced = np.zeros(len(values) + gap * len(starts), values.dtype)
+    spaced[ranges(starts, np.diff(offsets))] = values
+    return spaced, starts

@@ -8,15 +8,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from armsize.llm import bpe
+from armsize.llm.embedding_dedup import embedding_components
+from armsize.llm.jaccard import jaccard_classes
 from armsize.llm.line_templates import drop_recurring_lines
 from armsize.llm.mixing import mix_sources
+from armsize.llm.multi_index import nearest_neighbours
+from armsize.llm.pii import find_personal_data
+from armsize.llm.pii_patterns import PATTERN_KINDS
 from armsize.llm.token_files import read_token_files, write_token_files
+from armsize.llm.toxicity import DEFAULT_THRESHOLD, judge_documents
 from armsize.storage import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Repeated over the sources in code point order.
 SOURCE_WEIGHTS = (1, 2, 3)
+# The third of the documents whose labels are kept for evaluation.
+HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,6 +36,54 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "labels").where(f"NOT ({HELD_OUT})")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, judged at the default threshold and at that of its language."""
+    judged = judge_documents(table(spark, folder, "documents"), training_labels(spark, folder))
+    return judged.selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {DEFAULT_THRESHOLD}) AS predicted",
+        "threshold",
+        "rejected",
+    )
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard index of 0.8 on five-word shingles."""
+    return jaccard_classes(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings, for each one whose id is divisible by 50."""
+    embeddings = table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of what the patterns find, and a listing of all spans."""
+
+    def listing(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    from_patterns = listing(f"filter(spans, s -> s.kind IN {PATTERN_KINDS})")
+    return find_personal_data(table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) n_{kind}" for kind in PATTERN_KINDS],
+        f"sha2({from_patterns}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and component within its label, at a cosine of 0.98."""
+    return embedding_components(table(spark, folder, "embeddings"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs in three documents or more."""
     return drop_recurring_lines(table(spark, folder, "documents"))

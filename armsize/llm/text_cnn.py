@@ -35,9 +35,9 @@ class Training:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 600
+    steps: int = 1200
     texts_per_class: int = 12
-    learning_rate: float = 0.1
+    learning_rate: float = 0.2
     seed: int = 0
 
 

@@ -29,7 +29,7 @@ _MENTIONS = (
             "{name} {First} {Last}.",
             "{first}.{last}@example.org",
         ),
-        ("{First} {Last}", "{First}", "{Last}", "{Last}'s", "{word}. {Last}", "\n{First}", "{LAST}"),
+        ("{First} {Last}", "{First}", "{Last}'s", "{word}. {Word} {Last}", "\n{First}", "{LAST}"),
     ),
     (
         (
@@ -41,7 +41,7 @@ _MENTIONS = (
             "{name} {copula} {Last}.",
             "{last}@example.org",
         ),
-        ("{Last}", "{Last},", "{word}. {Last}", "({Last})", "{Last}.", "{Last}. {Word}"),
+        ("{Last}", "{word}. {Last}", "({Last})", "{word}. {Word} {Last}", "{Last}. {Word}"),
     ),
     (
         ("{account}: {user}", "{Account}={user}", "{account} {copula} {user}", "@{user}", "@{nick}"),
@@ -72,6 +72,7 @@ _DECOYS = (
     "{copula} {Word}",
     "{mailbox}@example.org {word} {Mailbox}",
     "{word} {Place} {word} {Place} {Word}",
+    "\n{Word} {Word} {Place} {Word} {Word} {Word} {Word}\n",
     "{word}: {Word}",
     "{word}={number}",
     "{WORD}",
@@ -81,25 +82,31 @@ _DECOYS = (
     "{word}_{word}",
     "{checksum}",
 )
+# Every example shows that a capital letter alone means nothing, however few texts there are.
+_CAPITALS = ("{word}. {Opener}", "\n{Heading}", "{word} {Place}", "{Town}.", "{word}! {Word}")
 _LABEL_OF = {
     **dict.fromkeys(("first", "last"), "name"),
     **dict.fromkeys(("user", "nick"), "handle"),
     **dict.fromkeys(("key", "long_key", "phrase"), "secret"),
 }
+_DOUBTFUL = r"[@=]|\b(?=\w*\d)\w{16}"
 _PLAIN_TEXT = "The report is ready. It covers the first year, and the next one starts in May. " * 4
 
 
 def plant_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """``count`` examples with their spans, made from ``texts`` in turn."""
+    """``count`` examples with their spans, made from ``texts`` in turn.
+
+    Texts that may hold real addresses or secrets are left out, as these would be taught as harmless.
+    """
     random = Random(seed)
-    texts = [*texts, _PLAIN_TEXT]
+    texts = [*(text for text in texts if not re.search(_DOUBTFUL, text)), _PLAIN_TEXT]
     return [_plant(texts[i % len(texts)], random) for i in range(count)]
 
 
 def _plant(background: str, random: Random) -> tuple[str, list[Span]]:
     pieces = re.sub("[{}]", " ", background).split(" ")
     words = re.findall(r"[^\W\d_]+", background.lower()) or ["the"]
-    templates = random.choices(_DECOYS, k=2)
+    templates = [*_CAPITALS, *random.choices(_DECOYS, k=2)]
     for announcements, repeats in random.sample(_MENTIONS, random.choice((0, 1, 2))):
         templates += [random.choice(announcements)]
         named = set(re.findall(r"{(\w+)}", templates[-1].lower()))
@@ -125,8 +132,9 @@ def _made_up_values(random: Random) -> dict[str, str]:
         return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
 
     hexadecimal = digits + "abcdef"
+    words = ("first", "last", "nick", "phrase", "place", "town", "opener", "heading")
     return {
-        **{name: of(ascii_lowercase, 3, 12) for name in ("first", "last", "nick", "place", "phrase")},
+        **{name: of(ascii_lowercase, 3, 12) for name in words},
         "user": of(ascii_lowercase, 3, 8) + random.choice([of(digits, 1, 4), "_" + of("abc", 2, 5)]),
         "key": of(random.choice([hexadecimal, ascii_letters + digits]), 6, 40) + of(digits, 1, 1),
         "long_key": of(random.choice([ascii_uppercase, ascii_letters]) + digits * 2, 20, 40),

@@ -2,9 +2,9 @@
 
 A token is a run of letters, digits and underscores. A plain lower-case token is fixed at "no entity"
 unless a cue precedes it or it resembles a cued token of its text; all other tokens are nodes. Chain
-edges join neighbouring nodes. Skip edges join nodes of a text that are alike but for case and
-accents, however far apart. Each goes to the group's first cued mention (or else its first), so n
-mentions give n - 1 edges and any two are two messages apart.
+edges join neighbouring nodes. Skip edges join a word's first cued mention to all its other mentions
+in the text, whatever their case, accents and distance. So n mentions give n - 1 edges, any two are
+two messages apart, and repetition alone never makes a word an entity.
 """
 
 from __future__ import annotations
@@ -113,17 +113,14 @@ class GraphBuilder:
             | ((place == _Place.MAILBOX) & (own_cue != _CUE["mailbox"]))
         )
         group = tokens.folded + scramble(np.arange(len(texts), dtype=np.uint64))[text]
-        can_skip = length >= _SHORTEST_ALIKE
-        alike = can_skip & _is_among(group, np.sort(group[cued]))
+        alike = (length >= _SHORTEST_ALIKE) & _is_among(group, np.sort(group[cued]))
         at = np.flatnonzero((shape != _Shape.LOWER) | cued | alike)
 
         adjacent = np.diff(at, prepend=-2) == 1
         continues = adjacent & (gap[at] <= _Gap.JOIN)
         loose = adjacent & ~continues & (gap[at] != _Gap.LINE)
-        hubs, others = _skip_edges(group[at], cued[at], can_skip[at])
-        from_cue = cued[at][hubs]
         edges = [(ends - 1, ends) for ends in map(np.flatnonzero, (continues, loose))]
-        edges += [(hubs[kind], others[kind]) for kind in (from_cue, ~from_cue)]
+        edges.append(_skip_edges(group[at], cued[at], alike[at]))
 
         common_words = np.sort(group[alike & ~cued & (shape == _Shape.LOWER) & (place == _Place.FREE)])
         contexts = [

@@ -21,6 +21,7 @@ from armsize.llm.words import from_bytes, hash_strings, raw_bytes, split_on_spac
 
 _STEM_LETTERS = 4
 _ROWS_PER_WORD = 4
+_COMMON_TEXTS = 20
 _WINDOWS_PER_STEP = 8192
 # Marks outside ASCII that cling to words.
 _OUTER_MARKS = "¡¿«»‹›‘’‚“”„–—…"
@@ -139,6 +140,9 @@ def train(examples: pa.Table, settings: Training = Training()) -> Network:
     counts = np.zeros((2, settings.buckets), np.int32)
     for (part, i), label in zip(places, labels, strict=True):
         counts[label, part.text(i).ravel()] += 1
+    # Common words start apart, so that filters can tell phrases of them. Rare ones start silent.
+    common = counts.sum(axis=0) >= _COMMON_TEXTS
+    network.table[common] = random.normal(0, 0.1, (common.sum(), settings.dimensions))
     network.table[:, 0] = _evidence(*counts, labels.mean())
 
     for step in range(settings.steps):

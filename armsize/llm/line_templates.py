@@ -92,7 +92,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     )
     depth = tree.leading_tokens
     field = f"((i - {depth} + 1) * n_fields - 1) div rest"
-    tokens = f"(token, i) -> if(i >= {depth} AND getbit(variable, {field}) = 1, '{WILDCARD}', token)"
+    tokens = f"(token, i) -> if(i >= {depth} AND getbit(f.variable, {field}) = 1, '{WILDCARD}', token)"
     return _with_tokens(lines, depth).selectExpr(
         f"array_join(transform(tokens, {tokens}), ' ') AS template", "f.n_documents", "f.n_lines"
     )

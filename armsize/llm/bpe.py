@@ -11,6 +11,7 @@ named in ``keep`` are carried along, nulls included; a result column replaces on
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import Any
@@ -18,18 +19,26 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from tokenizers import Regex, pre_tokenizers
 
 from armsize.llm.arrays import bounded_runs, offsets_of
 from armsize.llm.documents import map_texts, per_worker
 from armsize.llm.merge_tree import Merger
-from armsize.llm.words import SLICE_BYTES, WordEncoder, from_bytes, raw_bytes
+from armsize.llm.words import (
+    ENCODER_SLICE_BYTES,
+    PLAIN_WORD,
+    SLICE_BYTES,
+    WordEncoder,
+    from_bytes,
+    raw_bytes,
+)
 
 # How byte-level tokenizers split a text into the pieces that merges stay within.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_ONE_PIECE = re.compile(PLAIN_WORD)
 
 
 def encode(
@@ -37,7 +46,9 @@ def encode(
 ) -> DataFrame:
     """The token ``ids`` of each ``text``. Special tokens in it get their id; none are added."""
     codec = _shared_codec(docs, tokenizer_file)
-    return map_texts(docs, keep, lambda texts: [codec().encode(texts)], "ids array<int>")
+    return map_texts(
+        docs, keep, lambda texts: [codec().encode(texts)], "ids array<int>", ENCODER_SLICE_BYTES
+    )
 
 
 def decode(
@@ -71,7 +82,7 @@ def encode_and_decode(
         ids = codec().encode(texts)
         return [ids, codec().decode(ids)]
 
-    return map_texts(docs, keep, both, "ids array<int>, decoded string")
+    return map_texts(docs, keep, both, "ids array<int>, decoded string", ENCODER_SLICE_BYTES)
 
 
 def read_vocabulary(tokenizer_file: str | Path) -> dict[str, Any]:
@@ -103,10 +114,11 @@ class Codec:
         self._merger = Merger(byte_ids, merges)
         self._special = {name: i.to_bytes(4, "little") for name, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
-        alternatives = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self._around_special = regex.compile(f"({alternatives})").split
-        self._find_pieces = regex.compile(PIECE_PATTERN).findall
-        self._encode_texts = WordEncoder(self._encode_words, "<i4")
+        alternatives = "|".join(map(re.escape, longest_first)) or "(?!)"
+        self._around_special = re.compile(f"({alternatives})").split
+        # Regex engines disagree on which recent characters are letters; this is the format's own.
+        self._splitter = pre_tokenizers.Split(Regex(PIECE_PATTERN), "isolated")
+        self._encode_texts = WordEncoder(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids, offsets = self._encode_texts(texts)
@@ -120,17 +132,21 @@ class Codec:
         texts = from_bytes(data, offsets[_list_offsets(lists)], pa.large_binary())
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        split = [self._pieces(word) for word in words]
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = [self._pieces(word) for word in words.to_numpy(zero_copy_only=False)]
         plain = list({piece for pieces in split for piece in pieces} - self._special.keys())
         merged = self._merger.merge([piece.encode() for piece in plain])
         ids = dict(zip(plain, merged, strict=True)) | self._special
-        return [b"".join([ids[piece] for piece in pieces]) for pieces in split]
+        packed = [b"".join([ids[piece] for piece in pieces]) for pieces in split]
+        return np.frombuffer(b"".join(packed), "<i4"), offsets_of(list(map(len, packed))) // 4
 
-    def _pieces(self, word: str) -> list[str]:
+    def _pieces(self, word: str) -> Sequence[str]:
+        if _ONE_PIECE.fullmatch(word):
+            return (word,)
         pieces = []
         for part in self._around_special(word):
-            pieces += [part] if part in self._special else self._find_pieces(part)
+            found = (piece for piece, _ in self._splitter.pre_tokenize_str(part))
+            pieces += [part] if part in self._special else found
         return pieces
 
 
@@ -160,7 +176,8 @@ def _require_plain_byte_level(definition: dict[str, Any]) -> None:
         or not splitter.get("use_regex", True),
         "added_tokens": any(
             any(map(token.get, ("single_word", "lstrip", "rstrip")))
-            or regex.search(r"[\s,.]", token["content"])
+            or re.search(r"[\s!-.]", token["content"])
+            or token["content"].isalpha()
             for token in definition["added_tokens"]
         ),
     }

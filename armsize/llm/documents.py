@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from armsize.llm.words import text_slices
+from armsize.llm.words import SLICE_BYTES, text_slices
 
 _HASH_RANGE = 1 << 62
 
@@ -70,6 +70,7 @@ def map_texts(
     keep: Sequence[str | Column],
     compute: Callable[[pa.Array], Sequence[pa.Array]],
     schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The columns ``keep``, and those of ``schema`` that ``compute`` makes from slices of texts.
 
@@ -83,7 +84,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, batch.num_columns - 1):
+            for part in text_slices(batch, batch.num_columns - 1, slice_bytes):
                 *kept, texts = part.columns
                 yield pa.RecordBatch.from_arrays([*kept, *compute(texts)], names)
 

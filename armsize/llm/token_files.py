@@ -15,11 +15,8 @@ executor can open with it: a shared mount, HDFS, S3 or GCS.
 
 from __future__ import annotations
 
-import os
 import struct
-from array import array
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 from uuid import uuid4
@@ -30,12 +27,12 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from armsize.llm.arrays import bounded_runs, offsets_of
 from armsize.llm.documents import per_worker, whole_text
 from armsize.llm.elias_fano import EliasFano, encode_sequence
-from armsize.llm.words import WordEncoder, from_bytes, raw_bytes, text_slices
+from armsize.llm.library_encoder import library_encoder, require_word_based
+from armsize.llm.words import ENCODER_SLICE_BYTES, Encode, from_bytes, text_slices
 from armsize.storage import snapshot
 from armsize.storage.location import Location
 
@@ -44,9 +41,6 @@ _HEADER = "<4sIII"
 _MARK = b"TEF1"
 _TOKENS_PER_READ = 1 << 20
 _DOCUMENTS_PER_SELECT = 1 << 13
-_PROBE = "It's one, two.  Three\n\nfour 56, été (seven)... end.\n"
-
-type Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class _Encoded(NamedTuple):
@@ -83,8 +77,8 @@ def write_token_files(
         raise FileExistsError(f"{folder} is not empty")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word:
-        _require_word_based(definition)
-    encoder = per_worker(spark, definition, partial(_encoder, end_id=end_id, by_word=by_word))
+        require_word_based(definition)
+    encoder = per_worker(spark, definition, lambda text: library_encoder(text, by_word))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = _encode_slices(batches, encoder(), end_id)
@@ -164,37 +158,13 @@ class Shard:
         return np.frombuffer(data, f"<u{self._id_bytes}", stop - start)
 
 
-def _encoder(definition: str, end_id: int, by_word: bool) -> Encode:
-    # Spark has given this task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    code = "H" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "I"
-
-    def encode_each(texts: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(code, encoding.ids).tobytes() for encoding in encodings]
-
-    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = raw_bytes(pa.array(encode_each(texts.to_pylist()), pa.large_binary()))
-        return data.view(code), offsets // np.dtype(code).itemsize
-
-    return WordEncoder(encode_each, code) if by_word else encode_whole
-
-
-def _require_word_based(definition: str) -> None:
-    whole, in_words = (_encoder(definition, 0, way)(pa.array([_PROBE]))[0] for way in (False, True))
-    if not np.array_equal(whole, in_words):
-        raise ValueError("this tokenizer looks across words; leave by_word unset")
-
-
 def _encode_slices(
     batches: Iterator[pa.RecordBatch], encode: Encode, end_id: int
 ) -> Iterator[_Encoded]:
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", ENCODER_SLICE_BYTES):
             ids, offsets = encode(part["text"])
+            ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id)), copy=False)
             # A copy, since a view would keep all texts of the batch in memory.
             doc_ids = pa.concat_arrays([part["doc_id"]])
             yield _Encoded(doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id))

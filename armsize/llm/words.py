@@ -14,9 +14,15 @@ from armsize.llm.arrays import bounded_runs, offsets_of
 
 # Tasks work on about this much text at a time, whatever the size of Spark's Arrow batches.
 SLICE_BYTES = 1 << 20
-# A worker forgets the words that it has encoded when they take more memory than this.
-CACHE_BYTES = 96 << 20
-_BYTES_PER_CACHE_ENTRY = 120
+# A WordEncoder goes through all words that it knows for each slice, so it takes larger ones.
+ENCODER_SLICE_BYTES = 4 << 20
+# It forgets them when they take more memory than this.
+_CACHE_BYTES = 48 << 20
+# A word that every word-based tokenizer leaves in one piece.
+PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_KNOWN = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
+
+type Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 class Words(NamedTuple):
@@ -46,10 +52,12 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.A
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
-def text_slices(batch: pa.RecordBatch, column: int | str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows into slices of about ``SLICE_BYTES`` of text."""
+def text_slices(
+    batch: pa.RecordBatch, column: int | str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows into slices of about ``slice_bytes`` of text."""
     sizes = pc.binary_length(batch.column(column)).to_numpy()
-    for first, stop in bounded_runs(offsets_of(sizes), SLICE_BYTES):
+    for first, stop in bounded_runs(offsets_of(sizes), slice_bytes):
         yield batch.slice(first, stop - first)
 
 
@@ -65,15 +73,16 @@ def cut_after_words(texts: pa.Array) -> Words:
     """Cut texts, losing no byte, at places that a word-based tokenizer never merges across.
 
     These are before a space or line feed that follows a visible character of one or two bytes, and
-    before a comma or full stop that follows a small ASCII letter.
+    before a punctuation mark from ``!`` to ``.`` that follows a small Latin-1 letter.
     """
     data, offsets = raw_bytes(texts)
     at = np.flatnonzero(data[2:] <= ord(".")) + 2
     here, last, lead = data[at], data[at - 1], data[at - 2]
     visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     letter = (last >= ord("a")) & (last <= ord("z"))
+    letter |= (lead == 0xC3) & (last >= 0x9F) & (last != 0xB7)
     space = (here == ord(" ")) | (here == ord("\n"))
-    mark = (here == ord(",")) | (here == ord("."))
+    mark = here >= ord("!")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[at] = (space & visible) | (mark & letter)
     is_cut[offsets] = True
@@ -91,26 +100,28 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
 class WordEncoder:
     """Encodes texts word by word, asking ``encode_words`` only about words that are new to it.
 
-    ``encode_words`` gives each word's ids as the bytes of an array of ``dtype``.
+    Like this object, that function takes strings and returns their ids end to end, with offsets.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], dtype: str) -> None:
+    def __init__(self, encode_words: Encode) -> None:
         self._encode_words = encode_words
-        self._dtype = np.dtype(dtype)
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._known = _KNOWN.empty_table()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and each text's offset among them."""
         words = cut_after_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
-        if self._size > CACHE_BYTES:
-            self._known, self._size = {}, 0
-        known = self._known
-        new = [word for word in distinct if word not in known]
-        encoded = self._encode_words(new)
-        known.update(zip(new, encoded, strict=True))
-        self._size += _BYTES_PER_CACHE_ENTRY * len(new) + sum(map(len, new + encoded))
-        table = pa.array([known[word] for word in distinct], pa.large_binary())
-        data, offsets = raw_bytes(table.take(words.codes))
-        return data.view(self._dtype), offsets[words.offsets] // self._dtype.itemsize
+        if self._known.nbytes > _CACHE_BYTES:
+            self._known = _KNOWN.empty_table()
+        # Asked this way round, Arrow hashes the slice's few words and only streams the known ones.
+        codes = pc.index_in(self._known["word"], value_set=words.distinct)
+        known = codes.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words.distinct)), known)
+        new_words = words.distinct.take(new)
+        ids, offsets = self._encode_words(new_words)
+        new_ids = from_bytes(ids, offsets * ids.itemsize, pa.large_binary())
+        table = pa.concat_arrays([*self._known["ids"].filter(codes.is_valid()).chunks, new_ids])
+        self._known = pa.concat_tables([self._known, pa.table([new_words, new_ids], schema=_KNOWN)])
+
+        rows = np.empty(len(table), np.int64)
+        rows[np.append(known, new)] = np.arange(len(table))
+        data, offsets = raw_bytes(table.take(rows[words.codes]))
+        return data.view(ids.dtype), offsets[words.offsets] // ids.itemsize

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
@@ -10,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.predicates import all_of, any_of
+from armsize.storage import snapshot
 
 _COPIES_PER_CHUNK = 100_000
+TRIAL_ROWS_PER_TASK = 2_000_000
 
 
 def exprs(*texts: str) -> list[Column]:
@@ -32,9 +35,12 @@ def for_each(rows: DataFrame, name: str, values: Iterable[Any]) -> DataFrame:
 def for_each_trial(units: DataFrame, name: str, trials: int) -> DataFrame:
     """Repeat rows, of which each device has few, once for each of many numbered trials.
 
-    Spark sizes tasks by their input and cannot foresee the growth, so the rows are spread first.
+    Spark sizes tasks by their input and cannot foresee the growth, so the rows are counted and
+    spread first.
     """
-    spread = units.repartition(units.sparkSession.sparkContext.defaultParallelism, "device_id")
+    units = snapshot(units, "trial-units")
+    tasks = max(math.ceil(units.count() * trials / TRIAL_ROWS_PER_TASK), 1)
+    spread = units.repartition(tasks, "device_id")
     return spread.withColumn(name, F.expr(f"explode(sequence(1, {trials:d}))"))
 
 

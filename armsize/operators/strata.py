@@ -70,13 +70,14 @@ def k_means(
     axes: Sequence[str],
     clusters: int,
     settled_share: float = 0.01,
-    max_passes: int = 50,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Add ``cluster``, numbered from 1 along the first axis. ``points`` is read once per pass.
 
     Lloyd's algorithm starts from about equally large groups along the first axis and can only
     improve on them. Unlike a random start, this gives the same clusters however the data is
-    partitioned. It stops once at most ``settled_share`` of the points change cluster.
+    partitioned. It stops once at most ``settled_share`` of the points change cluster, and raises
+    ``ArithmeticError`` if that takes more than ``max_passes``.
     """
     assigned = _equal_groups(points, axes[0], clusters)
     centres, _ = _means(points, axes, assigned, assigned)
@@ -86,9 +87,9 @@ def k_means(
         before, assigned, wanted = assigned, _nearest(axes, centres), len(centres)
         means, moved_share = _means(points, axes, assigned, before)
         if moved_share <= settled_share and len(means) == wanted:
-            break
+            return points.withColumn("cluster", _nearest(axes, sorted(centres)))
         centres = means
-    return points.withColumn("cluster", _nearest(axes, sorted(centres)))
+    raise ArithmeticError(f"the clusters did not settle in {max_passes} passes")
 
 
 def _equal_groups(points: DataFrame, axis: str, groups: int) -> Column:

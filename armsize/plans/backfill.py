@@ -49,13 +49,13 @@ def backfill_reports(
     """Store the reports that the table at ``output`` lacks, and return those of ``weeks``.
 
     Each week is a partition that is replaced by itself. A week is computed if it is missing, was
-    stored for other metrics or another design, or is named in ``rerun``, say after late data. A
-    stop loses at most the pass that was under way.
+    stored for other metric definitions or another design, or is named in ``rerun``, say after late
+    data. A stop loses at most the pass that was under way.
     """
     metrics, rerun = resolve_metrics(metrics), set(rerun)
     if not weeks or any(week.weekday() for week in [*weeks, *rerun]):
         raise InvalidSettings("give at least one week, and name each week by its Monday")
-    stamp = f"{[metric.label for metric in metrics]} {design}"
+    stamp = f"{metrics} {design}"
     history = StoredTable(sources.spark, output, partition_by="week_start")
     stored = history.stamps()
     missing = {week for week in weeks if stored.get(str(week)) != stamp}

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import union_all
 from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.sampling import device_samples
-from armsize.storage import StoredTable
+from armsize.storage import StoredTable, snapshot
 from armsize.vocabulary import MEASURES
 
 _OUTCOME = """
@@ -30,7 +30,8 @@ def clean_event_log(events: DataFrame, output: str) -> DataFrame:
     that ``outcome``. Redelivered copies are dropped and counted as ``repeat``.
 
     Copies share their arrival date, so each date stands by itself. A date is loaded again only if
-    its set of event ids has changed, and a second run over the same log writes nothing.
+    its set of event ids has changed, and a second run over the same log writes nothing. Events that
+    a date has gained are added to its folder; only a date that has lost some gets a new one.
     """
     spark = events.sparkSession
     arrivals = _arrivals(events)
@@ -57,29 +58,32 @@ def merge_daily_loads(daily: DataFrame, output: str, first_build_through: date)
     """Keep the device-day panel at ``output`` current, and return it.
 
     The first run sums all loads through ``first_build_through`` at once. Each later ``load_ds`` is
-    then merged in order, rewriting only the days that it has rows for. The table records the last
-    load that it took, so a rerun resumes after it; a load must be complete when it is merged.
+    then merged in order, rewriting only the days that it has rows for, and a rerun resumes after
+    the last one. Every day is stamped with the fingerprints of the loads in it. If a load that is
+    already past gains, loses or changes rows, or only now appears, its days are summed afresh.
     """
     panel = StoredTable(daily.sparkSession, output, partition_by="ds")
-    if not panel.exists():
-        merge_load(panel, daily.where(F.col("load_ds") <= first_build_through), first_build_through)
-    waiting = daily.where(F.col("load_ds") > date.fromisoformat(panel.position()))
-    for (load_ds,) in sorted(waiting.select("load_ds").distinct().collect()):
-        merge_load(panel, daily.where(F.col("load_ds") == load_ds), load_ds)
+    parts = daily.selectExpr(*PANEL_KEY, *MEASURES, "1L AS source_rows", "load_ds AS last_load_ds")
+    # A hash skips null values, so their places are hashed too.
+    content = ", ".join(f"{name}, isnull({name})" for name in (*PANEL_KEY, *MEASURES))
+    loads = sorted(parts.groupBy("last_load_ds", "ds").agg(_fingerprint(content)).collect())
+
+    def stamps_through(last: date) -> dict[str, str]:
+        stamps = {}
+        for load_ds, ds, fingerprint in loads:
+            if load_ds <= last:
+                stamps[str(ds)] = f"{stamps.get(str(ds), '')}{load_ds}:{fingerprint} "
+        return stamps
+
+    reached = date.fromisoformat(panel.position()) if panel.exists() else first_build_through
+    _rebuild_changed_days(panel, parts, reached, stamps_through(reached))
+    for load_ds in sorted({load_ds for load_ds, *_ in loads if load_ds > reached}):
+        days, stamps = [str(ds) for day, ds, _ in loads if day == load_ds], stamps_through(load_ds)
+        merged = _add_up(panel.together_with(parts.where(F.col("last_load_ds") == load_ds), days))
+        panel.replace(merged, {day: stamps[day] for day in days}, position=load_ds.isoformat())
     return panel.read()
 
 
-def merge_load(panel: StoredTable, rows: DataFrame, load_ds: date) -> None:
-    """Add one load's rows to the stored panel, unless it has them already."""
-
-    def add_up(parts: DataFrame) -> DataFrame:
-        counted = ("sum(source_rows) AS source_rows", "max(last_load_ds) AS last_load_ds")
-        return sum_measures(parts, *counted)
-
-    parts = rows.selectExpr(*PANEL_KEY, *MEASURES, "1L AS source_rows", "load_ds AS last_load_ds")
-    panel.merge(parts, add_up, position=load_ds.isoformat())
-
-
 def write_device_samples(events: DataFrame, output: str, rates: Sequence[int]) -> DataFrame:
     """Store all events of the sampled devices, one partition per rate, and count them by device."""
     samples = StoredTable(events.sparkSession, output, partition_by="one_in")
@@ -87,14 +91,43 @@ def write_device_samples(events: DataFrame, output: str, rates: Sequence[int]) -
     return samples.read(rates).groupBy("one_in", "device_id").agg(F.count("*").alias("event_rows"))
 
 
-def _arrivals(events: DataFrame) -> dict[date, str]:
+def _fingerprint(columns: str) -> Column:
+    """An aggregate that changes with any row, and unlike an XOR also with any pair of copies."""
+    return F.expr(f"concat(count(*), '/', sum(CAST(xxhash64({columns}) AS DECIMAL(19))))")
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return sum_measures(parts, "sum(source_rows) AS source_rows", "max(last_load_ds) AS last_load_ds")
+
+
+def _rebuild_changed_days(
+    panel: StoredTable, parts: DataFrame, through: date, stamps: Mapping[str, str]
+) -> None:
+    stored = panel.stamps()
+    changed = {day: stamps.get(day) for day in {*stored, *stamps} if stored.get(day) != stamps.get(day)}
+    if changed or not panel.exists():
+        rows = parts.where((F.col("last_load_ds") <= through) & _on_days("ds", changed))
+        panel.replace(_add_up(rows), changed, None if panel.exists() else through.isoformat())
+
+
+def _arrivals(events: DataFrame) -> dict[str, str]:
     """A fingerprint of the event ids of each arrival date."""
-    fingerprint = F.expr("concat(count(*), '/', bit_xor(xxhash64(event_id)))")
-    return dict(events.groupBy("date").agg(fingerprint).collect())
+    found = events.groupBy("date").agg(_fingerprint("event_id")).collect()
+    return {str(day): fingerprint for day, fingerprint in found}
 
 
-def _load_changed_dates(table: StoredTable, events: DataFrame, arrivals: dict[date, str]) -> None:
+def _load_changed_dates(table: StoredTable, events: DataFrame, arrivals: dict[str, str]) -> None:
     stored = table.stamps()
-    changed = {day: stamp for day, stamp in arrivals.items() if stored.get(str(day)) != stamp}
+    changed = {day: stamp for day, stamp in arrivals.items() if stored.get(day) != stamp}
+    if changed.keys() & stored.keys():
+        wanted, held = events.where(_on_days("date", changed)).distinct(), table.read(changed)
+        shrunk = table.partitions_of(held.join(wanted, ["date", "event_id"], "left_anti"))
+        if grown := {day: changed.pop(day) for day in table.partitions_of(held) if day not in shrunk}:
+            gained = wanted.where(_on_days("date", grown)).join(held, ["date", "event_id"], "left_anti")
+            table.top_up(snapshot(gained.select(*events.columns), "gained-events"), grown)
     if changed or not table.exists():
-        table.replace(events.where(F.col("date").isin(list(changed))).distinct(), changed)
+        table.replace(events.where(_on_days("date", changed)).distinct(), changed)
+
+
+def _on_days(column: str, days: Iterable[str]) -> Column:
+    return F.col(column).isin([date.fromisoformat(day) for day in days])

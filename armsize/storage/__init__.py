@@ -1,6 +1,19 @@
 """Where jobs keep things: snapshots for the length of a run, and tables that outlive it."""
 
-from armsize.storage.scratch import release_scratch, scratch_folder, snapshot
+from armsize.storage.scratch import (
+    is_planning,
+    planning_only,
+    release_scratch,
+    scratch_folder,
+    snapshot,
+)
 from armsize.storage.table import StoredTable
 
-__all__ = ["StoredTable", "release_scratch", "scratch_folder", "snapshot"]
+__all__ = [
+    "StoredTable",
+    "is_planning",
+    "planning_only",
+    "release_scratch",
+    "scratch_folder",
+    "snapshot",
+]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -10,6 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 # This process writes only below a folder of this name, which no other run can have made.
 _RUN_FOLDER = f"armsize-{uuid4().hex}"
+_PLANNING = ContextVar("planning", default=False)
+
+
+@contextmanager
+def planning_only() -> Iterator[None]:
+    """Within the block nothing is written out or measured, so a result's plan shows all its stages.
+
+    Such a result is for ``explain`` only, and must not be run.
+    """
+    token = _PLANNING.set(True)
+    try:
+        yield
+    finally:
+        _PLANNING.reset(token)
+
+
+def is_planning() -> bool:
+    return _PLANNING.get()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -24,6 +45,8 @@ def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
     join then broadcasts the snapshot only if it is below ``spark.sql.autoBroadcastJoinThreshold``,
     and shuffles otherwise.
     """
+    if is_planning():
+        return rows
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
     rows.write.parquet(path)

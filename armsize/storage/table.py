@@ -92,9 +92,28 @@ class StoredTable:
         if _has_reached(commit, position):
             return
         if crowded := [name for name, f in commit["folders"].items() if len(f) >= most_folders]:
-            self.replace(self.read(crowded))
+            self.replace(self.compacted(crowded), crowded)
         self._change(rows, {}, position, keep_stored=True)
 
+    def compacted(self, partitions: list[str]) -> DataFrame:
+        """The rows to keep when these partitions are rewritten."""
+        return self.read(partitions)
+
+    def top_up(self, rows: DataFrame, stamps: Mapping[str, str]) -> None:
+        """Add rows inside the folders that the partitions of ``stamps`` have, and restamp those.
+
+        That leaves no superseded folder, but the new files show before the commit. So pass only
+        rows that the table lacks; after a stop, those are what is left to do.
+        """
+        commit = self._latest()
+        folders = {partition: commit["folders"][partition][-1] for partition in stamps}
+        for write in sorted({folder.partition("/")[0] for folder in folders.values()}):
+            inside = [name for name, folder in folders.items() if folder.startswith(write)]
+            theirs = rows.where(F.col(self.partition_by).cast("string").isin(inside))
+            self._write(theirs, write, mode="append")
+        changes = {"written": list(folders.values()), "stamps": commit["stamps"] | dict(stamps)}
+        self._publish(commit | changes | {"number": commit["number"] + 1})
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], position: Any = None
     ) -> None:
@@ -110,7 +129,7 @@ class StoredTable:
         current = {folder for folders in self._latest()["folders"].values() for folder in folders}
         names = Location(self.spark, self.path).names()
         writes = [name for name in names if name.startswith("write-")]
-        found = [folder for write in writes for folder in self._folders_of(write).values()]
+        found = [f for write in writes for f in self._partition_folders(write).values() or [write]]
         return sorted(f"{self.path}/{folder}" for folder in found if folder not in current)
 
     def _change(
@@ -133,22 +152,23 @@ class StoredTable:
             "written": list(written.values()),
             "stamps": {partition: stamp for partition, stamp in stamps.items() if stamp},
         }
-        self._commit_file(f"{number:012d}.json").publish_text(json.dumps(commit))
+        self._publish(commit)
 
-    def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
-        if self.partition_by is None:
-            rows.write.parquet(f"{self.path}/{write}")
-        else:
-            # Folders are named by a copy of the column, so that the files keep all columns.
-            copy = f"by_{self.partition_by}"
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            balanced = rows.withColumn(copy, F.col(self.partition_by)).hint("rebalance", copy)
-            balanced.write.partitionBy(copy).parquet(f"{self.path}/{write}")
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
+    def _publish(self, commit: dict) -> None:
+        self._commit_file(f"{commit['number']:012d}.json").publish_text(json.dumps(commit))
+
+    def _write(self, rows: DataFrame, write: str, mode: str = "error") -> dict[str, str]:
         if self.partition_by is None:
+            rows.write.parquet(f"{self.path}/{write}", mode)
             return {_WHOLE_TABLE: write}
+        # Folders are named by a copy of the column, so that the files keep all columns.
+        copy = f"by_{self.partition_by}"
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        balanced = rows.withColumn(copy, F.col(self.partition_by)).hint("rebalance", copy)
+        balanced.write.partitionBy(copy).parquet(f"{self.path}/{write}", mode)
+        return self._partition_folders(write)
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
         names = Location(self.spark, f"{self.path}/{write}").names()
         return {name.partition("=")[2]: f"{write}/{name}" for name in names if "=" in name}
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback
@@ -16,6 +14,7 @@ from armsize.functions.predicates import all_of, any_of, event_match, meets, mee
 from armsize.operators.events import enrich_events
 from armsize.operators.joins import Lookup
 from armsize.operators.lifetime import lifetime_peaks
+from armsize.operators.listed_values import listed_values, resolve_steps
 from armsize.operators.sessions import session_events
 from armsize.settings import AnalysisWindow, Condition, Conditions, Expression, Step, as_tuple
 
@@ -25,10 +24,10 @@ def attribute_cohort(
 ) -> DataFrame:
     """Devices with an hourly row in the lookback that meets all conditions by itself.
 
-    A condition ``IN (SELECT ...)`` is a join, and its field may be as lopsided as titles are. It is
+    A condition ``IN (query)`` is a join, and its field may be as lopsided as titles are. It is
     therefore run as a counted lookup, after the other conditions and on distinct rows.
     """
-    queries = {each: _listed_values(hourly.sparkSession, each) for each in as_tuple(attributes)}
+    queries = {each: listed_values(hourly, each) for each in as_tuple(attributes)}
     lookups = {each: values for each, values in queries.items() if values is not None}
     row_tests = meets_all(hourly, [each for each in queries if each not in lookups])
     kept = sorted({"device_id", *(each.field for each in lookups)})
@@ -87,24 +86,12 @@ def threshold_cohorts(
 
 def event_cohort(events: DataFrame, window: AnalysisWindow, steps: Sequence[Step]) -> DataFrame:
     """Devices that took every one of ``steps`` during the lookback, in any order and session."""
+    events, steps = resolve_steps(enrich_events(session_events(events, window)), steps)
     matches = {f"step_{i}": event_match(step) for i, step in enumerate(steps)}
-    devices = _device_flags(enrich_events(session_events(events, window)), matches)
+    devices = _device_flags(events, matches)
     return devices.where(all_of(map(F.col, matches))).select("device_id")
 
 
-def _listed_values(spark: SparkSession, condition: Condition) -> DataFrame | None:
-    """The values of ``IN (SELECT ...)``, if that is a query which can run by itself."""
-    if condition.op != "IN" or not isinstance(condition.operands, Expression):
-        return None
-    if not re.match(r"\s*\(\s*SELECT\b", condition.operands.sql, re.IGNORECASE):
-        return None
-    try:
-        return spark.sql(condition.operands.sql).toDF(condition.field).distinct()
-    except AnalysisException:
-        # It may use columns of the row that it tests. If it is simply wrong, the filter says so.
-        return None
-
-
 def _device_flags(rows: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     """For each device that passes any test, whether it passes each of them on some row."""
     passing = rows.where(any_of(tests.values())).withColumns(dict(tests))

@@ -19,6 +19,7 @@ from armsize.functions.frames import exprs
 from armsize.functions.predicates import event_match, meets_all
 from armsize.operators.events import enrich_events
 from armsize.operators.joins import splittable_join
+from armsize.operators.listed_values import resolve_steps
 from armsize.operators.sessions import (
     SLICE_KEY,
     Folds,
@@ -41,7 +42,9 @@ MARKS: Folds = {
     "has_activity_event": "max",
 }
 
+EVENT_KEY = ("event_id", "device_id", "ts")
 _SESSION = ("device_id", "session_num")
+_FLAGS = ("is_a", "is_b", "active")
 
 
 def funnel_events(events: DataFrame, attributes: Conditions = ()) -> DataFrame:
@@ -66,8 +69,7 @@ def mark_steps(events: DataFrame, is_a: Column, is_b: Column, is_active: Column)
 
 
 def mark_funnel(events: DataFrame, funnel: Funnel) -> DataFrame:
-    is_a, is_b = event_match(funnel.earlier), event_match(funnel.primary)
-    return mark_steps(events, is_a, is_b, is_activity(funnel.activity_events))
+    return mark_steps(_flag_steps(events, funnel), *map(F.col, _FLAGS))
 
 
 def completes_in_time(limit_seconds: int | Column) -> Column:
@@ -99,16 +101,17 @@ def funnel_cohort(
     return completing_devices(marked, funnel.gap, funnel.limit_seconds)
 
 
-def funnel_flags(events: DataFrame, funnel: Funnel) -> DataFrame:
+def funnel_flags(events: DataFrame, funnel: Funnel, keep: Sequence[str] = ()) -> DataFrame:
     """Mark on every event how far its session has come, up to and including that event.
 
-    Adds ``session_num``; ``has_condition1``, ``has_condition2`` and ``has_condition1_condition2``
-    for an A, a B, and a B at or after the first A; and the times of the first A and first B so far.
+    Returns :data:`EVENT_KEY` and the columns to ``keep``; ``session_num``; ``has_condition1``,
+    ``has_condition2`` and ``has_condition1_condition2`` for an A, a B, and a B at or after the first
+    A; and the times of the first A and first B so far. The log is read once, for just those columns.
     """
-    events = funnel_events(events)
-    marks = _session_marks(events, funnel)
-    return splittable_join(_placed(events, funnel), marks, SLICE_KEY).select(
-        *events.columns,
+    flagged = _flag_steps(funnel_events(events), funnel).select(*EVENT_KEY, *keep, *_FLAGS)
+    return _with_session_marks(flagged, funnel.gap).select(
+        *EVENT_KEY,
+        *keep,
         "session_num",
         *exprs(
             "coalesce(place >= first_a, false) AS has_condition1",
@@ -127,15 +130,10 @@ def session_summary(events: DataFrame, funnel: Funnel) -> DataFrame:
     end of the session, so ``condition_difference`` is the number of steps from A to completion.
     Every copy of a repeated event counts.
     """
-    events = funnel_events(events)
-    distinct_events = (
-        _placed(events, funnel)
-        .groupBy(*SLICE_KEY, "ts", "event_id", is_activity(funnel.activity_events).alias("active"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("place", event_order())
-    )
+    flagged = _flag_steps(funnel_events(events), funnel)
+    distinct_events = flagged.groupBy(*EVENT_KEY, *_FLAGS).agg(F.count("*").alias("copies"))
     sessions = (
-        splittable_join(distinct_events, _session_marks(events, funnel), SLICE_KEY)
+        _with_session_marks(distinct_events, funnel.gap)
         .groupBy(*_SESSION)
         .agg(
             *exprs(
@@ -178,22 +176,25 @@ def _soon_enough(limit_seconds: int | Column) -> Column:
     return whole_seconds("first_b_ts") - whole_seconds("first_a_ts") <= limit_seconds
 
 
-def _placed(events: DataFrame, funnel: Funnel) -> DataFrame:
-    return events.withColumns({"slice": time_slice("ts", funnel.gap), "place": event_order()})
+def _flag_steps(events: DataFrame, funnel: Funnel) -> DataFrame:
+    events, steps = resolve_steps(events, [funnel.earlier, funnel.primary])
+    tests = [*map(event_match, steps), is_activity(funnel.activity_events)]
+    return events.withColumns(dict(zip(_FLAGS, tests)))
 
 
-def _session_marks(events: DataFrame, funnel: Funnel) -> DataFrame:
-    """For each slice, its session's first A, first B, and first B at or after that A."""
+def _with_session_marks(flagged: DataFrame, gap: timedelta) -> DataFrame:
+    """Give each event its session's first A, first B, and first B at or after that A."""
+    events = snapshot(flagged, "flagged-events")
     session = Window.partitionBy(*_SESSION)
-    spans = slice_spans(mark_funnel(events, funnel), funnel.gap, MARKS)
+    numbered = number_spans(slice_spans(mark_steps(events, *map(F.col, _FLAGS)), gap, MARKS), gap)
     firsts = [F.min(name).over(session).alias(name) for name in MARKS if name.startswith("first")]
-    numbered = number_spans(spans, funnel.gap)
     slices = snapshot(numbered.select(*SLICE_KEY, "session_num", *firsts), "session-slices")
-    primary = _placed(events.where(event_match(funnel.primary)), funnel)
+    placed = events.withColumns({"slice": time_slice("ts", gap), "place": event_order()})
+    primary = placed.where("is_b").select(*SLICE_KEY, "place").distinct()
     completions = (
-        splittable_join(primary.select(*SLICE_KEY, "place").distinct(), slices, SLICE_KEY)
+        splittable_join(primary, slices, SLICE_KEY)
         .where("place >= first_a")
         .groupBy(*_SESSION)
         .agg(F.min("place").alias("completing_b"))
     )
-    return slices.join(completions, list(_SESSION), "left")
+    return splittable_join(placed, slices.join(completions, list(_SESSION), "left"), SLICE_KEY)

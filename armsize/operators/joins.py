@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armsize.storage import snapshot
+from armsize.storage import is_planning, snapshot
 
 # The rows of one key are spread over this many salts.
 SALTS = 4096
@@ -20,11 +21,13 @@ class Lookup:
     """A table with one row per key that has been written out and measured."""
 
     table: DataFrame
-    size_bytes: int
+    size_bytes: float
 
     @classmethod
     def of(cls, table: DataFrame, purpose: str) -> Lookup:
         """The size is that of the values, since compressed files can be far smaller."""
+        if is_planning():
+            return cls(table, math.inf)
         written = snapshot(table, purpose)
         widths = [
             f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8"
@@ -54,13 +57,21 @@ class Lookup:
         repeated = salted.select(*keys, "salt").distinct().join(self.table, list(keys))
         return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
+    def join_scan(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """As :meth:`join_to` for a table without null keys, but ``rows`` are read only once.
+
+        A table that is too large to broadcast is joined so that adaptive execution splits hot keys.
+        """
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return splittable_join(rows, self.table.hint("merge"), keys, how)
+
 
 def splittable_join(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``totals`` per device and stretch of time. Null keys match.
+    """Join ``rows`` to ``totals`` so that adaptive execution can split a hot key. Null keys match.
 
-    Time already divides a busy device, and adaptive execution can split what is still too large.
     It does so only if both sides come straight from a shuffle and nothing above relies on the
     join's partitioning, and next to a grouping on the same keys neither holds. A null-safe
     comparison gives the join a partitioning of its own, which keeps the split available.

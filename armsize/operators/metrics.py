@@ -121,3 +121,7 @@ def resolve_metrics(wanted: Metrics) -> list[Metric]:
     if not by_label:
         raise InvalidSettings("at least one metric is needed")
     return list(by_label.values())
+
+
+def needs_revenue(wanted: Metrics) -> bool:
+    return any(metric.needs_revenue for metric in resolve_metrics(wanted))

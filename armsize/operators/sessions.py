@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback, whole_seconds
 from armsize.functions.frames import exprs, repeat_rows
-from armsize.operators.joins import splittable_join
+from armsize.operators.ordering import one_task_per_chunk, ordered_chunks
 from armsize.settings import SESSION_GAP, AnalysisWindow, InvalidSettings
 
 SLICE_KEY = ("device_id", "slice")
@@ -81,45 +81,55 @@ def sessionize(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
     A device's events are ordered by ``ts`` and ``event_id``, across platforms. ``session_counter``
     is 1 where the next event starts a new session. Copies of an event stay, one after the other.
+
+    This needs every event in order, so it does not use slices. The log is read once into distinct
+    events, which are sorted in even chunks; a burst or a stuck clock spans as many as it fills.
     """
-    events = session_events(events)
-    slices = number_spans(slice_spans(as_spans(events), gap, {}), gap).select(
-        *SLICE_KEY,
-        "session_num",
-        F.expr("lead(first_ts) OVER (PARTITION BY device_id ORDER BY first_ts) AS next_slice_ts"),
+    distinct = session_events(events).groupBy(*events.columns).agg(F.count("*").alias("copies"))
+    chunks = ordered_chunks(distinct, "device_id", "ts", "event_id")
+    numbered = (
+        _follow_within_chunks(one_task_per_chunk(chunks), gap)
+        .join(F.broadcast(_chunk_edges(chunks, gap)), ["device_id", "chunk"], "left")
+        .withColumn("next_time", F.coalesce("next_time", "next_chunk_ts"))
+        .withColumn("session_counter", _pause("ts", "next_time", gap))
+        .withColumn("session_num", F.expr("1 + pauses_before + coalesce(earlier_pauses, 0)"))
     )
-    closing, tied = _split_ties(events)
-    in_slice = Window.partitionBy("device_id", time_slice("ts", gap)).orderBy("ts")
-    ordered = closing.withColumn("next_time", F.lead("ts").over(in_slice)).unionByName(
-        tied.withColumn("next_time", F.col("ts"))
+    # Every copy but the last is followed by itself.
+    added = "stack(2, next_time, session_counter, 1L, ts, 0L, copies - 1)"
+    with_copies = numbered.selectExpr(
+        *events.columns, f"{added} AS (next_time, session_counter, copies)", "session_num"
     )
-    return (
-        splittable_join(ordered.withColumn("slice", time_slice("ts", gap)), slices, SLICE_KEY)
-        .withColumn("next_time", F.coalesce("next_time", "next_slice_ts"))
-        .withColumn("pauses", F.col("next_time") > F.col("ts") + F.lit(gap))
-        .select(
-            *events.columns,
-            "next_time",
-            F.expr("if(pauses, 1L, 0L) AS session_counter"),
-            "session_num",
-        )
+    return repeat_rows(with_copies, "copies")
+
+
+def _pause(earlier: str, later: str, gap: timedelta) -> Column:
+    """1 if there is a later time and it starts a new session, and otherwise 0."""
+    return F.when(F.col(later) > F.col(earlier) + F.lit(gap), 1).otherwise(0).cast("long")
+
+
+def _follow_within_chunks(chunks: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy("device_id", "chunk").orderBy("ts", "event_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pause = _pause("ts", "next_time", gap)
+    return chunks.withColumn("next_time", F.lead("ts").over(in_order)).withColumn(
+        "pauses_before", F.sum(pause).over(so_far) - pause
     )
 
 
-def _split_ties(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The last row of each device and instant, and all other rows.
+def _chunk_edges(chunks: DataFrame, gap: timedelta) -> DataFrame:
+    """For the devices that chunks begin with, what lies before and after each of their chunks.
 
-    Only the former need sorting, so a stuck clock or a flood of copies cannot swell a slice.
+    Only those devices can span chunks, so there are two rows per chunk at most.
     """
-    instant = ["device_id", "ts"]
-    details = [F.max_by(c, "event_id").alias(c) for c in events.columns if c not in instant]
-    instants = events.groupBy(*instant).agg(*details, F.count("*").alias("tied_rows"))
-    # Both uses test the count, so Spark prunes them alike and runs the aggregate's shuffle once.
-    closing = instants.where("tied_rows > 0").drop("tied_rows")
-    crowded = instants.where("tied_rows > 1").selectExpr(*instant, "event_id AS closing_id")
-    others = (
-        splittable_join(events, crowded, instant)
-        .groupBy(*events.columns)
-        .agg(F.expr("count(*) - max(int(event_id = closing_id)) AS copies"))
+    at_a_cut = chunks.groupBy("chunk").agg(F.min("device_id").alias("device_id"))
+    theirs = chunks.join(F.broadcast(at_a_cut), "device_id", "left_semi")
+    in_order = Window.partitionBy("device_id").orderBy("chunk")
+    pauses = F.col("inner_pauses") + _pause("last_ts", "next_chunk_ts", gap)
+    return (
+        _follow_within_chunks(theirs, gap)
+        .groupBy("device_id", "chunk")
+        .agg(*exprs("min(ts) first_ts", "max(ts) last_ts", "max(pauses_before) inner_pauses"))
+        .withColumn("next_chunk_ts", F.lead("first_ts").over(in_order))
+        .withColumn("earlier_pauses", F.sum(pauses).over(in_order) - pauses)
+        .select("device_id", "chunk", "next_chunk_ts", "earlier_pauses")
     )
-    return closing, repeat_rows(others, "copies")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +13,9 @@ from armsize.functions.calendar import in_lookback, week_start
 from armsize.functions.frames import union_all
 from armsize.functions.predicates import meets_all
 from armsize.operators.cuped import cuped_summary, scale_observations
+from armsize.operators.joins import Lookup
 from armsize.operators.lifetime import HISTORY_KEY, require_measures, running_total
-from armsize.operators.metrics import Metrics, resolve_metrics
+from armsize.operators.metrics import Metrics, needs_revenue, resolve_metrics
 from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.units import unit_metrics
 from armsize.plans.experiment import size_report
@@ -54,8 +57,8 @@ class LifetimeThresholdJob(StreamJob):
 
     A late correction changes every later total, and can move a device's day or remove the device.
     Each stored day therefore carries the state ``before`` it: the total, its peak and the day that
-    the limit was reached. A batch replays only the days from its own earliest on, starting from
-    that state. One more row, dated after all real days, holds the current state.
+    the limit was reached. A batch replays only its own devices, each from that state on its
+    earliest day in the batch. One more row, dated after all real days, holds the current state.
     """
 
     inputs = ("device_daily",)
@@ -64,8 +67,8 @@ class LifetimeThresholdJob(StreamJob):
         super().__init__(spark, output, measure, least)
         self.measure = measure
         self.least = least
-        self.days = self.table("day_totals", partition_by="ds")
-        self.devices = self.table("devices")
+        self.days = self.device_state("day_totals", partition_by="ds")
+        self.devices = self.device_state("devices")
 
     def prepare(self, daily: DataFrame) -> DataFrame:
         require_measures(daily, [self.measure])
@@ -73,21 +76,23 @@ class LifetimeThresholdJob(StreamJob):
         return daily.selectExpr(*HISTORY_KEY, "ds", f"{self.measure} AS amount", unknown)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        replayed = []
-        if self.days.exists():
-            replayed = self.days.partitions_from(batch.agg(F.min("ds")).first()[0] or date.max)
         with_closing_row = f"stack(2, ds, amount, DATE '{date.max}', NULL) AS (ds, amount)"
         rows = batch.selectExpr(*HISTORY_KEY, "before", with_closing_row)
-        self.days.replace(self._replay(self.days.together_with(rows, replayed)), position=batch_id)
-
-        current = self.days.read([date.max]).select("device_id", "before.*")
-        devices = current.where("reached_ds IS NOT NULL").groupBy("device_id").agg(
+        if self.days.exists():
+            touched = Lookup.of(batch.groupBy("device_id").agg(F.min("ds").alias("since")), "touched")
+            first_day = touched.table.agg(F.min("since")).first()[0] or date.max
+            stored = self.days.current(self.days.partitions_from(first_day), touched)
+            rows = rows.unionByName(stored.where("ds >= since").drop("since"))
+        self.days.update(self._replay(rows), None, batch_id)
+
+        states = self.days.updated().where(F.col("ds") == date.max).select("device_id", "before.*")
+        reached = states.where("reached_ds IS NOT NULL").groupBy("device_id").agg(
             F.min("reached_ds").alias("reached_ds"), F.max("peak").alias("peak")
         )
-        self.devices.replace(devices, position=batch_id)
+        self.devices.update(reached, states if self.devices.exists() else None, batch_id)
 
     def result(self) -> DataFrame:
-        return self.devices.read()
+        return self.devices.current()
 
     def _replay(self, rows: DataFrame) -> DataFrame:
         """Sum the rows per day, and carry the earliest stored state forward through the days."""
@@ -139,7 +144,10 @@ class PanelWithRevenueJob(StreamJob):
 
 
 class PlanRefreshJob(StreamJob):
-    """Keeps the lookback's panel, and replaces the size report for all devices after each batch."""
+    """Keeps the lookback's panel, and replaces the size report for all devices after each batch.
+
+    With a ``clock``, such as ``datetime.now``, the window moves on to each new week.
+    """
 
     inputs = ("device_daily",)
 
@@ -150,23 +158,32 @@ class PlanRefreshJob(StreamJob):
         window: AnalysisWindow,
         metrics: Metrics,
         design: Design = Design(),
+        clock: Callable[[], datetime] | None = None,
     ) -> None:
-        super().__init__(spark, output, window.start, window.end)
         self.window = window
         self.metrics = resolve_metrics(metrics)
         self.design = design
-        if any(metric.needs_revenue for metric in self.metrics):
+        self.clock = clock
+        period = ("moving" if clock else window.end, window.before_days, window.after_days)
+        super().__init__(spark, output, *period, self.metrics, design)
+        if needs_revenue(self.metrics):
             raise InvalidSettings("this job follows daily activity only, which has no advertising")
         self.panel = self.table("panel", partition_by="ds")
         self.report = self.table("report")
 
     def prepare(self, daily: DataFrame) -> DataFrame:
-        return daily.where(in_lookback("ds", self.window)).select(*PANEL_KEY, *MEASURES)
+        wanted = F.col("ds") >= self.window.start if self.clock else in_lookback("ds", self.window)
+        return daily.where(wanted).select(*PANEL_KEY, *MEASURES)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.panel.merge(batch, sum_measures, position=batch_id)
-        panel = self.panel.read().withColumn("first_exposure_ds", F.lit(self.window.exposure))
-        units = unit_metrics(panel, self.metrics, self.window.before_days)
+        window = replace(self.window, as_of=self.clock()) if self.clock else self.window
+        panel = (
+            self.panel.read(self.panel.partitions_from(window.start))
+            .where(in_lookback("ds", window))
+            .withColumn("first_exposure_ds", F.lit(window.exposure))
+        )
+        units = unit_metrics(panel, self.metrics, window.before_days)
         report = size_report(scale_observations(cuped_summary(units)), self.design)
         self.report.replace(report, position=batch_id)
 

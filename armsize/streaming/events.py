@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from armsize.functions.events import is_activity
 from armsize.functions.frames import exprs
 from armsize.operators.funnels import MARKS, completes_in_time, funnel_events, mark_funnel
-from armsize.operators.joins import splittable_join
+from armsize.operators.joins import Lookup, splittable_join
 from armsize.operators.sessions import (
     Folds,
     as_spans,
@@ -21,6 +21,7 @@ from armsize.operators.sessions import (
 from armsize.settings import SESSION_GAP, Conditions, Funnel, as_tuple
 from armsize.storage import StoredTable
 from armsize.streaming.job import StreamJob
+from armsize.streaming.state import DeviceState
 
 
 class SessionsJob(StreamJob):
@@ -37,7 +38,7 @@ class SessionsJob(StreamJob):
         super().__init__(spark, output, gap)
         self.gap = gap
         self.seen = self.table("seen", partition_by="day")
-        self.sessions = self.table("sessions", partition_by="end_day")
+        self.sessions = self.device_state("sessions", partition_by="end_day")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         active = is_activity().alias("has_activity_event")
@@ -48,17 +49,18 @@ class SessionsJob(StreamJob):
         fresh = as_spans(_first_deliveries(self.seen, batch, batch_id))
         spans = fresh.withColumn("events", F.lit(1))
         merged, reopened = _extend_sessions(self.sessions, spans, self.gap, self.folds)
-        self.sessions.replace(merged, reopened, position=batch_id)
+        self.sessions.update(merged, reopened, batch_id)
 
     def result(self) -> DataFrame:
         bounds = ("first_ts AS session_start", "last_ts AS session_end")
-        return self.sessions.read().selectExpr("device_id", *bounds, *self.folds)
+        return self.sessions.current().selectExpr("device_id", *bounds, *self.folds)
 
 
 class FunnelCohortJob(StreamJob):
     """Keeps the active devices that completed a funnel, with how often and when they first did.
 
     A late event can move a session's first step or join two sessions, and so also remove a device.
+    The audience is stored as each device's share per day, and follows the sessions that changed.
     """
 
     inputs = ("event_log",)
@@ -71,8 +73,8 @@ class FunnelCohortJob(StreamJob):
         self.attributes = as_tuple(attributes)
         super().__init__(spark, output, funnel, self.attributes)
         self.primary_steps = self.table("primary_steps", partition_by="day")
-        self.sessions = self.table("sessions", partition_by="end_day")
-        self.audience = self.table("audience")
+        self.sessions = self.device_state("sessions", partition_by="end_day")
+        self.audience = self.device_state("audience", partition_by="end_day")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         marked = mark_funnel(funnel_events(events, self.attributes), self.funnel)
@@ -87,13 +89,16 @@ class FunnelCohortJob(StreamJob):
         merged, reopened = _extend_sessions(self.sessions, batch, self.funnel.gap, self.folds)
         try:
             completed = self._with_completions(merged.persist(), batch)
-            self.sessions.replace(completed, reopened, position=batch_id)
+            self.sessions.update(completed, reopened, batch_id)
         finally:
             merged.unpersist()
-        self.audience.replace(self._members(self.sessions.read()), position=batch_id)
+        self._update_audience(batch_id)
 
     def result(self) -> DataFrame:
-        return self.audience.read()
+        devices = self.audience.current().groupBy("device_id").agg(
+            *exprs("sum(sessions) sessions", "min(qualified_ts) qualified_ts", "bool_or(active) active")
+        )
+        return devices.where("sessions > 0 AND active").drop("active")
 
     def _with_completions(self, sessions: DataFrame, batch: DataFrame) -> DataFrame:
         """Set ``completed_ts``, the time of the first primary step at or after the earlier one.
@@ -117,18 +122,22 @@ class FunnelCohortJob(StreamJob):
         earliest = F.least("completed_ts", "found_ts")
         return joined.withColumn("completed_ts", earliest).drop("found_ts")
 
-    def _members(self, sessions: DataFrame) -> DataFrame:
-        if self.funnel.implies_activity:
-            sessions = sessions.where("completed_ts IS NOT NULL")
-        judged = sessions.withColumn("qualifies", completes_in_time(self.funnel.limit_seconds))
-        devices = judged.groupBy("device_id").agg(
+    def _update_audience(self, batch_id: int) -> None:
+        group, qualifies = self.audience.group, completes_in_time(self.funnel.limit_seconds)
+        days = self.sessions.updated().withColumn("qualifies", qualifies).groupBy(*group).agg(
             *exprs(
                 "count_if(qualifies) AS sessions",
                 "min(if(qualifies, completed_ts, NULL)) AS qualified_ts",
                 "bool_or(has_activity_event) AS active",
             )
         )
-        return devices.where("sessions > 0 AND active").drop("active")
+        matters = "sessions > 0" if self.funnel.implies_activity else "sessions > 0 OR active"
+        outdated = None
+        if self.audience.exists():
+            changed = self.sessions.last_change()
+            outdated = self.audience.read(self.audience.partitions_of(changed))
+            outdated = outdated.join(changed, group, "left_semi")
+        self.audience.update(days.where(matters), outdated, batch_id)
 
 
 class EventVolumeJob(StreamJob):
@@ -178,29 +187,30 @@ def _first_deliveries(seen: StoredTable, batch: DataFrame, batch_id: int) -> Dat
 
 
 def _extend_sessions(
-    sessions: StoredTable, spans: DataFrame, gap: timedelta, folds: Folds
-) -> tuple[DataFrame, list[date]]:
+    sessions: DeviceState, spans: DataFrame, gap: timedelta, folds: Folds
+) -> tuple[DataFrame, DataFrame | None]:
     """Merge new spans with the stored sessions that they might reach.
 
-    Returns the merged sessions and the partitions that they take the place of.
+    Returns the merged sessions and the stored ones that they take the place of.
     """
-    spans = spans.select("device_id", "first_ts", "last_ts", *folds)
-    reopened = _reachable_end_days(sessions, spans, gap) if sessions.exists() else []
-    merged = merge_into_sessions(sessions.together_with(spans, reopened), gap, folds)
+    spans, reopened = spans.select("device_id", "first_ts", "last_ts", *folds), None
+    if sessions.exists():
+        reopened = _reachable_sessions(sessions, spans, gap)
+        spans = spans.unionByName(reopened.select(*spans.columns))
+    merged = merge_into_sessions(spans, gap, folds)
     return merged.drop("session_num").withColumn("end_day", F.to_date("last_ts")), reopened
 
 
-def _reachable_end_days(sessions: StoredTable, spans: DataFrame, gap: timedelta) -> list[date]:
-    """The partitions whose sessions cover a day within ``gap`` of a new span.
-
-    One event from a clock that is months behind thus reopens its own day, not all days since.
-    """
-    reach = F.to_date(F.col("first_ts") - F.lit(gap)), F.to_date(F.col("last_ts") + F.lit(gap))
-    reached = spans.select(*reach).distinct().collect()
-    stored = sessions.read(sessions.partitions_from(min(reached)[0] if reached else date.max))
-    covered = stored.groupBy("end_day").agg(F.to_date(F.min("first_ts"))).collect()
-    return [
-        end_day
-        for end_day, start_day in covered
-        if any(first <= end_day and start_day <= last for first, last in reached)
-    ]
+def _reachable_sessions(sessions: DeviceState, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """For the devices of the spans, all sessions of the days that overlap their reach in time."""
+    reach = spans.groupBy("device_id").agg(
+        F.to_date(F.min("first_ts") - F.lit(gap)).alias("since"),
+        F.to_date(F.max("last_ts") + F.lit(gap)).alias("until"),
+    )
+    touched = Lookup.of(reach, "touched")
+    first_day = touched.table.agg(F.min("since")).first()[0] or date.max
+    return (
+        sessions.current(sessions.partitions_from(first_day), touched)
+        .withColumn("earliest", F.expr("min(first_ts) OVER (PARTITION BY device_id, end_day)"))
+        .where("end_day >= since AND to_date(earliest) <= until")
+    )

@@ -11,6 +11,7 @@ from armsize.settings import InvalidSettings
 from armsize.sources import read_stream
 from armsize.storage import StoredTable
 from armsize.storage.location import Location
+from armsize.streaming.state import DeviceState
 
 
 class StreamJob(ABC):
@@ -18,7 +19,7 @@ class StreamJob(ABC):
 
     Rows arrive days late and none may be dropped, so there is no watermark, and Spark's own state
     store would have to hold all of history. State is kept in tables partitioned by date instead,
-    and a batch rewrites only the dates that it touches.
+    and a batch changes only the dates, or only the devices, that it touches.
 
     Spark's checkpoint fixes which files make up each batch, and each table records the last batch
     that it took. A batch that is replayed after a stop thus reaches every table exactly once.
@@ -49,6 +50,11 @@ class StreamJob(ABC):
         self.tables.append(StoredTable(self.spark, f"{self.output}/{name}", partition_by))
         return self.tables[-1]
 
+    def device_state(self, name: str, partition_by: str | None = None) -> DeviceState:
+        state = DeviceState(self.spark, f"{self.output}/{name}", partition_by)
+        self.tables.append(state)
+        return state
+
     def start(self, folder: str, every: str | None = None, **options: object) -> StreamingQuery:
         """Follow ``<folder>/<table>.parquet``, at an interval such as ``"5 minutes"``.
 

@@ -1,0 +1,51 @@
+"""State that a batch changes only for the devices in it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from typing import Any
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from armsize.functions.frames import union_all
+from armsize.operators.joins import Lookup
+from armsize.storage import StoredTable
+
+
+class DeviceState(StoredTable):
+    """A table in which the few rows of one device and partition, a *group*, change together.
+
+    An update appends the new version of each group that it changes, and readers take the newest.
+    Older versions go when a partition has piled up enough folders to be rewritten as one.
+    """
+
+    @property
+    def group(self) -> list[str]:
+        return [name for name in ("device_id", self.partition_by) if name]
+
+    def current(
+        self, partitions: Iterable[Any] | None = None, devices: Lookup | None = None
+    ) -> DataFrame:
+        """The newest rows; with ``devices`` only theirs, joined to that table's other columns."""
+        rows = self.read(partitions)
+        rows = devices.join_scan(rows, ["device_id"]) if devices else rows
+        return self._newest(rows).drop("version", "live")
+
+    def update(self, rows: DataFrame, replaced: DataFrame | None, batch_id: int) -> None:
+        """Store whole groups. A group of ``replaced`` that ``rows`` lack is empty from now on."""
+        parts = [rows.withColumn("live", F.lit(True))]
+        if replaced is not None:
+            parts.append(replaced.select(*self.group, F.lit(False).alias("live")).distinct())
+        self.append(union_all(parts).withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+
+    def updated(self) -> DataFrame:
+        """The rows that the latest update stored."""
+        return self.last_change().where("live").drop("version", "live")
+
+    def compacted(self, partitions: list[str]) -> DataFrame:
+        return self._newest(self.read(partitions))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("version").over(Window.partitionBy(*self.group))
+        return rows.withColumn("newest", newest).where("live AND version = newest").drop("newest")

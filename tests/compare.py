@@ -3,8 +3,10 @@
 import math
 from contextlib import contextmanager
 from importlib import import_module
+from unittest.mock import patch
 
 import duckdb
+from pyspark.sql import DataFrameWriter
 
 from armsize import queries
 from armsize.sources import SCHEMAS
@@ -53,6 +55,19 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_writes():
+    """Collect each frame that is written as Parquet within the block, by its path."""
+    written, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, *more):
+        written[path] = writer._df
+        write(writer, path, *more)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the length of a block."""

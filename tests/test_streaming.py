@@ -2,16 +2,17 @@
 
 import os
 import shutil
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
-from armsize import InvalidSettings, streaming
+from armsize import Design, InvalidSettings, streaming
 from armsize.queries import streams_sql
 from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY
-from tests.compare import assert_matches_sql, assert_rows
+from armsize.streaming.state import DeviceState
+from tests.compare import assert_matches_sql, assert_rows, recording_writes
 from tests.stops import stopped_before_commit
 from tests.tables import START, WINDOW, arrow_table, day_row, event_rows, jan, messy_tables
 
@@ -118,6 +119,53 @@ def test_lifetime_totals_replay_only_from_the_earliest_day_of_a_batch(spark, del
     assert sorted(job.days.read([jan(2), jan(3)]).inputFiles()) == sorted(early_days)
 
 
+def test_one_late_row_replays_only_its_own_device(spark, deliver, output):
+    job = streaming.LifetimeThresholdJob(spark, output, "tvt_sec", least=3600)
+    history = [day_row(device, day, tvt_sec=2000) for device in range(20) for day in (2, 12)]
+    job.catch_up(deliver("device_daily", history))
+    reached = job.catch_up(deliver("device_daily", [day_row(7, 5, tvt_sec=1600)]))
+    assert_rows(reached.where("device_id IN (6, 7)"), [(6, jan(12), 4000), (7, jan(5), 5600)])
+    assert [row.device_id for row in job.days.last_change().collect()] == [7] * 3
+    assert {row.device_id for row in job.devices.last_change().collect()} == {7}
+
+
+def test_one_event_changes_only_its_device_and_the_audience_reads_only_that(spark, deliver, output):
+    job = streaming.FunnelCohortJob(spark, output, SEARCH_THEN_PLAY)
+    *events, late = (row for d in range(20) for row in event_rows(d, (0, SEARCH), (9, PLAY)))
+    job.catch_up(deliver("event_log", events))
+    earlier_sessions = set(job.sessions.read().inputFiles())
+    with recording_writes() as written:
+        assert job.catch_up(deliver("event_log", [late])).count() == 20
+    for table in (job.sessions, job.audience):
+        assert {row.device_id for row in table.last_change().collect()} == {19}
+    (audience,) = (rows for path, rows in written.items() if "/audience/" in path)
+    assert earlier_sessions.isdisjoint(audience.inputFiles())
+
+
+def test_state_keeps_the_newest_version_of_each_group_when_it_is_compacted(spark, output):
+    def rows(*values):
+        return spark.createDataFrame(values, "device_id long, day int, n int")
+
+    state = DeviceState(spark, output, partition_by="day")
+    state.update(rows((1, 1, 10), (1, 1, 11), (2, 1, 20), (2, 2, 30), (3, 1, 40)), None, 0)
+    state.update(rows((1, 1, 12)), rows((1, 1, 10), (2, 2, 30), (3, 1, 40)), 1)
+    assert_rows(state.current(), [(1, 1, 12), (2, 1, 20)])
+    state.append(state.read().limit(0), most_folders=2)
+    assert_rows(state.read().drop("live", "version"), [(1, 1, 12), (2, 1, 20)])
+
+
+def test_report_follows_the_clock_and_refuses_other_metrics_or_designs(spark, deliver, output):
+    now = [datetime(2024, 1, 30)]
+    job = streaming.PlanRefreshJob(spark, output, WINDOW, "visits", clock=lambda: now[0])
+    inbox = deliver("device_daily", [day_row(1, 2), day_row(2, 30), day_row(3, 31)])
+    assert job.catch_up(inbox).first().observations == 1
+    now[0] += timedelta(weeks=1)
+    assert job.catch_up(deliver("device_daily", [day_row(4, 33)])).first().observations == 3
+    for metric, design in [("tvt", Design()), ("visits", Design(effect=0.5))]:
+        with pytest.raises(InvalidSettings, match="belongs to"):
+            streaming.PlanRefreshJob(spark, output, WINDOW, metric, design, job.clock).catch_up(inbox)
+
+
 def test_file_with_an_old_modification_time_is_not_skipped(spark, deliver, output):
     job = streaming.EventVolumeJob(spark, output)
     job.catch_up(deliver("event_log", event_rows(1, (0, PLAY))))

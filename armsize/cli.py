@@ -7,11 +7,20 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armsize import queries, streaming
+from armsize.operators.choices import filter_choices, step_choices
 from armsize.operators.metrics import METRICS
 from armsize.plans.backfill import backfill_reports, mondays
-from armsize.plans.experiment import plan_experiment
+from armsize.plans.dry_run import request_stages, whole_plan
+from armsize.plans.experiment import (
+    detectable_effects,
+    power_curve,
+    segment_statistics,
+    size_design_grid,
+    size_report,
+)
 from armsize.plans.health import source_health
 from armsize.plans.loads import clean_event_log, merge_daily_loads, write_device_samples
 from armsize.plans.requests import run_saved_requests
@@ -26,7 +35,7 @@ from armsize.settings import (
     Step,
 )
 from armsize.sources import EVENT_SAMPLE_FACTOR, SchemaError, Sources
-from armsize.storage import release_scratch
+from armsize.storage import StoredTable, release_scratch
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -34,6 +43,7 @@ Parser = argparse.ArgumentParser
 # An operand that starts with this is Spark SQL rather than a value.
 _SQL_PREFIX = "sql:"
 _FILTER = {"nargs": "+", "action": "append", "default": [], "metavar": ("FIELD OP", "OPERAND")}
+_BY_WEEK = ("platform", "metric_name", "weeks")
 _DESIGN_OPTIONS = {
     "effect": "relative change to detect",
     "treatments": "arms besides control",
@@ -63,12 +73,14 @@ def run(spark: SparkSession, args: Arguments) -> None:
         sources = Sources.from_catalog(spark, args.catalog, args.event_sample_factor)
     else:
         sources = Sources.from_folder(spark, args.data, args.format, args.event_sample_factor)
-    if args.arrived_since:
-        sources = sources.arrived_since(args.arrived_since)
-    result = args.job(sources, args)
+    if args.arrival_index:
+        sources = sources.indexed(args.arrival_index)
+    args.follows_clock, args.as_of = args.as_of is None, args.as_of or datetime.now()
     if args.explain:
-        result.explain("formatted")
-    elif args.save:
+        print(whole_plan(lambda: args.job(sources, args)))
+        return
+    result = args.job(sources, args)
+    if args.save:
         result.write.format(args.save_format).option("header", True).save(args.save)
     else:
         result.show(args.show, truncate=False)
@@ -81,17 +93,26 @@ def build_parser() -> Parser:
     def command(name: str, job: Callable, *option_groups: Callable[[Parser], None]) -> Parser:
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         sub.formatter_class = argparse.RawDescriptionHelpFormatter
-        sub.set_defaults(job=job)
+        sub.set_defaults(job=job, as_of=None, explain=False)
         for add_options in (_source_and_result, *option_groups):
             add_options(sub)
         return sub
 
-    command("plan", _plan, _run_time, _test, _attributes, _thresholds, _funnel_steps)
-    command("health", _health, _run_time)
+    report = (_explain, _run_time, _metrics, _attributes, _thresholds, _funnel_steps)
+    command("plan", _plan, *report, _design_options)
+    command("design-grid", _design_grid, *report)
+    command("power", _power, *report, _design_options, _weeks)
+    command("detectable", _detectable, *report, _design_options, _weeks)
+    command("choices", _choices, _explain, _run_time)
+    command("step-choices", _step_choices, _explain, _run_time)
+    command("health", _health, _explain, _run_time)
+    command("dry-run", _dry_run)
+    command("index-arrivals", _index_arrivals, _output, _run_time)
+    command("superseded", _superseded, _output)
     command("saved-requests", _saved_requests, _output)
     command("clean-events", _clean_events, _output)
 
-    backfill = command("backfill", _backfill, _output, _run_time, _test)
+    backfill = command("backfill", _backfill, _output, _run_time, _metrics, _design_options)
     day = {"type": date.fromisoformat, "metavar": "DATE"}
     backfill.add_argument("--since", **day, required=True, help="start of the weeks to report")
     backfill.add_argument("--rerun", **day, nargs="+", default=[], help="Mondays to compute again")
@@ -102,9 +123,7 @@ def build_parser() -> Parser:
     sample = command("sample-events", _sample_events, _output)
     sample.add_argument("--one-in", type=int, nargs="+", required=True, help="sampling rates")
 
-    stream = command(
-        "stream", _stream, _output, _run_time, _test, _attributes, _thresholds, _funnel_steps
-    )
+    stream = command("stream", _stream, _output, *report[1:], _design_options)
     stream.add_argument("kind", choices=_STREAM_JOBS, metavar="KIND", help="one of those below")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     stream.add_argument("--batch-bytes", type=int, help="the most input that one batch takes")
@@ -121,11 +140,62 @@ def _described(choices: Mapping[str, Callable]) -> str:
     return "\n".join(f"{name}\n  {each.__doc__.splitlines()[0]}" for name, each in choices.items())
 
 
+def _statistics(sources: Sources, args: Arguments) -> DataFrame:
+    window = AnalysisWindow(args.as_of)
+    return segment_statistics(sources, window, args.metric, _audience(sources, args))
+
+
 def _plan(sources: Sources, args: Arguments) -> DataFrame:
     """Report the devices and weeks that a test needs."""
-    audience = _audience(sources, args)
-    window = AnalysisWindow(args.as_of)
-    return plan_experiment(sources, window, args.metric, audience, _design(args))
+    design = _design(args)
+    return size_report(_statistics(sources, args), design)
+
+
+def _design_grid(sources: Sources, args: Arguments) -> DataFrame:
+    """Size a test under every valid design of the table test_designs."""
+    keys = ["design_id", "platform", "metric_name"]
+    sizes = size_design_grid(_statistics(sources, args), sources.designs).sizes
+    return sizes.select(*keys, "sample_required", "weeks_required").orderBy(*keys)
+
+
+def _power(sources: Sources, args: Arguments) -> DataFrame:
+    """Report the power that a test has after each number of weeks."""
+    design = _design(args)
+    return power_curve(_statistics(sources, args), args.weeks, design).orderBy(*_BY_WEEK)
+
+
+def _detectable(sources: Sources, args: Arguments) -> DataFrame:
+    """Report the smallest change that a test can detect after each number of weeks."""
+    design = _design(args)
+    return detectable_effects(_statistics(sources, args), args.weeks, design).orderBy(*_BY_WEEK)
+
+
+def _choices(sources: Sources, args: Arguments) -> DataFrame:
+    """List the event names and measures that can be filtered on."""
+    return filter_choices(sources.events, sources.hourly, args.as_of).orderBy("kind", "list_position")
+
+
+def _step_choices(sources: Sources, args: Arguments) -> DataFrame:
+    """List the values of every step field of the events on offer, with their devices."""
+    recent = sources.lookback("event_log", AnalysisWindow(args.as_of))
+    return step_choices(sources.events, recent, args.as_of).orderBy("event_name", F.desc("devices"))
+
+
+def _dry_run(sources: Sources, args: Arguments) -> DataFrame:
+    """Show the stages of every valid saved request, without running any."""
+    return request_stages(sources)
+
+
+def _index_arrivals(sources: Sources, args: Arguments) -> DataFrame:
+    """Record the times that each arrival date holds, so that later runs skip old dates."""
+    summary = sources.index_arrivals(args.output).summary(AnalysisWindow(args.as_of))
+    return summary.orderBy("source", "arrival_date")
+
+
+def _superseded(sources: Sources, args: Arguments) -> DataFrame:
+    """List the folders of the stored table at --output that hold no current rows."""
+    folders = StoredTable(sources.spark, args.output).superseded()
+    return sources.spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
 def _health(sources: Sources, args: Arguments) -> DataFrame:
@@ -190,7 +260,8 @@ def _lower_limit(audience: Audience, args: Arguments) -> tuple:
 def _report_settings(audience: Audience, args: Arguments) -> tuple:
     if not audience.is_everyone:
         raise InvalidSettings("this job reports on all devices and takes no filters")
-    return AnalysisWindow(args.as_of), args.metric, _design(args)
+    clock = datetime.now if args.follows_clock else None
+    return AnalysisWindow(args.as_of), args.metric, _design(args), clock
 
 
 # Each kind of stream: its job, and how to get that job's settings from the command line.
@@ -206,7 +277,7 @@ _STREAM_JOBS = {
 
 
 def _parquet_folder(args: Arguments) -> str:
-    tuned = args.arrived_since or args.event_sample_factor != EVENT_SAMPLE_FACTOR
+    tuned = args.arrival_index or args.event_sample_factor != EVENT_SAMPLE_FACTOR
     if args.catalog or args.format != "parquet" or tuned:
         raise InvalidSettings("this command takes only a --data folder of Parquet tables as source")
     return args.data
@@ -243,26 +314,34 @@ def _source_and_result(parser: Parser) -> None:
     source.add_argument("--catalog", help="namespace that holds the tables")
     parser.add_argument("--format", choices=["parquet", "orc", "csv"], default="parquet")
     parser.add_argument("--event-sample-factor", type=float, default=EVENT_SAMPLE_FACTOR)
-    parser.add_argument(
-        "--arrived-since", type=date.fromisoformat, help="skip older events and hourly rows"
-    )
+    parser.add_argument("--arrival-index", help="made by index-arrivals (default: <data>/arrivals)")
     result = parser.add_mutually_exclusive_group()
     result.add_argument("--show", type=int, default=300, help="rows of the result to print")
     result.add_argument("--save", help="new folder to write the whole result to")
-    result.add_argument("--explain", action="store_true", help="print the result's plan")
     parser.add_argument("--save-format", default="parquet")
 
 
+def _explain(parser: Parser) -> None:
+    parser.add_argument("--explain", action="store_true", help="print the whole plan and run nothing")
+
+
+def _weeks(parser: Parser) -> None:
+    parser.add_argument("--weeks", type=int, nargs="+", default=[1, 2, 4, 8], help="lengths of test")
+
+
 def _output(parser: Parser) -> None:
     parser.add_argument("--output", required=True, help="where the job keeps its tables")
 
 
 def _run_time(parser: Parser) -> None:
-    parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now())
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="run time (default: now)")
 
 
-def _test(parser: Parser) -> None:
+def _metrics(parser: Parser) -> None:
     parser.add_argument("--metric", nargs="+", default=["tvt"], help=", ".join(METRICS))
+
+
+def _design_options(parser: Parser) -> None:
     for name, meaning in _DESIGN_OPTIONS.items():
         default = getattr(Design, name)
         described = f"{meaning} (default: {default})"

@@ -17,14 +17,19 @@ def platform_type(platform: str = "platform", mobile: Sequence[str] = MOBILE_PLA
     return F.when(name.isin(*mobile), "MOBILE").when(name == "WEB", "WEB").otherwise("OTT")
 
 
-def completion_share() -> Column:
-    """Playback position as a share of the title's length, to two places, half away from zero.
+def completion_hundredths() -> Column:
+    """Playback position in hundredths of the title's length, rounded half away from zero.
 
-    Milliseconds over seconds give thousandths. Staying in integers until the end keeps a value
-    such as 0.695 from slipping below a filter's limit as a binary fraction would.
+    Milliseconds over seconds give thousandths. Staying in integers keeps a value such as 0.695
+    from slipping below a filter's limit as a binary fraction would.
     """
     thousandths = "(position DIV nullif(duration, 0))"
-    return F.expr(f"({thousandths} DIV 10 + ({thousandths} % 10) DIV 5) / 100D")
+    return F.expr(f"{thousandths} DIV 10 + ({thousandths} % 10) DIV 5")
+
+
+def completion_share() -> Column:
+    """Playback position as a share of the title's length, to two places."""
+    return completion_hundredths() / 100.0
 
 
 def is_activity(names: Sequence[str] = ACTIVITY_EVENTS) -> Column:

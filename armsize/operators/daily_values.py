@@ -2,8 +2,8 @@
 
 Metrics stand side by side, so that any number of them costs one pass. Each has a *tally* of three
 columns: the panel rows kept (``rows_<i>``), how many of those have a value (``known_<i>``), and
-their sum or maximum (``value_<i>``, not yet divided). Tallies add up, so steps that span several
-rows are aggregates, and no device-day has to be gathered in one task however many rows it has.
+their sum or maximum (``value_<i>``, not yet divided). Tallies add up, so the roll-up to units is
+made of partial aggregates. Windows see only panel rows of one device and day, never raw rows.
 """
 
 from __future__ import annotations
@@ -14,22 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_first_week
-from armsize.functions.frames import exprs, union_all
+from armsize.functions.frames import exprs
 from armsize.functions.predicates import all_of
-from armsize.operators.joins import splittable_join
 from armsize.operators.metrics import Metric, Metrics, resolve_metrics
-from armsize.operators.panel import VISITOR_DAY
+from armsize.operators.panel import DEVICE_DAY, VISITOR_DAY
 
 CAPPED_DAY = ("device_id", "platform", "first_exposure_ds", "ds")
 
 
 def metric_values(panel: DataFrame, metrics: Metrics) -> DataFrame:
     """The daily values of the metrics in long form: one row per metric and panel row it keeps."""
-    kinds = {tally_panel: [], _merged_rows: [], _capped_rows: []}
-    for metric in resolve_metrics(metrics):
-        uncapped = _merged_rows if metric.merge_first_views else tally_panel
-        kinds[uncapped if metric.daily_cap is None else _capped_rows].append(metric)
-    return union_all(_long(rows(panel, alike), alike) for rows, alike in kinds.items() if alike)
+    metrics = resolve_metrics(metrics)
+    day = f"PARTITION BY {', '.join(CAPPED_DAY)}"
+    visitor_day = f"PARTITION BY {', '.join(VISITOR_DAY)}, first_exposure_ds"
+    is_first = f"row_number() OVER ({visitor_day} ORDER BY device_first_view_ts) = 1"
+    restated = {}
+    for i, metric in enumerate(metrics):
+        if metric.daily_cap is not None:
+            restated[f"value_{i}"] = capped(f"sum(value_{i}) OVER ({day})", metric)
+        elif metric.merge_first_views:
+            restated[f"value_{i}"] = f"{metric.merge_first_views}(value_{i}) OVER ({visitor_day})"
+            restated[f"rows_{i}"] = f"if({is_first}, max(rows_{i}) OVER ({visitor_day}), 0)"
+    tallies = tally_panel(panel.repartition(*DEVICE_DAY) if restated else panel, metrics)
+    return _long(tallies.withColumns({name: F.expr(sql) for name, sql in restated.items()}), metrics)
 
 
 def tally_panel(panel: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
@@ -66,17 +73,6 @@ def capped(total: str, metric: Metric) -> str:
     return f"if({total} > {cap}, {cap}, {total})"
 
 
-def _merged_rows(panel: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    return merge_first_views(tally_panel(panel, metrics), metrics)
-
-
-def _capped_rows(panel: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    rows = tally_panel(panel, metrics)
-    values = {f"value_{i}": F.expr(capped(f"value_{i}", m)) for i, m in enumerate(metrics)}
-    days = add_up(rows, CAPPED_DAY, metrics).withColumns(values).select(*CAPPED_DAY, *values)
-    return splittable_join(rows.drop(*values), days, CAPPED_DAY)
-
-
 def _long(tallies: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     values = [
         F.struct(

@@ -1,4 +1,4 @@
-"""Derived event fields, and the choices that the planning form offers."""
+"""Derived event fields, and the event names and measures that the tables have."""
 
 from __future__ import annotations
 
@@ -37,17 +37,3 @@ def recent_event_names(events: DataFrame, as_of: datetime, days: int = 2) -> Dat
 def measure_names(table: DataFrame) -> list[str]:
     """The table's measures, found by their names, in the order of its columns."""
     return [name for name in table.columns if name.endswith(MEASURE_SUFFIXES)]
-
-
-def filter_choices(events: DataFrame, hourly: DataFrame, as_of: datetime) -> DataFrame:
-    """The form's two menus: recent event names in code point order, and the hourly measures."""
-    # Only the distinct names are numbered together, and a menu has a few dozen of them.
-    names = recent_event_names(events, as_of).selectExpr(
-        "'event' AS kind",
-        "row_number() OVER (ORDER BY event_name NULLS LAST) AS list_position",
-        "event_name AS choice",
-    )
-    measures = hourly.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(measure_names(hourly)).cast("array<string>"))
-    )
-    return names.union(measures.selectExpr("'measure'", "pos + 1", "col"))

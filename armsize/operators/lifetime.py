@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.operators.events import measure_names
-from armsize.operators.membership import for_cohort
+from armsize.operators.membership import cohort_filter
 from armsize.settings import InvalidSettings
 
 HISTORY_KEY = ("device_id", "platform_type", "platform")
@@ -63,4 +63,4 @@ def _day_totals(
         for name, (measure, through) in totals.items()
     ]
     history = daily.where(F.col("ds") <= max(through for _, through in totals.values()))
-    return for_cohort(cohort, lambda keep: keep(history).groupBy(*HISTORY_KEY, "ds").agg(*sums))
+    return cohort_filter(cohort)(history).groupBy(*HISTORY_KEY, "ds").agg(*sums)

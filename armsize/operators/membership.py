@@ -14,29 +14,15 @@ from armsize.storage import snapshot
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
-def for_cohort(
-    cohort: DataFrame | None,
-    reduce: Callable[[RowFilter], DataFrame],
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    """The cohort's part of a result that ``reduce`` builds per device; all of it without a cohort.
-
-    ``reduce`` is given a filter to apply to each table that it reads. The cohort is counted first.
-    If it fits a broadcast, that filter drops the other devices at the scan. If not, raw rows pass
-    and the cohort is joined to the reduced result, in which even the busiest device has few rows.
-    For a result where it may still have many, ``spread_by`` names the columns to salt that join by.
+def cohort_filter(cohort: DataFrame | None) -> RowFilter:
+    """A filter that drops the devices outside a cohort from a scan, before any work is done on them.
+
+    The cohort is written out and measured at once, since its size decides how it is joined.
     """
     if cohort is None:
-        return reduce(lambda rows: rows)
+        return lambda rows: rows
     members = Lookup.of(cohort.select("device_id"), "cohort")
-
-    def keep(rows: DataFrame) -> DataFrame:
-        return members.join_to(rows, ["device_id"], spread_by, "left_semi")
-
-    if members.fits_broadcast:
-        return reduce(keep)
-    everyone = reduce(lambda rows: rows)
-    return keep(everyone) if spread_by else everyone.join(members.table, "device_id", "left_semi")
+    return lambda rows: members.join_scan(rows, ["device_id"], "left_semi")
 
 
 def intersect_cohorts(cohorts: Sequence[DataFrame]) -> DataFrame:

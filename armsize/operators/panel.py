@@ -9,13 +9,14 @@ from armsize.functions.calendar import in_lookback
 from armsize.functions.events import platform_type
 from armsize.functions.frames import exprs, label_rows
 from armsize.functions.predicates import any_of
-from armsize.operators.joins import splittable_join
-from armsize.operators.membership import for_cohort
+from armsize.operators.membership import cohort_filter
 from armsize.settings import AnalysisWindow
 from armsize.vocabulary import MEASURES
 
-VISITOR_DAY = ("device_id", "ds", "platform", "platform_type", "device_first_seen_ts")
+DEVICE_DAY = ("device_id", "ds")
+VISITOR_DAY = (*DEVICE_DAY, "platform", "platform_type", "device_first_seen_ts")
 PANEL_KEY = (*VISITOR_DAY, "device_first_view_ts")
+ADVERTISING = ("ad_impression_total_count", "gross_revenue")
 
 
 def sum_measures(daily: DataFrame, *more: str) -> DataFrame:
@@ -38,7 +39,7 @@ def daily_panel(daily: DataFrame, *windows: AnalysisWindow) -> DataFrame:
 
 def cohort_panel(daily: DataFrame, window: AnalysisWindow, cohort: DataFrame | None) -> DataFrame:
     """The panel of the cohort's devices."""
-    return for_cohort(cohort, lambda keep: daily_panel(keep(daily), window), spread_by=PANEL_KEY)
+    return daily_panel(cohort_filter(cohort)(daily), window)
 
 
 def event_panel(events: DataFrame, window: AnalysisWindow, *measures: str) -> DataFrame:
@@ -63,8 +64,9 @@ def with_revenue(panel: DataFrame, revenue: DataFrame, *windows: AnalysisWindow)
 
     Platforms are not matched, so a device on two platforms gets the day's amount on both. Without
     advertising rows, impressions are 0 and revenue is null. Revenue on idle days is dropped.
+    The result is partitioned by device and day, which later steps within a day reuse.
     """
-    joined = splittable_join(panel, day_revenue(revenue, *windows), ["device_id", "ds"], "left")
+    joined = panel.repartition(*DEVICE_DAY).join(day_revenue(revenue, *windows), [*DEVICE_DAY], "left")
     impressions = F.expr("double(coalesce(ad_impression_total_count, 0))")
     return joined.withColumn("ad_impression_total_count", impressions)
 
@@ -74,5 +76,17 @@ def attach_revenue(panel: DataFrame, revenue: DataFrame, window: AnalysisWindow)
     return (
         with_revenue(panel, revenue, window)
         .groupBy(*VISITOR_DAY)
-        .agg(*[F.sum(name).alias(name) for name in ("ad_impression_total_count", "gross_revenue")])
+        .agg(*[F.sum(name).alias(name) for name in ADVERTISING])
     )
+
+
+def share_revenue(panel: DataFrame) -> DataFrame:
+    """Divide what :func:`with_revenue` attached among the rows of a device-day, so it counts once.
+
+    Shares follow the seconds viewed, leaving out null and negative ones, and are equal without any.
+    """
+    viewed = "greatest(tvt_sec, 0) + greatest(linear_tvt_sec, 0)"
+    day = f"OVER (PARTITION BY {', '.join(DEVICE_DAY)}, first_exposure_ds)"
+    share = F.expr(f"coalesce(try_divide({viewed}, sum({viewed}) {day}), 1 / count(*) {day})")
+    shared = {name: F.col(name) * F.col("share") for name in ADVERTISING}
+    return panel.withColumn("share", share).withColumns(shared).drop("share")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs
+from armsize.operators.daily_values import tally_panel
 from armsize.operators.metrics import Metric, resolve_metrics
-from armsize.operators.segments import units_in_segments
-from armsize.operators.units import UNIT_KEY, wide_units
+from armsize.operators.segments import in_segments
+from armsize.settings import InvalidSettings
 
 # A variance below this share of the terms that it is the difference of is only rounding noise.
 _NOISE = 1e-12
@@ -23,20 +24,32 @@ def ratio_statistics(
 
     Devices are assigned to arms, not visits, so the spread between visits would give too small a
     test. By the delta method (Deng, Knoblich and Lu, KDD 2018) the ratio varies like the mean of
-    ``(top - ratio * bottom) / mean(bottom)`` over units; ``unit_std`` is that value's deviation.
+    ``(top - ratio * bottom) / mean(bottom)`` over devices; ``unit_std`` is that value's deviation.
+
+    A device of the panel is one unit in each of its segments, with the totals of its rows there,
+    whatever their platforms. A null value counts 0. The parts must be plain sums.
     """
     metrics = resolve_metrics([part for pair in ratios.values() for part in pair])
+    if any(metric.collect != "SUM" or metric.daily_cap is not None for metric in metrics):
+        raise InvalidSettings("the parts of a ratio must be sums without a daily cap")
+    totals = [
+        f"coalesce(sum(if(ds >= first_exposure_ds, value_{i}, 0)), 0) / {metric.divisor} AS total_{i}"
+        for i, metric in enumerate(metrics)
+    ]
     pairs = []
     for label, parts in ratios.items():
         top, bottom = (metrics.index(*resolve_metrics(part)) for part in parts)
-        totals = exprs(
-            f"coalesce(result_{top}, 0) AS top", f"coalesce(result_{bottom}, 0) AS bottom"
-        )
-        pairs.append(F.struct(F.lit(label).alias("metric_name"), *totals))
-    units = wide_units(panel, metrics).select(*UNIT_KEY, F.inline(F.array(*pairs)))
-    moments = units_in_segments(units, ["metric_name"]).groupBy("metric_name", "segment").agg(
+        named = exprs(f"total_{top} AS top", f"total_{bottom} AS bottom")
+        pairs.append(F.struct(F.lit(label).alias("metric_name"), *named))
+    devices = (
+        in_segments(tally_panel(panel, metrics))
+        .groupBy("segment", "device_id")
+        .agg(*exprs(*totals))
+        .select("segment", F.inline(F.array(*pairs)))
+    )
+    moments = devices.groupBy("metric_name", "segment").agg(
         *exprs(
-            "count_if(counts_device) AS size",
+            "count(*) AS size",
             "try_divide(sum(top), sum(bottom)) AS r",
             "abs(avg(bottom)) AS scale",
             "var_samp(top) AS top_variance",

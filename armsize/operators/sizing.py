@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from armsize.functions import ttest
 from armsize.functions.frames import exprs, first_broken, union_all
 from armsize.settings import Design, arm_limits, design_limits
+from armsize.storage import is_planning
 
 # Share of the lookback's devices that a test is assumed to reach in each week.
 WEEKLY_REACH = 0.5
@@ -56,7 +57,7 @@ def with_each_design(
     array goes in several blocks.
     """
     valid = check_designs(designs).where("problem IS NULL").drop("problem")
-    blocks = max(math.ceil(valid.count() / block_rows), 1)
+    blocks = 1 if is_planning() else max(math.ceil(valid.count() / block_rows), 1)
     block = F.pmod(F.xxhash64(*valid.columns), F.lit(blocks))
     arrays = [valid.where(block == b).agg(F.collect_list(F.struct("*"))) for b in range(blocks)]
     return union_all(statistics.select("*", F.inline(array.scalar())) for array in arrays)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from armsize.functions.calendar import after_exposure, in_lookback
+from armsize.functions.calendar import after_exposure
 from armsize.operators.cohorts import attribute_cohort, event_cohort, threshold_cohort
 from armsize.operators.funnels import funnel_cohort
 from armsize.operators.lifetime import require_measures
@@ -37,11 +37,11 @@ def attrition_by_stage(sources: Sources, audience: Audience, window: AnalysisWin
     1 has recent hourly activity, 2 passes the attribute and event filters, 3 passes the thresholds,
     4 has daily activity in the lookback, and 5 has some after exposure.
     """
-    active = attribute_cohort(sources.hourly, window)
+    active = attribute_cohort(sources.lookback("activity_hourly", window), window)
     filtered = intersect_cohorts(_recent_cohorts(sources, audience, window))
     eligible = eligible_devices(sources, audience, window) if audience.thresholds else filtered
-    in_panel = sources.daily.where(in_lookback("ds", window))
-    exposed = sources.daily.where(after_exposure("ds", window))
+    in_panel = sources.lookback("device_daily", window)
+    exposed = in_panel.where(after_exposure("ds", window))
     return attrition([active, filtered, eligible, in_panel, exposed])
 
 
@@ -50,9 +50,11 @@ def _recent_cohorts(
 ) -> list[DataFrame]:
     cohorts = []
     if audience.funnel:
-        cohorts.append(funnel_cohort(sources.events, window, audience.funnel, audience.attributes))
+        events = sources.lookback("event_log", window)
+        cohorts.append(funnel_cohort(events, window, audience.funnel, audience.attributes))
     elif audience.attributes or not audience.events:
-        cohorts.append(attribute_cohort(sources.hourly, window, audience.attributes))
+        hourly = sources.lookback("activity_hourly", window)
+        cohorts.append(attribute_cohort(hourly, window, audience.attributes))
     if audience.events:
-        cohorts.append(event_cohort(sources.events, window, audience.events))
+        cohorts.append(event_cohort(sources.lookback("event_log", window), window, audience.events))
     return cohorts

@@ -7,12 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from armsize.functions.calendar import in_lookback
 from armsize.functions.frames import for_each
 from armsize.operators.cuped import cuped_statistics, cuped_summary, scale_observations
-from armsize.operators.membership import RowFilter, for_cohort
-from armsize.operators.metrics import Metric, Metrics, resolve_metrics
-from armsize.operators.panel import daily_panel, with_revenue
+from armsize.operators.membership import cohort_filter
+from armsize.operators.metrics import Metric, Metrics, needs_revenue, resolve_metrics
+from armsize.operators.panel import daily_panel, share_revenue, with_revenue
 from armsize.operators.ratios import ratio_statistics
 from armsize.operators.reach import attribute_values
 from armsize.operators.sizing import (
@@ -56,9 +55,10 @@ def plan_experiment(
 
 def metric_panel(sources: Sources, metrics: Metrics, *windows: AnalysisWindow) -> DataFrame:
     """The panel that the metrics need. Revenue is read only if one of them uses it."""
-    needs_revenue = any(metric.needs_revenue for metric in resolve_metrics(metrics))
-    panel = daily_panel(sources.daily, *windows)
-    return with_revenue(panel, sources.revenue, *windows) if needs_revenue else panel
+    panel = daily_panel(sources.lookback("device_daily", *windows), *windows)
+    if not needs_revenue(metrics):
+        return panel
+    return with_revenue(panel, sources.lookback("revenue_daily", *windows), *windows)
 
 
 def audience_units(
@@ -66,12 +66,8 @@ def audience_units(
 ) -> DataFrame:
     """Result and covariate of each metric, for every device and platform of the audience."""
     metrics = resolve_metrics(metrics)
-
-    def units(keep: RowFilter) -> DataFrame:
-        panel = metric_panel(sources.filtered(keep), metrics, window)
-        return unit_metrics(panel, metrics, window.before_days)
-
-    return for_cohort(eligible_devices(sources, audience, window), units)
+    members = sources.filtered(cohort_filter(eligible_devices(sources, audience, window)))
+    return unit_metrics(metric_panel(members, metrics, window), metrics, window.before_days)
 
 
 def segment_statistics(
@@ -124,7 +120,7 @@ def plan_attribute_values(
 
     Units do not depend on the audience, so they are computed once and shared by all of them.
     """
-    recent = sources.hourly.where(in_lookback("hs", window))
+    recent = sources.lookback("activity_hourly", window)
     members = attribute_values(recent, attributes, keep=["device_id"]).dropna().distinct()
     units = audience_units(sources, window, metrics).join(members, "device_id")
     keys = ["metric_name", "attribute", "attribute_value"]
@@ -138,8 +134,13 @@ def plan_ratios(
     ratios: Mapping[str, tuple[Metric | str, Metric | str]],
     design: Design = Design(),
 ) -> DataFrame:
-    """Size a test for all devices on ratios, each a label with its top and bottom metric."""
-    panel = metric_panel(sources, [part for pair in ratios.values() for part in pair], window)
+    """Size a test for all devices on ratios, each a label with its top and bottom metric.
+
+    The advertising of an active device-day counts once, divided among its platforms by viewing time.
+    """
+    parts = [part for pair in ratios.values() for part in pair]
+    panel = metric_panel(sources, parts, window)
+    panel = share_revenue(panel) if needs_revenue(parts) else panel
     scenarios = with_design(scale_observations(ratio_statistics(panel, ratios)), design)
     figures = ("observations", "ratio_of_totals", "unit_std", "sample_required", "weeks_required")
     sized = size_experiments(scenarios, "ratio_of_totals", "unit_std")

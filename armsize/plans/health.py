@@ -17,9 +17,9 @@ def source_health(sources: Sources, window: AnalysisWindow) -> DataFrame:
     A row is late if it arrived more than a day after its own day. A missing day shows as zeros.
     """
     checks = {
-        "device_daily": table_health(sources.daily, "ds", window),
-        "activity_hourly": table_health(sources.hourly, "hs", window),
-        "event_log": event_health(sources.events, window),
-        "revenue_daily": table_health(sources.revenue, "ds", window),
+        "device_daily": table_health(sources.lookback("device_daily", window), "ds", window),
+        "activity_hourly": table_health(sources.lookback("activity_hourly", window), "hs", window),
+        "event_log": event_health(sources.lookback("event_log", window), window),
+        "revenue_daily": table_health(sources.lookback("revenue_daily", window), "ds", window),
     }
     return union_all(days.select(F.lit(name).alias("source"), "*") for name, days in checks.items())

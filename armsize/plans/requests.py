@@ -90,7 +90,8 @@ def run_saved_requests(
 
     ``<output>/reports`` has one partition per request, and ``<output>/rejected`` holds the invalid
     requests with their problem. Each group's reports appear together or not at all. A later run
-    takes only the requests that are unfinished, new or edited.
+    takes only the requests that are unfinished, new or edited, and drops the reports of those that
+    were deleted or made invalid.
     """
     spark = sources.spark
     checked = snapshot(check_requests(sources), "checked-requests")
@@ -103,10 +104,10 @@ def run_saved_requests(
     for group in batched(pending, requests_per_pass):
         reports.replace(request_reports(sources, group), {r.request_id: r.stamp for r in group})
 
-    # A request that an edit has made invalid loses its report.
-    spoiled = [key for key in reports.partitions_of(rejected) if finished.get(key)]
-    if spoiled or not reports.exists():
-        reports.replace(spark.createDataFrame([], _REPORT_SCHEMA), spoiled)
+    valid = set(reports.partitions_of(checked.where("problem IS NULL")))
+    retired = [key for key, stamp in finished.items() if stamp and key not in valid]
+    if retired or not reports.exists():
+        reports.replace(spark.createDataFrame([], _REPORT_SCHEMA), retired)
     return reports.read()
 
 
@@ -132,24 +133,30 @@ def request_members(sources: Sources, requests: Sequence[Request]) -> DataFrame:
 def request_reports(sources: Sources, requests: Sequence[Request]) -> DataFrame:
     """The reports of a group of requests. Units are computed once per week and metric."""
     metrics = [request.metric for request in requests]
-    panel = metric_panel(sources, metrics, *[request.window for request in requests])
-
-    def asks_for(request: Request) -> Column:
-        same_week = F.col("first_exposure_ds") == request.window.exposure
-        return same_week & (F.col("metric_name") == request.metric.label)
+    panel = metric_panel(sources, metrics, *_windows(requests))
 
     def settings(request: Request) -> Column:
         factor = float(sample_factor(sources, request.audience))
         values = {**asdict(request.design), "factor": factor}
         return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
 
-    units = unit_metrics(panel, metrics).join(request_members(sources, requests), "device_id")
-    summary = cuped_summary(units.where(_per_request(requests, asks_for)), by=["request_id"])
+    asked = {
+        "first_exposure_ds": _per_request(requests, lambda request: request.window.exposure),
+        "metric_name": _per_request(requests, lambda request: request.metric.label),
+    }
+    members = request_members(sources, requests).withColumns(asked)
+    units = unit_metrics(panel, metrics).join(members, ["device_id", *asked])
+    summary = cuped_summary(units, by=["request_id", "first_exposure_ds"])
     scenarios = summary.withColumn("own", _per_request(requests, settings)).select("*", "own.*")
     sized = size_experiments(scale_observations(scenarios, F.col("factor")))
     return sized.select(F.col("request_id").cast("bigint"), *REPORT_COLUMNS)
 
 
+def _windows(requests: Sequence[Request]) -> list[AnalysisWindow]:
+    """One window for each week that the requests were made in."""
+    return list({request.window.end: request.window for request in requests}.values())
+
+
 def _per_request(requests: Sequence[Request], value_for: Callable[[Request], Any]) -> Column:
     """A column that takes, on each row, the value that belongs to the row's request."""
     cases = [F.when(F.expr(f"request_id = {r.request_id:d}"), value_for(r)) for r in requests]
@@ -165,16 +172,17 @@ def _row_tests(rows: DataFrame, time_column: str, requests: Sequence[Request]) -
 
 
 def _all_devices(sources: Sources, requests: Sequence[Request]) -> DataFrame:
-    return matching_devices(sources.daily, "request_id", _row_tests(sources.daily, "ds", requests))
+    daily = sources.lookback("device_daily", *_windows(requests))
+    return matching_devices(daily, "request_id", _row_tests(daily, "ds", requests))
 
 
 def _attribute_devices(sources: Sources, requests: Sequence[Request]) -> DataFrame:
-    hourly = sources.hourly
+    hourly = sources.lookback("activity_hourly", *_windows(requests))
     return matching_devices(hourly, "request_id", _row_tests(hourly, "hs", requests))
 
 
 def _funnel_devices(sources: Sources, requests: Sequence[Request]) -> DataFrame:
-    events = enrich_events(session_events(sources.events))
+    events = enrich_events(session_events(sources.lookback("event_log", *_windows(requests))))
     marked = mark_steps(
         label_rows(events, "request_id", _row_tests(events, "ts", requests)),
         _per_request(requests, lambda r: event_match(r.audience.funnel.earlier)),

@@ -6,8 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from armsize.operators.choices import filter_choices, step_choices
 from armsize.operators.cohorts import attribute_cohort, attribute_cohorts, threshold_cohorts
-from armsize.operators.events import filter_choices
 from armsize.operators.lifetime import cumulative_measure
 from armsize.operators.reach import accrual, audience_sizes, rolling_reach
 from armsize.operators.titles import movie_finishers, title_audiences
@@ -24,6 +24,12 @@ def form_choices(spark: SparkSession, folder: str) -> DataFrame:
     return filter_choices(sources.events, sources.hourly, WINDOW.as_of)
 
 
+def step_filter_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that the step fields of the offered events take, with the devices it reaches."""
+    sources = Sources.from_folder(spark, folder)
+    return step_choices(sources.events, sources.lookback("event_log", WINDOW), WINDOW.as_of)
+
+
 def cohorts_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
     """Ten attribute audiences, one for each comparator, from a single scan."""
     conditions = [
@@ -38,7 +44,7 @@ def cohorts_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
         Condition("device_first_view_ts", "<=", datetime(2023, 12, 1)),
         Condition("tvt_sec", "BETWEEN", [10, 300]),
     ]
-    hourly = Sources.from_folder(spark, folder).hourly
+    hourly = Sources.from_folder(spark, folder).lookback("activity_hourly", WINDOW)
     cohorts = attribute_cohorts(hourly, WINDOW, {each.op: each for each in conditions})
     return cohorts.withColumnRenamed("cohort", "comparator")
 
@@ -46,7 +52,7 @@ def cohorts_by_attribute(spark: SparkSession, folder: str) -> DataFrame:
 def lifetime_running_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals of viewing over the whole history of each recently active device."""
     sources = Sources.from_folder(spark, folder)
-    active = attribute_cohort(sources.hourly, WINDOW)
+    active = attribute_cohort(sources.lookback("activity_hourly", WINDOW), WINDOW)
     return cumulative_measure(sources.daily, "tvt_sec", WINDOW.today, active)
 
 
@@ -58,7 +64,7 @@ def cohorts_by_lifetime_threshold(spark: SparkSession, folder: str) -> DataFrame
         "light": Condition("tvt_sec", "<", 3600),
         "regular": Condition("visit_total_count", "BETWEEN", [5, 20]),
     }
-    active = attribute_cohort(sources.hourly, WINDOW)
+    active = attribute_cohort(sources.lookback("activity_hourly", WINDOW), WINDOW)
     return threshold_cohorts(sources.daily, WINDOW, cohorts, active)
 
 
@@ -81,7 +87,8 @@ def cohort_several_filters(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_half_watched_titles(spark: SparkSession, folder: str) -> DataFrame:
     """For every title, the devices that watched at least half of it."""
     sources = Sources.from_folder(spark, folder)
-    return title_audiences(sources.hourly, sources.events, WINDOW, least_share=0.5)
+    hourly = sources.lookback("activity_hourly", WINDOW)
+    return title_audiences(hourly, sources.events, WINDOW, least_share=0.5)
 
 
 def cohort_movie_finishers(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +104,14 @@ def audience_attrition(spark: SparkSession, folder: str) -> DataFrame:
 
 def audience_accrual(spark: SparkSession, folder: str) -> DataFrame:
     """How devices really accumulate day by day, against the rate behind the weeks estimate."""
-    return accrual(Sources.from_folder(spark, folder).daily, WINDOW)
+    return accrual(Sources.from_folder(spark, folder).lookback("device_daily", WINDOW), WINDOW)
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """A preview of the audience that each value of each text attribute would give."""
     attributes = ["platform", *DEVICE_TRAITS, "content_type"]
-    return audience_sizes(Sources.from_folder(spark, folder).hourly, WINDOW, attributes)
+    hourly = Sources.from_folder(spark, folder).lookback("activity_hourly", WINDOW)
+    return audience_sizes(hourly, WINDOW, attributes)
 
 
 def approx_rolling_reach(spark: SparkSession, folder: str) -> DataFrame:

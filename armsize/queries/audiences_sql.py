@@ -1,7 +1,7 @@
 """DuckDB SQL for :mod:`armsize.queries.audiences`."""
 
 from armsize.queries import sql_parts as sql
-from armsize.vocabulary import DEVICE_TRAITS
+from armsize.vocabulary import DEVICE_TRAITS, STEP_FIELDS
 
 FORM_CHOICES = """
     SELECT 'event' AS kind, (row_number() OVER (ORDER BY event_name NULLS LAST))::INTEGER
@@ -114,3 +114,23 @@ EXACT_ROLLING_REACH = f"""
     JOIN members ON members.segment = days.segment
                 AND members.ds <= days.ds AND members.ds > days.ds - window_days
     GROUP BY 1, 2, 3"""
+
+_COMPLETION_TEXT = """(sign("position") * sign(duration)
+    * ((abs("position"::HUGEINT) + 5 * abs(duration::HUGEINT)) // nullif(10 * abs(duration::HUGEINT), 0))
+    )::DECIMAL(22) * 0.01"""
+_STEP_VALUES = {name: name for name in STEP_FIELDS} | {"content_completion_pct": _COMPLETION_TEXT}
+_VALUE_COUNTS = sql.stacked(
+    f"""SELECT event_name, '{name}', ({value})::VARCHAR AS v, count(*), count(DISTINCT device_id)
+        FROM taken WHERE v IS NOT NULL GROUP BY 1, 3"""
+    for name, value in _STEP_VALUES.items()
+)
+
+STEP_FILTER_CHOICES = f"""
+    WITH offered AS (SELECT DISTINCT event_name FROM event_log
+                     WHERE date >= DATE '2024-01-29' AND event_name IS NOT NULL),
+         taken AS (SELECT DISTINCT * FROM ({sql.ENRICHED_EVENTS}) SEMI JOIN offered USING (event_name)
+                   WHERE device_id IS NOT NULL AND {sql.lookback("ts")})
+    SELECT event_name, NULL::VARCHAR AS field, NULL::VARCHAR AS field_value,
+           count(event_id) AS events, count(DISTINCT device_id) AS devices
+    FROM offered LEFT JOIN taken USING (event_name) GROUP BY 1
+    UNION ALL {_VALUE_COUNTS}"""

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from armsize.functions.calendar import in_lookback
 from armsize.operators.events import enrich_events
-from armsize.operators.funnels import funnel_cohort, funnel_flags, quick_completers, session_summary
+from armsize.operators.funnels import (
+    EVENT_KEY,
+    funnel_cohort,
+    funnel_flags,
+    quick_completers,
+    session_summary,
+)
 from armsize.operators.session_studies import gap_sensitivity, pair_reach
 from armsize.operators.sessions import sessionize
 from armsize.plans.audiences import eligible_devices
@@ -14,26 +19,22 @@ from armsize.queries.defaults import OTT_VIEWERS_FROM_HOME, SEARCH_THEN_PLAY, WI
 from armsize.settings import Condition, Funnel, Step
 from armsize.sources import Sources
 
-_EVENT = ("event_id", "device_id", "ts")
-
 
 def events_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The lookback's events with their platform type, completion and program."""
     derived = ("platform_type", "content_completion_pct", "program_id", "start_video_content_id")
-    return enrich_events(_recent_events(spark, folder)).select(*_EVENT, "event_name", *derived)
+    return enrich_events(_recent_events(spark, folder)).select(*EVENT_KEY, "event_name", *derived)
 
 
 def events_sessionized(spark: SparkSession, folder: str) -> DataFrame:
     """The lookback's events with their session, split at pauses of over 30 minutes."""
-    return sessionize(_recent_events(spark, folder).select(*_EVENT))
+    return sessionize(_recent_events(spark, folder).select(*EVENT_KEY))
 
 
 def funnel_event_flags(spark: SparkSession, folder: str) -> DataFrame:
     """How far each event's session has come from loading a page to reaching a details page."""
     details = Step(["PageLoadEvent", "NavigateEvent"], Condition("page_type", "=", "DETAILS"))
-    flags = funnel_flags(_recent_events(spark, folder), Funnel(details, Step("PageLoadEvent")))
-    reached = ("has_condition1", "has_condition2", "has_condition1_condition2")
-    return flags.select(*_EVENT, "session_num", *reached, "ts_condition1", "ts_condition2")
+    return funnel_flags(_recent_events(spark, folder), Funnel(details, Step("PageLoadEvent")))
 
 
 def funnel_session_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,13 +46,13 @@ def cohort_two_step_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Devices that left the player within ten minutes of passing 70% of a title."""
     nearly_done = Step("PlayProgressEvent", Condition("content_completion_pct", ">=", 0.7))
     funnel = Funnel(Step("ExitPlayerEvent"), earlier=nearly_done, within_seconds=600)
-    return funnel_cohort(Sources.from_folder(spark, folder).events, WINDOW, funnel)
+    return funnel_cohort(_recent_events(spark, folder), WINDOW, funnel)
 
 
 def cohort_single_event(spark: SparkSession, folder: str) -> DataFrame:
     """Really active devices that hit an error in the first two minutes of a session."""
     funnel = Funnel(Step("ErrorEvent"), within_seconds=120)
-    return funnel_cohort(Sources.from_folder(spark, folder).events, WINDOW, funnel)
+    return funnel_cohort(_recent_events(spark, folder), WINDOW, funnel)
 
 
 def cohort_filtered_funnel_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,4 +76,4 @@ def funnel_pair_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _recent_events(spark: SparkSession, folder: str) -> DataFrame:
-    return Sources.from_folder(spark, folder).events.where(in_lookback("ts", WINDOW))
+    return Sources.from_folder(spark, folder).lookback("event_log", WINDOW)

@@ -17,14 +17,16 @@ from armsize.sources import Sources
 def device_day_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Four weeks of daily measures for the devices active in country XA."""
     sources = Sources.from_folder(spark, folder)
-    cohort = attribute_cohort(sources.hourly, WINDOW, Condition("country", "=", "XA"))
-    return cohort_panel(sources.daily, WINDOW, cohort)
+    hourly = sources.lookback("activity_hourly", WINDOW)
+    cohort = attribute_cohort(hourly, WINDOW, Condition("country", "=", "XA"))
+    return cohort_panel(sources.lookback("device_daily", WINDOW), WINDOW, cohort)
 
 
 def panel_with_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Ad impressions and revenue on the days that devices were active."""
     sources = Sources.from_folder(spark, folder)
-    return attach_revenue(daily_panel(sources.daily, WINDOW), sources.revenue, WINDOW)
+    panel = daily_panel(sources.lookback("device_daily", WINDOW), WINDOW)
+    return attach_revenue(panel, sources.lookback("revenue_daily", WINDOW), WINDOW)
 
 
 def daily_metric_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from armsize.operators.cuped import cuped_summary, scale_observations
-from armsize.operators.metrics import METRICS, Metric, ever
+from armsize.operators.metrics import METRICS, SECONDS_PER_HOUR, Metric, ever
 from armsize.operators.panel import event_panel
 from armsize.operators.units import unit_metrics
 from armsize.plans.backfill import backfill_reports, mondays
+from armsize.plans.backtest import backtest_viewing_plans
 from armsize.plans.experiment import (
     plan_attribute_values,
     plan_experiment,
@@ -81,14 +82,16 @@ def plan_custom_revenue_metric(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_ratio_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Size tests on two ratios of totals: viewing hours per visit, and ads per viewing hour."""
-    ratios = {"hours_per_visit": ("tvt", "visits"), "ads_per_hour": ("ad_impressions", "tvt")}
+    seconds = "coalesce(tvt_sec, 0) + coalesce(linear_tvt_sec, 0)"
+    hours = Metric("hours", seconds, divisor=SECONDS_PER_HOUR)
+    ratios = {"hours_per_visit": (hours, "visits"), "ads_per_hour": ("ad_impressions", hours)}
     return plan_ratios(Sources.from_folder(spark, folder), WINDOW, ratios)
 
 
 def plan_verification_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Size a test on account verification, which only the sampled event log records."""
     sources = Sources.from_folder(spark, folder)
-    account_events = sources.events.where("event_name = 'AccountEvent'")
+    account_events = sources.lookback("event_log", WINDOW).where("event_name = 'AccountEvent'")
     panel = event_panel(account_events, WINDOW, "bool_or(is_confirmed) AS confirmed")
     summary = cuped_summary(unit_metrics(panel, ever("verification", "confirmed")))
     return size_report(scale_observations(summary, sources.event_sample_factor))
@@ -129,3 +132,9 @@ def plan_weekly_backfill(spark: SparkSession, folder: str) -> DataFrame:
     output = scratch_folder(spark, "weekly-reports")
     history = backfill_reports(Sources.from_folder(spark, folder), output, weeks, "tvt")
     return history.drop("metric_name")
+
+
+def plan_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven past weekly plans, beside the devices and weeks that their tests would have needed."""
+    weeks = mondays(date(2023, 12, 4), WINDOW.exposure)
+    return backtest_viewing_plans(Sources.from_folder(spark, folder), weeks)

@@ -78,22 +78,28 @@ PLAN_WEEKLY_BACKFILL = sql.stacked(
     _week_report(date(2023, 12, 4) + timedelta(weeks=week)) for week in range(9)
 )
 
-_RATIO_UNITS = sql.stacked(
-    f"""SELECT '{label}' AS metric_name, device_id, platform, platform_type,
-               coalesce(sum(metric_result) FILTER (u.metric_name = '{top}'), 0) AS top,
-               coalesce(sum(metric_result) FILTER (u.metric_name = '{bottom}'), 0) AS bottom
-        FROM ({sql.units(sql.metric_values(top, bottom))}) u GROUP BY 2, 3, 4"""
-    for label, top, bottom in [
-        ("hours_per_visit", "tvt", "visit"),
-        ("ads_per_hour", "ad_impressions", "tvt"),
-    ]
+_RATIO_ROWS = f"""
+    SELECT device_id, platform, platform_type, {sql.AFTER} AS counts,
+           (coalesce(tvt_sec, 0) + coalesce(linear_tvt_sec, 0)) / 3600 AS hours,
+           coalesce(visit_total_count, 0) AS visits,
+           (SELECT coalesce(sum(r.ad_impression_total_count), 0) FROM revenue_daily r
+            WHERE r.device_id = p.device_id AND r.ds = p.ds) * share AS ads
+    FROM (SELECT *, greatest(tvt_sec, 0) + greatest(linear_tvt_sec, 0) AS viewed,
+                 if(sum(viewed) OVER d > 0, viewed / sum(viewed) OVER d, 1 / count(*) OVER d) AS share
+          FROM ({sql.panel()}) WINDOW d AS (PARTITION BY device_id, ds)) p"""
+
+_RATIO_DEVICES = sql.stacked(
+    f"""SELECT '{label}' AS metric_name, segment, device_id,
+               sum(if(counts, {top}, 0)) AS top, sum(if(counts, {bottom}, 0)) AS bottom
+        FROM ({sql.segmented(_RATIO_ROWS)}) GROUP BY 2, 3"""
+    for label, top, bottom in [("hours_per_visit", "hours", "visits"), ("ads_per_hour", "ads", "hours")]
 )
 
 PLAN_RATIO_METRICS = sql.sized(
-    f"""SELECT metric_name, segment AS platform, count(DISTINCT device_id)::DOUBLE AS observations,
+    f"""SELECT metric_name, segment AS platform, count(*)::DOUBLE AS observations,
                max(r) AS ratio_of_totals, stddev_samp((top - r * bottom) / scale) AS unit_std
         FROM (SELECT *, avg(bottom) OVER g AS scale, avg(top) OVER g / nullif(scale, 0) AS r
-              FROM ({sql.segmented(_RATIO_UNITS)}) WINDOW g AS (PARTITION BY metric_name, segment))
+              FROM ({_RATIO_DEVICES}) WINDOW g AS (PARTITION BY metric_name, segment))
         GROUP BY 1, 2""",
     "ratio_of_totals",
     "unit_std",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armsize.functions.calendar import week_start
 from armsize.operators.membership import overlap
+from armsize.plans.dry_run import request_stages
 from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import run_saved_requests, saved_audiences
 from armsize.sources import Sources
@@ -17,6 +18,11 @@ def plan_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     return check_requests(Sources.from_folder(spark, folder)).select("request_id", "problem")
 
 
+def request_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid saved request's settings and whole query, stage by stage, without running it."""
+    return request_stages(Sources.from_folder(spark, folder))
+
+
 def request_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """The eligible devices of every valid saved request."""
     return saved_audiences(Sources.from_folder(spark, folder))

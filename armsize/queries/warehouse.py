@@ -21,20 +21,24 @@ def source_daily_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_hourly_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How far the daily and the hourly table agree on devices and viewing."""
-    sources = Sources.from_folder(spark, folder)
-    return reconcile_daily_hourly(sources.daily, sources.hourly, WINDOW)
+    daily, hourly = _lookbacks(spark, folder, "device_daily", "activity_hourly")
+    return reconcile_daily_hourly(daily, hourly, WINDOW)
 
 
 def event_hourly_device_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly devices of the sampled event log against those of the hourly table."""
-    sources = Sources.from_folder(spark, folder)
-    return event_coverage(sources.events, sources.hourly, WINDOW)
+    return event_coverage(*_lookbacks(spark, folder, "event_log", "activity_hourly"), WINDOW)
 
 
 def revenue_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The ad impressions that the join to active days drops or counts more than once."""
-    sources = Sources.from_folder(spark, folder)
-    return revenue_matches(sources.daily, sources.revenue, WINDOW)
+    return revenue_matches(*_lookbacks(spark, folder, "device_daily", "revenue_daily"), WINDOW)
+
+
+def source_arrival_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Record the times that each arrival date holds, and say which dates the lookback needs."""
+    index = Sources.from_folder(spark, folder).index_arrivals(scratch_folder(spark, "arrivals"))
+    return index.summary(WINDOW)
 
 
 def event_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +57,8 @@ def event_device_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Store nested samples of one device in 10, 100 and 1,000, with all their events."""
     output = scratch_folder(spark, "event-samples")
     return write_device_samples(Sources.from_folder(spark, folder).events, output, [10, 100, 1000])
+
+
+def _lookbacks(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
+    sources = Sources.from_folder(spark, folder)
+    return [sources.lookback(table, WINDOW) for table in tables]

@@ -94,3 +94,18 @@ PANEL_LATE_ROW_MERGE = f"""
     SELECT {sql.PANEL_KEY}, {sql.MEASURE_SUMS}, count(*) AS source_rows,
            max(load_ds) AS last_load_ds
     FROM device_daily GROUP BY ALL"""
+
+SOURCE_ARRIVAL_INDEX = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source, {arrival} AS arrival_date, count(*) AS row_count,
+               count(*) - count({time}) AS untimed_rows,
+               min({time})::TIMESTAMP AS first_time, max({time})::TIMESTAMP AS last_time,
+               coalesce(first_time < '2024-01-29' AND last_time >= '2024-01-01', false) AS needed,
+               count(*) FILTER ({time} >= '2024-01-01' AND {time} < '2024-01-29') AS lookback_rows
+        FROM {table} GROUP BY 2"""
+    for table, arrival, time in [
+        ("device_daily", "load_ds", "ds"),
+        ("activity_hourly", "load_ds", "hs"),
+        ("event_log", "date", "ts"),
+        ("revenue_daily", "load_ds", "ds"),
+    ]
+)

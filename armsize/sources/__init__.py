@@ -1,6 +1,15 @@
 """The warehouse tables: their declared schemas, and batch and stream readers."""
 
+from armsize.sources.arrivals import ArrivalIndex
 from armsize.sources.schemas import SCHEMAS, SchemaError
 from armsize.sources.warehouse import EVENT_SAMPLE_FACTOR, Sources, read_stream, read_table
 
-__all__ = ["EVENT_SAMPLE_FACTOR", "SCHEMAS", "SchemaError", "Sources", "read_stream", "read_table"]
+__all__ = [
+    "EVENT_SAMPLE_FACTOR",
+    "SCHEMAS",
+    "ArrivalIndex",
+    "SchemaError",
+    "Sources",
+    "read_stream",
+    "read_table",
+]

@@ -91,6 +91,10 @@ SCHEMAS = {
     ),
 }
 
+# For each table of activity, when a row happened and on which day it arrived.
+TIME_COLUMNS = {"device_daily": "ds", "activity_hourly": "hs", "event_log": "ts", "revenue_daily": "ds"}
+ARRIVAL_COLUMNS = dict.fromkeys(TIME_COLUMNS, "load_ds") | {"event_log": "date"}
+
 
 def declared_schema(table: str, stored: StructType, origin: str) -> StructType:
     """The schema to read ``table`` with: its stored columns, with the declared types.

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime
+from copy import copy
+from datetime import datetime
 from string import Template
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armsize.settings import Expression
-from armsize.sources.schemas import SCHEMAS, SchemaError, declared_schema
+from armsize.functions.calendar import in_lookback
+from armsize.functions.predicates import any_of
+from armsize.settings import AnalysisWindow, Expression
+from armsize.sources.arrivals import ArrivalIndex
+from armsize.sources.schemas import (
+    ARRIVAL_COLUMNS,
+    SCHEMAS,
+    TIME_COLUMNS,
+    SchemaError,
+    declared_schema,
+)
 from armsize.storage.location import Location
 
 # The event log holds all events of one device in this many.
 EVENT_SAMPLE_FACTOR = 1000
 
+# Where a folder of tables keeps its arrival index, if it has one.
+ARRIVALS_FOLDER = "arrivals"
+
 _FILES_PER_BATCH = 10_000
 
 # Naming a null marker keeps quoted empty text apart from a field that is left out.
@@ -67,6 +80,8 @@ class Sources:
         self.event_sample_factor = event_sample_factor
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
+        self._filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
+        self._arrivals: ArrivalIndex | None = None
 
     @classmethod
     def from_folder(
@@ -76,12 +91,15 @@ class Sources:
         file_format: str = "parquet",
         event_sample_factor: float = EVENT_SAMPLE_FACTOR,
     ) -> Sources:
-        """Tables at ``<folder>/<table>.<file_format>``, each a file or a folder of files."""
+        """Tables at ``<folder>/<table>.<file_format>``, each a file or a folder of files.
+
+        An arrival index at ``<folder>/arrivals`` is used if there is one.
+        """
 
         def open_table(table: str) -> DataFrame:
             return read_table(spark, table, f"{folder}/{table}.{file_format}", file_format)
 
-        return cls(spark, open_table, event_sample_factor)
+        return cls(spark, open_table, event_sample_factor).indexed(f"{folder}/{ARRIVALS_FOLDER}")
 
     @classmethod
     def from_catalog(
@@ -112,22 +130,36 @@ class Sources:
 
     def filtered(self, keep: Callable[[DataFrame], DataFrame]) -> Sources:
         """The same sources, with ``keep`` applied to each table that is used."""
-        return Sources(self.spark, lambda name: keep(self.table(name)), self.event_sample_factor)
-
-    def arrived_since(self, day: date) -> Sources:
-        """The same sources without the events and hourly rows that arrived before ``day``.
-
-        A range of timestamps cannot prune tables that are partitioned by arrival, since a clock may
-        run ahead. Someone who knows by how much can spare the scan of all older partitions.
-        """
-
-        def open_table(name: str) -> DataFrame:
-            arrival = {"event_log": "date", "activity_hourly": "load_ds"}.get(name)
-            return self.table(name).where(F.col(arrival) >= day) if arrival else self.table(name)
-
-        return Sources(self.spark, open_table, self.event_sample_factor)
+        narrowed = copy(self)
+        narrowed._filters = (*self._filters, keep)
+        return narrowed
+
+    def indexed(self, path: str) -> Sources:
+        """The same sources, with the arrival index at ``path`` to prune their lookbacks."""
+        pruned = copy(self)
+        pruned._arrivals = ArrivalIndex(self.spark, path)
+        return pruned
+
+    def index_arrivals(self, path: str) -> ArrivalIndex:
+        """Make or refresh an arrival index of the four tables of activity."""
+        index = ArrivalIndex(self.spark, path)
+        index.refresh({name: self._whole(name) for name in TIME_COLUMNS})
+        return index
+
+    def lookback(self, name: str, *windows: AnalysisWindow) -> DataFrame:
+        """A table's rows in any of the lookbacks. Arrival dates known to have none are not read."""
+        rows = self.table(name).where(any_of(in_lookback(TIME_COLUMNS[name], w) for w in windows))
+        if self._arrivals and (old := self._arrivals.skippable(name, self._whole(name), *windows)):
+            return rows.where(~F.col(ARRIVAL_COLUMNS[name]).isin(old))
+        return rows
 
     def table(self, name: str) -> DataFrame:
+        rows = self._whole(name)
+        for keep in self._filters:
+            rows = keep(rows)
+        return rows
+
+    def _whole(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._open_table(name)
         return self._tables[name]

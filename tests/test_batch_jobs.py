@@ -4,13 +4,12 @@ from datetime import date
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
-from armsize import InvalidSettings, Sources
+from armsize import InvalidSettings, Metric, Sources
 from armsize.operators.lifetime import require_measures
 from armsize.operators.metrics import resolve_metrics
 from armsize.plans.backfill import backfill_reports
-from armsize.plans.loads import clean_event_log, merge_daily_loads, merge_load
+from armsize.plans.loads import clean_event_log, merge_daily_loads
 from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import Request, run_saved_requests
 from armsize.queries import planning_sql, requests, requests_sql, warehouse_sql
@@ -19,7 +18,7 @@ from armsize.storage import StoredTable
 from tests import t_distribution
 from tests.compare import assert_matches_sql, assert_rows, run_sql, sql_records
 from tests.stops import stopped_before_commit
-from tests.tables import frame, jan, request_row
+from tests.tables import day_row, event_rows, frame, jan, request_row
 
 
 def files(path):
@@ -74,7 +73,7 @@ def test_table_checks_and_settings_objects_reject_the_same_requests(spark, messy
             assert row.problem is None, row
 
 
-def test_saved_requests_resume_and_follow_edits(spark, messy, tmp_path):
+def test_saved_requests_resume_and_follow_edits_and_deletions(spark, messy, tmp_path):
     def run(*rows):
         sources = with_requests(spark, messy, rows)
         return run_saved_requests(sources, str(tmp_path), requests_per_pass=1)
@@ -94,6 +93,7 @@ def test_saved_requests_resume_and_follow_edits(spark, messy, tmp_path):
 
     edited = run(request_row(1, effect=0.0), request_row(3, metric="conversion"))
     assert_rows(edited.select("request_id", "metric_name").distinct(), [(3, "conversion")])
+    assert run(request_row(1, effect=0.0)).collect() == []
 
 
 def test_backfill_computes_only_missing_and_requested_weeks(spark, messy, tmp_path):
@@ -120,6 +120,38 @@ def test_backfill_computes_only_missing_and_requested_weeks(spark, messy, tmp_pa
         run(rerun=[jan(23)])
 
 
+def test_backfill_follows_a_metric_that_is_redefined_under_its_label(spark, tmp_path):
+    rows = [day_row(device, 20, tvt_sec=100, visit_total_count=3) for device in (1, 2)]
+    sources = Sources.from_frames(spark, device_daily=frame(spark, "device_daily", rows))
+    for value, mean in [("tvt_sec", 100), ("visit_total_count", 3)]:
+        report = backfill_reports(sources, str(tmp_path), [jan(29)], Metric("mine", value))
+        assert {row.avg_cuped_result for row in report.collect()} == {mean}
+
+
+def test_panel_merge_follows_changes_to_loads_that_are_already_past(spark, tmp_path):
+    def totals(*rows):
+        daily = [day_row(1, day, load_ds=jan(load), tvt_sec=seconds) for day, load, seconds in rows]
+        panel = merge_daily_loads(frame(spark, "device_daily", daily), str(tmp_path), jan(10))
+        return {row.ds.day: row.tvt_sec for row in panel.collect()}
+
+    assert totals((5, 6, 10), (5, 12, 20), (2, 3, 1)) == {2: 1, 5: 30}
+    assert totals((5, 6, 10), (5, 12, 20), (2, 3, 1), (5, 12, 40)) == {2: 1, 5: 70}
+    assert totals((5, 6, 10), (5, 12, 20), (2, 3, 1), (5, 12, 40), (2, 8, 4)) == {2: 5, 5: 70}
+    assert totals((5, 6, 11), (5, 12, 20), (5, 12, 40), (5, 13, 100)) == {5: 171}
+
+
+def test_date_that_gains_events_keeps_its_one_folder(spark, tmp_path):
+    events = event_rows(1, (0, "SearchEvent"), (1, "SearchEvent"), (2, "SearchEvent"))
+    kept = StoredTable(spark, f"{tmp_path}/events")
+    for log in (events[:2], events * 2):
+        clean_event_log(frame(spark, "event_log", log), str(tmp_path))
+    (folder,) = tmp_path.glob("events/*/by_date=*")
+    assert spark.read.parquet(str(folder)).count() == 3 and kept.superseded() == []
+
+    clean_event_log(frame(spark, "event_log", events[1:]), str(tmp_path))
+    assert kept.read().count() == 2 and kept.superseded() == [str(folder)]
+
+
 def test_panel_merge_resumes_and_takes_each_load_once(spark, messy, tmp_path):
     daily = Sources.from_folder(spark, messy).daily
     panel = StoredTable(spark, str(tmp_path), partition_by="ds")
@@ -129,7 +161,9 @@ def test_panel_merge_resumes_and_takes_each_load_once(spark, messy, tmp_path):
     old_day = panel.read([jan(5)]).inputFiles()
 
     merge_daily_loads(daily, str(tmp_path), first_build_through=jan(31))
-    merge_load(panel, daily.where(F.col("load_ds") == jan(33)), jan(33))
+    merged = files(tmp_path)
+    merge_daily_loads(daily, str(tmp_path), first_build_through=jan(31))
+    assert files(tmp_path) == merged
     assert_matches_sql(panel.read(), messy, warehouse_sql.PANEL_LATE_ROW_MERGE)
     assert panel.read([jan(5)]).inputFiles() == old_day
 

@@ -4,15 +4,16 @@ import shlex
 
 import pytest
 
-from armsize import InvalidSettings, cli
+from armsize import InvalidSettings, Sources, cli
 from armsize.queries import planning_sql, streams_sql, warehouse_sql
-from tests.compare import assert_matches_sql
+from armsize.sources import SCHEMAS
+from tests.compare import assert_matches_sql, configured, recording_writes
 
 
 @pytest.fixture
 def command(spark, messy, tmp_path):
-    def run(line):
-        words = [*shlex.split(line), "--data", messy, "--save", f"{tmp_path}/result"]
+    def run(line, source=("--data", messy)):
+        words = [*shlex.split(line), *source, "--save", f"{tmp_path}/result"]
         cli.run(spark, cli.build_parser().parse_args(words))
         return spark.read.parquet(f"{tmp_path}/result")
 
@@ -40,6 +41,34 @@ def test_ready_made_query(command, messy):
     assert_matches_sql(audit, messy, warehouse_sql.REVENUE_MATCH_AUDIT)
 
 
+@pytest.mark.parametrize(
+    ("line", "column", "expected"),
+    [
+        ("choices --as-of 2024-01-30", "kind", {"event", "measure"}),
+        ("choices", "kind", {"measure"}),
+        ("step-choices", "event_name", set()),
+        ("design-grid --as-of 2024-01-22 --metric visits", "design_id", {1, 2, 3, 4}),
+        ("power --as-of 2024-01-22 --weeks 3 5", "weeks", {3, 5}),
+        ("detectable --as-of 2020-01-06", "weeks", set()),
+    ],
+)
+def test_reports_take_a_run_time_and_a_catalog(spark, messy, command, line, column, expected):
+    for table in SCHEMAS:
+        Sources.from_folder(spark, messy).table(table).createOrReplaceGlobalTempView(table)
+    assert {row[column] for row in command(line, ("--catalog", "global_temp")).collect()} == expected
+
+
+def test_explain_shows_every_scan_and_writes_nothing(spark, messy, capsys):
+    line = f"""plan --explain --data {messy} --as-of 2024-01-30 --metric ad_impressions
+               --threshold tvt_sec >= 3600 --primary StartVideoEvent"""
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with recording_writes() as written:
+            cli.run(spark, cli.build_parser().parse_args(line.split()))
+    plan = capsys.readouterr().out
+    assert all(f"{table}.parquet" in plan for table in ("event_log", "device_daily", "revenue_daily"))
+    assert not written
+
+
 @pytest.mark.parametrize(
     "line",
     [

@@ -4,15 +4,28 @@ import re
 
 import pytest
 
-from armsize import Audience, Sources
+from armsize import Audience, Condition, Funnel, Sources, Step, eligible_devices
+from armsize.functions import frames
 from armsize.functions.predicates import literal
 from armsize.operators.funnels import funnel_flags
 from armsize.operators.joins import Lookup, splittable_join
+from armsize.operators.membership import cohort_filter
+from armsize.operators.ordering import one_task_per_chunk
 from armsize.operators.sessions import sessionize
 from armsize.plans.experiment import audience_units
+from armsize.plans.request_checks import check_requests
+from armsize.plans.requests import request_reports, valid_requests
 from armsize.queries import audiences, planning
 from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY
-from tests.compare import QUERIES, assert_matches_sql, configured, physical_plan, sql_of
+from tests.compare import (
+    QUERIES,
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    physical_plan,
+    recording_writes,
+    sql_of,
+)
 from tests.stops import losing_shuffle_output
 from tests.tables import WINDOW, event_rows, frame
 
@@ -54,7 +67,6 @@ def test_all_metrics_share_one_scan_of_each_table(spark, usual):
         "plan_every_attribute_value",
         "daily_metric_values",
         "lifetime_running_totals",
-        "events_sessionized",
         "funnel_session_summary",
         "funnel_pair_reach",
         "session_gap_sensitivity",
@@ -75,7 +87,7 @@ def test_no_cross_join_and_no_window_over_raw_rows(spark, usual, name):
 
 
 @pytest.mark.parametrize("metric", ["tvt", "tvt-capped", "retention", "ad_impressions", None])
-def test_small_cohort_filters_the_scan_and_a_large_one_the_aggregate(spark, messy, metric):
+def test_cohort_of_any_size_is_applied_before_the_aggregate(spark, messy, metric):
     sources = Sources.from_folder(spark, messy)
 
     def steps():
@@ -87,8 +99,89 @@ def test_small_cohort_filters_the_scan_and_a_large_one_the_aggregate(spark, mess
 
     assert steps()[-1] == "Join"
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
-        top, *_, bottom = steps()
-        assert (top, bottom) == ("Join", "Aggregate")
+        assert steps()[-2:] == ["Aggregate", "Join"]
+
+
+def test_large_cohort_leaves_a_busy_device_spread(spark):
+    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) device_id", "uuid() load")
+    with configured(spark, NO_BROADCAST | SMALL_PARTITIONS):
+        keep = cohort_filter(spark.range(0, 60_000, 2).toDF("device_id"))
+        totals = keep(rows).groupBy("device_id").agg({"load": "max"})
+        assert len(totals.collect()) == 20_001
+        assert "skew=true" in physical_plan(totals)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["events_sessionized", "funnel_event_flags", "funnel_session_summary", "daily_metric_values"],
+)
+def test_each_table_is_read_once_with_snapshots_counted(spark, usual, name):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with recording_writes() as written:
+            result = QUERIES[name](spark, usual)
+        plans = "\n".join(map(physical_plan, [*written.values(), result]))
+    tables = re.findall(rf"{re.escape(usual)}/(\w+)\.parquet", plans)
+    assert tables and len(tables) == len(set(tables))
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcasts", "no broadcasts"])
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("plan_all_metrics", 6), ("daily_metric_values", 3), ("panel_with_revenue", 3)]
+)
+def test_steps_within_a_day_share_one_partitioning(spark, usual, settings, name, shuffles):
+    with configured(spark, settings):
+        assert len(re.findall(r"\bExchange", physical_plan(QUERIES[name](spark, usual)))) == shuffles
+
+
+def test_saved_requests_meet_their_units_on_device_week_and_metric(spark, messy):
+    sources = Sources.from_folder(spark, messy)
+    requests = list(valid_requests(check_requests(sources)))[:3]
+    with configured(spark, NO_BROADCAST):
+        plan = physical_plan(request_reports(sources, requests))
+    assert re.search(r"SortMergeJoin \[device_id\S+ first_exposure_ds\S+ metric_name", plan)
+
+
+@pytest.mark.parametrize("microseconds_apart", [20_000, 0], ids=["burst", "stuck clock"])
+def test_no_task_sorts_a_busy_device_alone(spark, microseconds_apart):
+    ts = f"if(id % 3 = 0, id * {microseconds_apart}, pmod(xxhash64(id), 28 * 86400000000))"
+    events = spark.range(0, 90_000, 1, 8).selectExpr(
+        "id AS event_id",
+        "if(id % 3 = 0, 25, id % 50) AS device_id",
+        f"timestampadd(MICROSECOND, {ts}, TIMESTAMP_NTZ '2024-01-01') AS ts",
+    )
+    in_order = "OVER (PARTITION BY device_id ORDER BY ts, event_id)"
+    plain = events.selectExpr("*", f"lead(ts) {in_order} AS next_time").selectExpr(
+        "*", "if(next_time > ts + INTERVAL 30 MINUTES, 1, 0) AS pause"
+    )
+    tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, tasks), recording_writes() as written:
+        expected = plain.selectExpr("*", f"1 + sum(pause) {in_order} - pause")
+        assert_rows(sessionize(events), expected)
+        (chunks,) = map(spark.read.parquet, written)
+        sorted_by = one_task_per_chunk(chunks).selectExpr("spark_partition_id() AS task").toPandas()
+    assert sorted_by.task.value_counts(normalize=True).max() < 0.1
+
+
+def test_trials_are_spread_by_their_rows_and_not_by_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TRIAL_ROWS_PER_TASK", 10_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    trials = frames.for_each_trial(spark.range(0, 2000, 1, 1).toDF("device_id"), "trial", 100)
+    tasks = trials.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
+    assert len(tasks) == 20 and tasks["count"].max() < 15_000
+
+
+def test_query_in_a_funnel_step_is_a_join_that_can_be_split(spark, messy):
+    sources = Sources.from_folder(spark, messy)
+    listed = "(WITH pages AS (SELECT nullif(page_type, 'DETAILS') FROM $event_log) TABLE pages)"
+
+    def cohort(pages):
+        earlier = Step("PageLoadEvent", Condition("page_type", "IN", pages))
+        return eligible_devices(sources, Audience(funnel=Funnel(Step("SearchEvent"), earlier)), WINDOW)
+
+    with configured(spark, NO_BROADCAST):
+        joined = cohort(sources.expression(listed, WINDOW.as_of))
+        assert "LeftOuter" in physical_plan(joined) and "ExistenceJoin" not in physical_plan(joined)
+        assert_rows(joined, cohort(["HOME"]))
 
 
 def test_hot_key_of_a_join_is_split_even_between_two_groupings_on_it(spark):
@@ -101,17 +194,17 @@ def test_hot_key_of_a_join_is_split_even_between_two_groupings_on_it(spark):
         assert "skew=true" in physical_plan(regrouped)
 
 
-@pytest.mark.parametrize(
-    "per_event", [sessionize, lambda events: funnel_flags(events, SEARCH_THEN_PLAY)]
-)
-def test_flood_of_copies_is_split_where_every_row_must_come_out(spark, per_event):
+def test_flood_of_copies_is_split_where_every_row_must_come_out(spark):
     events = frame(spark, "event_log", event_rows(1, (0, "SearchEvent"), (9, "StartVideoEvent")))
     copy = [literal(value).cast(kind) for value, (_, kind) in zip(events.first(), events.dtypes)]
     flood = spark.range(0, 100_000, 1, 8).select(*copy)
     with configured(spark, NO_BROADCAST | SMALL_PARTITIONS):
-        result = per_event(events.union(flood)).select("event_id", "ts", "session_num")
+        result = funnel_flags(events.union(flood), SEARCH_THEN_PLAY)
         assert len(result.collect()) == 100_002
         assert "skew=true" in physical_plan(result)
+        with recording_writes() as written:
+            assert sessionize(events.union(flood)).count() == 100_002
+        assert [spark.read.parquet(path).count() for path in written] == [2]
 
 
 def test_lookup_too_large_to_broadcast_is_salted(spark):

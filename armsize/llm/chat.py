@@ -1,7 +1,8 @@
 """Turn trees of replies into formatted training conversations, with built-in functions only.
 
-``messages`` have a ``conv_id``, a ``message_id``, the ``parent_id`` of the message that they answer,
-a ``role``, a ``text`` and a ``score``. ``turns_as_messages`` makes them from numbered turns.
+``messages`` have a ``conv_id``, a ``message_id``, the ``parent_id`` of the message that they
+answer, a ``role``, a ``text`` and a ``score``. ``turns_as_messages`` makes them from numbered
+turns.
 
 A null ``conv_id`` is a conversation like any other, a null role or text is empty, and a null score
 is left out of its branch's mean. A message whose parent is null or missing is a root. One without a
@@ -163,7 +164,7 @@ def _format(turns: DataFrame, template: Template) -> DataFrame:
         .withColumn("end", F.sum(F.length("marked")).over(from_root) - len(template.turn_end))
     )
     in_order = "sort_array(collect_list(struct(end, length, trained, marked))) AS turns"
-    spans = "transform(filter(turns, t -> t.trained), t -> struct(t.end - t.length AS start, t.end))"
+    spans = "transform(filter(turns, t -> t.trained), t -> struct(t.end - t.length start, t.end))"
     return (
         placed.groupBy("tree", "origin", "branch", "score")
         .agg(F.expr(in_order))

@@ -44,7 +44,8 @@ def in_tiles(members: DataFrame) -> DataFrame:
 def report_links(nodes: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> pa.Table:
     """Reduce a tile's links to ``FINDINGS``, which are never more rows than the tile has nodes.
 
-    ``linked`` marks each link once. Its rows stand for the first nodes and its columns for the last.
+    ``linked`` marks each link once. Its rows stand for the first nodes and its columns for the
+    last.
     """
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for first in range(0, len(linked), _ROWS_PER_STEP):

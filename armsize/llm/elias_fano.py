@@ -1,9 +1,9 @@
 """Elias-Fano coding of a non-decreasing sequence, with random access by select.
 
-Each of n values up to u is cut into its ``floor(log2(u / n))`` low bits, stored as they are, and its
-high part h, which sets bit ``h + i`` of a bit vector for the i-th value. That takes under
-``2 + ceil(log2(u / n))`` bits a value. A directory with the number of set bits before each block of
-256 finds the i-th set bit without reading the other blocks.
+Each of n values up to u is cut into its ``floor(log2(u / n))`` low bits, stored as they are, and
+its high part h, which sets bit ``h + i`` of a bit vector for the i-th value. That takes under ``2 +
+ceil(log2(u / n))`` bits a value. A directory with the number of set bits before each block of 256
+finds the i-th set bit without reading the other blocks.
 """
 
 from __future__ import annotations

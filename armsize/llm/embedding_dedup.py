@@ -49,8 +49,8 @@ def embedding_components(
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of one label at a cosine of ``threshold``.
 
-    Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the least
-    id reachable by links) and ``kept`` (its own id is that one).
+    Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
+    least id reachable by links) and ``kept`` (its own id is that one).
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero, or has a
     null or non-finite component. Vectors of different lengths are not compared. Repeated rows link

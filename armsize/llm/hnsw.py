@@ -28,7 +28,7 @@ _ROUNDING = 1e-4
 
 
 def layer_shapes(count: int, degree: int) -> list[tuple[int, int]]:
-    """The number of nodes of each layer from the bottom up, and of neighbours that each may have."""
+    """Per layer from the bottom up, its number of nodes and how many neighbours each may have."""
     shapes = [(count, 2 * degree)]
     while (count := count // degree) > 1:
         shapes.append((count, degree))

@@ -52,7 +52,7 @@ _TILE = ("leader", "left", "right")
 def jaccard_classes(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_texts: int = CHUNK_TEXTS
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``class_id`` (the least id reachable by links), ``n_links`` and ``kept``.
+    """Per row: ``doc_id``, ``class_id`` (the least id reachable by links), ``n_links``, ``kept``.
 
     ``n_links`` counts the other rows that are linked directly, exact copies among them.
     """
@@ -109,9 +109,9 @@ def _groups(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     A bucket's leader is the member with the most company in all of its buckets together.
     """
     width = 2 * similarity.band_size
-    banded = nodes.selectExpr(
-        "node", "signature", f"explode(sequence(0, {similarity.bands - 1})) AS band"
-    ).selectExpr("node", "band", f"xxhash64(band, substr(signature, band * {width} + 1, {width})) bucket")
+    bucket = f"xxhash64(band, substr(signature, band * {width} + 1, {width})) AS bucket"
+    bands = F.expr(f"explode(sequence(0, {similarity.bands - 1}))")
+    banded = nodes.withColumn("band", bands).selectExpr("node", "band", bucket)
     shared = snapshot(banded.groupBy("bucket").count().where("count > 1"), "buckets")
     company = F.expr("sum(count) OVER (PARTITION BY node)")
     members = snapshot(banded.join(shared, "bucket").withColumn("company", company), "members")

@@ -42,8 +42,9 @@ class _Library:
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        word_ends = [i for name, i in vocabulary.items() if suffix and name.endswith(suffix)]
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[i for name, i in vocabulary.items() if suffix and name.endswith(suffix)]] = True
+        self._ends_word[word_ends] = True
         self._dtype = "<u2" if len(self._ends_word) <= 1 << 16 else "<u4"
 
     def encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

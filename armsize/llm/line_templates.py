@@ -66,7 +66,8 @@ def drop_recurring_lines(
     are carried along. An empty table stays empty.
     """
     rows = _without_lines(docs, tree, keep_first)
-    return rows.select(F.col("row").withField("n_dropped", F.size("lines")).alias("row")).select("row.*")
+    counted = F.col("row").withField("n_dropped", F.size("lines"))
+    return rows.select(counted.alias("row")).select("row.*")
 
 
 def without_boilerplate(
@@ -92,7 +93,8 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     )
     depth = tree.leading_tokens
     field = f"((i - {depth} + 1) * n_fields - 1) div rest"
-    tokens = f"(token, i) -> if(i >= {depth} AND getbit(f.variable, {field}) = 1, '{WILDCARD}', token)"
+    varies = f"i >= {depth} AND getbit(f.variable, {field}) = 1"
+    tokens = f"(token, i) -> if({varies}, '{WILDCARD}', token)"
     return _with_tokens(lines, depth).selectExpr(
         f"array_join(transform(tokens, {tokens}), ' ') AS template", "f.n_documents", "f.n_lines"
     )
@@ -117,7 +119,7 @@ def _without_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> Dat
 
 
 def _with_tokens(lines: DataFrame, depth: int) -> DataFrame:
-    """Add each line's masked ``tokens``, how many follow the leading ones, and in how many fields."""
+    """Add each line's masked ``tokens``, the number after the leading ones, and of their fields."""
     line = F.col("line")
     masked = F.when(line.rlike(_VALUE_MARK), F.regexp_replace(line, _VALUE_TOKEN, WILDCARD))
     worded = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).otherwise(line)

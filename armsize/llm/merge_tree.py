@@ -1,8 +1,9 @@
 """Byte-pair merging with a segment tree over the ranks of adjacent pairs.
 
-Leaf ``i`` of a piece's tree holds ``rank * width + i`` for the pair that starts at symbol ``i``, and
-an inner node holds the least of its children. The root is therefore the leftmost pair of the lowest
-rank. A merge changes three leaves, each in logarithmic time, so a piece of n bytes takes n log n.
+Leaf ``i`` of a piece's tree holds ``rank * width + i`` for the pair that starts at symbol ``i``,
+and an inner node holds the least of its children. The root is therefore the leftmost pair of the
+lowest rank. A merge changes three leaves, each in logarithmic time, so a piece of n bytes takes n
+log n.
 """
 
 from __future__ import annotations

@@ -130,7 +130,7 @@ def prune(
 
 
 def verify(sets: list[np.ndarray], pairs: np.ndarray, threshold: float) -> np.ndarray:
-    """Of the ``pairs`` marked in a matrix, those whose exact Jaccard index reaches the threshold."""
+    """Of the ``pairs`` marked in a matrix, those whose exact Jaccard index is high enough."""
     linked = np.zeros_like(pairs)
     for members in groups_of(unite(np.arange(len(sets)), *np.nonzero(pairs))):
         sizes = np.array([len(sets[i]) for i in members])

@@ -120,7 +120,9 @@ def mix_sources(
     if min(max_epochs, block_tokens, shard_blocks) < 1:
         raise ValueError("max_epochs, block_tokens and shard_blocks must be at least 1")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(TOKEN)).cast("long")
-    sizes = snapshot(docs.select(document_key(), _source_key("source"), size.alias("size")), "sizes")
+    sizes = snapshot(
+        docs.select(document_key(), _source_key("source"), size.alias("size")), "sizes"
+    )
     targets = _targets(sizes, weights, share, max_epochs)
     sources = Lookup.of(_with_draws(targets, block_tokens), "sources")
     layout = snapshot(_lay_out(sizes, sources, seed), "layout")
@@ -152,7 +154,8 @@ def _source_key(source: str) -> Column:
 
 def _rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     keys = ["document", "source_key"]
-    return keyed_rows(docs).select("*", _source_key("row.source")).dropDuplicates(keys).join(wanted, keys)
+    rows = keyed_rows(docs).select("*", _source_key("row.source"))
+    return rows.dropDuplicates(keys).join(wanted, keys)
 
 
 def _targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:
@@ -229,13 +232,15 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     tickets = (
         sources.sparkSession.range(total)
         .withColumn("ticket", permute(F.col("id"), F.lit(total), F.lit(seed)))
-        .selectExpr("ticket", f"id div {shard_blocks} shard", f"ticket div {_TICKETS_PER_CELL} cell")
+        .selectExpr(
+            "ticket", f"id div {shard_blocks} shard", f"ticket div {_TICKETS_PER_CELL} cell"
+        )
     )
     cells = f"first_ticket div {_TICKETS_PER_CELL}, (first_ticket + draws) div {_TICKETS_PER_CELL}"
     owners = sources.where("draws > 0").selectExpr(
         "source_key", "first_ticket", "draws", f"explode(sequence({cells})) AS cell"
     )
-    # Spark would take the cells for as small as the sources that they come from, and broadcast them.
+    # The cells grow with the corpus, but Spark would size them by the sources and broadcast them.
     return (
         tickets.join(owners.hint("shuffle_hash"), "cell")
         .where("ticket >= first_ticket AND ticket < first_ticket + draws")

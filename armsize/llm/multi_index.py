@@ -1,14 +1,15 @@
 """Approximate nearest neighbours by cosine, with an inverted multi-index.
 
 The two halves of each unit vector are quantised separately, and a pair of centroids is a cell
-(Babenko and Lempitsky, CVPR 2012). A query walks the cells in order of summed distance, with a heap,
-until they hold enough entries. Those entries are then reranked by their exact cosine.
+(Babenko and Lempitsky, CVPR 2012). A query walks the cells in order of summed distance, with a
+heap, until they hold enough entries. Those entries are then reranked by their exact cosine.
 
-Entries are laid out in cell order and cut into even shards, so a crowded cell spans several. A query
-goes only to the shards with cells that it chose, and a task sees one shard and one block of queries.
+Entries are laid out in cell order and cut into even shards, so a crowded cell spans several. A
+query goes only to the shards with cells that it chose, and a task sees one shard and one block of
+queries.
 
-Rows have a ``vec_id`` and an ``embedding``; other columns are ignored. A row takes no part if its id
-is null, or its vector is null, zero, not of the index's length (the commonest), or has a null or
+Rows have a ``vec_id`` and an ``embedding``; other columns are ignored. A row takes no part if its
+id is null, or its vector is null, zero, not of the index's length (the commonest), or has a null or
 non-finite component. Repeated rows are separate candidates, queries that share an id are answered
 once, for the least of their vectors, and ties go to the smaller id. An empty index finds nothing.
 """
@@ -49,7 +50,7 @@ _FOUND = pa.schema(
 
 @dataclass(frozen=True)
 class Codebooks:
-    """The centroids of the ``first`` and ``second`` half. Cell ``i * len(second) + j`` pairs two."""
+    """The centroids of each half. Cell ``i * len(second) + j`` is the pair of the i-th and j-th."""
 
     first: np.ndarray
     second: np.ndarray
@@ -140,8 +141,8 @@ class MultiIndex:
     def search(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
         """Each query's ``k`` nearest among at least ``candidates`` entries, its own id excepted.
 
-        Returns ``query_id``, ``rank`` (from 1), ``vec_id``, the cosine as ``score``, and the ``cell``
-        in which it was found. With ``len(index)`` candidates the search is brute force.
+        Returns ``query_id``, ``rank`` (from 1), ``vec_id``, the cosine as ``score``, and the
+        ``cell`` in which it was found. With ``len(index)`` candidates the search is brute force.
         """
         asking = _usable(queries).where(F.size("vector") == self.dimensions)
         asking = snapshot(asking.groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
@@ -150,7 +151,9 @@ class MultiIndex:
         router = _Router(self.codebooks, self.cell_sizes, self.shard_rows, max(candidates, k + 1))
         routed = (
             asking.repartition(math.ceil(count / (4 * _QUERIES_PER_BATCH)))
-            .mapInArrow(router.route, "shard long, query_id long, vector array<double>, cells array<int>")
+            .mapInArrow(
+                router.route, "shard long, query_id long, vector array<double>, cells array<int>"
+            )
             .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
         )
         entries = self.entries.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
@@ -166,7 +169,7 @@ class MultiIndex:
         return found.selectExpr("query_id", rank, "vec_id", "score", "cell").where(f"rank <= {k:d}")
 
     def candidates_for(self, k: int, recall: float, audit_rows: int = 256) -> int:
-        """How many candidates a search needs to find the share ``recall`` of the true ``k`` nearest.
+        """How many candidates it takes to find the share ``recall`` of the true ``k`` nearest.
 
         At most ``audit_rows`` entries are searched by brute force, and their walks are followed to
         see after how many entries each true neighbour comes up.
@@ -222,7 +225,9 @@ class _Router:
                     cells = self._choose_cells(vector / np.linalg.norm(vector), sizes)
                     shards = ranges(first_shard[cells], spanned[cells])
                     cells = np.repeat(cells, spanned[cells])
-                    routes += [(shards[at[0]], query_id, vector, cells[at]) for at in groups_of(shards)]
+                    routes += [
+                        (shards[at[0]], query_id, vector, cells[at]) for at in groups_of(shards)
+                    ]
                 yield _batch(routes, _ROUTE)
 
     def _choose_cells(self, unit: np.ndarray, sizes: list[int]) -> np.ndarray:
@@ -244,7 +249,9 @@ def _rerank(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
     ids, cells = shard["vec_id"].to_numpy(), shard["cell"].to_numpy()
     vectors, queries = as_matrix(shard["vector"]), as_matrix(block["vector"])
     norms, found = lengths(vectors), []
-    asking = zip(block["query_id"].to_pylist(), queries, lengths(queries), block["cells"], strict=True)
+    asking = zip(
+        block["query_id"].to_pylist(), queries, lengths(queries), block["cells"], strict=True
+    )
     for query_id, query, norm, chosen in asking:
         start, stop = (np.searchsorted(cells, chosen.values, side) for side in ("left", "right"))
         rows = ranges(start, stop - start)

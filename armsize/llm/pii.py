@@ -6,8 +6,8 @@ mentions anywhere in the same text ("KELLER"). It never changes or overlaps a pa
 
 The field is fitted on a bounded sample and broadcast, and texts are searched whole in one pass
 without a shuffle. Every input row gives one output row, repeated ones too. A null text is empty and
-has no spans. Only the columns in ``keep`` are carried along, nulls included; a result column replaces
-one of the same name. An empty table stays empty.
+has no spans. Only the columns in ``keep`` are carried along, nulls included; a result column
+replaces one of the same name. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def find_personal_data(
 def redact_personal_data(
     docs: DataFrame, field: crf.Crf | None = None, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each ``text`` with a tag such as ``[EMAIL]`` for every span, and one for spans that overlap."""
+    """Each ``text`` with a tag such as ``[EMAIL]`` for every span. Overlapping spans share one."""
     tagger = per_worker(docs.sparkSession, tuple(field or fit_on_corpus(docs)), Tagger)
 
     def redact(texts: pa.Array) -> list[pa.Array]:

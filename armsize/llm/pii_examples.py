@@ -14,8 +14,8 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from armsize.llm.pii_patterns import Span
 from armsize.llm.pii_tokens import CUES
 
-# Per kind of entity: how it is announced, and how it comes up again. A field in braces is a cue or a
-# made-up value; the fields in _LABEL_OF are personal data.
+# Per kind of entity: how it is announced, and how it comes up again. A field in braces is a cue or
+# a made-up value; the fields in _LABEL_OF are personal data.
 _MENTIONS = (
     (
         (
@@ -44,12 +44,23 @@ _MENTIONS = (
         ("{Last}", "{word}. {Last}", "({Last})", "{word}. {Word} {Last}", "{Last}. {Word}"),
     ),
     (
-        ("{account}: {user}", "{Account}={user}", "{account} {copula} {user}", "@{user}", "@{nick}"),
+        (
+            "{account}: {user}",
+            "{Account}={user}",
+            "{account} {copula} {user}",
+            "@{user}",
+            "@{nick}",
+        ),
         ("{user}", "{user},", "@{user}", "{user}."),
     ),
     (("{account}: {nick}", "{Account}: {nick}\n"), ("@{nick}",)),
     (
-        ("{credential}={key}", '{credential} = "{key}"', "{Credential}: {key}", "{credential} {copula} {key}"),
+        (
+            "{credential}={key}",
+            '{credential} = "{key}"',
+            "{Credential}: {key}",
+            "{credential} {copula} {key}",
+        ),
         ("{key}", '"{key}"', "{key}."),
     ),
     (("{long_key}", "{long_key}.", "\n{long_key}", "{credential}={phrase}"), ("{long_key}",)),
@@ -96,7 +107,8 @@ _PLAIN_TEXT = "The report is ready. It covers the first year, and the next one s
 def plant_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """``count`` examples with their spans, made from ``texts`` in turn.
 
-    Texts that may hold real addresses or secrets are left out, as these would be taught as harmless.
+    Texts that may hold real addresses or secrets are left out, as these would be taught as
+    harmless.
     """
     random = Random(seed)
     texts = [*(text for text in texts if not re.search(_DOUBTFUL, text)), _PLAIN_TEXT]
@@ -119,7 +131,9 @@ def _plant(background: str, random: Random) -> tuple[str, list[Span]]:
     for i, part in enumerate(re.split(r"{(\w+)}", " ".join(pieces))):
         field = part.lower()
         if i % 2:
-            value = values.get(field) or random.choice(CUES[field].split() if field in CUES else words)
+            value = values.get(field) or random.choice(
+                CUES[field].split() if field in CUES else words
+            )
             part = value.upper() if part.isupper() else value.title() if part.istitle() else value
             if field in _LABEL_OF:
                 spans.append(Span(_LABEL_OF[field], len(text), len(text) + len(part)))
@@ -135,7 +149,9 @@ def _made_up_values(random: Random) -> dict[str, str]:
     words = ("first", "last", "nick", "phrase", "place", "town", "opener", "heading")
     return {
         **{name: of(ascii_lowercase, 3, 12) for name in words},
-        "user": of(ascii_lowercase, 3, 8) + random.choice([of(digits, 1, 4), "_" + of("abc", 2, 5)]),
+        "user": of(ascii_lowercase, 3, 8) + random.choice(
+            [of(digits, 1, 4), "_" + of("abc", 2, 5)]
+        ),
         "key": of(random.choice([hexadecimal, ascii_letters + digits]), 6, 40) + of(digits, 1, 1),
         "long_key": of(random.choice([ascii_uppercase, ascii_letters]) + digits * 2, 20, 40),
         "number": of(digits, 1, 6),

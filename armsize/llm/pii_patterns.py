@@ -34,7 +34,9 @@ def _is_card(found: str) -> bool:
 # letters or digits, the email pattern also consumes runs that no domain follows, and the IP pattern
 # starts only where digits start.
 _RULES: dict[str, tuple[str, Callable[[str], bool]]] = {
-    "email": (r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", lambda found: "@" in found),
+    "email": (
+        r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", lambda found: "@" in found
+    ),
     "ip": (r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", _is_ip),
     "card": (r"[0-9](?:[\x20-]?[0-9])+", _is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(_digits(found)) <= 15),

@@ -1,10 +1,10 @@
 """The skip-chain graph of a batch of texts (Sutton and McCallum, 2004), built with NumPy.
 
-A token is a run of letters, digits and underscores. A plain lower-case token is fixed at "no entity"
-unless a cue precedes it or it resembles a cued token of its text; all other tokens are nodes. Chain
-edges join neighbouring nodes. Skip edges join a word's first cued mention to all its other mentions
-in the text, whatever their case, accents and distance. So n mentions give n - 1 edges, any two are
-two messages apart, and repetition alone never makes a word an entity.
+A token is a run of letters, digits and underscores. A plain lower-case token is fixed at "no
+entity" unless a cue precedes it or it resembles a cued token of its text; all other tokens are
+nodes. Chain edges join neighbouring nodes. Skip edges join a word's first cued mention to all its
+other mentions in the text, whatever their case, accents and distance. So n mentions give n - 1
+edges, any two are two messages apart, and repetition alone never makes a word an entity.
 """
 
 from __future__ import annotations
@@ -29,14 +29,18 @@ CUES = {
     "closing": "regards sincerely grüße cordialement saludos atentamente",
     "name": "name surname author nachname heiße nom appelle nombre apellido llamo",
     "account": "username login nickname benutzername identifiant usuario",
-    "credential": "password passwd passphrase token secret apikey api_key passwort kennwort contraseña",
+    "credential": (
+        "password passwd passphrase token secret apikey api_key passwort kennwort contraseña"
+    ),
     "copula": "is ist est es",
     "mailbox": "info support sales admin contact office mail noreply help service team press",
 }
 _CUE = {name: number for number, name in enumerate(["none", *CUES])}
 
 # Classes of characters, as bits. The first three make up tokens.
-_LOWER, _UPPER, _DIGIT, _SPACE, _BREAK, _STOP, _ASSIGN, _AT, _JOIN, _OTHER = (1 << i for i in range(10))
+_LOWER, _UPPER, _DIGIT, _SPACE, _BREAK, _STOP, _ASSIGN, _AT, _JOIN, _OTHER = (
+    1 << i for i in range(10)
+)
 _IN_TOKEN = _LOWER | _UPPER | _DIGIT
 _MARKS = {"_": _DIGIT, "\n": _BREAK, ".": _STOP, ":": _ASSIGN, "=": _ASSIGN, "@": _AT, "-": _JOIN}
 # Every character from here on is taken for the last one below it, which is in no token.
@@ -91,7 +95,7 @@ class GraphBuilder:
     def build(
         self, texts: Sequence[str], patterns: Sequence[Sequence[Span]]
     ) -> tuple[TokenGraph, Nodes]:
-        """One graph for all ``texts``, given what the ``patterns`` found. No edge joins two texts."""
+        """One graph for all ``texts``, given their ``patterns``. No edge joins two texts."""
         bases = offsets_of([len(text) + 1 for text in texts]) + 1
         tokens = self._tokens("\n".join(["", *texts, ""]))
         text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(tokens.start, bases)))
@@ -106,9 +110,11 @@ class GraphBuilder:
         earlier_cue = previous(np.where((gap == _Gap.SENTENCE) & (cue != _CUE["title"]), 0, cue))
         after_title_case = previous(shape) == _Shape.TITLE
         after_copula = cue == _CUE["copula"]
+        second_capital = after_title_case & (shape == _Shape.TITLE)
+        two_before = (earlier_cue * 2 + after_copula) * 2 + after_title_case
         cued = (
             _announces(cue)
-            | (_announces(earlier_cue) & (after_copula | after_title_case & (shape == _Shape.TITLE)))
+            | (_announces(earlier_cue) & (after_copula | second_capital))
             | (gap == _Gap.MENTION)
             | ((place == _Place.MAILBOX) & (own_cue != _CUE["mailbox"]))
         )
@@ -122,12 +128,14 @@ class GraphBuilder:
         edges = [(ends - 1, ends) for ends in map(np.flatnonzero, (continues, loose))]
         edges.append(_skip_edges(group[at], cued[at], alike[at]))
 
-        common_words = np.sort(group[alike & ~cued & (shape == _Shape.LOWER) & (place == _Place.FREE)])
+        common_words = np.sort(
+            group[alike & ~cued & (shape == _Shape.LOWER) & (place == _Place.FREE)]
+        )
         contexts = [
             np.zeros(len(at), np.int64),
             np.digitize(length[at], _LENGTH_STEPS),
             cue[at] * len(_Gap) + gap[at],
-            ((earlier_cue[at] * 2 + after_copula[at]) * 2 + after_title_case[at]) * len(_Gap) + gap[at],
+            two_before[at] * len(_Gap) + gap[at],
             tokens.gap_after[at],
             own_cue[at] * len(_Place) + place[at],
             _is_among(group[at], common_words) * 2 + cued[at],
@@ -153,7 +161,9 @@ class GraphBuilder:
         gap_before[(classes[start - 1] == _AT) & (codes[start - 2] <= ord(" "))] = _Gap.MENTION
         sums = np.add.reduceat(self._folded.take(codes) * _powers(_RADIX, len(codes)), start)
         folded = sums * _powers(pow(_RADIX, -1, 1 << 64), len(codes))[start]
-        return _Tokens(start, end, self._shapes[first, rest & _IN_TOKEN], gap_before, gap_after, folded)
+        return _Tokens(
+            start, end, self._shapes[first, rest & _IN_TOKEN], gap_before, gap_after, folded
+        )
 
     def _cues(self, hashes: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self._cue_hashes[:-1], hashes)

@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class and number of links, at a Jaccard index of 0.8 on five-word shingles."""
+    """Each document's class and links, at a Jaccard index of 0.8 on five-word shingles."""
     return jaccard_classes(table(spark, folder, "documents"))
 
 
@@ -70,10 +70,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def listing(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
+    counts = [f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in PATTERN_KINDS]
     from_patterns = listing(f"filter(spans, s -> s.kind IN {PATTERN_KINDS})")
     return find_personal_data(table(spark, folder, "documents")).selectExpr(
         "doc_id",
-        *[f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) n_{kind}" for kind in PATTERN_KINDS],
+        *counts,
         f"sha2({from_patterns}, 256) AS base_sha256",
         f"{listing('spans')} AS spans",
     )
@@ -90,12 +91,12 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix as large as the corpus takes, in three epochs at most."""
+    """The words of each document that a mix as large as the corpus takes, in up to three epochs."""
     return mix_sources(table(spark, folder, "documents"), SOURCE_WEIGHTS).usage()
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     coded = bpe.encode_and_decode(table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))
     return coded.selectExpr(
         "doc_id",

@@ -162,7 +162,7 @@ def train(examples: pa.Table, settings: Training = Training()) -> Network:
 def _initial(settings: Training, random: np.random.Generator) -> tuple[Network, np.ndarray]:
     """A network that responds to the first dimension, and which filter weights are in use."""
     widths = np.repeat(settings.widths, settings.filters_per_width)
-    in_filter = np.arange(widths.max() * settings.dimensions) < widths[:, None] * settings.dimensions
+    in_filter = np.arange(widths.max()).repeat(settings.dimensions) < widths[:, None]
     filters = random.normal(0, 0.1, in_filter.shape)
     filters[:, :: settings.dimensions] += 1 / np.sqrt(widths[:, None])
     weights = (

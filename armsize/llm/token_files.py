@@ -198,7 +198,7 @@ def _write_shard(folder: str, name: str, parts: list[_Encoded]) -> dict[str, str
 
 
 def _publish(folder: str, name: str, chunks: list[bytes | np.ndarray]) -> None:
-    """Write under a hidden name and then rename, so that a lost task leaves no half-written file."""
+    """Write under a hidden name and then rename, so that no reader sees a half-written file."""
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path)
     draft = f"{path}/.draft-{uuid4().hex}"

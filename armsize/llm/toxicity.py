@@ -3,11 +3,12 @@
 The classifier is fitted on a bounded sample and broadcast. It sees only the text, and scores every
 text whole in one pass without a shuffle. Thresholds come from the scores of all labelled rows.
 
-``docs`` have a ``doc_id``, a ``text`` and a ``lang``, and ``labels`` a ``doc_id`` and ``toxic`` (0 or
-1). Null labels and labels without a document are ignored; where labels disagree, toxic wins. A null
-text is scored as an empty one. A null language is calibrated like any other. Every row gets its own
-result, also a repeated one or one without an id. Other columns are ignored or carried along,
-whatever their names. Without a toxic example nothing is rejected, and an empty table stays empty.
+``docs`` have a ``doc_id``, a ``text`` and a ``lang``, and ``labels`` a ``doc_id`` and ``toxic`` (0
+or 1). Null labels and labels without a document are ignored; where labels disagree, toxic wins. A
+null text is scored as an empty one. A null language is calibrated like any other. Every row gets
+its own result, also a repeated one or one without an id. Other columns are ignored or carried
+along, whatever their names. Without a toxic example nothing is rejected, and an empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ def fit_classifier(
 ) -> Network:
     """Train on at most ``clean_rows`` and ``toxic_rows`` whole texts, of ``sample_bytes`` in all.
 
-    The sample is chosen by hash, so it does not depend on partitioning. Copies of a text count once.
+    The sample is chosen by hash, so it does not depend on partitioning. Copies of a text count
+    once.
     """
     known = snapshot(_known(labels).join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     chosen = union_all(
@@ -97,7 +99,9 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 20) -> DataFrame
     )
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, classifier: Network | None = None) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, labels: DataFrame, classifier: Network | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``rejected``.
 
     ``labels`` calibrate the thresholds, and train the classifier unless one is given.
@@ -118,7 +122,9 @@ def _judged(docs: DataFrame, labels: DataFrame, classifier: Network | None) -> D
     labelled = scores.select("document.doc_id", "lang", "score").join(_known(labels), "doc_id")
     # As a struct, a null language joins like any other.
     language = F.struct("lang").alias("language")
-    thresholds = Lookup.of(calibrate_thresholds(labelled).select(language, "threshold"), "thresholds")
+    thresholds = Lookup.of(
+        calibrate_thresholds(labelled).select(language, "threshold"), "thresholds"
+    )
     return (
         thresholds.join_to(scores.select("*", language), ["language"], ["document"], how="left")
         .fillna({"threshold": DEFAULT_THRESHOLD})

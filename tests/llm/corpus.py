@@ -28,7 +28,9 @@ ODD_TEXTS = [
 def prose(words, seed):
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mi", "ren", "tu", "sha", "vo", "é", "ber", "ni", "qua", "dor"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def with_clashing_columns(rows):

@@ -36,7 +36,9 @@ def merged_by_search(piece, merges):
 
 
 def test_root_of_the_tree_is_the_leftmost_pair_of_the_lowest_rank():
-    merges = [(0, 0, 256), (1, 256, 257), (0, 1, 258), (256, 256, 259), (258, 2, 260), (257, 0, 261)]
+    merges = [
+        (0, 0, 256), (1, 256, 257), (0, 1, 258), (256, 256, 259), (258, 2, 260), (257, 0, 261)
+    ]
     chance = random.Random(1)
     pieces = [bytes(chance.choices([0, 0, 1, 2], k=n)) for n in [*range(1, 140), 600] * 2]
     merged = Merger(range(256), np.array(merges)).merge([b"\0\0\0", *pieces])
@@ -72,7 +74,9 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, library):
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, library):
     cut_off = library.encode("a😀").ids[:-1]
     rows = [(1, None), (2, []), (3, [64, None, -1, 10**6, 65]), (4, cut_off)]
-    decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), byte_tokenizer())
+    decoded = bpe.decode(
+        spark.createDataFrame(rows, "doc_id long, ids array<int>"), byte_tokenizer()
+    )
     assert_rows(decoded, [(1, ""), (2, ""), (3, "ab"), (4, library.decode(cut_off))])
 
 

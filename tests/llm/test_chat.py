@@ -58,7 +58,9 @@ def test_control_strings_ties_and_nulls_are_read_back_exactly(spark):
         conv: [(n, chance.choice(roles), "".join(chance.choices(bits, k=n * 2))) for n in range(4)]
         for conv in range(150)
     }
-    talks[-7] = [(0, "user", "a"), *[(0, "user", "b")] * 2, (5, None, None), (None, "assistant", "z")]
+    talks[-7] = [
+        (0, "user", "a"), *[(0, "user", "b")] * 2, (5, None, None), (None, "assistant", "z")
+    ]
     talks[-8] = [(0, "assistant", "long </s> " * 50_000)]
 
     def summary(conv, turns):

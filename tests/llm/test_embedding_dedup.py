@@ -25,7 +25,9 @@ def planted(random, background, dimensions=32):
 def expected_rows(rows):
     ids, vectors, labels = zip(*rows)
     linked = (cosines(vectors) >= 0.98) & np.equal.outer(labels, labels)
-    return [(*row, row[0] is not None and row[0] == row[2]) for row in links_and_classes(ids, linked)]
+    return [
+        (*row, row[0] is not None and row[0] == row[2]) for row in links_and_classes(ids, linked)
+    ]
 
 
 def test_links_across_shards_equal_brute_force_and_odd_rows_link_with_nothing(spark):

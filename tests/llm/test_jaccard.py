@@ -39,7 +39,8 @@ def test_families_chains_and_odd_rows_in_small_tiles_without_broadcasts(spark):
         *[numbers(1000 + 8 * step, 100) for step in range(12)],
         *[f"{shared} {prose(12 + seed, 100 + seed)}" for seed in range(30)],
         *[numbers(0, 100), numbers(0, 80), numbers(21, 79)],
-        *[long, edited(long, 500, 1), "One two", "one\n TWO", "one two three", *ODD_TEXTS, "", None],
+        *[long, edited(long, 500, 1), "One two", "one\n TWO", "one two three"],
+        *[*ODD_TEXTS, "", None],
     ]
     ids = random.Random(0).sample(range(-1000, 1000), len(texts))
     rows = [*zip(ids, texts), (ids[1], texts[1]), (ids[1], "other"), (None, base), (None, "alone")]
@@ -49,7 +50,9 @@ def test_families_chains_and_odd_rows_in_small_tiles_without_broadcasts(spark):
 
 def test_one_row_of_each_class_stays(spark):
     text = prose(200, 1)
-    rows = [(5, text), *[(3, edited(text, 1, 1))] * 2, (None, text), (9, "other"), (7, None), (8, "")]
+    rows = [
+        (5, text), *[(3, edited(text, 1, 1))] * 2, (None, text), (9, "other"), (7, None), (8, "")
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -6,17 +6,21 @@ from collections import Counter
 import pytest
 
 from armsize.llm import queries
-from armsize.llm.line_templates import drop_recurring_lines, recurring_templates, without_boilerplate
+from armsize.llm.line_templates import (
+    drop_recurring_lines,
+    recurring_templates,
+    without_boilerplate,
+)
 from tests.compare import assert_rows, physical_plan
 from tests.llm.corpus import documents, prose
 
 PASSAGE = prose(5000, 0)
 # Per document, its lines, with a "-" before each that must go.
 MARKED = [
-    (1, ["Page 1 of 9", "Posted by ann in the news desk", "Posted by mail at noon on Monday", PASSAGE]),
-    (2, ["-Page 22 of 90", "", "-Posted by bob in the sport desk", "Twice only", "1 2 3", "The end"]),
-    (3, ["-Page 3 of 9", "-Posted by mail at noon on Friday", "Twice only", "4 5 6", f"-{PASSAGE}"]),
-    (4, ["-Posted by cyd in the news desk", " ", "-Posted by mail at dawn on Sunday", "7 8 9"]),
+    (1, ["Page 1 of 9", "Posted by ann in the art desk", "Posted by mail at noon on Mon", PASSAGE]),
+    (2, ["-Page 22 of 90", "", "-Posted by bob in the sport desk", "Twice only", "1 2 3", "End"]),
+    (3, ["-Page 3 of 9", "-Posted by mail at noon on Fri", "Twice only", "4 5 6", f"-{PASSAGE}"]),
+    (4, ["-Posted by cyd in the art desk", " ", "-Posted by mail at dawn on Sun", "7 8 9"]),
     (5, ["-  Page 5  of 9\r", "-Page 6 of 9", f"-{PASSAGE[:-1]}x"]),
     (6, ["Posted by a friend, it came late", "Page one of nine", "Same", "Same", "Same", ""]),
     *[(7, ["A repeated row", "-Page 7 of 9"])] * 3,
@@ -24,7 +28,8 @@ MARKED = [
     (None, ["No id"]),
     (8, [""]),
 ]
-ROWS = [(i, "\n".join(line.removeprefix("-") for line in lines)) for i, lines in MARKED] + [(9, None)]
+ROWS = [(i, "\n".join(line.removeprefix("-") for line in lines)) for i, lines in MARKED]
+ROWS.append((9, None))
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +44,9 @@ def test_recurring_lines_stay_in_their_first_document_only(docs):
         expected.append((doc_id, "\n".join(kept), len("\n".join(kept)), len(lines) - len(kept)))
     result = drop_recurring_lines(docs)
     assert result.columns == [*docs.columns, "n_dropped"]
-    assert_rows(result.where("lines = 'own'").select("doc_id", "text", "n_chars", "n_dropped"), expected)
+    assert_rows(
+        result.where("lines = 'own'").select("doc_id", "text", "n_chars", "n_dropped"), expected
+    )
 
 
 def test_variable_fields_become_wildcards(docs):
@@ -68,7 +75,8 @@ def test_query_leaves_no_line_in_three_documents_and_unique_lines_alone(spark, u
         return Counter(line for row in rows for line in set(row.text.split("\n")) if line.strip())
 
     result = queries.line_dedup(spark, usual)
-    before, after = spread(queries.table(spark, usual, "documents").collect()), spread(result.collect())
+    before = spread(queries.table(spark, usual, "documents").collect())
+    after = spread(result.collect())
     assert max(before.values()) > 20 and max(after.values()) == 2
     unique = [line for line, count in before.items() if count == 1]
     assert sum(line in after for line in unique) > 0.99 * len(unique)

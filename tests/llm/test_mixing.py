@@ -35,7 +35,9 @@ def shared_by_weight(sizes):
     while True:
         free = [name for name in names if name not in targets]
         level = (sum(sizes.values()) - sum(targets.values())) / sum(map(weights.get, free))
-        above = {name: 3.0 * sizes[name] for name in free if level * weights[name] > 3 * sizes[name]}
+        above = {
+            name: 3.0 * sizes[name] for name in free if level * weights[name] > 3 * sizes[name]
+        }
         if not above:
             return targets | {name: level * weights[name] for name in free}
         targets |= above
@@ -43,7 +45,9 @@ def shared_by_weight(sizes):
 
 def assert_meets_targets(usage, docs):
     sizes, taken = Counter(), Counter()
-    docs = [(doc_id, len(re.findall(TOKEN, text or "")), source) for doc_id, text, _, source in docs]
+    docs = [
+        (doc_id, len(re.findall(TOKEN, text or "")), source) for doc_id, text, _, source in docs
+    ]
     for _, size, source in docs:
         sizes[source] += size
     targets = shared_by_weight(sizes)

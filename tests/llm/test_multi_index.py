@@ -30,9 +30,10 @@ def test_walk_visits_every_cell_once_by_rising_distance():
 
 @pytest.fixture(scope="module")
 def clustered(spark):
-    """Twenty clusters, with a third of all rows on one vector, and rows that take no part."""
+    """Nineteen clusters, with a third of all rows on one vector, and rows that take no part."""
     random = np.random.default_rng(1)
-    vectors = random.normal(size=(20, 12))[np.arange(900) % 19] + 0.2 * random.normal(size=(900, 12))
+    centres = random.normal(size=(19, 12))
+    vectors = centres[np.arange(900) % 19] + 0.2 * random.normal(size=(900, 12))
     vectors[::3] = vectors[0]
     rows = [(i, vector, None) for i, vector in enumerate(vectors.tolist())]
     flawed = [None, [], [0.0] * 12, [None] * 12, [float("nan")] * 12, [float("inf")] * 12, [1.0]]
@@ -70,4 +71,6 @@ def test_query_finds_nine_in_ten_of_the_true_neighbours(spark, large):
     found = queries.nearest_embeddings(spark, large).collect()
     hits = [row for row in found if (row.query_id, row.vec_id) in truth]
     assert len(found) == len(truth) and len(hits) >= 0.9 * len(truth)
-    assert all(row.score == pytest.approx(truth[row.query_id, row.vec_id], abs=1e-12) for row in hits)
+    assert all(
+        row.score == pytest.approx(truth[row.query_id, row.vec_id], abs=1e-12) for row in hits
+    )

@@ -54,7 +54,9 @@ def found_in(text, field):
     return [(kind, text[start:end]) for kind, start, end in Tagger(field).spans([text])[0]]
 
 
-PARTS = ["a", "_", "@", "b.c", ".", "-", " ", "+", "+1 (", "1.2", "0255", "256", "4111 1111", "11111111"]
+PARTS = [
+    "a", "_", "@", "b.c", ".", "-", " ", "+", "+1 (", "1.2", "0255", "256", "4111 1111", "11111111"
+]
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -85,7 +87,8 @@ def test_belief_propagation_agrees_with_enumeration_on_a_tree_and_a_loop(skips,
 
 
 def test_skip_edges_carry_a_name_to_distant_and_similar_mentions(field):
-    text = f"We met Núñez in Lisbon. {sentences(500, 7)} Dr. Ines Núñez spoke. So NUNEZ won in Lisbon."
+    text = f"We met Núñez in Lisbon. {sentences(500, 7)} "
+    text += "Dr. Ines Núñez spoke. So NUNEZ won in Lisbon."
     assert found_in(text, field) == [("name", "Núñez"), ("name", "Ines Núñez"), ("name", "NUNEZ")]
     assert found_in(text.replace("Dr. ", ""), field) == []
     chain_only = field._replace(pairwise=field.pairwise * np.array([1, 1, 0])[:, None, None])

@@ -24,7 +24,9 @@ def seen(spark, usual):
         return name, run
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "STAGES", [watched(*each) for each in corpus_pipeline.STAGES])
+        patch.setattr(
+            corpus_pipeline, "STAGES", [watched(*each) for each in corpus_pipeline.STAGES]
+        )
         inputs["result"] = corpus_pipeline.run(spark, usual).collect()
     return inputs
 
@@ -56,7 +58,9 @@ def test_sources_end_in_proportion_to_their_weights(seen):
         for row in rows:
             words[row.source] += len(row.text.split())
     assert after.total() == pytest.approx(before.total(), abs=len(after))
-    free = [(i, source) for i, source in enumerate(sorted(after)) if after[source] < 3 * before[source]]
+    free = [
+        (i, source) for i, source in enumerate(sorted(after)) if after[source] < 3 * before[source]
+    ]
     levels = [after[source] / (1 + i % 3) for i, source in free]
     assert max(levels) - min(levels) <= 1
 

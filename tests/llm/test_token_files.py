@@ -89,7 +89,9 @@ def test_odd_rows_make_the_round_trip_over_several_shards(spark, tmp_path, by_wo
 
 def test_a_task_starts_a_new_shard_when_one_is_full(spark, tmp_path):
     docs = spark.range(3).selectExpr("1 AS doc_id", "repeat('word ', 600000) AS text")
-    manifest = write_token_files(docs, str(tmp_path), word_tokenizer(), 1, by_word=True, shard_tokens=9)
+    manifest = write_token_files(
+        docs, str(tmp_path), word_tokenizer(), 1, by_word=True, shard_tokens=9
+    )
     assert_rows(manifest.select("start", "n_documents"), [(0, 1), (600_001, 1), (1_200_002, 1)])
 
 

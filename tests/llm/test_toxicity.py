@@ -41,7 +41,9 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
         return f"{prose(4, i % 20 // 2)} {phrase} {prose(4, i % 14 // 2)}"
 
     examples = pa.table({"text": list(map(example, range(100))), "label": np.arange(100) % 2})
-    scores = train(examples, Training(buckets=1 << 12)).score(pa.array(map(example, range(100, 140))))
+    scores = train(examples, Training(buckets=1 << 12)).score(
+        pa.array(map(example, range(100, 140)))
+    )
     assert ((scores > 0.5) == np.arange(40) % 2).all()
 
 
@@ -62,7 +64,9 @@ def test_each_language_gets_the_threshold_with_its_fewest_errors(spark):
     scores = {"en": (0.1, 0.9), "de": (0.1, 0.455), None: (0.855, 0.99)}
     rows = [(lang, pair[label], label) for lang, pair in scores.items() for label in (0, 1)] * 20
     rows += [("de", 0.05, 1), ("rare", 0.1, 0), ("rare", 0.2, 1)]
-    thresholds = calibrate_thresholds(spark.createDataFrame(rows, "lang string, score double, label int"))
+    thresholds = calibrate_thresholds(
+        spark.createDataFrame(rows, "lang string, score double, label int")
+    )
     assert_rows(thresholds, [("en", 0.7), ("de", 0.45), (None, 0.86)])
 
 

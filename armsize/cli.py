@@ -172,7 +172,8 @@ def _detectable(sources: Sources, args: Arguments) -> DataFrame:
 
 def _choices(sources: Sources, args: Arguments) -> DataFrame:
     """List the event names and measures that can be filtered on."""
-    return filter_choices(sources.events, sources.hourly, args.as_of).orderBy("kind", "list_position")
+    menus = filter_choices(sources.events, sources.hourly, args.as_of)
+    return menus.orderBy("kind", "list_position")
 
 
 def _step_choices(sources: Sources, args: Arguments) -> DataFrame:
@@ -322,11 +323,15 @@ def _source_and_result(parser: Parser) -> None:
 
 
 def _explain(parser: Parser) -> None:
-    parser.add_argument("--explain", action="store_true", help="print the whole plan and run nothing")
+    parser.add_argument(
+        "--explain", action="store_true", help="print the whole plan and run nothing"
+    )
 
 
 def _weeks(parser: Parser) -> None:
-    parser.add_argument("--weeks", type=int, nargs="+", default=[1, 2, 4, 8], help="lengths of test")
+    parser.add_argument(
+        "--weeks", type=int, nargs="+", default=[1, 2, 4, 8], help="lengths of test"
+    )
 
 
 def _output(parser: Parser) -> None:

@@ -17,7 +17,9 @@ from armsize.settings import AnalysisWindow
 from armsize.vocabulary import STEP_FIELDS
 
 
-def filter_choices(events: DataFrame, hourly: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def filter_choices(
+    events: DataFrame, hourly: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
     """The form's menus, now or ``as_of``: recent event names by code point, and the measures."""
     recent = recent_event_names(events, as_of or datetime.now())
     chunks = ordered_chunks(recent, F.asc_nulls_last("event_name"))

@@ -36,7 +36,9 @@ def metric_values(panel: DataFrame, metrics: Metrics) -> DataFrame:
             restated[f"value_{i}"] = f"{metric.merge_first_views}(value_{i}) OVER ({visitor_day})"
             restated[f"rows_{i}"] = f"if({is_first}, max(rows_{i}) OVER ({visitor_day}), 0)"
     tallies = tally_panel(panel.repartition(*DEVICE_DAY) if restated else panel, metrics)
-    return _long(tallies.withColumns({name: F.expr(sql) for name, sql in restated.items()}), metrics)
+    return _long(
+        tallies.withColumns({name: F.expr(sql) for name, sql in restated.items()}), metrics
+    )
 
 
 def tally_panel(panel: DataFrame, metrics: Sequence[Metric]) -> DataFrame:

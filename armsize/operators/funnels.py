@@ -105,8 +105,9 @@ def funnel_flags(events: DataFrame, funnel: Funnel, keep: Sequence[str] = ()) ->
     """Mark on every event how far its session has come, up to and including that event.
 
     Returns :data:`EVENT_KEY` and the columns to ``keep``; ``session_num``; ``has_condition1``,
-    ``has_condition2`` and ``has_condition1_condition2`` for an A, a B, and a B at or after the first
-    A; and the times of the first A and first B so far. The log is read once, for just those columns.
+    ``has_condition2`` and ``has_condition1_condition2`` for an A, a B, and a B at or after the
+    first A; and the times of the first A and first B so far. The log is read once, for just those
+    columns.
     """
     flagged = _flag_steps(funnel_events(events), funnel).select(*EVENT_KEY, *keep, *_FLAGS)
     return _with_session_marks(flagged, funnel.gap).select(

@@ -1,4 +1,4 @@
-"""Conditions of the form ``field IN (query)``, run as joins that a very common value cannot stall."""
+"""Conditions ``field IN (query)``, run as joins that a very common value cannot stall."""
 
 from __future__ import annotations
 

@@ -15,7 +15,7 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def cohort_filter(cohort: DataFrame | None) -> RowFilter:
-    """A filter that drops the devices outside a cohort from a scan, before any work is done on them.
+    """A filter that drops the devices outside a cohort from a scan, before they cost any work.
 
     The cohort is written out and measured at once, since its size decides how it is joined.
     """

@@ -66,7 +66,9 @@ def with_revenue(panel: DataFrame, revenue: DataFrame, *windows: AnalysisWindow)
     advertising rows, impressions are 0 and revenue is null. Revenue on idle days is dropped.
     The result is partitioned by device and day, which later steps within a day reuse.
     """
-    joined = panel.repartition(*DEVICE_DAY).join(day_revenue(revenue, *windows), [*DEVICE_DAY], "left")
+    joined = panel.repartition(*DEVICE_DAY).join(
+        day_revenue(revenue, *windows), [*DEVICE_DAY], "left"
+    )
     impressions = F.expr("double(coalesce(ad_impression_total_count, 0))")
     return joined.withColumn("ad_impression_total_count", impressions)
 

@@ -33,8 +33,8 @@ def ratio_statistics(
     if any(metric.collect != "SUM" or metric.daily_cap is not None for metric in metrics):
         raise InvalidSettings("the parts of a ratio must be sums without a daily cap")
     totals = [
-        f"coalesce(sum(if(ds >= first_exposure_ds, value_{i}, 0)), 0) / {metric.divisor} AS total_{i}"
-        for i, metric in enumerate(metrics)
+        f"coalesce(sum(if(ds >= first_exposure_ds, value_{i}, 0)), 0) / {m.divisor} AS total_{i}"
+        for i, m in enumerate(metrics)
     ]
     pairs = []
     for label, parts in ratios.items():

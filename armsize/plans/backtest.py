@@ -54,7 +54,9 @@ def _entrants(sources: Sources, tests: Sequence[AnalysisWindow]) -> DataFrame:
         .agg(F.expr("sum(coalesce(tvt_sec, 0) + coalesce(linear_tvt_sec, 0)) AS seconds"))
     )
     fortnight = f"ORDER BY unix_date(ds) RANGE BETWEEN {PERIOD_DAYS} PRECEDING AND 1 PRECEDING"
-    earlier = F.expr(f"coalesce(sum(seconds) OVER (PARTITION BY segment, device_id {fortnight}), 0)")
+    earlier = F.expr(
+        f"coalesce(sum(seconds) OVER (PARTITION BY segment, device_id {fortnight}), 0)"
+    )
     running = {test.exposure: after_exposure("ds", test) for test in tests}
     return (
         label_rows(days.withColumn("earlier", earlier), "week_start", running)

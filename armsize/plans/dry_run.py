@@ -53,7 +53,9 @@ def _stages(sources: Sources, request: Request) -> Iterator[Stage]:
     window, audience, metric = request.window, request.audience, request.metric
 
     def reading(name: str, source: str, work: str) -> Stage:
-        return Stage(name, source, window.start, window.end - timedelta(1), f"From {source}, {work}")
+        return Stage(
+            name, source, window.start, window.end - timedelta(1), f"From {source}, {work}"
+        )
 
     def computing(name: str, work: str) -> Stage:
         return Stage(name, None, None, None, work)
@@ -68,13 +70,17 @@ def _stages(sources: Sources, request: Request) -> Iterator[Stage]:
         work = f"keep those whose highest running total meets {list(audience.thresholds)}."
         stage = reading("threshold", "device_daily", work)
         yield stage._replace(first_day=None, last_day=window.today)
-    yield reading("panel", "device_daily", "sum the audience's measures per device, day and platform.")
+    yield reading(
+        "panel", "device_daily", "sum the audience's measures per device, day and platform."
+    )
     if metric.needs_revenue:
         yield reading("revenue", "revenue_daily", "attach the advertising of each active day.")
     yield computing("metric", f"Evaluate {metric} on each row of the panel.")
     yield computing("units", f"Take the {metric.collect} before and from {window.exposure}.")
     factor = sample_factor(sources, audience)
-    yield computing("cuped", f"Adjust results per segment, counting each device {factor:g} time(s).")
+    yield computing(
+        "cuped", f"Adjust results per segment, counting each device {factor:g} time(s)."
+    )
     plan = whole_plan(
         lambda: plan_experiment(sources, window, metric, audience, request.design), "simple"
     )

@@ -136,7 +136,8 @@ def plan_ratios(
 ) -> DataFrame:
     """Size a test for all devices on ratios, each a label with its top and bottom metric.
 
-    The advertising of an active device-day counts once, divided among its platforms by viewing time.
+    The advertising of an active device-day counts once, divided among its platforms by viewing
+    time.
     """
     parts = [part for pair in ratios.values() for part in pair]
     panel = metric_panel(sources, parts, window)

@@ -97,14 +97,18 @@ def _fingerprint(columns: str) -> Column:
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return sum_measures(parts, "sum(source_rows) AS source_rows", "max(last_load_ds) AS last_load_ds")
+    return sum_measures(
+        parts, "sum(source_rows) AS source_rows", "max(last_load_ds) AS last_load_ds"
+    )
 
 
 def _rebuild_changed_days(
     panel: StoredTable, parts: DataFrame, through: date, stamps: Mapping[str, str]
 ) -> None:
     stored = panel.stamps()
-    changed = {day: stamps.get(day) for day in {*stored, *stamps} if stored.get(day) != stamps.get(day)}
+    changed = {
+        day: stamps.get(day) for day in {*stored, *stamps} if stored.get(day) != stamps.get(day)
+    }
     if changed or not panel.exists():
         rows = parts.where((F.col("last_load_ds") <= through) & _on_days("ds", changed))
         panel.replace(_add_up(rows), changed, None if panel.exists() else through.isoformat())
@@ -122,8 +126,11 @@ def _load_changed_dates(table: StoredTable, events: DataFrame, arrivals: dict[st
     if changed.keys() & stored.keys():
         wanted, held = events.where(_on_days("date", changed)).distinct(), table.read(changed)
         shrunk = table.partitions_of(held.join(wanted, ["date", "event_id"], "left_anti"))
-        if grown := {day: changed.pop(day) for day in table.partitions_of(held) if day not in shrunk}:
-            gained = wanted.where(_on_days("date", grown)).join(held, ["date", "event_id"], "left_anti")
+        grown = {day: changed.pop(day) for day in table.partitions_of(held) if day not in shrunk}
+        if grown:
+            gained = wanted.where(_on_days("date", grown)).join(
+                held, ["date", "event_id"], "left_anti"
+            )
             table.top_up(snapshot(gained.select(*events.columns), "gained-events"), grown)
     if changed or not table.exists():
         table.replace(events.where(_on_days("date", changed)).distinct(), changed)

@@ -116,7 +116,8 @@ EXACT_ROLLING_REACH = f"""
     GROUP BY 1, 2, 3"""
 
 _COMPLETION_TEXT = """(sign("position") * sign(duration)
-    * ((abs("position"::HUGEINT) + 5 * abs(duration::HUGEINT)) // nullif(10 * abs(duration::HUGEINT), 0))
+    * ((abs("position"::HUGEINT) + 5 * abs(duration::HUGEINT))
+       // nullif(10 * abs(duration::HUGEINT), 0))
     )::DECIMAL(22) * 0.01"""
 _STEP_VALUES = {name: name for name in STEP_FIELDS} | {"content_completion_pct": _COMPLETION_TEXT}
 _VALUE_COUNTS = sql.stacked(
@@ -128,7 +129,8 @@ _VALUE_COUNTS = sql.stacked(
 STEP_FILTER_CHOICES = f"""
     WITH offered AS (SELECT DISTINCT event_name FROM event_log
                      WHERE date >= DATE '2024-01-29' AND event_name IS NOT NULL),
-         taken AS (SELECT DISTINCT * FROM ({sql.ENRICHED_EVENTS}) SEMI JOIN offered USING (event_name)
+         taken AS (SELECT DISTINCT * FROM ({sql.ENRICHED_EVENTS})
+                   SEMI JOIN offered USING (event_name)
                    WHERE device_id IS NOT NULL AND {sql.lookback("ts")})
     SELECT event_name, NULL::VARCHAR AS field, NULL::VARCHAR AS field_value,
            count(event_id) AS events, count(DISTINCT device_id) AS devices

@@ -85,14 +85,18 @@ _RATIO_ROWS = f"""
            (SELECT coalesce(sum(r.ad_impression_total_count), 0) FROM revenue_daily r
             WHERE r.device_id = p.device_id AND r.ds = p.ds) * share AS ads
     FROM (SELECT *, greatest(tvt_sec, 0) + greatest(linear_tvt_sec, 0) AS viewed,
-                 if(sum(viewed) OVER d > 0, viewed / sum(viewed) OVER d, 1 / count(*) OVER d) AS share
+                 if(sum(viewed) OVER d > 0, viewed / sum(viewed) OVER d, 1 / count(*) OVER d)
+                 AS share
           FROM ({sql.panel()}) WINDOW d AS (PARTITION BY device_id, ds)) p"""
 
 _RATIO_DEVICES = sql.stacked(
     f"""SELECT '{label}' AS metric_name, segment, device_id,
                sum(if(counts, {top}, 0)) AS top, sum(if(counts, {bottom}, 0)) AS bottom
         FROM ({sql.segmented(_RATIO_ROWS)}) GROUP BY 2, 3"""
-    for label, top, bottom in [("hours_per_visit", "hours", "visits"), ("ads_per_hour", "ads", "hours")]
+    for label, top, bottom in [
+        ("hours_per_visit", "hours", "visits"),
+        ("ads_per_hour", "ads", "hours"),
+    ]
 )
 
 PLAN_RATIO_METRICS = sql.sized(

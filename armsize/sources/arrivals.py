@@ -42,11 +42,11 @@ class ArrivalIndex:
             current = _current_dates(record, stamps)
             if stamps and stamps == {day: stamp for day, stamp in record.stamps().items() if stamp}:
                 continue
-            time = F.col(TIME_COLUMNS[name]).cast("timestamp_ntz")
+            time = f"CAST({TIME_COLUMNS[name]} AS TIMESTAMP_NTZ)"
             days = (
                 table.where(~F.col(arrival).isin(current))
-                .groupBy(F.col(arrival).alias("arrival_date"), F.to_date(time).alias("day"))
-                .agg(F.count("*").alias("rows"), F.min(time).alias("first"), F.max(time).alias("last"))
+                .groupBy(F.col(arrival).alias("arrival_date"), F.expr(f"date({time}) AS day"))
+                .agg(*exprs("count(*) AS rows", f"min({time}) AS first", f"max({time}) AS last"))
             )
             if current:
                 days = days.unionByName(record.read().where(F.col("arrival_date").isin(current)))

@@ -92,7 +92,9 @@ SCHEMAS = {
 }
 
 # For each table of activity, when a row happened and on which day it arrived.
-TIME_COLUMNS = {"device_daily": "ds", "activity_hourly": "hs", "event_log": "ts", "revenue_daily": "ds"}
+TIME_COLUMNS = {
+    "device_daily": "ds", "activity_hourly": "hs", "event_log": "ts", "revenue_daily": "ds"
+}
 ARRIVAL_COLUMNS = dict.fromkeys(TIME_COLUMNS, "load_ds") | {"event_log": "date"}
 
 

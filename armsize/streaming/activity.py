@@ -79,7 +79,9 @@ class LifetimeThresholdJob(StreamJob):
         with_closing_row = f"stack(2, ds, amount, DATE '{date.max}', NULL) AS (ds, amount)"
         rows = batch.selectExpr(*HISTORY_KEY, "before", with_closing_row)
         if self.days.exists():
-            touched = Lookup.of(batch.groupBy("device_id").agg(F.min("ds").alias("since")), "touched")
+            touched = Lookup.of(
+                batch.groupBy("device_id").agg(F.min("ds").alias("since")), "touched"
+            )
             first_day = touched.table.agg(F.min("since")).first()[0] or date.max
             stored = self.days.current(self.days.partitions_from(first_day), touched)
             rows = rows.unionByName(stored.where("ds >= since").drop("since"))

@@ -96,7 +96,9 @@ class FunnelCohortJob(StreamJob):
 
     def result(self) -> DataFrame:
         devices = self.audience.current().groupBy("device_id").agg(
-            *exprs("sum(sessions) sessions", "min(qualified_ts) qualified_ts", "bool_or(active) active")
+            *exprs(
+                "sum(sessions) sessions", "min(qualified_ts) qualified_ts", "bool_or(active) active"
+            )
         )
         return devices.where("sessions > 0 AND active").drop("active")
 

@@ -29,7 +29,7 @@ class Warehouse:
         return self.folder / f"{table}.parquet" / f"{ARRIVAL_COLUMNS[table]}={day}"
 
     def deliver(self, table, day, rows, name="first"):
-        rows = [{"device_id": device, "event_id": device, TIME_COLUMNS[table]: at} for device, at in rows]
+        rows = [{"device_id": d, "event_id": d, TIME_COLUMNS[table]: at} for d, at in rows]
         self.partition(table, day).mkdir(parents=True, exist_ok=True)
         stored = arrow_table(table, rows).drop_columns(ARRIVAL_COLUMNS[table])
         pq.write_table(stored, self.partition(table, day) / f"{name}.parquet")

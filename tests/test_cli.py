@@ -55,7 +55,8 @@ def test_ready_made_query(command, messy):
 def test_reports_take_a_run_time_and_a_catalog(spark, messy, command, line, column, expected):
     for table in SCHEMAS:
         Sources.from_folder(spark, messy).table(table).createOrReplaceGlobalTempView(table)
-    assert {row[column] for row in command(line, ("--catalog", "global_temp")).collect()} == expected
+    result = command(line, ("--catalog", "global_temp"))
+    assert {row[column] for row in result.collect()} == expected
 
 
 def test_explain_shows_every_scan_and_writes_nothing(spark, messy, capsys):
@@ -65,7 +66,9 @@ def test_explain_shows_every_scan_and_writes_nothing(spark, messy, capsys):
         with recording_writes() as written:
             cli.run(spark, cli.build_parser().parse_args(line.split()))
     plan = capsys.readouterr().out
-    assert all(f"{table}.parquet" in plan for table in ("event_log", "device_daily", "revenue_daily"))
+    assert all(
+        f"{table}.parquet" in plan for table in ("event_log", "device_daily", "revenue_daily")
+    )
     assert not written
 
 

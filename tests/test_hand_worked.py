@@ -20,11 +20,15 @@ def query(spark, tmp_path):
 
 
 def hour_row(device, day=10, **values):
-    return {"device_id": device, "hs": START + timedelta(day - 10), "load_ds": jan(day + 1), **values}
+    return {
+        "device_id": device, "hs": START + timedelta(day - 10), "load_ds": jan(day + 1), **values
+    }
 
 
 def ads_row(device, day, ads):
-    return {"device_id": device, "ds": jan(day), "load_ds": jan(day), "ad_impression_total_count": ads}
+    return {
+        "device_id": device, "ds": jan(day), "load_ds": jan(day), "ad_impression_total_count": ads
+    }
 
 
 def at(seconds):
@@ -34,15 +38,18 @@ def at(seconds):
 def test_form_choices(query):
     arrivals = [("b", 29), ("B", 30), (None, 29), ("", 400), ("b", 30), ("too old", 28)]
     events = event_rows(1, *[(0, name, {"date": jan(day)}) for name, day in arrivals])
-    menus = query("form_choices", event_log=events).where("kind = 'event' OR list_position IN (1, 9)")
+    menus = query("form_choices", event_log=events).where(
+        "kind = 'event' OR list_position IN (1, 9)"
+    )
     names = [("event", i, name) for i, name in enumerate(["", "B", "b", None], 1)]
     assert_rows(menus, [*names, ("measure", 1, "tvt_sec"), ("measure", 9, "search_count")])
 
 
 def test_step_filter_choices(query):
     watched = {"content_id": 7, "position": 695_000, "duration": 1000}
+    rewound = {"position": -4, "duration": 1, "query": ""}
     events = [
-        *event_rows(1, (0, PLAY, watched), (1, PLAY, {"position": -4, "duration": 1, "query": ""})) * 2,
+        *event_rows(1, (0, PLAY, watched), (1, PLAY, rewound)) * 2,
         *event_rows(2, (0, PLAY, watched), (1, OTHER)),
         *event_rows(3, *[(0, name, {"ts": None, "date": jan(30)}) for name in (PLAY, SEARCH)]),
     ]
@@ -110,10 +117,14 @@ def test_session_gap_sensitivity(query):
 
 
 def test_half_watched_titles(query):
-    lengths = [(0, PLAY, {"content_id": title, "duration": s}) for title, s in [(7, 80), (7, 100), (8, 0)]]
+    lengths = [
+        (0, PLAY, {"content_id": title, "duration": s}) for title, s in [(7, 80), (7, 100), (8, 0)]
+    ]
     viewing = [(1, 7, 25), (1, 7, 25), (2, 7, 49), (3, 8, 900), (4, 7, 160), (4, 7, -10)]
     hours = [hour_row(device, content_id=title, tvt_sec=s) for device, title, s in viewing]
-    found = query("cohort_half_watched_titles", activity_hourly=hours, event_log=event_rows(9, *lengths))
+    found = query(
+        "cohort_half_watched_titles", activity_hourly=hours, event_log=event_rows(9, *lengths)
+    )
     assert_rows(found, [(7, 1, 50, 100, 0.5), (7, 4, 150, 100, 1.5)])
 
 
@@ -129,7 +140,9 @@ def test_movie_finishers(query):
 
 def test_audience_attrition(query):
     hours = [hour_row(d, platform_type="OTT" if d > 1 else "WEB") for d in range(1, 6)]
-    viewing = [(1, 20, 9000), (2, 20, 3599), (3, -9, 3600), (4, 14, 3600), (5, 15, 3600), (6, 20, 9000)]
+    viewing = [
+        (1, 20, 9000), (2, 20, 3599), (3, -9, 3600), (4, 14, 3600), (5, 15, 3600), (6, 20, 9000)
+    ]
     days = [day_row(device, day, tvt_sec=seconds) for device, day, seconds in viewing]
     expected = [(1, 5, None), (2, 4, 4 / 5), (3, 3, 3 / 4), (4, 2, 2 / 3), (5, 1, 1 / 2)]
     assert_rows(query("audience_attrition", activity_hourly=hours, device_daily=days), expected)
@@ -149,14 +162,17 @@ def test_audience_overlap(query):
         return request_row(request_id, attribute_filter=listed, **values)
 
     requests = [asking(1, 1, 2, 3), asking(2, 3, 4), asking(3, 5), asking(4, 1, as_of=at(864_000))]
-    found = query("audience_overlap", plan_requests=requests, activity_hourly=map(hour_row, range(6)))
+    found = query(
+        "audience_overlap", plan_requests=requests, activity_hourly=map(hour_row, range(6))
+    )
     assert_rows(found, [(1, 2, 3, 2, 1, 0.25), (1, 3, 3, 1, 0, 0.0), (2, 3, 2, 1, 0, 0.0)])
 
 
 def test_source_daily_health(query):
     days = [*[day_row(1, 10)] * 3, day_row(1, 10, load_ds=jan(12)), day_row(2, 10, tvt_sec=-1)]
     events = event_rows(1, (0, PLAY), (1, None, {"date": jan(12)}), (2, PLAY, {"device_id": None}))
-    health = query("source_daily_health", device_daily=days, event_log=events + events[:1]).collect()
+    events.append(events[0])
+    health = query("source_daily_health", device_daily=days, event_log=events).collect()
     assert len(health) == 4 * 28
     expected = [("device_daily", jan(10), 5, 2, 2, 1, 1), ("event_log", jan(10), 4, 1, 1, 1, 2)]
     assert_rows([row for row in health if any(row[2:])], expected)
@@ -187,7 +203,9 @@ def test_revenue_match_audit(query):
 
 def test_cuped_history_length(query):
     """Results are twice the visits of ten days earlier, so theta is 2 * (n - 1) / n."""
-    days = [day_row(d, day, visit_total_count=d * k) for d in (1, 2, 3) for day, k in [(5, 1), (20, 2)]]
+    days = [
+        day_row(d, day, visit_total_count=d * k) for d in (1, 2, 3) for day, k in [(5, 1), (20, 2)]
+    ]
     found = query("cuped_history_length", device_daily=days).where("history_days IN (7, 14)")
     assert_rows(found, [(7, 3, 0, None, 1.0), (14, 3, 3, 4 / 3, 1 / 9)])
 
@@ -214,8 +232,8 @@ def test_plan_verification_rate(query):
     outcomes = {1: [False, True], 2: [False], 3: [None], 4: [False]}
     events = [
         row
-        for device, seen in outcomes.items()
-        for row in event_rows(device, *[(864_000, "AccountEvent", {"is_confirmed": c}) for c in seen])
+        for d, seen in outcomes.items()
+        for row in event_rows(d, *[(864_000, "AccountEvent", {"is_confirmed": c}) for c in seen])
     ]
     row = query("plan_verification_rate", event_log=events + event_rows(5, (0, PLAY))).first()
     assert_rows([row[1:5]], [("ALL", 4000, 0.25, 0.5)])
@@ -224,7 +242,9 @@ def test_plan_verification_rate(query):
 
 def test_plan_every_attribute_value(query):
     days = [day_row(device, 20, tvt_sec=3600 * hours) for device, hours in [(1, 1), (2, 3), (3, 8)]]
-    hours = [hour_row(d, country=c) for d, c in [(1, "XA"), (1, "XA"), (2, "XA"), (2, "XB"), (3, None)]]
+    hours = [
+        hour_row(d, country=c) for d, c in [(1, "XA"), (1, "XA"), (2, "XA"), (2, "XB"), (3, None)]
+    ]
     found = query("plan_every_attribute_value", device_daily=days, activity_hourly=hours).collect()
     expected = [("country", "XA", 2, 2.0, sqrt(2)), ("country", "XB", 1, 3.0, None)]
     assert_rows([row[:5] for row in found], expected)
@@ -249,9 +269,12 @@ def test_ratios_count_each_device_and_each_ad_once(query):
 
 
 def test_backtest_takes_each_covariate_from_the_days_before_entry(query):
-    viewing = [(1, 1, 1), (1, 15, 2), (2, 5, 50), (2, 6, 2), (2, 20, 4), (3, 14, 3), (3, 28, 6), (4, 9, 1)]
+    viewing = [
+        (1, 1, 1), (1, 15, 2), (2, 5, 50), (2, 6, 2), (2, 20, 4), (3, 14, 3), (3, 28, 6), (4, 9, 1)
+    ]
     days = [day_row(d, day, tvt_sec=3600 * hours, linear_tvt_sec=None) for d, day, hours in viewing]
-    rows = {row[0]: row for row in query("plan_backtest", device_daily=days).collect() if row[1] == "ALL"}
+    overall = query("plan_backtest", device_daily=days).where("platform = 'ALL'")
+    rows = {row.week_start: row for row in overall.collect()}
     last = rows[jan(15)]
     assert sorted(rows) == [jan(8), jan(15)]
     assert (last.planned_devices, last.enrolled_devices) == (4, 3)
@@ -269,8 +292,12 @@ def test_dry_run_lists_the_stages_and_the_whole_query_without_running_it(query):
     ]
     with recording_writes() as written:
         rows = query("request_dry_run", plan_requests=requests).collect()
-    days, rest = (jan(1), jan(28)), [(s, None, None, None) for s in ("metric", "units", "cuped", "sizing")]
-    history, panel = ("threshold", "device_daily", None, date(2024, 1, 30)), ("panel", "device_daily", *days)
+    days, rest = (jan(1), jan(28)), [
+        (s, None, None, None) for s in ("metric", "units", "cuped", "sizing")
+    ]
+    history, panel = ("threshold", "device_daily", None, date(2024, 1, 30)), (
+        "panel", "device_daily", *days
+    )
     stages = {
         1: [("attribute", "activity_hourly", *days), history, panel, *rest],
         2: [("funnel", "event_log", *days), panel, ("revenue", "revenue_daily", *days), *rest],

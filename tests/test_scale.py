@@ -103,7 +103,9 @@ def test_cohort_of_any_size_is_applied_before_the_aggregate(spark, messy, metric
 
 
 def test_large_cohort_leaves_a_busy_device_spread(spark):
-    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 = 0, 0, id) device_id", "uuid() load")
+    rows = spark.range(0, 60_000, 1, 12).selectExpr(
+        "if(id % 3 = 0, 0, id) device_id", "uuid() load"
+    )
     with configured(spark, NO_BROADCAST | SMALL_PARTITIONS):
         keep = cohort_filter(spark.range(0, 60_000, 2).toDF("device_id"))
         totals = keep(rows).groupBy("device_id").agg({"load": "max"})
@@ -126,11 +128,14 @@ def test_each_table_is_read_once_with_snapshots_counted(spark, usual, name):
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["broadcasts", "no broadcasts"])
 @pytest.mark.parametrize(
-    ("name", "shuffles"), [("plan_all_metrics", 6), ("daily_metric_values", 3), ("panel_with_revenue", 3)]
+    ("name", "shuffles"), [
+        ("plan_all_metrics", 6), ("daily_metric_values", 3), ("panel_with_revenue", 3)
+    ]
 )
 def test_steps_within_a_day_share_one_partitioning(spark, usual, settings, name, shuffles):
     with configured(spark, settings):
-        assert len(re.findall(r"\bExchange", physical_plan(QUERIES[name](spark, usual)))) == shuffles
+        plan = physical_plan(QUERIES[name](spark, usual))
+    assert len(re.findall(r"\bExchange", plan)) == shuffles
 
 
 def test_saved_requests_meet_their_units_on_device_week_and_metric(spark, messy):
@@ -176,7 +181,9 @@ def test_query_in_a_funnel_step_is_a_join_that_can_be_split(spark, messy):
 
     def cohort(pages):
         earlier = Step("PageLoadEvent", Condition("page_type", "IN", pages))
-        return eligible_devices(sources, Audience(funnel=Funnel(Step("SearchEvent"), earlier)), WINDOW)
+        return eligible_devices(
+            sources, Audience(funnel=Funnel(Step("SearchEvent"), earlier)), WINDOW
+        )
 
     with configured(spark, NO_BROADCAST):
         joined = cohort(sources.expression(listed, WINDOW.as_of))

@@ -162,8 +162,9 @@ def test_report_follows_the_clock_and_refuses_other_metrics_or_designs(spark, de
     now[0] += timedelta(weeks=1)
     assert job.catch_up(deliver("device_daily", [day_row(4, 33)])).first().observations == 3
     for metric, design in [("tvt", Design()), ("visits", Design(effect=0.5))]:
+        other = streaming.PlanRefreshJob(spark, output, WINDOW, metric, design, job.clock)
         with pytest.raises(InvalidSettings, match="belongs to"):
-            streaming.PlanRefreshJob(spark, output, WINDOW, metric, design, job.clock).catch_up(inbox)
+            other.catch_up(inbox)
 
 
 def test_file_with_an_old_modification_time_is_not_skipped(spark, deliver, output):

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from armsize.storage import is_planning, snapshot
 
@@ -29,10 +30,7 @@ class Lookup:
         if is_planning():
             return cls(table, math.inf)
         written = snapshot(table, purpose)
-        widths = [
-            f"8 + coalesce(octet_length({name}), 0)" if kind == "string" else "8"
-            for name, kind in written.dtypes
-        ]
+        widths = [_width(field) for field in written.schema]
         return cls(written, written.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0)
 
     def named(self, *columns: str) -> Lookup:
@@ -81,6 +79,15 @@ def splittable_join(
     return rows.join(totals.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _width(field: StructField) -> str:
+    """SQL for the bytes of a value. A nested one is measured by its text as JSON."""
+    if not isinstance(field.dataType, AtomicType):
+        return f"16 + coalesce(octet_length(to_json({field.name})), 0)"
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return f"8 + coalesce(octet_length({field.name}), 0)"
+    return "8"
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's limit in bytes. It is negative if broadcasts are turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

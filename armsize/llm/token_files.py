@@ -15,6 +15,7 @@ executor can open with it: a shared mount, HDFS, S3 or GCS.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from pathlib import Path
@@ -73,6 +74,7 @@ def write_token_files(
     spark = docs.sparkSession
     if not 0 <= end_id < 1 << 31:
         raise ValueError("end_id must be between 0 and 2^31 - 1")
+    uri = Location(spark, folder).uri()
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -84,7 +86,7 @@ def write_token_files(
         parts = _encode_slices(batches, encoder(), end_id)
         for number, shard in enumerate(_fill_shards(parts, shard_tokens)):
             name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}"
-            yield pa.RecordBatch.from_pylist([_write_shard(folder, name, shard)])
+            yield pa.RecordBatch.from_pylist([_write_shard(uri, name, shard)])
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
@@ -104,10 +106,11 @@ def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False)
 
     The ids are an array, or with ``packed`` the bytes of little-endian unsigned 32-bit integers.
     """
+    uri = Location(spark, folder).uri()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            for doc_ids, bounds, ids in Shard(folder, entry["shard"]).scan():
+            for doc_ids, bounds, ids in Shard(uri, entry["shard"]).scan():
                 offsets, ids = bounds - bounds[0], ids.astype("<i4")
                 if packed:
                     lists = from_bytes(ids, 4 * offsets, pa.large_binary()).cast(pa.binary())
@@ -125,7 +128,7 @@ class Shard:
     """One shard, for access to single documents: ``Shard(folder, name)[i]`` is an array of ids."""
 
     def __init__(self, folder: str, name: str) -> None:
-        self._files, self._path = FileSystem.from_uri(f"{folder}/{name}")
+        self._files, self._path = _file_system(f"{folder}/{name}")
         with self._files.open_input_stream(f"{self._path}.idx") as stream:
             index = memoryview(stream.read())
         mark, id_bytes, documents, without_id = struct.unpack_from(_HEADER, index)
@@ -199,10 +202,15 @@ def _write_shard(folder: str, name: str, parts: list[_Encoded]) -> dict[str, str
 
 def _publish(folder: str, name: str, chunks: list[bytes | np.ndarray]) -> None:
     """Write under a hidden name and then rename, so that no reader sees a half-written file."""
-    files, path = FileSystem.from_uri(folder)
+    files, path = _file_system(folder)
     files.create_dir(path)
     draft = f"{path}/.draft-{uuid4().hex}"
     with files.open_output_stream(draft) as stream:
         for chunk in chunks:
             stream.write(chunk)
     files.move(draft, f"{path}/{name}")
+
+
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's client for a Hadoop address, and the path there. The two spell S3 differently."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

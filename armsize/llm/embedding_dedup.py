@@ -123,7 +123,7 @@ def _in_graph_order(rows: pa.Table) -> pa.Table:
 
 def _link(tile: pa.Table, degree: int, threshold: float, min_recall: float) -> pa.Table:
     """The findings within one shard, or between two."""
-    chunks = pc.unique(tile["chunk"])
+    chunks = pc.unique(tile["chunk"]).sort()
     shards = [_Shard.of(tile.filter(pc.field("chunk") == chunk), degree) for chunk in chunks]
     if tile["left"][0] == tile["right"][0]:
         found = _search(shards[0], shards[0], threshold, min_recall)

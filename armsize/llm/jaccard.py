@@ -133,6 +133,8 @@ def _tiles(groups: DataFrame, nodes: DataFrame, chunk_texts: int) -> DataFrame:
 
 def _prune(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """The members of a tile that are in a surviving pair, with their later partners as bits."""
+    # A retry must number the members alike, as readers may mix its rows with the first attempt's.
+    tile = tile.sort_by("node")
     chunk, sizes = tile["chunk"].to_numpy(), tile["shingles"].to_numpy()
     positions = np.arange(len(tile))
     pairs = positions[:, None] < positions

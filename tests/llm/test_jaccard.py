@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from armsize.llm import minhash, queries
+from armsize.llm import jaccard, minhash, queries
 from armsize.llm.jaccard import drop_near_duplicates, jaccard_classes
 from armsize.llm.minhash import Similarity
 from tests.compare import assert_rows, configured
@@ -83,6 +83,18 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(common, sur
     assert len(kept) == surviving
 
 
+def test_a_retried_tile_gives_the_same_rows_whatever_order_they_arrive_in():
+    sets = minhash.shingle_sets(pa.array([edited(prose(100, 1), i % 6, i) for i in range(12)]), 5)
+    shared = {"leader": 0, "left": 0, "right": 0, "chunk": 0, "bands": 2**32 - 1}
+    members = [
+        {**shared, "node": i, "shingles": len(sets[i]), "signature": values.tobytes()}
+        for i, values in enumerate(minhash.signatures(sets, 160))
+    ]
+    tiles = map(pa.Table.from_pylist, (members, members[::-1]))
+    first, again = (jaccard._prune(tile, Similarity()) for tile in tiles)
+    assert len(first) > 2 and first == again
+
+
 def test_query_matches_brute_force_while_executors_are_lost(spark, usual):
     rows = queries.table(spark, usual, "documents").select("doc_id", "text").collect()
     with losing_shuffle_output(spark, times=5, every_seconds=1):

@@ -41,11 +41,14 @@ def fit_on_examples(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Crf:
     return crf.train(graph, gold, len(LABELS), FEATURES)
 
 
-def fit_on_corpus(docs: DataFrame, sample_rows: int = 1500, longest_bytes: int = 1000) -> crf.Crf:
-    """Train on made-up mentions, planted in at most ``sample_rows`` texts of ``longest_bytes``."""
-    short = docs.where(F.octet_length("text") <= longest_bytes).select("doc_id", "text")
-    sample = bounded_sample(short, sample_rows, short.columns).select(whole_text()).collect()
-    return fit_on_examples(plant_examples(sorted({text for (text,) in sample}), sample_rows))
+def fit_on_corpus(
+    docs: DataFrame, sample_rows: int = 5000, longest_bytes: int = 1000, examples: int = 1500
+) -> crf.Crf:
+    """Train on made-up mentions, planted in the short texts among at most ``sample_rows`` rows."""
+    short = F.when(F.octet_length("text") <= longest_bytes, whole_text()).alias("text")
+    sample = bounded_sample(docs.select("doc_id", short), sample_rows, ["doc_id", "text"])
+    texts = dict.fromkeys(row.text for row in sample.collect() if row.text)
+    return fit_on_examples(plant_examples(list(texts), examples))
 
 
 def find_personal_data(

@@ -245,6 +245,10 @@ def _stream(sources: Sources, args: Arguments) -> DataFrame:
     return job.catch_up(_parquet_folder(args), **options)
 
 
+def _session_gap(audience: Audience, args: Arguments) -> tuple:
+    return (timedelta(minutes=args.gap_minutes),)
+
+
 def _required_funnel(audience: Audience, args: Arguments) -> tuple:
     if audience.funnel is None:
         raise InvalidSettings("this job needs a funnel; give at least --primary")
@@ -267,7 +271,8 @@ def _report_settings(audience: Audience, args: Arguments) -> tuple:
 
 # Each kind of stream: its job, and how to get that job's settings from the command line.
 _STREAM_JOBS = {
-    "sessions": (streaming.SessionsJob, lambda _, args: [timedelta(minutes=args.gap_minutes)]),
+    "sessions": (streaming.SessionsJob, _session_gap),
+    "daily-rollup": (streaming.DailyRollupJob, _session_gap),
     "funnel-cohort": (streaming.FunnelCohortJob, _required_funnel),
     "event-volume": (streaming.EventVolumeJob, lambda *_: []),
     "attribute-cohort": (streaming.AttributeCohortJob, lambda audience, _: [audience.attributes]),

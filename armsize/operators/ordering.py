@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armsize.storage import snapshot
@@ -22,3 +24,16 @@ def ordered_chunks(rows: DataFrame, *order: str | Column) -> DataFrame:
 def one_task_per_chunk(chunks: DataFrame) -> DataFrame:
     """Deal chunks by number for a window on them. A hash would give some tasks several."""
     return chunks.repartitionById(max(len(chunks.inputFiles()), 1), "chunk")
+
+
+def with_previous(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add the struct ``previous``: the ``columns`` of the row before, in an order without ties."""
+    chunks, wanted = ordered_chunks(rows, *order), F.struct(*columns)
+    edges = (
+        chunks.groupBy("chunk")
+        .agg(F.max_by(wanted, F.struct(*order)).alias("last"))
+        .selectExpr("chunk", "lag(last) OVER (ORDER BY chunk) AS before_chunk")
+    )
+    within = F.lag(wanted).over(Window.partitionBy("chunk").orderBy(*order))
+    joined = one_task_per_chunk(chunks).join(F.broadcast(edges), "chunk")
+    return joined.select(*rows.columns, F.coalesce(within, "before_chunk").alias("previous"))

@@ -14,6 +14,11 @@ def stream_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.SessionsJob(spark, scratch_folder(spark, "sessions")).catch_up(folder)
 
 
+def event_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, searches, starts and seconds played per device, day and platform, from raw events."""
+    return streaming.DailyRollupJob(spark, scratch_folder(spark, "daily-rollup")).catch_up(folder)
+
+
 def stream_funnel_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """The devices that start a video within five minutes of searching."""
     output = scratch_folder(spark, "funnel-cohort")

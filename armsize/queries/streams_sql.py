@@ -34,3 +34,24 @@ STREAM_PANEL_WITH_REVENUE = sql.advertised(
 )
 
 STREAM_PLAN_REFRESH = sql.report(sql.metric_values("conversion-5min"))
+
+EVENT_DAILY_ROLLUP = f"""
+    WITH placed AS ({sql.sessions("true", source="SELECT DISTINCT * FROM event_log")}),
+         visits AS (SELECT event_id FROM placed WHERE {sql.IS_ACTIVITY}
+                    QUALIFY row_number() OVER (PARTITION BY device_id, session_num
+                                               ORDER BY ts, event_id) = 1),
+         playback AS (SELECT event_id, ("position" - lag("position") OVER w) / 1000 AS rise,
+                             (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1e6 AS elapsed
+                      FROM placed
+                      WHERE event_name IN ('StartVideoEvent', 'PlayProgressEvent')
+                        AND content_id IS NOT NULL AND "position" >= 0
+                      WINDOW w AS (PARTITION BY device_id, session_num, platform, content_id
+                                   ORDER BY ts, event_id))
+    SELECT device_id, ts::DATE AS ds, platform, count(visits.event_id) AS visit_count,
+           count(*) FILTER (event_name = 'SearchEvent') AS search_count,
+           count(*) FILTER (event_name = 'StartVideoEvent') AS video_start_count,
+           count(*) FILTER (event_name = 'StartAdEvent') AS ad_start_count,
+           sum(if(event_name = 'PlayProgressEvent' AND rise > 0, least(rise, elapsed), 0))
+               AS played_sec
+    FROM placed LEFT JOIN visits USING (event_id) LEFT JOIN playback USING (event_id)
+    GROUP BY 1, 2, 3"""

@@ -6,11 +6,12 @@ from armsize.streaming.activity import (
     PanelWithRevenueJob,
     PlanRefreshJob,
 )
-from armsize.streaming.events import EventVolumeJob, FunnelCohortJob, SessionsJob
+from armsize.streaming.events import DailyRollupJob, EventVolumeJob, FunnelCohortJob, SessionsJob
 from armsize.streaming.job import StreamJob
 
 __all__ = [
     "AttributeCohortJob",
+    "DailyRollupJob",
     "EventVolumeJob",
     "FunnelCohortJob",
     "LifetimeThresholdJob",

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from armsize.functions.events import is_activity
 from armsize.functions.frames import exprs
-from armsize.operators.funnels import MARKS, completes_in_time, funnel_events, mark_funnel
+from armsize.operators.funnels import (
+    EVENT_KEY,
+    MARKS,
+    completes_in_time,
+    funnel_events,
+    mark_funnel,
+)
 from armsize.operators.joins import Lookup, splittable_join
+from armsize.operators.rollup import ROLLUP_FIELDS, daily_rollup
 from armsize.operators.sessions import (
     Folds,
     as_spans,
@@ -33,6 +40,7 @@ class SessionsJob(StreamJob):
 
     inputs = ("event_log",)
     folds: Folds = {"events": "sum", "has_activity_event": "max"}
+    kept_fields: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = SESSION_GAP) -> None:
         super().__init__(spark, output, gap)
@@ -43,7 +51,7 @@ class SessionsJob(StreamJob):
     def prepare(self, events: DataFrame) -> DataFrame:
         active = is_activity().alias("has_activity_event")
         day = F.to_date("ts").alias("day")
-        return session_events(events).select("event_id", "device_id", "ts", active, day)
+        return session_events(events).select(*EVENT_KEY, *self.kept_fields, active, day)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         fresh = as_spans(_first_deliveries(self.seen, batch, batch_id))
@@ -56,6 +64,45 @@ class SessionsJob(StreamJob):
         return self.sessions.current().selectExpr("device_id", *bounds, *self.folds)
 
 
+class DailyRollupJob(SessionsJob):
+    """Keeps visits, searches, starts and seconds played per device, day and platform.
+
+    An event can change what any later event of its session counts for. So a batch recomputes the
+    days of the sessions that it touched, for their devices only.
+    """
+
+    kept_fields = ROLLUP_FIELDS
+
+    def __init__(self, spark: SparkSession, output: str, gap: timedelta = SESSION_GAP) -> None:
+        super().__init__(spark, output, gap)
+        self.days = self.device_state("device_days", partition_by="ds")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        stale = self._stale_days()
+        bounds = stale.table.selectExpr("string(date(min(since)))", "string(max(last_day))")
+        first, last = bounds.first()
+        days = [day for day in self.seen.stamps() if first and first <= day <= last]
+        events = stale.join_scan(self.seen.read(days), ["device_id"])
+        rolled_up = daily_rollup(events.where("ts >= since AND day <= last_day"), self.gap)
+        whole_days = stale.join_scan(rolled_up, ["device_id"]).where("ds >= first_day")
+        self.days.update(whole_days.select(*rolled_up.columns), None, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.days.current()
+
+    def _stale_days(self) -> Lookup:
+        """Per device, the days to compute again, and ``since`` when their sessions have run."""
+        touched = self.sessions.updated().groupBy("device_id").agg(
+            *exprs("date(min(first_ts)) AS first_day", "max(end_day) AS last_day")
+        )
+        devices = Lookup.of(touched, "touched")
+        first_day = devices.table.agg(F.min("first_day")).first()[0] or date.max
+        sessions = self.sessions.current(self.sessions.partitions_from(first_day), devices)
+        running = sessions.where("end_day >= first_day").groupBy(*touched.columns)
+        return Lookup.of(running.agg(F.min("first_ts").alias("since")), "stale-days")
+
+
 class FunnelCohortJob(StreamJob):
     """Keeps the active devices that completed a funnel, with how often and when they first did.
 

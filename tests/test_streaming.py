@@ -20,6 +20,7 @@ SEARCH, PLAY, OTHER = "SearchEvent", "StartVideoEvent", "HeartbeatEvent"
 
 JOBS = [
     (streaming.SessionsJob, [], streams_sql.STREAM_SESSIONS),
+    (streaming.DailyRollupJob, [], streams_sql.EVENT_DAILY_ROLLUP),
     (streaming.FunnelCohortJob, [SEARCH_THEN_PLAY], streams_sql.STREAM_FUNNEL_COHORT),
     (streaming.EventVolumeJob, [], streams_sql.STREAM_EVENT_VOLUME),
     (streaming.AttributeCohortJob, [KIDS_MODE], streams_sql.STREAM_ATTRIBUTE_COHORT),
@@ -81,6 +82,18 @@ def test_late_event_bridges_sessions_across_midnight_and_leaves_other_days(spark
     assert_rows(job.catch_up(deliver("event_log", [after])), sessions)
 
 
+def test_late_start_before_midnight_corrects_the_next_day(spark, deliver, output):
+    def playing(seconds, position, name="PlayProgressEvent"):
+        return seconds, name, {"content_id": 7, "position": position}
+
+    job = streaming.DailyRollupJob(spark, output)
+    steps = [playing(-5, 0, PLAY), playing(5, 9_500), playing(15, 900_000), playing(25, 0)]
+    start, *progress = event_rows(1, *steps)
+    assert_rows(job.catch_up(deliver("event_log", progress)), [(1, jan(10), None, 1, 0, 0, 0, 10)])
+    days = job.catch_up(deliver("event_log", [start, *progress]))
+    assert_rows(days, [(1, jan(9), None, 1, 0, 1, 0, 0), (1, jan(10), None, 0, 0, 0, 0, 19.5)])
+
+
 def test_late_search_removes_one_device_and_moves_the_completion_of_another(spark, deliver, output):
     job = streaming.FunnelCohortJob(spark, output, SEARCH_THEN_PLAY)
     *quick, too_early = event_rows(1, (1000, SEARCH), (1010, PLAY), (0, SEARCH))

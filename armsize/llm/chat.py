@@ -30,7 +30,7 @@ class Template:
     """A turn is ``turn_start``, its role, ``role_end``, its text and ``turn_end``.
 
     Inside roles and texts, the bracket that opens one of these or of the ``reserved`` strings is
-    written as a character reference (``&#60;``), and so is every ``&``. That can be undone exactly.
+    written by its code point (``&#60;``), and so is every ``&``. That can be undone exactly.
     """
 
     turn_start: str = "<s>"
@@ -51,10 +51,10 @@ class Template:
         return (self.turn_start, self.role_end, self.turn_end, *self.reserved)
 
     def escape(self, text: Column) -> Column:
-        return _replace_all(text, self._references())
+        return _replace_all(text, self._escapes())
 
     def unescape(self, text: Column) -> Column:
-        return _replace_all(text, [(new, old) for old, new in reversed(self._references())])
+        return _replace_all(text, [(new, old) for old, new in reversed(self._escapes())])
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a formatted conversation, as an array of ``role`` and ``text``."""
@@ -69,10 +69,17 @@ class Template:
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
         """All text under a loss mask, unescaped."""
-        parts = F.transform(spans, lambda s: F.substr(formatted, s.start + 1, s.end - s.start))
-        return F.array_join(F.transform(parts, lambda part: self.unescape(part)), "")
 
-    def _references(self) -> list[tuple[str, str]]:
+        def cut(wide: Column) -> Column:
+            parts = F.transform(
+                spans, lambda span: wide.substr(4 * span.start + 1, 4 * (span.end - span.start))
+            )
+            return F.transform(parts, lambda part: self.unescape(F.decode(part, "UTF-32")))
+
+        # With four bytes to a code point, a span is found without scanning the text before it.
+        return F.array_join(F.transform(F.array(F.encode(formatted, "UTF-32")), cut)[0], "")
+
+    def _escapes(self) -> list[tuple[str, str]]:
         return [(plain, f"&#{ord(plain[0])};{plain[1:]}") for plain in ("&", *self.controls)]
 
 

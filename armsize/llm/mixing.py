@@ -171,11 +171,10 @@ def _targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int)
     else:
         position = F.row_number().over(Window.orderBy("source_key")) - 1
         weight = F.lit([float(w) for w in weights])[position % len(weights)]
-    in_turn = "ORDER BY try_divide(most, weight) NULLS LAST, source_key ROWS BETWEEN"
-    level = f"""try_divide(
-        double({share}) * sum(source_size) OVER ()
-            - (sum(most) OVER ({in_turn} UNBOUNDED PRECEDING AND CURRENT ROW) - most),
-        sum(weight) OVER ({in_turn} CURRENT ROW AND UNBOUNDED FOLLOWING))"""
+    so_far = "ORDER BY try_divide(most, weight) NULLS LAST, source_key ROWS UNBOUNDED PRECEDING"
+    tokens_left = f"double({share}) * sum(source_size) OVER () - sum(most) OVER ({so_far}) + most"
+    weight_left = f"sum(weight) OVER () - sum(weight) OVER ({so_far}) + weight"
+    level = f"if(weight > 0, try_divide({tokens_left}, {weight_left}), NULL)"
     return (
         sizes.groupBy("source_key")
         .agg(*exprs("count(*) AS documents", "sum(size) AS source_size"))

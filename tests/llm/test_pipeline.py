@@ -8,6 +8,8 @@ import pytest
 import corpus_pipeline
 from armsize.llm.queries import table
 from tests.llm.brute_force import jaccard_links, links_and_classes
+from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.stops import losing_shuffle_output
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +71,23 @@ def test_every_mixed_document_is_encoded_without_loss(seen):
     digests = Counter(hashlib.sha256(row.text.encode()).hexdigest() for row in seen["bpe"])
     assert Counter(row.decoded_sha256 for row in seen["result"]) == digests
     assert all(row.n_tokens == len(row.ids) > 0 for row in seen["result"])
+
+
+def run_on(spark, folder, rows):
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    labels = spark.createDataFrame([(None, 1), (1, None), (2, 0)], "doc_id long, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    return corpus_pipeline.run(spark, str(folder)).collect()
+
+
+def test_odd_rows_come_through_once_while_executors_are_lost(spark, tmp_path):
+    """With one source, the mix takes every text that has a word exactly once."""
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, prose(100_000, 1))] * 2, (50, "same id")]
+    with losing_shuffle_output(spark, times=6, every_seconds=2):
+        result = run_on(spark, tmp_path, rows)
+    with_words = [doc_id for doc_id, text in set(rows) if text and text.strip()]
+    assert Counter(row.doc_id for row in result) == Counter(with_words)
+
+
+def test_empty_table_stays_empty(spark, tmp_path):
+    assert run_on(spark, tmp_path, []) == []

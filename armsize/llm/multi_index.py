@@ -32,6 +32,8 @@ from armsize.llm.vectors import as_matrix, has_direction, lengths, unit_rows
 from armsize.operators.joins import Lookup
 from armsize.storage import snapshot
 
+_ENTRIES_PER_CELL = 16
+_MOST_CENTROIDS = 512
 _KMEANS_PASSES = 12
 _QUERIES_PER_BLOCK = 4096
 _QUERIES_PER_BATCH = 64
@@ -100,21 +102,23 @@ class MultiIndex:
     def build(
         cls,
         embeddings: DataFrame,
-        centroids: int = 64,
+        centroids: int | None = None,
         sample_rows: int = 16384,
         shard_rows: int = 8192,
     ) -> MultiIndex:
         """Fit ``centroids`` per half on at most ``sample_rows`` rows, and index all rows.
 
-        The driver keeps and ships one count per cell, which is ``centroids`` squared at most.
+        By default there are enough for about 16 entries per cell, but at most 512. Tasks are sent
+        the centroids and one count per cell.
         """
         rows = _usable(embeddings)
         by_length = rows.groupBy(F.size("vector").alias("length")).count()
-        dimensions, _ = by_length.orderBy(F.desc("count"), "length").first() or (2, 0)
+        dimensions, total = by_length.orderBy(F.desc("count"), "length").first() or (2, 0)
         rows = rows.where(F.size("vector") == dimensions)
         sample = bounded_sample(rows, sample_rows, ["vec_id", "vector"]).toArrow()["vector"]
         units = unit_rows(as_matrix(sample)) if len(sample) else np.zeros((1, dimensions))
-        codebooks = Codebooks.fit(units, centroids)
+        fitting = min(math.isqrt(total // _ENTRIES_PER_CELL) + 2, _MOST_CENTROIDS)
+        codebooks = Codebooks.fit(units, centroids or fitting)
 
         def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -126,10 +130,9 @@ class MultiIndex:
         start = F.expr("sum(count) OVER (ORDER BY cell) - count")
         cells = Lookup.of(quantised.groupBy("cell").count().withColumn("start", start), "cells")
         sizes = np.zeros(len(codebooks), np.int64)
-        for cell, count, _ in cells.table.collect():
-            sizes[cell] = count
-        total = max(int(sizes.sum()), 1)
-        even = math.ceil(total / math.ceil(total / shard_rows))
+        counted = cells.table.toArrow()
+        sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        even = math.ceil(total / math.ceil(total / shard_rows)) if total else 1
         entries = cells.join_to(quantised, ["cell"], spread_by=["vec_id"]).selectExpr(
             *quantised.columns, f"(start + pmod(xxhash64(vec_id), count)) div {even} AS shard"
         )

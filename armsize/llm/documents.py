@@ -20,7 +20,9 @@ def document_key() -> Column:
 
     It sorts by ``doc_id``, with null first, and tells apart texts that share an id or have none.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+    # With a nullable hash the key keeps its type when stored, so joins need no cast or reshuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash")
+    return F.struct("doc_id", text_hash).alias("document")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from armsize.functions.frames import union_all
 from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.sampling import device_samples
+from armsize.sources.arrivals import folder_stamps
 from armsize.storage import StoredTable, snapshot
 from armsize.vocabulary import MEASURES
 
@@ -54,14 +55,23 @@ def clean_event_log(events: DataFrame, output: str) -> DataFrame:
     return counts.selectExpr("date AS arrival_date", "outcome", row_count).where("row_count > 0")
 
 
-def merge_daily_loads(daily: DataFrame, output: str, first_build_through: date) -> DataFrame:
+def merge_daily_loads(
+    daily: DataFrame, output: str, first_build_through: date, *, as_stored: bool = False
+) -> DataFrame:
     """Keep the device-day panel at ``output`` current, and return it.
 
     The first run sums all loads through ``first_build_through`` at once. Each later ``load_ds`` is
     then merged in order, rewriting only the days that it has rows for, and a rerun resumes after
     the last one. Every day is stamped with the fingerprints of the loads in it. If a load that is
     already past gains, loses or changes rows, or only now appears, its days are summed afresh.
+
+    Set ``as_stored`` if ``daily`` is a table's files, unfiltered. Where it has a folder per ``ds``,
+    the days whose files are unchanged since the last finished run are then not read at all.
     """
+    finished = StoredTable(daily.sparkSession, f"{output}/_finished")
+    folders, known = folder_stamps(daily, "ds") if as_stored else {}, finished.stamps()
+    settled = {day for day, stamp in folders.items() if known.get(day) == stamp}
+    daily = daily.where(~_on_days("ds", settled))
     panel = StoredTable(daily.sparkSession, output, partition_by="ds")
     parts = daily.selectExpr(*PANEL_KEY, *MEASURES, "1L AS source_rows", "load_ds AS last_load_ds")
     # A hash skips null values, so their places are hashed too.
@@ -76,11 +86,14 @@ def merge_daily_loads(daily: DataFrame, output: str, first_build_through: date)
         return stamps
 
     reached = date.fromisoformat(panel.position()) if panel.exists() else first_build_through
-    _rebuild_changed_days(panel, parts, reached, stamps_through(reached))
+    unread = {day: stamp for day, stamp in panel.stamps().items() if day in settled}
+    _rebuild_changed_days(panel, parts, reached, stamps_through(reached) | unread)
     for load_ds in sorted({load_ds for load_ds, *_ in loads if load_ds > reached}):
         days, stamps = [str(ds) for day, ds, _ in loads if day == load_ds], stamps_through(load_ds)
         merged = _add_up(panel.together_with(parts.where(F.col("last_load_ds") == load_ds), days))
         panel.replace(merged, {day: stamps[day] for day in days}, position=load_ds.isoformat())
+    if folders != {day: stamp for day, stamp in known.items() if stamp}:
+        finished.replace(daily.select("ds").limit(0), dict.fromkeys(known) | folders)
     return panel.read()
 
 

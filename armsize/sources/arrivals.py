@@ -38,7 +38,7 @@ class ArrivalIndex:
         """
         for name, table in tables.items():
             record, arrival = self._records[name], ARRIVAL_COLUMNS[name]
-            stamps = _file_stamps(table, arrival)
+            stamps = folder_stamps(table, arrival)
             current = _current_dates(record, stamps)
             if stamps and stamps == {day: stamp for day, stamp in record.stamps().items() if stamp}:
                 continue
@@ -57,7 +57,7 @@ class ArrivalIndex:
         record = self._records[name]
         if not record.exists():
             return []
-        current = _current_dates(record, _file_stamps(table, ARRIVAL_COLUMNS[name]))
+        current = _current_dates(record, folder_stamps(table, ARRIVAL_COLUMNS[name]))
         if not current:
             return []
         needed = record.read().where(any_of(in_lookback("day", window) for window in windows))
@@ -89,13 +89,13 @@ def _current_dates(record: StoredTable, stamps: Mapping[str, str]) -> list[date]
     return [date.fromisoformat(day) for day, stamp in stamps.items() if recorded.get(day) == stamp]
 
 
-def _file_stamps(table: DataFrame, arrival: str) -> dict[str, str]:
-    """Per arrival date that has a folder, a digest of its files' names, sizes and times of change.
+def folder_stamps(table: DataFrame, column: str) -> dict[str, str]:
+    """Per date of ``column`` that has a folder, a digest of its files' names, sizes and times.
 
     No file is opened. The names are also taken from the table's own listing, which may be older, so
     a file that the table does not see cannot pass for recorded.
     """
-    pattern = rf"/{arrival}=(\d{{4}}-\d\d-\d\d)/(?!(?:.*/)?{arrival}=)"
+    pattern = rf"/{column}=(\d{{4}}-\d\d-\d\d)/(?!(?:.*/)?{column}=)"
     listed = defaultdict(list)
     for path in sorted(map(unquote, table.inputFiles())):
         if found := re.search(pattern, path):

@@ -1,5 +1,6 @@
 """Jobs that keep tables: what they store, and how they resume after a stop."""
 
+import os
 from datetime import date
 
 import pytest
@@ -140,6 +141,23 @@ def test_panel_merge_follows_changes_to_loads_that_are_already_past(spark, tmp_p
     assert totals((5, 6, 11), (5, 12, 20), (5, 12, 40), (5, 13, 100)) == {5: 171}
 
 
+def test_panel_merge_does_not_read_days_whose_files_are_unchanged(spark, tmp_path):
+    def merged_after(*rows):
+        path = f"{tmp_path}/device_daily.parquet"
+        frame(spark, "device_daily", rows).write.parquet(path, "append", partitionBy="ds")
+        daily = spark.read.schema(frame(spark, "device_daily", []).schema).parquet(path)
+        panel = merge_daily_loads(daily, f"{tmp_path}/panel", jan(10), as_stored=True)
+        return {row.ds.day: row.tvt_sec for row in panel.collect()}
+
+    assert merged_after(day_row(1, 2, tvt_sec=1), day_row(1, 5, tvt_sec=10)) == {2: 1, 5: 10}
+    # Corrupted on purpose, at the same size and time, so that reading it would fail.
+    (old,) = tmp_path.glob("device_daily.parquet/ds=2024-01-02/*.parquet")
+    status = old.stat()
+    old.write_bytes(bytes(status.st_size))
+    os.utime(old, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert merged_after(day_row(1, 5, tvt_sec=40)) == {2: 1, 5: 50}
+
+
 def test_date_that_gains_events_keeps_its_one_folder(spark, tmp_path):
     events = event_rows(1, (0, "SearchEvent"), (1, "SearchEvent"), (2, "SearchEvent"))
     kept = StoredTable(spark, f"{tmp_path}/events")

@@ -26,8 +26,9 @@ from armsize.operators.joins import splittable_join
 from armsize.storage import snapshot
 
 WILDCARD = "<*>"
-_VALUE_MARK = r"[0-9@]|://"
-_VALUE_TOKEN = rf"(?<!\S)\S*?(?:{_VALUE_MARK})\S*"
+_VALUE_TOKEN = r"(?<!\S)\S*?(?:[0-9@]|://)\S*"
+# A line without any of these has no value and no white space but spaces, and needs no other regex.
+_NOT_PLAIN = r"[\t-\r0-:@]"
 # What follows the leading tokens is compared in this many fields at most: single tokens in a short
 # line, and even runs of tokens in a long one.
 _FIELDS = 16
@@ -92,8 +93,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         .selectExpr(f"inline({found})")
     )
     depth = tree.leading_tokens
-    field = f"((i - {depth} + 1) * n_fields - 1) div rest"
-    varies = f"i >= {depth} AND getbit(f.variable, {field}) = 1"
+    varies = f"i >= {depth} AND getbit(f.variable, (i - {depth}) div field_size) = 1"
     tokens = f"(token, i) -> if({varies}, '{WILDCARD}', token)"
     return _with_tokens(lines, depth).selectExpr(
         f"array_join(transform(tokens, {tokens}), ' ') AS template", "f.n_documents", "f.n_lines"
@@ -119,15 +119,16 @@ def _without_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> Dat
 
 
 def _with_tokens(lines: DataFrame, depth: int) -> DataFrame:
-    """Add each line's masked ``tokens``, the number after the leading ones, and of their fields."""
-    line = F.col("line")
-    masked = F.when(line.rlike(_VALUE_MARK), F.regexp_replace(line, _VALUE_TOKEN, WILDCARD))
-    worded = F.when(F.col("masked").rlike(r"\p{L}"), F.col("masked")).otherwise(line)
+    """Add each line's masked ``tokens``, and how many of them make one of its fields."""
+    line, masked = F.col("line"), F.col("masked")
+    worded = F.when(masked.rlike(r"\p{L}"), masked).otherwise(line)
+    plain = F.array_remove(F.split(line, " "), "")
+    general = F.regexp_extract_all(worded, F.lit(r"\S+"), 0)
+    masking = F.when(line.rlike(_NOT_PLAIN), F.regexp_replace(line, _VALUE_TOKEN, WILDCARD))
     return (
-        lines.withColumn("masked", masked)
-        .withColumn("tokens", F.regexp_extract_all(worded, F.lit(r"\S+"), 0))
-        .withColumn("rest", F.size("tokens") - depth)
-        .withColumn("n_fields", F.least("rest", F.lit(_FIELDS)))
+        lines.withColumn("masked", masking)
+        .withColumn("tokens", F.when(masked.isNull(), plain).otherwise(general))
+        .withColumn("field_size", F.ceil((F.size("tokens") - depth) / _FIELDS).cast("int"))
     )
 
 
@@ -139,14 +140,14 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
     )
-    start, stop = "i * rest div n_fields", "(i + 1) * rest div n_fields"
-    field = f"smallint(xxhash64(slice(tokens, {depth + 1} + {start}, {stop} - {start})) >> 48)"
+    starts = f"sequence({depth + 1}, size(tokens), field_size)"
+    fields = f"transform({starts}, at -> smallint(xxhash64(slice(tokens, at, field_size)) >> 48))"
     parsed = _with_tokens(lines, depth).selectExpr(
         "document",
         "line_no",
         f"xxhash64(size(tokens), slice(tokens, 1, {depth})) AS leaf",
         "xxhash64(tokens) AS form",
-        f"if(rest > 0, transform(sequence(0, n_fields - 1), i -> {field}), array()) AS fields",
+        f"if(field_size > 0, {fields}, array()) AS fields",
     )
     return snapshot(parsed, "lines")
 

@@ -53,13 +53,16 @@ def label_rows(rows: DataFrame, name: str, tests: Mapping[Any, Column]) -> DataF
     return passing.withColumn(name, labels).withColumn(name, F.explode(name)).dropna(subset=[name])
 
 
-def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Give each row ``count`` times. A large count is cut into chunks that many tasks expand."""
+def repeat_rows(rows: DataFrame, count: str, highest: float = math.inf) -> DataFrame:
+    """Give each row ``count`` times, which is ``highest`` at most.
+
+    A large count is cut into chunks that many tasks expand. Without any, nothing is shuffled.
+    """
     columns = [name for name in rows.columns if name != count]
     starts = F.expr(f"explode(sequence(0, {count} - 1, {_COPIES_PER_CHUNK}))")
     chunks = rows.where(f"{count} > 0").withColumn("chunk_start", starts)
     copies = f"explode(array_repeat(0, int(least({count} - chunk_start, {_COPIES_PER_CHUNK}))))"
-    spread = chunks.repartition(*columns, "chunk_start")
+    spread = chunks.repartition(*columns, "chunk_start") if highest > _COPIES_PER_CHUNK else chunks
     return spread.withColumn("copy", F.expr(copies)).select(*columns)
 
 

@@ -17,7 +17,7 @@ def ordered_chunks(rows: DataFrame, *order: str | Column) -> DataFrame:
     ``spark.sql.shuffle.partitions`` chunks, so a table with a row or two for each may be broadcast.
     Spark picks the cuts from a sample; writing the chunks out keeps them the same for every reader.
     """
-    cut = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    cut = rows.repartitionByRange(*order)
     return snapshot(cut.withColumn("chunk", F.spark_partition_id()), "chunks")
 
 

@@ -87,49 +87,35 @@ def sessionize(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """
     distinct = session_events(events).groupBy(*events.columns).agg(F.count("*").alias("copies"))
     chunks = ordered_chunks(distinct, "device_id", "ts", "event_id")
+    in_order = Window.partitionBy("device_id", "chunk").orderBy("ts", "event_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.when(F.col("next_time") > F.col("ts") + F.lit(gap), 1).otherwise(0).cast("long")
     numbered = (
-        _follow_within_chunks(one_task_per_chunk(chunks), gap)
+        one_task_per_chunk(chunks)
         .join(F.broadcast(_chunk_edges(chunks, gap)), ["device_id", "chunk"], "left")
-        .withColumn("next_time", F.coalesce("next_time", "next_chunk_ts"))
-        .withColumn("session_counter", _pause("ts", "next_time", gap))
-        .withColumn("session_num", F.expr("1 + pauses_before + coalesce(earlier_pauses, 0)"))
+        .withColumn("next_time", F.coalesce(F.lead("ts").over(in_order), "next_chunk_ts"))
+        .withColumns({"session_counter": pause, "pauses": F.sum(pause).over(earlier)})
+        .withColumn("session_num", F.expr("coalesce(first_session, 1) + coalesce(pauses, 0)"))
     )
     # Every copy but the last is followed by itself.
     added = "stack(2, next_time, session_counter, 1L, ts, 0L, copies - 1)"
     with_copies = numbered.selectExpr(
         *events.columns, f"{added} AS (next_time, session_counter, copies)", "session_num"
     )
-    return repeat_rows(with_copies, "copies")
-
-
-def _pause(earlier: str, later: str, gap: timedelta) -> Column:
-    """1 if there is a later time and it starts a new session, and otherwise 0."""
-    return F.when(F.col(later) > F.col(earlier) + F.lit(gap), 1).otherwise(0).cast("long")
-
-
-def _follow_within_chunks(chunks: DataFrame, gap: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("device_id", "chunk").orderBy("ts", "event_id")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = _pause("ts", "next_time", gap)
-    return chunks.withColumn("next_time", F.lead("ts").over(in_order)).withColumn(
-        "pauses_before", F.sum(pause).over(so_far) - pause
-    )
+    return repeat_rows(with_copies, "copies", highest=chunks.agg(F.max("copies")).first()[0] or 0)
 
 
 def _chunk_edges(chunks: DataFrame, gap: timedelta) -> DataFrame:
-    """For the devices that chunks begin with, what lies before and after each of their chunks.
+    """For the devices that chunks begin with, each chunk's first session and the time after it.
 
     Only those devices can span chunks, so there are two rows per chunk at most.
     """
     at_a_cut = chunks.groupBy("chunk").agg(F.min("device_id").alias("device_id"))
     theirs = chunks.join(F.broadcast(at_a_cut), "device_id", "left_semi")
-    in_order = Window.partitionBy("device_id").orderBy("chunk")
-    pauses = F.col("inner_pauses") + _pause("last_ts", "next_chunk_ts", gap)
+    following = "lead(first_ts) OVER (PARTITION BY device_id ORDER BY chunk) AS next_chunk_ts"
     return (
-        _follow_within_chunks(theirs, gap)
+        number_spans(slice_spans(as_spans(theirs), gap, {}, by=["chunk"]), gap)
         .groupBy("device_id", "chunk")
-        .agg(*exprs("min(ts) first_ts", "max(ts) last_ts", "max(pauses_before) inner_pauses"))
-        .withColumn("next_chunk_ts", F.lead("first_ts").over(in_order))
-        .withColumn("earlier_pauses", F.sum(pauses).over(in_order) - pauses)
-        .select("device_id", "chunk", "next_chunk_ts", "earlier_pauses")
+        .agg(*exprs("min(first_ts) AS first_ts", "min(session_num) AS first_session"))
+        .selectExpr("device_id", "chunk", "first_session", following)
     )

@@ -210,7 +210,8 @@ def test_flood_of_copies_is_split_where_every_row_must_come_out(spark):
         assert len(result.collect()) == 100_002
         assert "skew=true" in physical_plan(result)
         with recording_writes() as written:
-            assert sessionize(events.union(flood)).count() == 100_002
+            sessions = sessionize(events.union(flood))
+        assert sessions.count() == 100_002 and "REPARTITION_BY_COL" in physical_plan(sessions)
         assert [spark.read.parquet(path).count() for path in written] == [2]
 
 

@@ -108,3 +108,22 @@ PLAN_RATIO_METRICS = sql.sized(
     "ratio_of_totals",
     "unit_std",
 )
+
+# The part of the backtest that SQL can state: each test's entrants, and their adjusted viewing.
+BACKTEST_ENTRANT_STATISTICS = f"""
+    WITH days AS (SELECT segment, device_id, ds,
+                         coalesce(tvt_sec, 0) + coalesce(linear_tvt_sec, 0) AS seconds
+                  FROM ({sql.segmented("FROM device_daily")})),
+         entrants AS (SELECT week_start, segment, device_id, min(ds) AS entry,
+                             sum(seconds) / 3600 AS y
+                      FROM (SELECT DATE '2023-12-04' + 7 * range::INT AS week_start FROM range(7))
+                      JOIN days ON ds >= week_start AND ds < week_start + 14 GROUP BY ALL),
+         units AS (SELECT *, (SELECT coalesce(sum(seconds), 0) / 3600 FROM days d
+                              WHERE d.segment = e.segment AND d.device_id = e.device_id
+                                AND d.ds >= e.entry - 14 AND d.ds < e.entry) AS x
+                   FROM entrants e),
+         adjusted AS (SELECT *, covar_pop(x, y) OVER g / nullif(var_samp(x) OVER g, 0) AS theta,
+                             y - coalesce(theta, 0) * (x - avg(x) OVER g) AS z
+                      FROM units WINDOW g AS (PARTITION BY week_start, segment))
+    SELECT week_start, segment, count(*) AS devices, avg(z) AS mean, stddev_samp(z) AS deviation
+    FROM adjusted GROUP BY ALL"""

@@ -13,7 +13,7 @@ from armsize.plans.backfill import backfill_reports
 from armsize.plans.loads import clean_event_log, merge_daily_loads
 from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import Request, run_saved_requests
-from armsize.queries import planning_sql, requests, requests_sql, warehouse_sql
+from armsize.queries import planning, planning_sql, requests, requests_sql, warehouse_sql
 from armsize.queries import sql_parts as sql
 from armsize.storage import StoredTable
 from tests import t_distribution
@@ -121,6 +121,23 @@ def test_backfill_computes_only_missing_and_requested_weeks(spark, messy, tmp_pa
         run(rerun=[jan(23)])
 
 
+def test_backtest_sizes_the_test_that_each_week_really_had(spark, folder):
+    _, expected = run_sql(folder, planning_sql.BACKTEST_ENTRANT_STATISTICS)
+    expected = {row[:2]: row[2:] for row in expected}
+    rows = planning.plan_backtest(spark, folder).collect()
+    planned = f"""SELECT week_start, platform, observations, sample_required, weeks_required
+                  FROM ({planning_sql.PLAN_WEEKLY_BACKFILL}) WHERE week_start <= '2024-01-15'"""
+    assert_rows([row[:5] for row in rows], run_sql(folder, planned)[1])
+    for row in rows:
+        devices, mean, deviation = expected.get(row[:2], (0, None, None))
+        assert row.enrolled_devices == devices
+        if mean and deviation:
+            effect_size = 0.01 * abs(mean) / deviation
+            assert t_distribution.is_nearest_size(round(row.needed_sample), effect_size, 0.05, 0.8)
+        else:
+            assert row.needed_sample is None and row.needed_weeks is None
+
+
 def test_backfill_follows_a_metric_that_is_redefined_under_its_label(spark, tmp_path):
     rows = [day_row(device, 20, tvt_sec=100, visit_total_count=3) for device in (1, 2)]
     sources = Sources.from_frames(spark, device_daily=frame(spark, "device_daily", rows))

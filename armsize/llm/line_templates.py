@@ -75,8 +75,9 @@ def without_boilerplate(
     docs: DataFrame, tree: TemplateTree = TemplateTree(), *, keep_first: bool = True
 ) -> DataFrame:
     """As ``drop_recurring_lines``, but with no new column, and without the rows that it empties."""
-    rows = _without_lines(docs, tree, keep_first)
-    return rows.where((F.size("lines") == 0) | F.col("row.text").rlike(r"\S")).select("row.*")
+    # A plain filter would be pushed below the split, which would then be repeated for every line.
+    unless_emptied = r"inline(filter(array(row), r -> size(lines) = 0 OR r.text RLIKE '\\S'))"
+    return _without_lines(docs, tree, keep_first).selectExpr(unless_emptied)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:

@@ -66,6 +66,14 @@ def test_emptied_documents_go_and_the_first_can_lose_its_lines_too(docs):
     assert {row.doc_id for row in result.collect()} == {2, 3, 4, 6, 7, 8, 9, None}
 
 
+def test_a_text_of_many_lines_is_split_only_once(spark):
+    own = "\n".join(prose(60_000, 1).split())
+    rows = [(1, "Share this"), (2, "Share this"), (3, f"Share this\n{own}")]
+    result = without_boilerplate(documents(spark, rows)).select("doc_id", "text")
+    assert physical_plan(result).count("split(") == 1
+    assert_rows(result, [(1, "Share this"), (3, own)])
+
+
 def test_empty_table_stays_empty(spark):
     assert drop_recurring_lines(documents(spark, [])).collect() == []
 

@@ -68,7 +68,10 @@ def fit_classifier(
     sizes = sizes.orderBy("draw").limit(clean_rows + toxic_rows).collect()
     fitting = sum(total <= sample_bytes for total in accumulate(row.size for row in sizes))
     sample = texts.where(F.col("draw") <= F.lit(sizes[fitting - 1].draw if sizes else None))
-    return train(sample.toArrow().sort_by("draw"), training)
+    classifier = train(sample.toArrow().sort_by("draw"), training)
+    # Arrow would keep the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return classifier
 
 
 def score_documents(docs: DataFrame, classifier: Network) -> DataFrame:

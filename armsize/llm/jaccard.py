@@ -54,7 +54,8 @@ def jaccard_classes(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the least id reachable by links), ``n_links``, ``kept``.
 
-    ``n_links`` counts the other rows that are linked directly, exact copies among them.
+    ``n_links`` counts the other rows that are linked directly, exact copies among them. Rows
+    that agree in id and text get the same result, so both or neither are ``kept``.
     """
     return _classes(docs, similarity, chunk_texts).selectExpr(
         "id.document.doc_id", "class.document.doc_id AS class_id", "n_links", "id = class AS kept"

@@ -80,21 +80,10 @@ _DECOYS = (
     "{credential} {word}",
     "{credential}. {Word}",
     "{credential} {copula} {word}",
-    "{copula} {Word}",
     "{mailbox}@example.org {word} {Mailbox}",
-    "{word} {Place} {word} {Place} {Word}",
-    "\n{Word} {Word} {Place} {Word} {Word} {Word} {Word}\n",
-    "{word}: {Word}",
-    "{word}={number}",
-    "{WORD}",
-    "{number}",
-    "{Word} {number}",
-    "{word}{number}",
-    "{word}_{word}",
+    "{word}_{word}_{word}_{number}",
     "{checksum}",
 )
-# Every example shows that a capital letter alone means nothing, however few texts there are.
-_CAPITALS = ("{word}. {Opener}", "\n{Heading}", "{word} {Place}", "{Town}.", "{word}! {Word}")
 _LABEL_OF = {
     **dict.fromkeys(("first", "last"), "name"),
     **dict.fromkeys(("user", "nick"), "handle"),
@@ -118,7 +107,7 @@ def plant_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[tupl
 def _plant(background: str, random: Random) -> tuple[str, list[Span]]:
     pieces = re.sub("[{}]", " ", background).split(" ")
     words = re.findall(r"[^\W\d_]+", background.lower()) or ["the"]
-    templates = [*_CAPITALS, *random.choices(_DECOYS, k=2)]
+    templates = random.choices(_DECOYS, k=2)
     for announcements, repeats in random.sample(_MENTIONS, random.choice((0, 1, 2))):
         templates += [random.choice(announcements)]
         named = set(re.findall(r"{(\w+)}", templates[-1].lower()))
@@ -146,7 +135,7 @@ def _made_up_values(random: Random) -> dict[str, str]:
         return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
 
     hexadecimal = digits + "abcdef"
-    words = ("first", "last", "nick", "phrase", "place", "town", "opener", "heading")
+    words = ("first", "last", "nick", "phrase")
     return {
         **{name: of(ascii_lowercase, 3, 12) for name in words},
         "user": of(ascii_lowercase, 3, 8) + random.choice(

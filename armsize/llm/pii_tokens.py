@@ -1,10 +1,11 @@
 """The skip-chain graph of a batch of texts (Sutton and McCallum, 2004), built with NumPy.
 
-A token is a run of letters, digits and underscores. A plain lower-case token is fixed at "no
-entity" unless a cue precedes it or it resembles a cued token of its text; all other tokens are
-nodes. Chain edges join neighbouring nodes. Skip edges join a word's first cued mention to all its
-other mentions in the text, whatever their case, accents and distance. So n mentions give n - 1
-edges, any two are two messages apart, and repetition alone never makes a word an entity.
+A token is a run of letters, digits and underscores. It is a node if a cue precedes it, if it
+resembles a cued token of its text, if it is capitalised beside either kind, or if it looks like a
+key. All other tokens are fixed at "no entity". Chain edges join neighbouring nodes. Skip edges join
+a word's first cued mention to all its other mentions in the text, whatever their case, accents and
+distance. So n mentions give n - 1 edges, any two are two messages apart, and repetition alone never
+makes a word an entity.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ _CHARACTERS = 0x20000
 _RADIX = 0x9E3779B97F4A7C15
 _LENGTH_STEPS = (2, 3, 5, 12, 16, 20, 26)
 _SHORTEST_ALIKE = 3
+_SHORTEST_KEY = 16
 
 _Gap = IntEnum("_Gap", "SPACE JOIN STOP SENTENCE ASSIGN MENTION LINE OTHER", start=0)
 _Shape = IntEnum("_Shape", "LOWER TITLE UPPER NUMBER LOWER_DIGITS UPPER_DIGITS MIXED", start=0)
@@ -120,10 +122,13 @@ class GraphBuilder:
         )
         group = tokens.folded + scramble(np.arange(len(texts), dtype=np.uint64))[text]
         alike = (length >= _SHORTEST_ALIKE) & _is_among(group, np.sort(group[cued]))
-        at = np.flatnonzero((shape != _Shape.LOWER) | cued | alike)
+        evident, tight = cued | alike, gap <= _Gap.JOIN
+        beside = (np.roll(evident, 1) & tight) | np.roll(evident & tight, -1)
+        like_a_key = (shape >= _Shape.LOWER_DIGITS) & (length >= _SHORTEST_KEY)
+        at = np.flatnonzero(evident | (beside & (shape == _Shape.TITLE)) | like_a_key)
 
         adjacent = np.diff(at, prepend=-2) == 1
-        continues = adjacent & (gap[at] <= _Gap.JOIN)
+        continues = adjacent & tight[at]
         loose = adjacent & ~continues & (gap[at] != _Gap.LINE)
         edges = [(ends - 1, ends) for ends in map(np.flatnonzero, (continues, loose))]
         edges.append(_skip_edges(group[at], cued[at], alike[at]))

@@ -95,6 +95,10 @@ def test_skip_edges_carry_a_name_to_distant_and_similar_mentions(field):
     assert ("name", "Núñez") not in found_in(text, chain_only)
 
 
+def test_capitals_and_repetition_alone_mark_nothing(field):
+    assert found_in("WOW!! AMAZING!! OFFER!!\nSale Sale Sale Sale. The Big Sale." * 50, field) == []
+
+
 def test_labels_do_not_cross_from_one_text_to_the_next(field):
     cued, bare = Tagger(field).spans(["Ask Mr. Okafor, or Dr", "Okafor is out. So is Okafor."])
     assert (cued, bare) == ([("name", 8, 14)], [])
@@ -136,5 +140,9 @@ def test_query_keeps_all_pattern_spans_and_adds_few(spark, usual):
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS]
         assert row.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
         assert row.spans.startswith(listing)
+        # The only names in this corpus are words that an address in the same text begins with.
+        mailboxes = re.findall(r"(\w+)[.\d]*@", texts[row.doc_id].lower()) if row.n_email else []
+        for start, end in re.findall(r"name:(\d+):(\d+)", row.spans):
+            assert texts[row.doc_id][int(start) : int(end)].lower() in mailboxes
         with_more += row.spans != listing
     assert len(rows) == len(texts) and 0 < with_more < 0.05 * len(rows)

@@ -27,18 +27,13 @@ from tokenizers import Regex, pre_tokenizers
 from armsize.llm.arrays import bounded_runs, offsets_of
 from armsize.llm.documents import map_texts, per_worker
 from armsize.llm.merge_tree import Merger
-from armsize.llm.words import (
-    ENCODER_SLICE_BYTES,
-    PLAIN_WORD,
-    SLICE_BYTES,
-    WordEncoder,
-    from_bytes,
-    raw_bytes,
-)
+from armsize.llm.words import PLAIN_WORD, WordEncoder, from_bytes, raw_bytes
 
 # How byte-level tokenizers split a text into the pieces that merges stay within.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ONE_PIECE = re.compile(PLAIN_WORD)
+_BYTES_PER_SLICE = 2 << 20
+_IDS_PER_SLICE = 1 << 20
 
 
 def encode(
@@ -47,7 +42,7 @@ def encode(
     """The token ``ids`` of each ``text``. Special tokens in it get their id; none are added."""
     codec = _shared_codec(docs, tokenizer_file)
     return map_texts(
-        docs, keep, lambda texts: [codec().encode(texts)], "ids array<int>", ENCODER_SLICE_BYTES
+        docs, keep, lambda texts: [codec().encode(texts)], "ids array<int>", _BYTES_PER_SLICE
     )
 
 
@@ -65,7 +60,7 @@ def decode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, stop in bounded_runs(_list_offsets(batch.columns[-1]), SLICE_BYTES):
+            for first, stop in bounded_runs(_list_offsets(batch.columns[-1]), _IDS_PER_SLICE):
                 *kept, ids = batch.slice(first, stop - first).columns
                 yield pa.RecordBatch.from_arrays([*kept, codec().decode(ids)], names)
 
@@ -82,7 +77,7 @@ def encode_and_decode(
         ids = codec().encode(texts)
         return [ids, codec().decode(ids)]
 
-    return map_texts(docs, keep, both, "ids array<int>, decoded string", ENCODER_SLICE_BYTES)
+    return map_texts(docs, keep, both, "ids array<int>, decoded string", _BYTES_PER_SLICE)
 
 
 def read_vocabulary(tokenizer_file: str | Path) -> dict[str, Any]:

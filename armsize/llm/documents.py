@@ -89,6 +89,8 @@ def map_texts(
             for part in text_slices(batch, batch.num_columns - 1, slice_bytes):
                 *kept, texts = part.columns
                 yield pa.RecordBatch.from_arrays([*kept, *compute(texts)], names)
+            # Workers outlive their tasks, and Arrow would keep the most that they ever used.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, result)
 

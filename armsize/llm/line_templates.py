@@ -6,18 +6,19 @@ their order:
 1. Tokens that are plainly values (with a digit, an ``@`` or ``://``) become the wildcard ``<*>``.
 2. A tree of fixed depth leads by token count and then by the leading tokens to a leaf.
 3. Each leaf's most frequent line founds a template. Lines that agree with it in enough fields join
-   it, and the fields in which they differ become wildcards. The other lines found the next one.
-4. A line that joined none has itself, as masked in step 1, for a template.
+   it, and the fields in which they differ become wildcards. The other lines found the next one,
+   and so on until every line has a template. A leaf may hold any number of them.
 
-Only hashes of lines are shuffled, and every step is a partial aggregate or a join that adaptive
-execution can split, so a line may be in any number of documents. Texts move once, at the end.
+Only hashes of lines are shuffled, and every step is reduced before its shuffle or is a join that
+adaptive execution can split, so a line may be in any number of documents. Texts move once, at the
+end.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs, union_all
@@ -34,6 +35,10 @@ _NOT_PLAIN = r"[\t-\r0-:@]"
 _FIELDS = 16
 # One agreeing field, such as an article, happens by chance in prose.
 _LEAST_AGREEING = 2
+# A pass tries this many of a leaf's lines as founders, and fewer once they have this many fields
+# together. That bounds a row's size; it changes the number of passes, but never the result.
+_LINES_PER_PASS = 512
+_FIELDS_PER_PASS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -42,12 +47,11 @@ class TemplateTree:
 
     leading_tokens: int = 2
     similarity: float = 0.5
-    founders_per_leaf: int = 3
     min_documents: int = 3
 
     def __post_init__(self) -> None:
-        if min(self.leading_tokens, self.founders_per_leaf) < 1 or self.min_documents < 2:
-            raise ValueError("a tree needs a leading token and a founder, a template two documents")
+        if self.leading_tokens < 1 or self.min_documents < 2:
+            raise ValueError("a tree needs a leading token, and a template two documents")
         if not 0 < self.similarity <= 1:
             raise ValueError("similarity must be above 0 and at most 1")
 
@@ -82,7 +86,8 @@ def without_boilerplate(
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` as text with wildcards, with ``n_documents`` and ``n_lines``."""
-    recurring = _recurring(_match(_parse(docs, tree), tree), tree)
+    matched = _match(_parse(docs, tree), tree)
+    recurring = _recurring(matched, tree).join(_variable_fields(matched), "template", "left")
     examples = recurring.groupBy(F.col("example.document").alias("document")).agg(
         F.expr("collect_list(struct(example.line_no, variable, n_documents, n_lines)) AS found")
     )
@@ -94,7 +99,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         .selectExpr(f"inline({found})")
     )
     depth = tree.leading_tokens
-    varies = f"i >= {depth} AND getbit(f.variable, (i - {depth}) div field_size) = 1"
+    varies = f"i >= {depth} AND array_contains(f.variable, (i - {depth}) div field_size)"
     tokens = f"(token, i) -> if({varies}, '{WILDCARD}', token)"
     return _with_tokens(lines, depth).selectExpr(
         f"array_join(transform(tokens, {tokens}), ' ') AS template", "f.n_documents", "f.n_lines"
@@ -103,7 +108,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 def _without_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """Each ``row`` with its new text, and the numbers of the ``lines`` that it lost."""
-    matched = _match(_parse(docs, tree), tree)
+    matched = snapshot(_match(_parse(docs, tree), tree).drop("fields"), "matched-lines")
     recurring = _recurring(matched, tree).select("leaf", "template", "example")
     dropped = splittable_join(matched, recurring, ["leaf", "template"])
     if keep_first:
@@ -154,46 +159,90 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _match(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's ``template``, and as bits the ``variable`` fields in which it departs from it.
+    """Each line with its ``template``, which is the form of the line that founded it.
 
-    Lines are left out once their leaf has too few of them to make a template recur.
+    Lines are left out if their leaf has too few of them to make a template recur.
     """
-    needed = f"greatest(ceil({tree.similarity} * size(fields)), {_LEAST_AGREEING})"
-    joins = f"form = founder.form OR size(fields) - bit_count(variable) >= {needed}"
-    columns, matched = lines.columns, []
-    for _ in range(tree.founders_per_leaf):
-        compared = (
-            splittable_join(lines, _founders(lines, tree), ["leaf"])
-            .withColumn("variable", _differing("fields", "founder.fields"))
-            .selectExpr(*columns, "variable", f"if({joins}, founder.form, NULL) AS template")
-        )
-        compared = snapshot(compared, "compared-lines")
-        matched.append(compared.where("template IS NOT NULL"))
-        lines = compared.where("template IS NULL").select(*columns)
-    matched.append(lines.selectExpr("*", "0 AS variable", "form AS template"))
-    return union_all(matched).drop("form", "fields")
+    leaves = lines.groupBy("leaf").agg(*exprs("count(*) AS n", "min(form) <> max(form) AS mixed"))
+    leaves = snapshot(leaves.where(F.col("n") >= tree.min_documents).drop("n"), "leaves")
+    lines = splittable_join(lines, leaves, ["leaf"])
+    forms = snapshot(lines.where("mixed").groupBy("leaf", "form", "fields").count(), "forms")
+    matched = splittable_join(lines, _joined_forms(forms, tree), ["form"], "left")
+    return matched.withColumn("template", F.coalesce("template", "form")).drop("form", "mixed")
 
 
-def _founders(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    forms = lines.groupBy("leaf", "form", "fields").count()
-    return (
-        forms.groupBy("leaf")
-        .agg(*exprs("max(struct(count, form, fields)) AS founder", "sum(count) AS n_lines"))
-        .where(F.col("n_lines") >= tree.min_documents)
-        .drop("n_lines")
+def _joined_forms(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each ``form`` that joins the ``template`` of another.
+
+    A pass settles at least the most frequent open form of every leaf, so the passes come to an end.
+    """
+    agrees = _agree("fields", "f.fields", tree)
+    first = f"aggregate(founders, bigint(NULL), (t, f) -> coalesce(t, if({agrees}, f.form, NULL)))"
+    joined = [forms.selectExpr("form", "form AS template").limit(0)]
+    while not forms.isEmpty():
+        forms = snapshot(_without_loners(forms, tree), "open-forms")
+        compared = splittable_join(forms, _founders(forms, tree), ["leaf"])
+        compared = snapshot(compared.selectExpr(*forms.columns, f"{first} AS template"), "compared")
+        joined.append(compared.where("template <> form").select("form", "template"))
+        forms = compared.where("template IS NULL").drop("template")
+    return union_all(joined)
+
+
+def _without_loners(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Set aside the forms that share too few fields with the rest of their leaf to match any."""
+    unshared = (
+        forms.select("leaf", "form", F.posexplode("fields").alias("position", "value"))
+        .groupBy("leaf", "position", "value")
+        .agg(*exprs("count(*) AS n_forms", "min(form) AS form"))
+        .where("n_forms = 1")
+        .groupBy("form")
+        .agg(F.expr("count(*) AS n_unshared"))
+    )
+    may_match = f"size(fields) - coalesce(n_unshared, 0) >= {_needed('fields', tree)}"
+    return forms.join(unshared, "form", "left").where(may_match).drop("n_unshared")
+
+
+def _founders(forms: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each leaf's next ``founders``: its most frequent forms that join no founder before them."""
+    leading = (
+        forms.withColumn(
+            "place", F.expr("row_number() OVER (PARTITION BY leaf ORDER BY count DESC, form DESC)")
+        )
+        .where(f"place <= {_LINES_PER_PASS} AND (place - 1L) * size(fields) < {_FIELDS_PER_PASS}")
+        .groupBy("leaf")
+        .agg(F.expr("sort_array(collect_list(struct(place, form, fields))) AS tried"))
     )
+    joins = f"exists(found, f -> {_agree('one.fields', 'f.fields', tree)})"
+    step = f"(found, one) -> if({joins}, found, concat(found, array(one)))"
+    return leading.selectExpr("leaf", f"aggregate(tried, slice(tried, 1, 0), {step}) AS founders")
+
+
+def _needed(fields: str, tree: TemplateTree) -> str:
+    """SQL for the number of fields in which a line must agree with a founder."""
+    return f"greatest(ceil({tree.similarity} * size({fields})), {_LEAST_AGREEING})"
 
 
-def _differing(ours: str, theirs: str) -> Column:
-    """A bit for each position at which two arrays of fields differ."""
-    bits = [f"if(get({ours}, {i}) <> get({theirs}, {i}), {1 << i}, 0)" for i in range(_FIELDS)]
-    return F.expr(" + ".join(bits))
+def _agree(ours: str, theirs: str, tree: TemplateTree) -> str:
+    """SQL for whether two arrays of fields are equal in enough positions."""
+    return f"size(filter({ours}, (field, i) -> field = {theirs}[i])) >= {_needed(ours, tree)}"
+
+
+def _variable_fields(matched: DataFrame) -> DataFrame:
+    """Per template whose lines differ, the positions of the ``variable`` fields."""
+    return (
+        matched.select("template", F.posexplode("fields").alias("position", "value"))
+        .groupBy("template", "position")
+        .agg(F.expr("min(value) <> max(value) AS varies"))
+        .where("varies")
+        .groupBy("template")
+        .agg(F.collect_list("position").alias("variable"))
+    )
 
 
 def _recurring(matched: DataFrame, tree: TemplateTree) -> DataFrame:
     """The recurring templates, each with its first line as an ``example``."""
     per_document = matched.groupBy("leaf", "template", "document").agg(
-        *exprs("count(*) AS n_lines", "min(line_no) AS line_no", "bit_or(variable) AS variable")
+        *exprs("count(*) AS n_lines", "min(line_no) AS line_no")
     )
     return (
         per_document.groupBy("leaf", "template")
@@ -202,7 +251,6 @@ def _recurring(matched: DataFrame, tree: TemplateTree) -> DataFrame:
                 "count(*) AS n_documents",
                 "sum(n_lines) AS n_lines",
                 "min(struct(document, line_no)) AS example",
-                "bit_or(variable) AS variable",
             )
         )
         .where(F.col("n_documents") >= tree.min_documents)

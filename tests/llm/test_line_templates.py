@@ -1,11 +1,12 @@
 """Recurring templates, on hand-worked lines. The log lines and names are made up."""
 
+import random
 import re
 from collections import Counter
 
 import pytest
 
-from armsize.llm import queries
+from armsize.llm import line_templates, queries
 from armsize.llm.line_templates import (
     drop_recurring_lines,
     recurring_templates,
@@ -66,6 +67,38 @@ def test_emptied_documents_go_and_the_first_can_lose_its_lines_too(docs):
     assert {row.doc_id for row in result.collect()} == {2, 3, 4, 6, 7, 8, 9, None}
 
 
+def word(number):
+    return "w" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def test_a_leaf_holds_ten_templates_beside_repeated_unrelated_lines(spark):
+    forms = [f"Posted by <*> {' '.join(word(10 * t + i) for i in range(4))}" for t in range(10)]
+    unrelated = [f"Posted by {' '.join(word(100 * u + i) for i in range(5))}" for u in (1, 2, 3)]
+    lines = [form.replace("<*>", word(1000 + i)) for i, form in enumerate(forms * 4)]
+    docs = documents(spark, list(enumerate(lines + unrelated * 2)))
+    expected = [(i, int(10 <= i < 40)) for i in range(46)]
+    assert_rows(drop_recurring_lines(docs).select("doc_id", "n_dropped"), expected)
+    assert_rows(recurring_templates(docs), [(form, 4, 4) for form in forms])
+
+
+@pytest.mark.parametrize("lines_per_pass", [12, 512])
+def test_passes_of_any_size_equal_founding_one_by_one(spark, monkeypatch, lines_per_pass):
+    monkeypatch.setattr(line_templates, "_LINES_PER_PASS", lines_per_pass, raising=False)
+    chance = random.Random(0)
+    lines = [("Sent", "to", *map(word, chance.choices(range(9), k=4))) for _ in range(150)]
+    lines += lines[:20]
+    hashed = spark.createDataFrame([(line,) for line in lines], "tokens array<string>")
+    hashes = {tuple(t): h for t, h in hashed.selectExpr("tokens", "xxhash64(tokens)").collect()}
+    left, kept = dict(enumerate(lines)), []
+    while left:
+        founder = max(left.values(), key=lambda line: (lines.count(line), hashes[line]))
+        ids = [i for i, line in left.items() if sum(map(str.__eq__, line[2:], founder[2:])) >= 2]
+        kept += ids[:1] if len(ids) >= 3 else ids
+        left = {i: line for i, line in left.items() if i not in ids}
+    docs = documents(spark, list(enumerate(map(" ".join, lines))))
+    assert_rows(without_boilerplate(docs).select("doc_id"), [(i,) for i in kept])
+
+
 def test_a_text_of_many_lines_is_split_only_once(spark):
     own = "\n".join(prose(60_000, 1).split())
     rows = [(1, "Share this"), (2, "Share this"), (3, f"Share this\n{own}")]

@@ -4,14 +4,15 @@ Lines are parsed as in Drain (He, Zhu, Zheng and Lyu, ICWS 2017), in a form that
 their order:
 
 1. Tokens that are plainly values (with a digit, an ``@`` or ``://``) become the wildcard ``<*>``.
-2. A tree of fixed depth leads by token count and then by the leading tokens to a leaf.
+2. A tree of fixed depth leads by token count and then by the leading tokens to a leaf. Every
+   later token is a field, however long the line is.
 3. Each leaf's most frequent line founds a template. Lines that agree with it in enough fields join
    it, and the fields in which they differ become wildcards. The other lines found the next one,
    and so on until every line has a template. A leaf may hold any number of them.
 
 Only hashes of lines are shuffled, and every step is reduced before its shuffle or is a join that
-adaptive execution can split, so a line may be in any number of documents. Texts move once, at the
-end.
+adaptive execution can split, so a line may be in any number of documents. Texts are joined twice:
+to fetch one copy of each line that must be compared, and at the end.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ WILDCARD = "<*>"
 _VALUE_TOKEN = r"(?<!\S)\S*?(?:[0-9@]|://)\S*"
 # A line without any of these has no value and no white space but spaces, and needs no other regex.
 _NOT_PLAIN = r"[\t-\r0-:@]"
-# What follows the leading tokens is compared in this many fields at most: single tokens in a short
-# line, and even runs of tokens in a long one.
-_FIELDS = 16
 # One agreeing field, such as an article, happens by chance in prose.
 _LEAST_AGREEING = 2
 # A pass tries this many of a leaf's lines as founders, and fewer once they have this many fields
@@ -86,29 +84,20 @@ def without_boilerplate(
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template`` as text with wildcards, with ``n_documents`` and ``n_lines``."""
-    matched = _match(_parse(docs, tree), tree)
-    recurring = _recurring(matched, tree).join(_variable_fields(matched), "template", "left")
-    examples = recurring.groupBy(F.col("example.document").alias("document")).agg(
-        F.expr("collect_list(struct(example.line_no, variable, n_documents, n_lines)) AS found")
-    )
-    texts = docs.select(document_key(), "text").dropDuplicates(["document"])
-    found = "transform(found, f -> struct(lines[f.line_no] AS line, f))"
-    lines = (
-        texts.join(examples, "document")
-        .withColumn("lines", F.split("text", "\n"))
-        .selectExpr(f"inline({found})")
-    )
+    matched, forms = _match(docs, tree)
+    recurring = _recurring(matched, tree).join(_variable_fields(forms), "template", "left")
+    lines = _example_lines(docs.select("doc_id", "text").distinct(), recurring)
     depth = tree.leading_tokens
-    varies = f"i >= {depth} AND array_contains(f.variable, (i - {depth}) div field_size)"
+    varies = f"i >= {depth} AND array_contains(f.variable, i - {depth})"
     tokens = f"(token, i) -> if({varies}, '{WILDCARD}', token)"
-    return _with_tokens(lines, depth).selectExpr(
+    return _with_tokens(lines).selectExpr(
         f"array_join(transform(tokens, {tokens}), ' ') AS template", "f.n_documents", "f.n_lines"
     )
 
 
 def _without_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """Each ``row`` with its new text, and the numbers of the ``lines`` that it lost."""
-    matched = snapshot(_match(_parse(docs, tree), tree).drop("fields"), "matched-lines")
+    matched = snapshot(_match(docs, tree)[0], "matched-lines")
     recurring = _recurring(matched, tree).select("leaf", "template", "example")
     dropped = splittable_join(matched, recurring, ["leaf", "template"])
     if keep_first:
@@ -124,51 +113,76 @@ def _without_lines(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> Dat
     return with_text(rows, text).withColumn("lines", F.coalesce("lines", F.array()))
 
 
-def _with_tokens(lines: DataFrame, depth: int) -> DataFrame:
-    """Add each line's masked ``tokens``, and how many of them make one of its fields."""
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Add each line's masked ``tokens``."""
     line, masked = F.col("line"), F.col("masked")
     worded = F.when(masked.rlike(r"\p{L}"), masked).otherwise(line)
     plain = F.array_remove(F.split(line, " "), "")
     general = F.regexp_extract_all(worded, F.lit(r"\S+"), 0)
     masking = F.when(line.rlike(_NOT_PLAIN), F.regexp_replace(line, _VALUE_TOKEN, WILDCARD))
-    return (
-        lines.withColumn("masked", masking)
-        .withColumn("tokens", F.when(masked.isNull(), plain).otherwise(general))
-        .withColumn("field_size", F.ceil((F.size("tokens") - depth) / _FIELDS).cast("int"))
-    )
+    tokens = F.when(masked.isNull(), plain).otherwise(general)
+    return lines.withColumn("masked", masking).withColumn("tokens", tokens)
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Per line that is not blank: hashes of its ``leaf``, its whole ``form`` and its ``fields``."""
+    """Per line that is not blank: hashes of its ``leaf`` and of its whole ``form``."""
     depth = tree.leading_tokens
     lines = (
         docs.select(document_key(), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S"))
     )
-    starts = f"sequence({depth + 1}, size(tokens), field_size)"
-    fields = f"transform({starts}, at -> smallint(xxhash64(slice(tokens, at, field_size)) >> 48))"
-    parsed = _with_tokens(lines, depth).selectExpr(
+    parsed = _with_tokens(lines).selectExpr(
         "document",
         "line_no",
         f"xxhash64(size(tokens), slice(tokens, 1, {depth})) AS leaf",
         "xxhash64(tokens) AS form",
-        f"if(field_size > 0, {fields}, array()) AS fields",
     )
     return snapshot(parsed, "lines")
 
 
-def _match(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line with its ``template``, which is the form of the line that founded it.
+def _match(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The lines, and the forms that were compared, each with its founder's form as ``template``.
 
     Lines are left out if their leaf has too few of them to make a template recur.
     """
+    lines = _parse(docs, tree)
     leaves = lines.groupBy("leaf").agg(*exprs("count(*) AS n", "min(form) <> max(form) AS mixed"))
     leaves = snapshot(leaves.where(F.col("n") >= tree.min_documents).drop("n"), "leaves")
     lines = splittable_join(lines, leaves, ["leaf"])
-    forms = snapshot(lines.where("mixed").groupBy("leaf", "form", "fields").count(), "forms")
-    matched = splittable_join(lines, _joined_forms(forms, tree), ["form"], "left")
-    return matched.withColumn("template", F.coalesce("template", "form")).drop("form", "mixed")
+    forms = _forms(docs, lines.where("mixed"), tree)
+    joined = _joined_forms(forms, tree)
+
+    def with_template(rows: DataFrame) -> DataFrame:
+        rows = splittable_join(rows, joined, ["form"], "left")
+        return rows.withColumn("template", F.coalesce("template", "form")).drop("form")
+
+    return with_template(lines.drop("mixed")), with_template(forms)
+
+
+def _forms(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each different one of ``lines``, with its ``count`` and a hash for each of its ``fields``."""
+    counted = lines.groupBy("leaf", "form").agg(
+        *exprs("count(*) AS count", "min(struct(document, line_no)) AS example")
+    )
+    later = f"slice(tokens, {tree.leading_tokens + 1}, size(tokens))"
+    forms = _with_tokens(_example_lines(docs, counted)).selectExpr(
+        "f.leaf", "f.form", "f.count", f"transform({later}, token -> hash(token)) AS fields"
+    )
+    return snapshot(forms.distinct(), "forms")
+
+
+def _example_lines(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each of ``rows`` as ``f`` beside its ``example``'s ``line``, once per repeated document."""
+    examples = rows.groupBy(F.col("example.document").alias("document")).agg(
+        F.collect_list(F.struct("example.line_no", *rows.drop("example").columns)).alias("found")
+    )
+    return (
+        docs.select(document_key(), "text")
+        .join(snapshot(examples, "examples"), "document")
+        .withColumn("lines", F.split("text", "\n"))
+        .selectExpr("inline(transform(found, f -> struct(lines[f.line_no] AS line, f)))")
+    )
 
 
 def _joined_forms(forms: DataFrame, tree: TemplateTree) -> DataFrame:

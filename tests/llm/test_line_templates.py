@@ -99,6 +99,16 @@ def test_passes_of_any_size_equal_founding_one_by_one(spark, monkeypatch, lines_
     assert_rows(without_boilerplate(docs).select("doc_id"), [(i,) for i in kept])
 
 
+@pytest.mark.parametrize(
+    ("variable", "recurs"),
+    [(range(2, 65, 7), True), (range(2, 66, 2), True), (range(2, 35), False)],
+)
+def test_long_lines_join_when_half_of_their_tokens_agree(spark, variable, recurs):
+    form = ["<*>" if i in variable else word(i) for i in range(66)]
+    docs = documents(spark, [(i, " ".join(form).replace("<*>", word(100 + i))) for i in range(3)])
+    assert_rows(recurring_templates(docs), [(" ".join(form), 3, 3)] if recurs else [])
+
+
 def test_a_text_of_many_lines_is_split_only_once(spark):
     own = "\n".join(prose(60_000, 1).split())
     rows = [(1, "Share this"), (2, "Share this"), (3, f"Share this\n{own}")]

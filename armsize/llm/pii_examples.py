@@ -83,6 +83,10 @@ _DECOYS = (
     "{mailbox}@example.org {word} {Mailbox}",
     "{word}_{word}_{word}_{number}",
     "{checksum}",
+    "{WORD}",
+    "{WORD} {WORD}.",
+    "\n{WORD}! {WORD}\n",
+    "{Word} {Word}",
 )
 _LABEL_OF = {
     **dict.fromkeys(("first", "last"), "name"),
@@ -135,9 +139,9 @@ def _made_up_values(random: Random) -> dict[str, str]:
         return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
 
     hexadecimal = digits + "abcdef"
-    words = ("first", "last", "nick", "phrase")
     return {
-        **{name: of(ascii_lowercase, 3, 12) for name in words},
+        **{name: of(ascii_lowercase, 2, 12) for name in ("first", "last")},
+        **{name: of(ascii_lowercase, 3, 12) for name in ("nick", "phrase")},
         "user": of(ascii_lowercase, 3, 8) + random.choice(
             [of(digits, 1, 4), "_" + of("abc", 2, 5)]
         ),

@@ -1,11 +1,11 @@
 """The skip-chain graph of a batch of texts (Sutton and McCallum, 2004), built with NumPy.
 
-A token is a run of letters, digits and underscores. It is a node if a cue precedes it, if it
-resembles a cued token of its text, if it is capitalised beside either kind, or if it looks like a
-key. All other tokens are fixed at "no entity". Chain edges join neighbouring nodes. Skip edges join
-a word's first cued mention to all its other mentions in the text, whatever their case, accents and
-distance. So n mentions give n - 1 edges, any two are two messages apart, and repetition alone never
-makes a word an entity.
+A token is a run of letters, digits and underscores. It is a node if it is capitalised, if a cue
+precedes it, if it resembles a cued token of its text, or if it looks like a key. The trained
+weights decide on the nodes; all other tokens are fixed at "no entity". Chain edges join
+neighbouring nodes. Skip edges join a word's first cued mention, or else its first capitalised one,
+to its other nodes in the text, whatever their case, accents and distance. So n mentions give n - 1
+edges, and any two are two messages apart.
 """
 
 from __future__ import annotations
@@ -48,7 +48,6 @@ _MARKS = {"_": _DIGIT, "\n": _BREAK, ".": _STOP, ":": _ASSIGN, "=": _ASSIGN, "@"
 _CHARACTERS = 0x20000
 _RADIX = 0x9E3779B97F4A7C15
 _LENGTH_STEPS = (2, 3, 5, 12, 16, 20, 26)
-_SHORTEST_ALIKE = 3
 _SHORTEST_KEY = 16
 
 _Gap = IntEnum("_Gap", "SPACE JOIN STOP SENTENCE ASSIGN MENTION LINE OTHER", start=0)
@@ -56,7 +55,7 @@ _Shape = IntEnum("_Shape", "LOWER TITLE UPPER NUMBER LOWER_DIGITS UPPER_DIGITS M
 _Place = IntEnum("_Place", "FREE MAILBOX PATTERN", start=0)
 # Feature templates pair a token's shape with a context that takes fewer values than this.
 _CONTEXTS = 1024
-_TEMPLATES = 8
+_TEMPLATES = 12
 FEATURES = _TEMPLATES * _CONTEXTS * len(_Shape)
 
 
@@ -107,6 +106,9 @@ class GraphBuilder:
         def previous(values: np.ndarray) -> np.ndarray:
             return np.where(np.diff(text, prepend=-1) == 0, np.roll(values, 1), 0)
 
+        def following(values: np.ndarray) -> np.ndarray:
+            return np.where(np.diff(text, append=-1) == 0, np.roll(values, -1), 0)
+
         own_cue = self._cues(tokens.folded)
         cue = previous(own_cue)
         earlier_cue = previous(np.where((gap == _Gap.SENTENCE) & (cue != _CUE["title"]), 0, cue))
@@ -121,21 +123,25 @@ class GraphBuilder:
             | ((place == _Place.MAILBOX) & (own_cue != _CUE["mailbox"]))
         )
         group = tokens.folded + scramble(np.arange(len(texts), dtype=np.uint64))[text]
-        alike = (length >= _SHORTEST_ALIKE) & _is_among(group, np.sort(group[cued]))
-        evident, tight = cued | alike, gap <= _Gap.JOIN
-        beside = (np.roll(evident, 1) & tight) | np.roll(evident & tight, -1)
+        alike, tight = _is_among(group, np.sort(group[cued])), gap <= _Gap.JOIN
+        beside = (np.roll(alike, 1) & tight) | np.roll(alike & tight, -1)
+        capitalised = (shape == _Shape.TITLE) | (shape == _Shape.UPPER)
         like_a_key = (shape >= _Shape.LOWER_DIGITS) & (length >= _SHORTEST_KEY)
-        at = np.flatnonzero(evident | (beside & (shape == _Shape.TITLE)) | like_a_key)
+        at = np.flatnonzero(alike | capitalised | like_a_key)
+        bare = ~(alike | (beside & (shape == _Shape.TITLE)) | like_a_key)[at]
 
         adjacent = np.diff(at, prepend=-2) == 1
         continues = adjacent & tight[at]
         loose = adjacent & ~continues & (gap[at] != _Gap.LINE)
         edges = [(ends - 1, ends) for ends in map(np.flatnonzero, (continues, loose))]
-        edges.append(_skip_edges(group[at], cued[at], alike[at]))
+        edges.append(_skip_edges(group[at], cued[at], (alike | capitalised)[at]))
 
         common_words = np.sort(
             group[alike & ~cued & (shape == _Shape.LOWER) & (place == _Place.FREE)]
         )
+        # Where no cue speaks for a token, the word itself and its neighbours have to.
+        words = (previous(tokens.folded), tokens.folded, following(tokens.folded))
+        buckets = [(scramble(word[at]) % (_CONTEXTS - 1)).astype(np.int64) for word in words]
         contexts = [
             np.zeros(len(at), np.int64),
             np.digitize(length[at], _LENGTH_STEPS),
@@ -144,7 +150,9 @@ class GraphBuilder:
             tokens.gap_after[at],
             own_cue[at] * len(_Place) + place[at],
             _is_among(group[at], common_words) * 2 + cued[at],
-            alike[at] * 2 + cued[at],
+            bare * 4 + alike[at] * 2 + cued[at],
+            bare * (1 + following(shape)[at] * len(_Gap) + tokens.gap_after[at]),
+            *[bare * (1 + bucket) for bucket in buckets],
         ]
         numbered = np.array(contexts) + np.arange(_TEMPLATES)[:, None] * _CONTEXTS
         start = tokens.start[at] - bases[text[at]]

@@ -16,7 +16,8 @@ from armsize.llm import queries
 from armsize.llm.crf import Crf, TokenGraph
 from armsize.llm.pii import Tagger, find_personal_data, fit_on_examples, redact_personal_data
 from armsize.llm.pii_examples import plant_examples
-from armsize.llm.pii_patterns import PATTERN_KINDS, pattern_spans
+from armsize.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from armsize.llm.pii_tokens import GraphBuilder
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -95,6 +96,28 @@ def test_skip_edges_carry_a_name_to_distant_and_similar_mentions(field):
     assert ("name", "Núñez") not in found_in(text, chain_only)
 
 
+def test_two_letter_names_reach_their_other_mentions(field):
+    text = f"Dr. Li spoke. {sentences(20, 3)} We thanked Li for it."
+    assert found_in(text, field) == [("name", "Li")] * 2
+
+
+def test_names_without_a_cue_are_learnt_from_annotations():
+    examples = []
+    for seed in range(100):
+        first, last, place = prose(3, seed).title().split()
+        text, spans = "", []
+        for i, (name, verb) in enumerate([(f"{first} {last}", "called"), (last, "said")]):
+            text += f"{sentences(2, 2 * seed + i)} "
+            spans.append(Span("name", len(text), len(text) + len(name)))
+            text += f"{name} {verb} in {place}. "
+        examples.append((text, spans))
+    text = "It rained. John Smith called in Lisbon. Nobody came. Smith said so."
+    assert found_in(text, fit_on_examples(examples)) == [("name", "John Smith"), ("name", "Smith")]
+    graph, nodes = GraphBuilder().build([text], [[]])
+    skips = [nodes.start[ends].tolist() for ends in graph.edges[-1]]
+    assert skips == [[text.index("Smith")], [text.rindex("Smith")]]
+
+
 def test_capitals_and_repetition_alone_mark_nothing(field):
     assert found_in("WOW!! AMAZING!! OFFER!!\nSale Sale Sale Sale. The Big Sale." * 50, field) == []
 

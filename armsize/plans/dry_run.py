@@ -6,15 +6,16 @@ import io
 from collections.abc import Callable, Iterator
 from contextlib import redirect_stdout
 from datetime import date, timedelta
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from armsize.plans.experiment import plan_experiment, sample_factor
 from armsize.plans.request_checks import check_requests
-from armsize.plans.requests import Request, valid_requests
+from armsize.plans.requests import REQUESTS_PER_PASS, Request, valid_requests
 from armsize.sources import Sources
-from armsize.storage import planning_only
+from armsize.storage import planning_only, scratch_folder
 
 _SCHEMA = (
     "request_id bigint, stage_number int, stage string, source string, first_day date,"
@@ -39,14 +40,27 @@ def whole_plan(build: Callable[[], DataFrame], mode: str = "formatted") -> str:
     return text.getvalue()
 
 
-def request_stages(sources: Sources) -> DataFrame:
-    """The stages of every valid saved request. The last one's description has the whole plan."""
-    rows = [
-        (request.request_id, number, *stage)
-        for request in valid_requests(check_requests(sources))
-        for number, stage in enumerate(_stages(sources, request), start=1)
-    ]
-    return sources.spark.createDataFrame(rows, _SCHEMA)
+def request_stages(sources: Sources, requests_per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
+    """The stages of every valid saved request. The last one's description has the whole plan.
+
+    Plans are long, so only one group of requests is held in memory. Its stages go to the shared
+    folder before the next group is planned.
+    """
+    spark, rows, folder = sources.spark, [], None
+    for group in batched(valid_requests(check_requests(sources)), requests_per_pass):
+        if rows:
+            folder = folder or scratch_folder(spark, "request-stages")
+            spark.createDataFrame(rows, _SCHEMA).coalesce(1).write.parquet(folder, "append")
+        rows = [
+            (request.request_id, number, *stage)
+            for request in group
+            for number, stage in enumerate(_stages(sources, request), start=1)
+        ]
+    latest = spark.createDataFrame(rows, _SCHEMA)
+    if folder is None:
+        return latest
+    earlier = spark.read.schema(_SCHEMA).parquet(folder)
+    return earlier.unionByName(latest).orderBy("request_id", "stage_number")
 
 
 def _stages(sources: Sources, request: Request) -> Iterator[Stage]:

@@ -3,9 +3,12 @@
 from datetime import date, datetime, timedelta
 from math import sqrt
 from statistics import stdev
+from unittest.mock import patch
 
 import pytest
 
+from armsize.plans.dry_run import request_stages
+from armsize.sources import Sources
 from tests import t_distribution
 from tests.compare import QUERIES, assert_rows, recording_writes
 from tests.tables import START, day_row, event_rows, jan, request_row, saved_filter, write_tables
@@ -307,3 +310,14 @@ def test_dry_run_lists_the_stages_and_the_whole_query_without_running_it(query):
     assert all((row.source or "") in row.description for row in rows)
     assert "FileScan" in rows[-1].description and PLAY in rows[-1].description
     assert not written
+
+
+def test_dry_run_holds_one_group_of_requests_at_a_time(spark, tmp_path):
+    folder = write_tables(tmp_path, plan_requests=[request_row(key) for key in range(5)])
+    sources = Sources.from_folder(spark, folder)
+    with patch.object(spark, "createDataFrame", wraps=spark.createDataFrame) as create:
+        rows = request_stages(sources, requests_per_pass=2).collect()
+    stages = list(enumerate(("panel", "metric", "units", "cuped", "sizing"), 1))
+    assert [row[:3] for row in rows] == [(key, *stage) for key in range(5) for stage in stages]
+    assert all("FileScan" in row.description for row in rows if row.stage == "sizing")
+    assert max(len(call.args[0]) for call in create.call_args_list) == 2 * len(stages)

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from armsize.functions.calendar import in_lookback, whole_seconds
 from armsize.functions.frames import exprs, repeat_rows
-from armsize.operators.ordering import one_task_per_chunk, ordered_chunks
+from armsize.operators.cuts import Cuts
 from armsize.settings import SESSION_GAP, AnalysisWindow, InvalidSettings
+from armsize.storage import snapshot
 
 SLICE_KEY = ("device_id", "slice")
+_EVENT_ORDER = ("device_id", "ts", "event_id")
+_CHUNK_KEY = ["device_id", "chunk"]
 
 # A fold maps a column of spans to the aggregate function that merges it.
 Folds = Mapping[str, str]
@@ -82,40 +85,55 @@ def sessionize(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     A device's events are ordered by ``ts`` and ``event_id``, across platforms. ``session_counter``
     is 1 where the next event starts a new session. Copies of an event stay, one after the other.
 
-    This needs every event in order, so it does not use slices. The log is read once into distinct
-    events, which are sorted in even chunks; a burst or a stuck clock spans as many as it fills.
+    This needs every event in order, so the log is sorted in even chunks, of which a burst or a
+    stuck clock spans as many as it fills. The cuts, and the sessions that cross them, are found
+    first on the three key columns. Whole rows then cross one shuffle. Since the keys are scanned
+    apart, write ``events`` out first if they are costly to compute.
     """
-    distinct = session_events(events).groupBy(*events.columns).agg(F.count("*").alias("copies"))
-    chunks = ordered_chunks(distinct, "device_id", "ts", "event_id")
-    in_order = Window.partitionBy("device_id", "chunk").orderBy("ts", "event_id")
+    events = session_events(events)
+    cuts = Cuts.of(events, _EVENT_ORDER)
+    edges = F.broadcast(_chunk_edges(events.select(*_EVENT_ORDER), cuts, gap))
+    if cuts.floods is None:
+        return _number_events(events, cuts, edges, gap)
+
+    # No cut can part the copies of one event. A flood of them is counted, and only one is sorted.
+    in_flood = F.array_contains(cuts.floods, cuts.key)
+    floods = events.where(in_flood).groupBy(*events.columns).agg(F.expr("count(*) - 1 AS copies"))
+    floods = snapshot(floods, "floods")
+    thinned = events.where(~in_flood).unionByName(floods.drop("copies"))
+    # The others are followed by themselves, in the session that their chunk starts with.
+    added = ("ts AS next_time", "0L AS session_counter", "first_session AS session_num")
+    others = cuts.assign(floods).join(edges, _CHUNK_KEY).selectExpr(*floods.columns, *added)
+    return _number_events(thinned, cuts, edges, gap).unionByName(repeat_rows(others, "copies"))
+
+
+def _number_events(events: DataFrame, cuts: Cuts, edges: DataFrame, gap: timedelta) -> DataFrame:
+    in_order = Window.partitionBy(*_CHUNK_KEY).orderBy("ts", "event_id")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     pause = F.when(F.col("next_time") > F.col("ts") + F.lit(gap), 1).otherwise(0).cast("long")
-    numbered = (
-        one_task_per_chunk(chunks)
-        .join(F.broadcast(_chunk_edges(chunks, gap)), ["device_id", "chunk"], "left")
+    pauses = F.coalesce(F.sum(pause).over(earlier), F.lit(0))
+    number = F.coalesce("first_session", F.lit(1)) + pauses
+    return (
+        cuts.deal(events)
+        .join(edges, _CHUNK_KEY, "left")
         .withColumn("next_time", F.coalesce(F.lead("ts").over(in_order), "next_chunk_ts"))
-        .withColumns({"session_counter": pause, "pauses": F.sum(pause).over(earlier)})
-        .withColumn("session_num", F.expr("coalesce(first_session, 1) + coalesce(pauses, 0)"))
-    )
-    # Every copy but the last is followed by itself.
-    added = "stack(2, next_time, session_counter, 1L, ts, 0L, copies - 1)"
-    with_copies = numbered.selectExpr(
-        *events.columns, f"{added} AS (next_time, session_counter, copies)", "session_num"
+        .withColumns({"session_counter": pause, "session_num": number})
+        .select(*events.columns, "next_time", "session_counter", "session_num")
     )
-    return repeat_rows(with_copies, "copies", highest=chunks.agg(F.max("copies")).first()[0] or 0)
 
 
-def _chunk_edges(chunks: DataFrame, gap: timedelta) -> DataFrame:
-    """For the devices that chunks begin with, each chunk's first session and the time after it.
+def _chunk_edges(keys: DataFrame, cuts: Cuts, gap: timedelta) -> DataFrame:
+    """For the devices that a cut falls in, each chunk's first session and the time after it.
 
     Only those devices can span chunks, so there are two rows per chunk at most.
     """
-    at_a_cut = chunks.groupBy("chunk").agg(F.min("device_id").alias("device_id"))
-    theirs = chunks.join(F.broadcast(at_a_cut), "device_id", "left_semi")
+    at_a_cut = keys.sparkSession.range(1).select(F.inline(cuts.starts)).select("device_id")
+    theirs = cuts.assign(keys.join(F.broadcast(at_a_cut), "device_id", "left_semi"))
     following = "lead(first_ts) OVER (PARTITION BY device_id ORDER BY chunk) AS next_chunk_ts"
-    return (
+    edges = (
         number_spans(slice_spans(as_spans(theirs), gap, {}, by=["chunk"]), gap)
-        .groupBy("device_id", "chunk")
+        .groupBy(*_CHUNK_KEY)
         .agg(*exprs("min(first_ts) AS first_ts", "min(session_num) AS first_session"))
-        .selectExpr("device_id", "chunk", "first_session", following)
+        .selectExpr(*_CHUNK_KEY, "first_session", following)
     )
+    return edges if cuts.chunks > 1 else edges.limit(0)

@@ -7,10 +7,10 @@ import pytest
 from armsize import Audience, Condition, Funnel, Sources, Step, eligible_devices
 from armsize.functions import frames
 from armsize.functions.predicates import literal
+from armsize.operators import cuts
 from armsize.operators.funnels import funnel_flags
 from armsize.operators.joins import Lookup, splittable_join
 from armsize.operators.membership import cohort_filter
-from armsize.operators.ordering import one_task_per_chunk
 from armsize.operators.sessions import sessionize
 from armsize.plans.experiment import audience_units
 from armsize.plans.request_checks import check_requests
@@ -114,8 +114,7 @@ def test_large_cohort_leaves_a_busy_device_spread(spark):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["events_sessionized", "funnel_event_flags", "funnel_session_summary", "daily_metric_values"],
+    "name", ["funnel_event_flags", "funnel_session_summary", "daily_metric_values"]
 )
 def test_each_table_is_read_once_with_snapshots_counted(spark, usual, name):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -159,14 +158,50 @@ def test_no_task_sorts_a_busy_device_alone(spark, microseconds_apart):
         "*", "if(next_time > ts + INTERVAL 30 MINUTES, 1, 0) AS pause"
     )
     tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
-    with configured(spark, tasks), recording_writes() as written:
+    with configured(spark, tasks):
         expected = plain.selectExpr("*", f"1 + sum(pause) {in_order} - pause")
-        assert_rows(sessionize(events), expected)
-        (chunks,) = map(spark.read.parquet, written)
-        sorted_by = one_task_per_chunk(chunks).selectExpr("spark_partition_id() AS task").toPandas()
+        sessions = sessionize(events)
+        assert_rows(sessions, expected)
+        sorted_by = sessions.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert sorted_by.task.value_counts(normalize=True).max() < 0.1
 
 
+def test_whole_events_are_read_once_shuffled_once_and_never_written(spark, usual):
+    def operators(node):
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        return [node, *(below for child in children for below in operators(child))]
+
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}), recording_writes() as written:
+        sessions = sessionize(Sources.from_folder(spark, usual).events)
+        plan = operators(sessions._jdf.queryExecution().executedPlan())
+    moving = [node for node in plan if re.match("Scan|Exchange", node.nodeName())]
+    others = set(sessions.columns[:-3]) - {"device_id", "ts", "event_id"}
+    wide = [node.nodeName() for node in moving if others & set(node.schema().fieldNames())]
+    assert [name.split()[0] for name in wide] == ["Exchange", "Scan"] and not written
+    assert sum(node.nodeName().startswith("Scan") for node in moving) == 2
+
+
+@pytest.mark.parametrize("chunks", [2, 7, 64])
+def test_sessions_do_not_depend_on_where_the_cuts_fall(spark, messy, monkeypatch, chunks):
+    monkeypatch.setattr(cuts, "LEAST_CHUNK_ROWS", 1)
+    with configured(spark, {"spark.sql.shuffle.partitions": str(chunks)}):
+        sessions = QUERIES["events_sessionized"](spark, messy)
+        assert_matches_sql(sessions, messy, sql_of("events_sessionized"))
+
+
+@pytest.mark.parametrize("flooded", [[0], [2], [4], [0, 1, 3, 4]], ids=str)
+def test_copies_of_a_flood_get_the_session_of_their_event(spark, monkeypatch, flooded):
+    monkeypatch.setattr(cuts, "LEAST_CHUNK_ROWS", 1)
+    seconds, session_of = [0, 10.5, 5000, 5000, 9000.000001], [1, 1, 2, 2, 3]
+    rows = event_rows(1, *[(second, "SearchEvent") for second in seconds])
+    times = [row["ts"] for row in rows]
+    last_copies = zip(times, [*times[1:], None], [0, 1, 0, 1, 0], session_of)
+    earlier_copies = [(times[i], times[i], 0, session_of[i]) for i in flooded] * 40
+    sessions = sessionize(frame(spark, "event_log", rows + [rows[i] for i in flooded] * 40))
+    columns = ("ts", "next_time", "session_counter", "session_num")
+    assert_rows(sessions.select(*columns), [*last_copies, *earlier_copies])
+
+
 def test_trials_are_spread_by_their_rows_and_not_by_the_cores(spark, monkeypatch):
     monkeypatch.setattr(frames, "TRIAL_ROWS_PER_TASK", 10_000)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
@@ -212,7 +247,7 @@ def test_flood_of_copies_is_split_where_every_row_must_come_out(spark):
         with recording_writes() as written:
             sessions = sessionize(events.union(flood))
         assert sessions.count() == 100_002 and "REPARTITION_BY_COL" in physical_plan(sessions)
-        assert [spark.read.parquet(path).count() for path in written] == [2]
+        assert [spark.read.parquet(path).count() for path in written] == [1]
 
 
 def test_lookup_too_large_to_broadcast_is_salted(spark):

@@ -222,7 +222,8 @@ def _backfill(sources: Sources, args: Arguments) -> DataFrame:
 
 def _merge_panel(sources: Sources, args: Arguments) -> DataFrame:
     """Merge new daily loads into the stored device-day panel."""
-    return merge_daily_loads(sources.daily, args.output, args.first_build_through, as_stored=True)
+    files, daily = sources.listed("device_daily")
+    return merge_daily_loads(daily, args.output, args.first_build_through, files=files)
 
 
 def _sample_events(sources: Sources, args: Arguments) -> DataFrame:

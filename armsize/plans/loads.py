@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from armsize.functions.frames import union_all
 from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.sampling import device_samples
-from armsize.sources.arrivals import folder_stamps
+from armsize.sources.files import date_stamps
 from armsize.storage import StoredTable, snapshot
 from armsize.vocabulary import MEASURES
 
@@ -56,7 +56,7 @@ def clean_event_log(events: DataFrame, output: str) -> DataFrame:
 
 
 def merge_daily_loads(
-    daily: DataFrame, output: str, first_build_through: date, *, as_stored: bool = False
+    daily: DataFrame, output: str, first_build_through: date, *, files: DataFrame | None = None
 ) -> DataFrame:
     """Keep the device-day panel at ``output`` current, and return it.
 
@@ -65,11 +65,12 @@ def merge_daily_loads(
     the last one. Every day is stamped with the fingerprints of the loads in it. If a load that is
     already past gains, loses or changes rows, or only now appears, its days are summed afresh.
 
-    Set ``as_stored`` if ``daily`` is a table's files, unfiltered. Where it has a folder per ``ds``,
-    the days whose files are unchanged since the last finished run are then not read at all.
+    Pass the ``files`` of a whole table, as ``Sources.listed`` gives them. Where it has a folder per
+    ``ds``, the days whose files are unchanged since the last finished run are then not read at all.
     """
     finished = StoredTable(daily.sparkSession, f"{output}/_finished")
-    folders, known = folder_stamps(daily, "ds") if as_stored else {}, finished.stamps()
+    listed, known = date_stamps(files, "ds"), finished.stamps()
+    folders = {} if listed is None else {str(day): stamp for day, stamp in listed.collect()}
     settled = {day for day, stamp in folders.items() if known.get(day) == stamp}
     daily = daily.where(~_on_days("ds", settled))
     panel = StoredTable(daily.sparkSession, output, partition_by="ds")

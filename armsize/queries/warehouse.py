@@ -49,8 +49,9 @@ def event_log_clean_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_late_row_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Store the panel as of the end of the lookback, then merge in each later daily load."""
-    daily, output = Sources.from_folder(spark, folder).daily, scratch_folder(spark, "panel")
-    return merge_daily_loads(daily, output, WINDOW.end - timedelta(days=1), as_stored=True)
+    files, daily = Sources.from_folder(spark, folder).listed("device_daily")
+    output = scratch_folder(spark, "panel")
+    return merge_daily_loads(daily, output, WINDOW.end - timedelta(days=1), files=files)
 
 
 def event_device_sample(spark: SparkSession, folder: str) -> DataFrame:

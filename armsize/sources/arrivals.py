@@ -2,17 +2,15 @@
 
 A client's clock can be off by any amount, so a range of times says nothing about arrival dates by
 itself. The record says exactly which dates have rows on which days. It is trusted for a date only
-while that date's files are the ones it was made from.
+while that date's files are the ones it was made from, which a join on their stamps decides. Only
+dates come back from Spark, however many files a table has.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +19,32 @@ from armsize.functions.calendar import in_lookback
 from armsize.functions.frames import exprs, union_all
 from armsize.functions.predicates import any_of
 from armsize.settings import AnalysisWindow
+from armsize.sources.files import ListedTable, date_stamps
 from armsize.sources.schemas import ARRIVAL_COLUMNS, TIME_COLUMNS
 from armsize.storage import StoredTable
 
+_STATE = ["arrival_date", "stamp"]
+
+
+@dataclass(frozen=True)
+class CheckedRecord:
+    """One source's record, with the ``current`` dates: those whose files it still describes."""
+
+    days: DataFrame | None = None
+    current: frozenset[date] = frozenset()
+    _answers: dict[frozenset, list[date]] = field(default_factory=dict)
+
+    def skippable(self, *windows: AnalysisWindow) -> list[date]:
+        """The arrival dates that are known to have no row in any of the lookbacks."""
+        if not self.current:
+            return []
+        periods = frozenset((window.start, window.end) for window in windows)
+        if periods not in self._answers:
+            wanted = self.days.where(any_of(in_lookback("day", window) for window in windows))
+            needed = {day for (day,) in wanted.select("arrival_date").distinct().collect()}
+            self._answers[periods] = sorted(self.current - needed)
+        return self._answers[periods]
+
 
 class ArrivalIndex:
     """A table per source below ``path``, with a row for each arrival date and day that it holds."""
@@ -31,42 +52,43 @@ class ArrivalIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._records = {name: StoredTable(spark, f"{path}/{name}") for name in TIME_COLUMNS}
 
-    def refresh(self, tables: Mapping[str, DataFrame]) -> None:
-        """Record the dates of whole ``tables`` that are new or changed, and drop those now gone.
+    def refresh(self, name: str, table: ListedTable) -> None:
+        """Record the dates of a whole table that are new or changed, and drop those now gone.
 
         A table that is not stored by arrival date gives no sign of a change, and is read in full.
         """
-        for name, table in tables.items():
-            record, arrival = self._records[name], ARRIVAL_COLUMNS[name]
-            stamps = folder_stamps(table, arrival)
-            current = _current_dates(record, stamps)
-            if stamps and stamps == {day: stamp for day, stamp in record.stamps().items() if stamp}:
-                continue
-            time = f"CAST({TIME_COLUMNS[name]} AS TIMESTAMP_NTZ)"
-            days = (
-                table.where(~F.col(arrival).isin(current))
-                .groupBy(F.col(arrival).alias("arrival_date"), F.expr(f"date({time}) AS day"))
-                .agg(*exprs("count(*) AS rows", f"min({time}) AS first", f"max({time}) AS last"))
-            )
-            if current:
-                days = days.unionByName(record.read().where(F.col("arrival_date").isin(current)))
-            record.replace(days, dict.fromkeys(record.stamps()) | stamps)
-
-    def skippable(self, name: str, table: DataFrame, *windows: AnalysisWindow) -> list[date]:
-        """The arrival dates that are known, by a current record, to have no row in any lookback."""
-        record = self._records[name]
-        if not record.exists():
-            return []
-        current = _current_dates(record, folder_stamps(table, ARRIVAL_COLUMNS[name]))
-        if not current:
-            return []
-        needed = record.read().where(any_of(in_lookback("day", window) for window in windows))
-        return sorted({*current} - {day for (day,) in needed.select("arrival_date").collect()})
+        record, arrival = self._records[name], ARRIVAL_COLUMNS[name]
+        stamps, known = _stamps(name, table.files), self._read(name)
+        dates = _compare(known, stamps)
+        current = [day for day, is_current in dates.items() if is_current]
+        if dates and len(current) == len(dates):
+            return
+        time = f"CAST({TIME_COLUMNS[name]} AS TIMESTAMP_NTZ)"
+        days = (
+            table.rows.where(~F.col(arrival).isin(current))
+            .groupBy(F.col(arrival).alias("arrival_date"), F.expr(f"date({time}) AS day"))
+            .agg(*exprs("count(*) AS rows", f"min({time}) AS first", f"max({time}) AS last"))
+        )
+        is_current = F.col("arrival_date").isin(current)
+        if stamps is None:
+            days = days.withColumn("stamp", F.lit(None).cast("string"))
+        else:
+            # A date whose files are empty is recorded too, or every refresh would take it for new.
+            days = days.join(stamps.where(~is_current), "arrival_date", "full").fillna({"rows": 0})
+        record.replace(days.unionByName(known.where(is_current)) if current else days)
+
+    def check(self, name: str, list_files: Callable[[], DataFrame | None]) -> CheckedRecord:
+        """Compare a source's record with its files, which are listed only if there is a record."""
+        known = self._read(name)
+        if known is None:
+            return CheckedRecord()
+        dates = _compare(known, _stamps(name, list_files()))
+        return CheckedRecord(known, frozenset(day for day, same in dates.items() if same))
 
     def summary(self, window: AnalysisWindow) -> DataFrame:
         """Per source and arrival date: its rows, their range of time, and what a lookback needs."""
         days = union_all(
-            record.read().withColumn("source", F.lit(name))
+            record.read().where("rows > 0").withColumn("source", F.lit(name))
             for name, record in self._records.items()
             if record.exists()
         )
@@ -83,31 +105,22 @@ class ArrivalIndex:
             F.sum(wanted).alias("lookback_rows"),
         )
 
+    def _read(self, name: str) -> DataFrame | None:
+        """A source's record, unless there is none or it has no stamps to be checked by."""
+        record = self._records[name]
+        days = record.read() if record.exists() else None
+        return days if days is not None and "stamp" in days.columns else None
 
-def _current_dates(record: StoredTable, stamps: Mapping[str, str]) -> list[date]:
-    recorded = record.stamps()
-    return [date.fromisoformat(day) for day, stamp in stamps.items() if recorded.get(day) == stamp]
 
+def _stamps(name: str, files: DataFrame | None) -> DataFrame | None:
+    stamps = date_stamps(files, ARRIVAL_COLUMNS[name])
+    return None if stamps is None else stamps.toDF(*_STATE)
 
-def folder_stamps(table: DataFrame, column: str) -> dict[str, str]:
-    """Per date of ``column`` that has a folder, a digest of its files' names, sizes and times.
 
-    No file is opened. The names are also taken from the table's own listing, which may be older, so
-    a file that the table does not see cannot pass for recorded.
-    """
-    pattern = rf"/{column}=(\d{{4}}-\d\d-\d\d)/(?!(?:.*/)?{column}=)"
-    listed = defaultdict(list)
-    for path in sorted(map(unquote, table.inputFiles())):
-        if found := re.search(pattern, path):
-            listed[found[1]].append(path)
-    if not listed:
+def _compare(known: DataFrame | None, stamps: DataFrame | None) -> dict[date, bool]:
+    """For each date in the record or in the files, whether the two agree on it."""
+    if known is None or stamps is None:
         return {}
-    folders = sorted({path.rpartition("/")[0] for paths in listed.values() for path in paths})
-    files = table.sparkSession.read.load(folders, "binaryFile", recursiveFileLookup=True)
-    states = files.groupBy(F.regexp_extract("path", pattern, 1)).agg(
-        F.expr("bit_xor(xxhash64(path, length, modificationTime))")
-    )
-    return {
-        day: hashlib.sha256(f"{state} {listed[day]}".encode()).hexdigest()[:16]
-        for day, state in states.collect()
-    }
+    recorded = known.select(*_STATE).distinct().withColumnRenamed("stamp", "recorded")
+    both = stamps.join(recorded, "arrival_date", "full")
+    return dict(both.selectExpr("arrival_date", "coalesce(stamp = recorded, false)").collect())

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from armsize.functions.calendar import in_lookback
 from armsize.functions.predicates import any_of
 from armsize.settings import AnalysisWindow, Expression
-from armsize.sources.arrivals import ArrivalIndex
+from armsize.sources.arrivals import ArrivalIndex, CheckedRecord
+from armsize.sources.files import ListedTable, catalog_files, folder_files
 from armsize.sources.schemas import (
     ARRIVAL_COLUMNS,
     SCHEMAS,
@@ -41,8 +42,12 @@ def read_table(
 ) -> DataFrame:
     """Read Parquet, ORC or CSV files (with a header) under the declared schema of ``table``."""
     options = _CSV_OPTIONS if file_format == "csv" else {}
-    stored = spark.read.load(path, file_format, **options).schema
-    return spark.read.load(path, file_format, declared_schema(table, stored, path), **options)
+    stored = spark.read.load(path, file_format, **options)
+    schema = declared_schema(table, stored.schema, path)
+    # Opening a table lists all of its files, so it is opened again only if a type must change.
+    if schema == stored.schema:
+        return stored
+    return spark.read.load(path, file_format, schema, **options)
 
 
 def read_stream(spark: SparkSession, table: str, path: str, **options: object) -> DataFrame:
@@ -67,7 +72,8 @@ class Sources:
     """The tables that a run reads. Each is opened and checked when it is first used.
 
     ``event_sample_factor`` scales device counts that come from the sampled event log. Pass 1 for a
-    log of all devices.
+    log of all devices. ``list_files`` gives a table's files as in :mod:`armsize.sources.files`;
+    without it no arrival date is ever skipped.
     """
 
     def __init__(
@@ -75,13 +81,16 @@ class Sources:
         spark: SparkSession,
         open_table: Callable[[str], DataFrame],
         event_sample_factor: float = EVENT_SAMPLE_FACTOR,
+        list_files: Callable[[str], DataFrame | None] = lambda table: None,
     ) -> None:
         self.spark = spark
         self.event_sample_factor = event_sample_factor
         self._open_table = open_table
+        self._list_files = list_files
         self._tables: dict[str, DataFrame] = {}
         self._filters: tuple[Callable[[DataFrame], DataFrame], ...] = ()
         self._arrivals: ArrivalIndex | None = None
+        self._records: dict[str, CheckedRecord] = {}
 
     @classmethod
     def from_folder(
@@ -99,7 +108,11 @@ class Sources:
         def open_table(table: str) -> DataFrame:
             return read_table(spark, table, f"{folder}/{table}.{file_format}", file_format)
 
-        return cls(spark, open_table, event_sample_factor).indexed(f"{folder}/{ARRIVALS_FOLDER}")
+        def list_files(table: str) -> DataFrame:
+            return folder_files(spark, f"{folder}/{table}.{file_format}")
+
+        sources = cls(spark, open_table, event_sample_factor, list_files)
+        return sources.indexed(f"{folder}/{ARRIVALS_FOLDER}")
 
     @classmethod
     def from_catalog(
@@ -110,7 +123,10 @@ class Sources:
         def open_table(table: str) -> DataFrame:
             return _conform(table, spark.table(f"{namespace}.{table}"), namespace)
 
-        return cls(spark, open_table, event_sample_factor)
+        def list_files(table: str) -> DataFrame | None:
+            return catalog_files(spark, f"{namespace}.{table}")
+
+        return cls(spark, open_table, event_sample_factor, list_files)
 
     @classmethod
     def from_frames(
@@ -137,21 +153,33 @@ class Sources:
     def indexed(self, path: str) -> Sources:
         """The same sources, with the arrival index at ``path`` to prune their lookbacks."""
         pruned = copy(self)
-        pruned._arrivals = ArrivalIndex(self.spark, path)
+        pruned._arrivals, pruned._records = ArrivalIndex(self.spark, path), {}
         return pruned
 
     def index_arrivals(self, path: str) -> ArrivalIndex:
         """Make or refresh an arrival index of the four tables of activity."""
         index = ArrivalIndex(self.spark, path)
-        index.refresh({name: self._whole(name) for name in TIME_COLUMNS})
+        for name in TIME_COLUMNS:
+            index.refresh(name, self.listed(name))
         return index
 
+    def listed(self, name: str) -> ListedTable:
+        """A whole table as it is now, with its files, for a job that records what it has read."""
+        return ListedTable(self._list_files(name), self._open_table(name))
+
     def lookback(self, name: str, *windows: AnalysisWindow) -> DataFrame:
-        """A table's rows in any of the lookbacks. Arrival dates known to have none are not read."""
+        """A table's rows in any of the lookbacks. Arrival dates known to have none are not read.
+
+        The index is held against a table's files at its first lookback only. Make new ``Sources``
+        for each run, to see what has arrived since.
+        """
         rows = self.table(name).where(any_of(in_lookback(TIME_COLUMNS[name], w) for w in windows))
-        if self._arrivals and (old := self._arrivals.skippable(name, self._whole(name), *windows)):
-            return rows.where(~F.col(ARRIVAL_COLUMNS[name]).isin(old))
-        return rows
+        if self._arrivals is None:
+            return rows
+        if name not in self._records:
+            self._records[name] = self._arrivals.check(name, lambda: self._list_files(name))
+        old, arrival = self._records[name].skippable(*windows), F.col(ARRIVAL_COLUMNS[name])
+        return rows.where(arrival.isNull() | ~arrival.isin(old)) if old else rows
 
     def table(self, name: str) -> DataFrame:
         rows = self._whole(name)

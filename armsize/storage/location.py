@@ -20,6 +20,13 @@ class Location:
         """The full address, with the scheme and working folder that Spark would fill in."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def full_path(self) -> str:
+        """As :meth:`uri`, but unescaped, the way that a listing spells it."""
+        return self._files.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -29,7 +36,7 @@ class Location:
 
     def names(self) -> list[str]:
         """Names of the entries of this folder; none if it does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         # One call into the JVM, rather than several for each entry.
         paths = self._hadoop.FileUtil.stat2Paths(self._files.listStatus(self._path))
@@ -51,5 +58,5 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(self._path) or not self._files.rename(draft, self._path):
+        if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self._path} was written by another job")

@@ -1,14 +1,17 @@
 """A lookback skips the arrival dates that the index rules out, and never loses a row by it."""
 
 import shutil
+from contextlib import contextmanager
 from datetime import date, datetime
+from unittest.mock import patch
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from armsize import AnalysisWindow, Sources
 from armsize.queries import funnels
-from armsize.sources.schemas import ARRIVAL_COLUMNS, TIME_COLUMNS
+from armsize.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, TIME_COLUMNS
 from tests.compare import assert_rows, configured, recording_writes
 from tests.tables import START, WINDOW, arrow_table
 
@@ -94,3 +97,136 @@ def test_file_that_arrives_during_a_refresh_does_not_pass_for_recorded(warehouse
     warehouse.deliver("event_log", SUMMER, [(7, START)], name="second")
     sources.index_arrivals(f"{warehouse.folder}/arrivals")
     assert warehouse.read("event_log") == ([2, 3, 7], 3)
+
+
+def files_listed(spark):
+    """How many files Spark has found in all of its listings so far."""
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
+@contextmanager
+def recording_fetches(spark):
+    """Collect every value that comes from Spark to Python. Asking for file names fails the test."""
+    frame_type, values = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def record(frame):
+        rows = collect(frame)
+        values.extend(value for row in rows for value in row)
+        return rows
+
+    with patch.multiple(frame_type, collect=record, inputFiles=pytest.fail, toArrow=pytest.fail):
+        yield values
+
+
+def test_only_dates_reach_python_however_many_files_there_are(spark, warehouse):
+    for number in range(40):
+        warehouse.deliver("event_log", SUMMER, [(1, datetime(2023, 7, 1))], name=f"more-{number}")
+    with recording_fetches(spark) as values:
+        warehouse.refresh()
+        values.clear()
+        rows = warehouse.sources().lookback("event_log", WINDOW)
+    assert {type(value) for value in values} == {date, bool} and len(values) < 10
+    assert len(rows.collect()) == 2 and partitions_read(rows) == 2
+
+
+def test_date_of_empty_files_is_recorded_once_and_skipped(warehouse):
+    warehouse.deliver("event_log", date(2023, 5, 1), [])
+    assert warehouse.refresh().summary(WINDOW).where("source = 'event_log'").count() == 3
+    with recording_writes() as written:
+        warehouse.refresh()
+    assert not written and warehouse.read("event_log") == ([2, 3], 2)
+
+
+def test_rows_without_an_arrival_date_are_never_skipped(warehouse):
+    warehouse.deliver("event_log", "__HIVE_DEFAULT_PARTITION__", [(8, START)])
+    warehouse.refresh()
+    assert warehouse.read("event_log") == ([2, 3, 8], 3)
+
+
+class CatalogWarehouse(Warehouse):
+    """The same tables in a catalog. Only the catalog knows which date a folder holds."""
+
+    def __init__(self, spark, folder):
+        self.namespace = f"warehouse_{uuid4().hex}"
+        spark.sql(f"CREATE DATABASE {self.namespace}")
+        for table, arrival in ARRIVAL_COLUMNS.items():
+            columns = SCHEMAS[table].toDDL()
+            name = f"{self.namespace}.{table}"
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({arrival})")
+        super().__init__(spark, folder)
+
+    def partition(self, table, day):
+        return self.folder / table / f"load {day.toordinal()}"
+
+    def deliver(self, table, day, rows, name="first", registered=True):
+        super().deliver(table, day, rows, name)
+        if registered:
+            self.alter(table, day, "ADD IF NOT EXISTS", f"LOCATION '{self.partition(table, day)}'")
+
+    def alter(self, table, day, action, rest=""):
+        partition = f"PARTITION ({ARRIVAL_COLUMNS[table]} = '{day}')"
+        self.spark.sql(f"ALTER TABLE {self.namespace}.{table} {action} {partition} {rest}")
+
+    def sources(self):
+        return Sources.from_catalog(self.spark, self.namespace).indexed(f"{self.folder}/arrivals")
+
+
+@pytest.fixture
+def catalog(spark, tmp_path):
+    return CatalogWarehouse(spark, tmp_path)
+
+
+def test_catalog_tables_are_pruned_by_their_partitions_wherever_these_lie(catalog):
+    assert catalog.read("activity_hourly") == ([2, 3], 3)
+    catalog.refresh()
+    for table in TIME_COLUMNS:
+        assert catalog.read(table) == ([2, 3], 2)
+
+    # Nothing in the catalog tells of this file.
+    catalog.deliver("activity_hourly", SUMMER, [(5, START)], name="second", registered=False)
+    assert catalog.read("activity_hourly") == ([2, 3, 5], 3)
+    catalog.refresh()
+    assert catalog.read("activity_hourly") == ([2, 3, 5], 3)
+
+
+def test_partitions_that_are_registered_moved_or_dropped_later_are_followed(catalog):
+    spring, winter = date(2023, 4, 1), date(2023, 2, 1)
+    catalog.deliver("event_log", spring, [(4, START)], registered=False)
+    catalog.deliver("event_log", winter, [(5, START)], registered=False)
+    catalog.refresh()
+    assert catalog.read("event_log") == ([2, 3], 2)
+
+    added, moved = (catalog.partition("event_log", day) for day in (spring, winter))
+    catalog.alter("event_log", spring, "ADD", f"LOCATION '{added}'")
+    catalog.alter("event_log", SUMMER, "", f"SET LOCATION '{moved}'")
+    catalog.alter("event_log", AUTUMN, "DROP")
+    assert catalog.read("event_log") == ([3, 4, 5], 3)
+    recorded = catalog.refresh().summary(WINDOW).where("source = 'event_log'")
+    assert_rows(recorded.select("arrival_date"), [(spring,), (SUMMER,), (START.date(),)])
+
+
+def test_a_view_is_read_in_full(spark, warehouse):
+    warehouse.refresh()
+    warehouse.sources().events.createOrReplaceGlobalTempView("event_log")
+    sources = Sources.from_catalog(spark, "global_temp").indexed(f"{warehouse.folder}/arrivals")
+    rows = sources.lookback("event_log", WINDOW)
+    assert len(rows.collect()) == 2 and partitions_read(rows) == 3
+
+
+@pytest.mark.parametrize("table", ["event_log", "activity_hourly"])
+@pytest.mark.parametrize("tables", ["warehouse", "catalog"])
+def test_a_second_lookback_lists_no_files(request, spark, tables, table):
+    stored = request.getfixturevalue(tables)
+    stored.refresh()
+    sources, before = stored.sources(), files_listed(spark)
+    sources.lookback(table, WINDOW)
+    after_first = files_listed(spark)
+    assert after_first > before
+
+    summer = sources.filtered(lambda rows: rows).lookback(table, AnalysisWindow(date(2023, 7, 10)))
+    with recording_fetches(spark) as values:
+        sources.lookback(table, WINDOW)
+    assert files_listed(spark) == after_first and not values
+    assert len(summer.collect()) == 50 and partitions_read(summer) == 1

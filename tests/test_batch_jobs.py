@@ -15,6 +15,7 @@ from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import Request, run_saved_requests
 from armsize.queries import planning, planning_sql, requests, requests_sql, warehouse_sql
 from armsize.queries import sql_parts as sql
+from armsize.sources.files import folder_files
 from armsize.storage import StoredTable
 from tests import t_distribution
 from tests.compare import assert_matches_sql, assert_rows, run_sql, sql_records
@@ -162,8 +163,9 @@ def test_panel_merge_does_not_read_days_whose_files_are_unchanged(spark, tmp_pat
     def merged_after(*rows):
         path = f"{tmp_path}/device_daily.parquet"
         frame(spark, "device_daily", rows).write.parquet(path, "append", partitionBy="ds")
+        files = folder_files(spark, path)
         daily = spark.read.schema(frame(spark, "device_daily", []).schema).parquet(path)
-        panel = merge_daily_loads(daily, f"{tmp_path}/panel", jan(10), as_stored=True)
+        panel = merge_daily_loads(daily, f"{tmp_path}/panel", jan(10), files=files)
         return {row.ds.day: row.tvt_sec for row in panel.collect()}
 
     assert merged_after(day_row(1, 2, tvt_sec=1), day_row(1, 5, tvt_sec=10)) == {2: 1, 5: 10}

@@ -1,5 +1,9 @@
 """Classes of linked rows, found by comparing every two rows."""
 
+import hashlib
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
 
 
@@ -33,3 +37,48 @@ def cosines(vectors):
     vectors = np.array(vectors, np.float32).astype(np.float64)
     norms = np.linalg.norm(vectors, axis=1)
     return np.einsum("id,jd->ij", vectors, vectors) / np.outer(norms, norms)
+
+
+def is_one_edit(a, b):
+    if len(a) == len(b):
+        return sum(map(str.__ne__, a, b)) == 1
+    short, long = sorted((a, b), key=len)
+    return len(long) == len(short) + 1 and any(
+        long[:i] + long[i + 1 :] == short for i in range(len(long))
+    )
+
+
+def variant_rows(counts, near_words, ratio=5):
+    """Per word: itself, its form, its root, its count, its near words and its form's count."""
+    near = {word: near_words(word) for word in counts}
+    forms = {}
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        forms[word] = best if best and counts[best] >= ratio * counts[word] else None
+    for word, form in forms.items():
+        root = word
+        while forms[root]:
+            root = forms[root]
+        yield word, form, root, counts[word], len(near[word]), counts.get(form)
+
+
+def trie_rows(conversations):
+    """Per prefix of ``{conv_id: [(role, text), ...]}``, its figures and the ids that end at it."""
+    members = defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    children = Counter(prefix[:-1] for prefix in members if prefix)
+    leaves, saved = Counter(), Counter()
+    for prefix in sorted(members, key=len, reverse=True):
+        leaves[prefix] += not children[prefix]
+        if prefix:
+            words = len(re.findall(r"[^ \t-\r]+", prefix[-1][1]))
+            saved[prefix] += (len(members[prefix]) - 1) * words
+            leaves[prefix[:-1]] += leaves[prefix]
+            saved[prefix[:-1]] += saved[prefix]
+    for prefix, ids in members.items():
+        parent = members[prefix[:-1]][0] if prefix else None
+        ends = ",".join(str(each) for each in ids if len(conversations[each]) == len(prefix))
+        sums = (len(ids), children[prefix], leaves[prefix], saved[prefix])
+        yield ids[0], len(prefix), parent, *sums, hashlib.sha256(ends.encode()).hexdigest()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from armsize.llm import bpe
 from armsize.llm.embedding_dedup import embedding_components
 from armsize.llm.jaccard import jaccard_classes
+from armsize.llm.languages import fit_languages, identify_languages
 from armsize.llm.line_templates import drop_recurring_lines
 from armsize.llm.mixing import mix_sources
 from armsize.llm.multi_index import nearest_neighbours
@@ -114,3 +115,11 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, output, packed=True).selectExpr(
         "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language and mixture, as learnt from two thirds of the documents."""
+    docs = table(spark, folder, "documents")
+    return identify_languages(docs, fit_languages(docs.where(f"NOT ({HELD_OUT})"))).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "languages"
+    )

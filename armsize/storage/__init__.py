@@ -5,6 +5,7 @@ from armsize.storage.scratch import (
     planning_only,
     release_scratch,
     scratch_folder,
+    scratch_scope,
     snapshot,
 )
 from armsize.storage.table import StoredTable
@@ -15,5 +16,6 @@ __all__ = [
     "planning_only",
     "release_scratch",
     "scratch_folder",
+    "scratch_scope",
     "snapshot",
 ]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # This process writes only below a folder of this name, which no other run can have made.
 _RUN_FOLDER = f"armsize-{uuid4().hex}"
+_FOLDER = ContextVar("folder", default=_RUN_FOLDER)
 _PLANNING = ContextVar("planning", default=False)
 
 
@@ -35,7 +36,7 @@ def is_planning() -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path below the folder that the cluster names in ``spark.checkpoint.dir``."""
-    return f"{_shared_folder(spark)}/{_RUN_FOLDER}/{purpose}-{uuid4().hex}"
+    return f"{_shared_folder(spark)}/{_FOLDER.get()}/{purpose}-{uuid4().hex}"
 
 
 def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
@@ -53,9 +54,25 @@ def snapshot(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the snapshots made within the block when it ends. Write results out before then."""
+    token = _FOLDER.set(f"{_FOLDER.get()}/scope-{uuid4().hex}")
+    try:
+        yield
+    finally:
+        made = _FOLDER.get()
+        _FOLDER.reset(token)
+        _remove(spark, made)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this run made. Results that still read from it become unusable."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(_shared_folder(spark), _RUN_FOLDER)
+    _remove(spark, _RUN_FOLDER)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(_shared_folder(spark), own_folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

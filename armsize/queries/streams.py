@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from armsize import streaming
+from armsize.operators.history import held_until
 from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY, WINDOW
 from armsize.storage import scratch_folder
 
@@ -36,6 +37,12 @@ def stream_attribute_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.AttributeCohortJob(spark, output, KIDS_MODE).catch_up(folder)
 
 
+def device_attribute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device had each value of its attributes, and which it had up to the exposure."""
+    job = streaming.AttributeHistoryJob(spark, scratch_folder(spark, "attribute-history"))
+    return job.catch_up(folder).withColumn("at_exposure", held_until(WINDOW.exposure))
+
+
 def stream_lifetime_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The day on which each device reached an hour of lifetime viewing."""
     output = scratch_folder(spark, "lifetime-threshold")

@@ -1,6 +1,7 @@
 """DuckDB SQL for :mod:`armsize.queries.streams`: each final result, from the whole table."""
 
 from armsize.queries import sql_parts as sql
+from armsize.vocabulary import DEVICE_TRAITS
 
 STREAM_SESSIONS = f"""
     SELECT device_id, min(ts) AS session_start, max(ts) AS session_end,
@@ -55,3 +56,25 @@ EVENT_DAILY_ROLLUP = f"""
                AS played_sec
     FROM placed LEFT JOIN visits USING (event_id) LEFT JOIN playback USING (event_id)
     GROUP BY 1, 2, 3"""
+
+_HOURLY_VALUES = sql.stacked(
+    f"""SELECT device_id, '{name}' AS attribute, hs, max({name}) AS attribute_value
+        FROM activity_hourly WHERE {name} IS NOT NULL GROUP BY device_id, hs"""
+    for name in ("platform", "platform_type", *DEVICE_TRAITS)
+)
+
+DEVICE_ATTRIBUTE_HISTORY = f"""
+    WITH runs AS (
+             SELECT *, row_number() OVER (PARTITION BY device_id, attribute ORDER BY hs)
+                       - row_number() OVER (PARTITION BY device_id, attribute, attribute_value
+                                            ORDER BY hs) AS run
+             FROM ({_HOURLY_VALUES})),
+         periods AS (
+             SELECT device_id, attribute, attribute_value, min(hs) AS valid_from, count(*) AS hours
+             FROM runs GROUP BY device_id, attribute, attribute_value, run)
+    SELECT device_id, attribute, attribute_value, valid_from,
+           lead(valid_from) OVER (PARTITION BY device_id, attribute ORDER BY valid_from) valid_to,
+           hours AS observed_hours,
+           valid_from IS NOT DISTINCT FROM max(if(valid_from < DATE '2024-01-15', valid_from, NULL))
+               OVER (PARTITION BY device_id, attribute) AS at_exposure
+    FROM periods"""

@@ -92,13 +92,9 @@ class StoredTable:
         if _has_reached(commit, position):
             return
         if crowded := [name for name, f in commit["folders"].items() if len(f) >= most_folders]:
-            self.replace(self.compacted(crowded), crowded)
+            self.replace(self.read(crowded), crowded)
         self._change(rows, {}, position, keep_stored=True)
 
-    def compacted(self, partitions: list[str]) -> DataFrame:
-        """The rows to keep when these partitions are rewritten."""
-        return self.read(partitions)
-
     def top_up(self, rows: DataFrame, stamps: Mapping[str, str]) -> None:
         """Add rows inside the folders that the partitions of ``stamps`` have, and restamp those.
 
@@ -124,6 +120,18 @@ class StoredTable:
             rows = self.together_with(rows, self.partitions_of(rows))
         self.replace(combine(rows), position=position)
 
+    def upsert(self, rows: DataFrame, outdated: DataFrame | None, position: Any = None) -> None:
+        """Swap the stored rows that match one of ``outdated`` on its columns for ``rows``.
+
+        This is an anti-join and a union, on just the partitions that the two fall in. Both are read
+        twice, so write them out first if they are costly.
+        """
+        if self.has_reached(position) or not self.exists():
+            return self.replace(rows, position=position)
+        touched = self.partitions_of(outdated.unionByName(rows.select(*outdated.columns)))
+        kept = self.read(touched).join(outdated, outdated.columns, "left_anti")
+        return self.replace(rows.unionByName(kept), touched, position)
+
     def superseded(self) -> list[str]:
         """Folders that hold no current rows, for a retention job to remove while nothing writes."""
         current = {folder for folders in self._latest()["folders"].values() for folder in folders}

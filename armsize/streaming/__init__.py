@@ -2,6 +2,7 @@
 
 from armsize.streaming.activity import (
     AttributeCohortJob,
+    AttributeHistoryJob,
     LifetimeThresholdJob,
     PanelWithRevenueJob,
     PlanRefreshJob,
@@ -11,6 +12,7 @@ from armsize.streaming.job import StreamJob
 
 __all__ = [
     "AttributeCohortJob",
+    "AttributeHistoryJob",
     "DailyRollupJob",
     "EventVolumeJob",
     "FunnelCohortJob",

@@ -13,6 +13,12 @@ from armsize.functions.calendar import in_lookback, week_start
 from armsize.functions.frames import union_all
 from armsize.functions.predicates import meets_all
 from armsize.operators.cuped import cuped_summary, scale_observations
+from armsize.operators.history import (
+    FOLLOWED_ATTRIBUTES,
+    attribute_periods,
+    corrected_periods,
+    hourly_values,
+)
 from armsize.operators.joins import Lookup
 from armsize.operators.lifetime import HISTORY_KEY, require_measures, running_total
 from armsize.operators.metrics import Metrics, needs_revenue, resolve_metrics
@@ -20,6 +26,7 @@ from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.units import unit_metrics
 from armsize.plans.experiment import size_report
 from armsize.settings import AnalysisWindow, Conditions, Design, InvalidSettings, as_tuple
+from armsize.storage import snapshot
 from armsize.streaming.job import StreamJob
 from armsize.vocabulary import MEASURES
 
@@ -52,6 +59,53 @@ class AttributeCohortJob(StreamJob):
         return self.members.read()
 
 
+class AttributeHistoryJob(StreamJob):
+    """Keeps the periods in which each device had each value of its attributes.
+
+    A late row can split, join or shift periods, so each hour's values are kept as well. Periods lie
+    in partitions by the week in which they ended. A batch thus reads neither the hours nor the
+    periods from before its first week, and rows that arrive again change nothing.
+    """
+
+    inputs = ("activity_hourly",)
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output, FOLLOWED_ATTRIBUTES)
+        self.periods = self.table("periods", partition_by="end_week")
+        self.hours = self.table("hours", partition_by="day")
+
+    def prepare(self, hourly: DataFrame) -> DataFrame:
+        return hourly.select("device_id", "hs", F.to_date("hs").alias("day"), *FOLLOWED_ATTRIBUTES)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # The periods go first, because correcting them needs the hours as they were.
+        arrived, outdated = snapshot(hourly_values(batch), "arrived-hours"), None
+        if self.hours.exists() and not self.periods.has_reached(batch_id):
+            reopened, known = self._within_reach(arrived)
+            periods = corrected_periods(reopened, known, arrived)
+            outdated = reopened.select("device_id", "attribute", "valid_from", "end_week")
+        else:
+            periods = attribute_periods(arrived)
+        end_week = F.coalesce(week_start("valid_to"), F.lit(date.max))
+        periods = snapshot(periods.withColumn("end_week", end_week), "periods")
+        self.periods.upsert(periods, outdated, batch_id)
+        self.hours.merge(arrived, hourly_values, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.periods.read().drop("end_week")
+
+    def _within_reach(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored periods and hours of each device ``since`` its first hour that arrived."""
+        touched = Lookup.of(arrived.groupBy("device_id").agg(F.min("hs").alias("since")), "touched")
+        first_week = touched.table.agg(F.min(week_start("since"))).first()[0] or date.max
+        periods, hours = (
+            touched.join_scan(table.read(table.partitions_from(first_week)), ["device_id"])
+            for table in (self.periods, self.hours)
+        )
+        reopened = snapshot(periods.where("valid_to IS NULL OR valid_to >= since"), "reopened")
+        return reopened, hours.where("hs >= since")
+
+
 class LifetimeThresholdJob(StreamJob):
     """Keeps the devices whose running total on one platform reached ``least``, and on which day.
 
@@ -67,8 +121,8 @@ class LifetimeThresholdJob(StreamJob):
         super().__init__(spark, output, measure, least)
         self.measure = measure
         self.least = least
-        self.days = self.device_state("day_totals", partition_by="ds")
-        self.devices = self.device_state("devices")
+        self.days = self.table("day_totals", partition_by="ds")
+        self.devices = self.table("devices")
 
     def prepare(self, daily: DataFrame) -> DataFrame:
         require_measures(daily, [self.measure])
@@ -83,18 +137,20 @@ class LifetimeThresholdJob(StreamJob):
                 batch.groupBy("device_id").agg(F.min("ds").alias("since")), "touched"
             )
             first_day = touched.table.agg(F.min("since")).first()[0] or date.max
-            stored = self.days.current(self.days.partitions_from(first_day), touched)
+            recent = self.days.read(self.days.partitions_from(first_day))
+            stored = touched.join_scan(recent, ["device_id"])
             rows = rows.unionByName(stored.where("ds >= since").drop("since"))
-        self.days.update(self._replay(rows), None, batch_id)
+        replayed = snapshot(self._replay(rows), "replayed-days")
+        self.days.upsert(replayed, replayed.select("device_id", "ds"), batch_id)
 
-        states = self.days.updated().where(F.col("ds") == date.max).select("device_id", "before.*")
+        states = self.days.read([date.max]).select("device_id", "before.*")
         reached = states.where("reached_ds IS NOT NULL").groupBy("device_id").agg(
             F.min("reached_ds").alias("reached_ds"), F.max("peak").alias("peak")
         )
-        self.devices.update(reached, states if self.devices.exists() else None, batch_id)
+        self.devices.replace(reached, position=batch_id)
 
     def result(self) -> DataFrame:
-        return self.devices.current()
+        return self.devices.read()
 
     def _replay(self, rows: DataFrame) -> DataFrame:
         """Sum the rows per day, and carry the earliest stored state forward through the days."""

@@ -26,9 +26,8 @@ from armsize.operators.sessions import (
     time_slice,
 )
 from armsize.settings import SESSION_GAP, Conditions, Funnel, as_tuple
-from armsize.storage import StoredTable
+from armsize.storage import StoredTable, snapshot
 from armsize.streaming.job import StreamJob
-from armsize.streaming.state import DeviceState
 
 
 class SessionsJob(StreamJob):
@@ -46,7 +45,7 @@ class SessionsJob(StreamJob):
         super().__init__(spark, output, gap)
         self.gap = gap
         self.seen = self.table("seen", partition_by="day")
-        self.sessions = self.device_state("sessions", partition_by="end_day")
+        self.sessions = self.table("sessions", partition_by="end_day")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         active = is_activity().alias("has_activity_event")
@@ -57,11 +56,11 @@ class SessionsJob(StreamJob):
         fresh = as_spans(_first_deliveries(self.seen, batch, batch_id))
         spans = fresh.withColumn("events", F.lit(1))
         merged, reopened = _extend_sessions(self.sessions, spans, self.gap, self.folds)
-        self.sessions.update(merged, reopened, batch_id)
+        self.sessions.upsert(merged, reopened, batch_id)
 
     def result(self) -> DataFrame:
         bounds = ("first_ts AS session_start", "last_ts AS session_end")
-        return self.sessions.current().selectExpr("device_id", *bounds, *self.folds)
+        return self.sessions.read().selectExpr("device_id", *bounds, *self.folds)
 
 
 class DailyRollupJob(SessionsJob):
@@ -75,39 +74,41 @@ class DailyRollupJob(SessionsJob):
 
     def __init__(self, spark: SparkSession, output: str, gap: timedelta = SESSION_GAP) -> None:
         super().__init__(spark, output, gap)
-        self.days = self.device_state("device_days", partition_by="ds")
+        self.days = self.table("device_days", partition_by="ds")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         super().apply(batch, batch_id)
-        stale = self._stale_days()
+        stale = self._stale_days(batch)
         bounds = stale.table.selectExpr("string(date(min(since)))", "string(max(last_day))")
         first, last = bounds.first()
         days = [day for day in self.seen.stamps() if first and first <= day <= last]
         events = stale.join_scan(self.seen.read(days), ["device_id"])
         rolled_up = daily_rollup(events.where("ts >= since AND day <= last_day"), self.gap)
         whole_days = stale.join_scan(rolled_up, ["device_id"]).where("ds >= first_day")
-        self.days.update(whole_days.select(*rolled_up.columns), None, batch_id)
+        whole_days = snapshot(whole_days.select(*rolled_up.columns), "device-days")
+        self.days.upsert(whole_days, whole_days.select("device_id", "ds"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.days.current()
+        return self.days.read()
 
-    def _stale_days(self) -> Lookup:
+    def _stale_days(self, batch: DataFrame) -> Lookup:
         """Per device, the days to compute again, and ``since`` when their sessions have run."""
-        touched = self.sessions.updated().groupBy("device_id").agg(
-            *exprs("date(min(first_ts)) AS first_day", "max(end_day) AS last_day")
-        )
+        touched = batch.groupBy("device_id").agg(*exprs("min(day) first_day", "max(ts) latest"))
         devices = Lookup.of(touched, "touched")
         first_day = devices.table.agg(F.min("first_day")).first()[0] or date.max
-        sessions = self.sessions.current(self.sessions.partitions_from(first_day), devices)
-        running = sessions.where("end_day >= first_day").groupBy(*touched.columns)
-        return Lookup.of(running.agg(F.min("first_ts").alias("since")), "stale-days")
+        recent = self.sessions.read(self.sessions.partitions_from(first_day))
+        running = devices.join_scan(recent, ["device_id"]).where(
+            "end_day >= first_day AND first_ts <= latest"
+        )
+        bounds = exprs("min(first_ts) AS since", "max(end_day) AS last_day")
+        return Lookup.of(running.groupBy("device_id", "first_day").agg(*bounds), "stale-days")
 
 
 class FunnelCohortJob(StreamJob):
     """Keeps the active devices that completed a funnel, with how often and when they first did.
 
     A late event can move a session's first step or join two sessions, and so also remove a device.
-    The audience is stored as each device's share per day, and follows the sessions that changed.
+    The audience is stored as each device's share per day, and follows the days that changed.
     """
 
     inputs = ("event_log",)
@@ -120,8 +121,8 @@ class FunnelCohortJob(StreamJob):
         self.attributes = as_tuple(attributes)
         super().__init__(spark, output, funnel, self.attributes)
         self.primary_steps = self.table("primary_steps", partition_by="day")
-        self.sessions = self.device_state("sessions", partition_by="end_day")
-        self.audience = self.device_state("audience", partition_by="end_day")
+        self.sessions = self.table("sessions", partition_by="end_day")
+        self.audience = self.table("audience", partition_by="end_day")
 
     def prepare(self, events: DataFrame) -> DataFrame:
         marked = mark_funnel(funnel_events(events, self.attributes), self.funnel)
@@ -134,15 +135,11 @@ class FunnelCohortJob(StreamJob):
         )
         self.primary_steps.append(steps.distinct(), position=batch_id)
         merged, reopened = _extend_sessions(self.sessions, batch, self.funnel.gap, self.folds)
-        try:
-            completed = self._with_completions(merged.persist(), batch)
-            self.sessions.update(completed, reopened, batch_id)
-        finally:
-            merged.unpersist()
-        self._update_audience(batch_id)
+        self.sessions.upsert(self._with_completions(merged, batch), reopened, batch_id)
+        self._update_audience(batch, batch_id)
 
     def result(self) -> DataFrame:
-        devices = self.audience.current().groupBy("device_id").agg(
+        devices = self.audience.read().groupBy("device_id").agg(
             *exprs(
                 "sum(sessions) sessions", "min(qualified_ts) qualified_ts", "bool_or(active) active"
             )
@@ -169,11 +166,15 @@ class FunnelCohortJob(StreamJob):
         )
         joined = sessions.join(found, session, "left")
         earliest = F.least("completed_ts", "found_ts")
-        return joined.withColumn("completed_ts", earliest).drop("found_ts")
-
-    def _update_audience(self, batch_id: int) -> None:
-        group, qualifies = self.audience.group, completes_in_time(self.funnel.limit_seconds)
-        days = self.sessions.updated().withColumn("qualifies", qualifies).groupBy(*group).agg(
+        return snapshot(joined.withColumn("completed_ts", earliest).drop("found_ts"), "completed")
+
+    def _update_audience(self, batch: DataFrame, batch_id: int) -> None:
+        """Sum up the days on which a session within reach of the batch can have ended."""
+        reach = F.to_date(F.min("first_ts") - F.lit(self.funnel.gap))
+        changed = self.sessions.partitions_from(batch.agg(reach).first()[0] or date.max)
+        qualifies = completes_in_time(self.funnel.limit_seconds)
+        sessions = self.sessions.read(changed).withColumn("qualifies", qualifies)
+        days = sessions.groupBy("device_id", "end_day").agg(
             *exprs(
                 "count_if(qualifies) AS sessions",
                 "min(if(qualifies, completed_ts, NULL)) AS qualified_ts",
@@ -181,12 +182,7 @@ class FunnelCohortJob(StreamJob):
             )
         )
         matters = "sessions > 0" if self.funnel.implies_activity else "sessions > 0 OR active"
-        outdated = None
-        if self.audience.exists():
-            changed = self.sessions.last_change()
-            outdated = self.audience.read(self.audience.partitions_of(changed))
-            outdated = outdated.join(changed, group, "left_semi")
-        self.audience.update(days.where(matters), outdated, batch_id)
+        self.audience.replace(days.where(matters), changed, batch_id)
 
 
 class EventVolumeJob(StreamJob):
@@ -236,30 +232,28 @@ def _first_deliveries(seen: StoredTable, batch: DataFrame, batch_id: int) -> Dat
 
 
 def _extend_sessions(
-    sessions: DeviceState, spans: DataFrame, gap: timedelta, folds: Folds
+    sessions: StoredTable, spans: DataFrame, gap: timedelta, folds: Folds
 ) -> tuple[DataFrame, DataFrame | None]:
     """Merge new spans with the stored sessions that they might reach.
 
-    Returns the merged sessions and the stored ones that they take the place of.
+    Returns the merged sessions and the keys of the stored ones that they take the place of.
     """
-    spans, reopened = spans.select("device_id", "first_ts", "last_ts", *folds), None
+    spans, outdated = spans.select("device_id", "first_ts", "last_ts", *folds), None
     if sessions.exists():
-        reopened = _reachable_sessions(sessions, spans, gap)
+        reopened = snapshot(_reachable_sessions(sessions, spans, gap), "reopened-sessions")
         spans = spans.unionByName(reopened.select(*spans.columns))
-    merged = merge_into_sessions(spans, gap, folds)
-    return merged.drop("session_num").withColumn("end_day", F.to_date("last_ts")), reopened
+        outdated = reopened.select("device_id", "end_day", "first_ts")
+    merged = merge_into_sessions(spans, gap, folds).drop("session_num")
+    return snapshot(merged.withColumn("end_day", F.to_date("last_ts")), "sessions"), outdated
 
 
-def _reachable_sessions(sessions: DeviceState, spans: DataFrame, gap: timedelta) -> DataFrame:
-    """For the devices of the spans, all sessions of the days that overlap their reach in time."""
+def _reachable_sessions(sessions: StoredTable, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """For the devices of the spans, the stored sessions that overlap their reach in time."""
     reach = spans.groupBy("device_id").agg(
-        F.to_date(F.min("first_ts") - F.lit(gap)).alias("since"),
-        F.to_date(F.max("last_ts") + F.lit(gap)).alias("until"),
+        (F.min("first_ts") - F.lit(gap)).alias("since"),
+        (F.max("last_ts") + F.lit(gap)).alias("until"),
     )
     touched = Lookup.of(reach, "touched")
-    first_day = touched.table.agg(F.min("since")).first()[0] or date.max
-    return (
-        sessions.current(sessions.partitions_from(first_day), touched)
-        .withColumn("earliest", F.expr("min(first_ts) OVER (PARTITION BY device_id, end_day)"))
-        .where("end_day >= since AND to_date(earliest) <= until")
-    )
+    first_day = touched.table.agg(F.to_date(F.min("since"))).first()[0] or date.max
+    recent = sessions.read(sessions.partitions_from(first_day))
+    return touched.join_scan(recent, ["device_id"]).where("last_ts >= since AND first_ts <= until")

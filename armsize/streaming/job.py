@@ -9,17 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from armsize.settings import InvalidSettings
 from armsize.sources import read_stream
-from armsize.storage import StoredTable
+from armsize.storage import StoredTable, scratch_scope
 from armsize.storage.location import Location
-from armsize.streaming.state import DeviceState
 
 
 class StreamJob(ABC):
     """Folds each batch of arriving files into tables below ``output``.
 
     Rows arrive days late and none may be dropped, so there is no watermark, and Spark's own state
-    store would have to hold all of history. State is kept in tables partitioned by date instead,
-    and a batch changes only the dates, or only the devices, that it touches.
+    store would have to hold all of history. The results are plain tables partitioned by date
+    instead, and a batch rewrites only the dates that it touches.
 
     Spark's checkpoint fixes which files make up each batch, and each table records the last batch
     that it took. A batch that is replayed after a stop thus reaches every table exactly once.
@@ -50,11 +49,6 @@ class StreamJob(ABC):
         self.tables.append(StoredTable(self.spark, f"{self.output}/{name}", partition_by))
         return self.tables[-1]
 
-    def device_state(self, name: str, partition_by: str | None = None) -> DeviceState:
-        state = DeviceState(self.spark, f"{self.output}/{name}", partition_by)
-        self.tables.append(state)
-        return state
-
     def start(self, folder: str, every: str | None = None, **options: object) -> StreamingQuery:
         """Follow ``<folder>/<table>.parquet``, at an interval such as ``"5 minutes"``.
 
@@ -64,7 +58,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self._prepared(folder, options)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._take)
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -80,6 +74,11 @@ class StreamJob(ABC):
             self.apply(self.spark.createDataFrame([], self._prepared(folder, options).schema), -1)
             return self.result()
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch and free its snapshots, which would pile up while the stream runs."""
+        with scratch_scope(self.spark):
+            self.apply(batch, batch_id)
+
     def _check_output(self) -> None:
         """Refuse to go on from tables that other settings made, or whose checkpoint is gone."""
         note = Location(self.spark, f"{self.output}/job.txt")

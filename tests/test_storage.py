@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from armsize.storage import StoredTable, release_scratch, scratch_folder, snapshot
+from armsize.storage import StoredTable, release_scratch, scratch_folder, scratch_scope, snapshot
 from armsize.storage.location import Location
 from tests.compare import assert_rows
 
@@ -46,6 +46,15 @@ def test_a_position_is_applied_once(table, rows):
     assert_rows(table.last_change(), [(4, 1)])
 
 
+def test_upsert_swaps_matching_rows_and_can_empty_a_partition(table, rows):
+    table.append(rows((2, 21)))
+    untouched = table.read([1]).inputFiles()
+    for _ in range(2):
+        table.upsert(rows((2, 22), (4, 40)), rows((2, 20), (3, 30)), position=1)
+    assert_rows(table.read(), [(1, 10), (2, 21), (2, 22), (4, 40)])
+    assert table.read([1]).inputFiles() == untouched
+
+
 def test_many_appends_do_not_pile_up_folders(table, rows):
     for n in range(4):
         table.append(rows((1, n)), most_folders=2)
@@ -80,6 +89,19 @@ def test_snapshots_lie_in_the_shared_folder_and_only_they_are_released(spark):
     assert not written.exists() and (shared / "another-job").exists()
 
 
+def test_a_scope_frees_its_own_snapshots_even_after_a_failure(spark):
+    def written():
+        (file,) = snapshot(spark.range(1).coalesce(1), "numbers").inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = written()
+    with pytest.raises(ConnectionError), scratch_scope(spark):
+        inside = written()
+        raise ConnectionError
+    assert not inside.exists() and before.exists()
+    assert written().parents[1] == before.parents[1]
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -8,15 +8,16 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from armsize import Design, InvalidSettings, streaming
+from armsize import Condition, Design, InvalidSettings, streaming
+from armsize.operators.history import audience_as_of
 from armsize.queries import streams_sql
 from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY
-from armsize.streaming.state import DeviceState
 from tests.compare import assert_matches_sql, assert_rows, recording_writes
 from tests.stops import stopped_before_commit
 from tests.tables import START, WINDOW, arrow_table, day_row, event_rows, jan, messy_tables
 
 SEARCH, PLAY, OTHER = "SearchEvent", "StartVideoEvent", "HeartbeatEvent"
+PERIODS = f"SELECT * EXCLUDE (at_exposure) FROM ({streams_sql.DEVICE_ATTRIBUTE_HISTORY})"
 
 JOBS = [
     (streaming.SessionsJob, [], streams_sql.STREAM_SESSIONS),
@@ -24,6 +25,7 @@ JOBS = [
     (streaming.FunnelCohortJob, [SEARCH_THEN_PLAY], streams_sql.STREAM_FUNNEL_COHORT),
     (streaming.EventVolumeJob, [], streams_sql.STREAM_EVENT_VOLUME),
     (streaming.AttributeCohortJob, [KIDS_MODE], streams_sql.STREAM_ATTRIBUTE_COHORT),
+    (streaming.AttributeHistoryJob, [], PERIODS),
     (streaming.LifetimeThresholdJob, ["tvt_sec", 3600], streams_sql.STREAM_LIFETIME_THRESHOLD),
     (streaming.PanelWithRevenueJob, [], streams_sql.STREAM_PANEL_WITH_REVENUE),
     (streaming.PlanRefreshJob, [WINDOW, "conversion-5min"], streams_sql.STREAM_PLAN_REFRESH),
@@ -132,39 +134,66 @@ def test_lifetime_totals_replay_only_from_the_earliest_day_of_a_batch(spark, del
     assert sorted(job.days.read([jan(2), jan(3)]).inputFiles()) == sorted(early_days)
 
 
+def watch_upserts(table):
+    """From now on, collect the device of every row that is upserted into ``table``."""
+    devices, upsert = [], table.upsert
+
+    def watched(rows, *more):
+        devices.extend(row.device_id for row in rows.collect())
+        upsert(rows, *more)
+
+    table.upsert = watched
+    return devices
+
+
 def test_one_late_row_replays_only_its_own_device(spark, deliver, output):
     job = streaming.LifetimeThresholdJob(spark, output, "tvt_sec", least=3600)
     history = [day_row(device, day, tvt_sec=2000) for device in range(20) for day in (2, 12)]
     job.catch_up(deliver("device_daily", history))
+    replayed = watch_upserts(job.days)
     reached = job.catch_up(deliver("device_daily", [day_row(7, 5, tvt_sec=1600)]))
     assert_rows(reached.where("device_id IN (6, 7)"), [(6, jan(12), 4000), (7, jan(5), 5600)])
-    assert [row.device_id for row in job.days.last_change().collect()] == [7] * 3
-    assert {row.device_id for row in job.devices.last_change().collect()} == {7}
+    assert replayed == [7] * 3 and job.days.last_change().agg({"ds": "min"}).first()[0] == jan(5)
 
 
-def test_one_event_changes_only_its_device_and_the_audience_reads_only_that(spark, deliver, output):
+def test_one_event_changes_only_its_device_and_the_audience_reads_only_its_day(
+    spark, deliver, output
+):
     job = streaming.FunnelCohortJob(spark, output, SEARCH_THEN_PLAY)
-    *events, late = (row for d in range(20) for row in event_rows(d, (0, SEARCH), (9, PLAY)))
+    steps = [(-90_000, SEARCH), (-89_990, PLAY), (9000, SEARCH), (9009, PLAY)]
+    *events, late = (row for device in range(20) for row in event_rows(device, *steps))
     job.catch_up(deliver("event_log", events))
-    earlier_sessions = set(job.sessions.read().inputFiles())
+    earlier_sessions, merged = set(job.sessions.read().inputFiles()), watch_upserts(job.sessions)
     with recording_writes() as written:
-        assert job.catch_up(deliver("event_log", [late])).count() == 20
+        assert job.catch_up(deliver("event_log", [late])).where("sessions = 2").count() == 20
+    assert merged == [19]
     for table in (job.sessions, job.audience):
-        assert {row.device_id for row in table.last_change().collect()} == {19}
+        assert {row.end_day for row in table.last_change().collect()} == {jan(10)}
+        assert table.read().count() == 40 and not {"version", "live"} & set(table.read().columns)
     (audience,) = (rows for path, rows in written.items() if "/audience/" in path)
     assert earlier_sessions.isdisjoint(audience.inputFiles())
 
 
-def test_state_keeps_the_newest_version_of_each_group_when_it_is_compacted(spark, output):
-    def rows(*values):
-        return spark.createDataFrame(values, "device_id long, day int, n int")
-
-    state = DeviceState(spark, output, partition_by="day")
-    state.update(rows((1, 1, 10), (1, 1, 11), (2, 1, 20), (2, 2, 30), (3, 1, 40)), None, 0)
-    state.update(rows((1, 1, 12)), rows((1, 1, 10), (2, 2, 30), (3, 1, 40)), 1)
-    assert_rows(state.current(), [(1, 1, 12), (2, 1, 20)])
-    state.append(state.read().limit(0), most_folders=2)
-    assert_rows(state.read().drop("live", "version"), [(1, 1, 12), (2, 1, 20)])
+def test_late_hours_split_join_and_shift_periods_and_count_once(spark, deliver, output):
+    def after(*days):
+        rows = [{"device_id": 1, "hs": datetime(2024, 1, day), "os": os} for day, os in days]
+        periods = job.catch_up(deliver("activity_hourly", rows)).orderBy("valid_from")
+        spans = ("day(valid_from)", "day(valid_to)", "attribute_value", "observed_hours")
+        return list(map(tuple, periods.selectExpr(*spans).collect()))
+
+    job = streaming.AttributeHistoryJob(spark, output)
+    after((1, ""), (2, "a"), (9, "a"), (11, "a"), (16, "a"), (17, None), (20, "b"))
+    ended_early = job.periods.read([jan(1)]).inputFiles()
+    split = [(1, 2, "", 1), (2, 10, "a", 2), (10, 11, "b", 1), (11, 18, "a", 2), (18, None, "b", 2)]
+    assert after((10, "b"), (18, "b"), (9, "a"), (16, "a")) == split
+    assert after((11, "b"), (16, "b"), (18, "b")) == [*split[:2], (10, None, "b", 5)]
+    assert job.periods.read([jan(1)]).inputFiles() == ended_early
+
+    on_a = [Condition("os", "=", "a"), Condition("city", "IS", None)]
+    sizes = [audience_as_of(job.result(), on_a, jan(day)).count() for day in (2, 10, 11)]
+    assert sizes == [0, 1, 0]
+    with pytest.raises(InvalidSettings, match="tvt_sec"):
+        audience_as_of(job.result(), Condition("tvt_sec", ">", 1), jan(2))
 
 
 def test_report_follows_the_clock_and_refuses_other_metrics_or_designs(spark, deliver, output):

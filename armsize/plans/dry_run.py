@@ -3,34 +3,23 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from contextlib import redirect_stdout
-from datetime import date, timedelta
 from itertools import batched
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from armsize.plans.experiment import plan_experiment, sample_factor
+from armsize.functions.calendar import week_start
+from armsize.operators.metrics import METRICS, NAME_DASHES, name_key
+from armsize.plans.experiment import plan_experiment
 from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import REQUESTS_PER_PASS, Request, valid_requests
+from armsize.settings import PERIOD_DAYS
 from armsize.sources import Sources
 from armsize.storage import planning_only, scratch_folder
 
-_SCHEMA = (
-    "request_id bigint, stage_number int, stage string, source string, first_day date,"
-    " last_day date, description string"
-)
-
-
-class Stage(NamedTuple):
-    """A step of a run, with the source that it reads and the days whose rows count."""
-
-    name: str
-    source: str | None
-    first_day: date | None
-    last_day: date | None
-    description: str
+_PLANS = "request_id bigint, plan string"
 
 
 def whole_plan(build: Callable[[], DataFrame], mode: str = "formatted") -> str:
@@ -41,61 +30,99 @@ def whole_plan(build: Callable[[], DataFrame], mode: str = "formatted") -> str:
 
 
 def request_stages(sources: Sources, requests_per_pass: int = REQUESTS_PER_PASS) -> DataFrame:
-    """The stages of every valid saved request. The last one's description has the whole plan.
+    """The stages of every valid saved request, with the source and the days that each would read.
 
-    Plans are long, so only one group of requests is held in memory. Its stages go to the shared
-    folder before the next group is planned.
+    A description shows the stage's work and settings. The last one also has the whole plan.
     """
-    spark, rows, folder = sources.spark, [], None
-    for group in batched(valid_requests(check_requests(sources)), requests_per_pass):
-        if rows:
-            folder = folder or scratch_folder(spark, "request-stages")
-            spark.createDataFrame(rows, _SCHEMA).coalesce(1).write.parquet(folder, "append")
-        rows = [
-            (request.request_id, number, *stage)
-            for request in group
-            for number, stage in enumerate(_stages(sources, request), start=1)
-        ]
-    latest = spark.createDataFrame(rows, _SCHEMA)
-    if folder is None:
-        return latest
-    earlier = spark.read.schema(_SCHEMA).parquet(folder)
-    return earlier.unionByName(latest).orderBy("request_id", "stage_number")
-
-
-def _stages(sources: Sources, request: Request) -> Iterator[Stage]:
-    window, audience, metric = request.window, request.audience, request.metric
-
-    def reading(name: str, source: str, work: str) -> Stage:
-        return Stage(
-            name, source, window.start, window.end - timedelta(1), f"From {source}, {work}"
-        )
-
-    def computing(name: str, work: str) -> Stage:
-        return Stage(name, None, None, None, work)
-
-    meeting = f"meeting {list(audience.attributes)}" if audience.attributes else "of any kind"
-    if audience.funnel:
-        work = f"form sessions of events {meeting}, and keep devices completing {audience.funnel}."
-        yield reading("funnel", "event_log", work)
-    elif not audience.is_everyone:
-        yield reading("attribute", "activity_hourly", f"keep devices with a row {meeting}.")
-    if audience.thresholds:
-        work = f"keep those whose highest running total meets {list(audience.thresholds)}."
-        stage = reading("threshold", "device_daily", work)
-        yield stage._replace(first_day=None, last_day=window.today)
-    yield reading(
-        "panel", "device_daily", "sum the audience's measures per device, day and platform."
+    checked = check_requests(sources)
+    valid = checked.join(_whole_plans(sources, checked, requests_per_pass), "request_id")
+    stages = F.array_compact(F.array(*_stages(sources.event_sample_factor)))
+    return (
+        valid.select("request_id", F.posexplode(stages))
+        .selectExpr("request_id", "pos + 1 AS stage_number", "col.*")
+        .orderBy("request_id", "stage_number")
+    )
+
+
+def _stages(event_sample_factor: float) -> list[Column]:
+    """Every stage in its order, as null where a request does not need it."""
+    funnel = F.expr("coalesce(array_size(primary_events) > 0, false)")
+    threshold = F.col("threshold_filter").isNotNull()
+    recently_active = ~funnel & (F.col("attribute_filter").isNotNull() | threshold)
+    steps = ("pre_events", "pre_filter", "primary_events", "primary_filter", "within_seconds")
+    history = (F.lit(None).cast("date"), F.to_date("as_of"))
+    exposure = F.date_sub(week_start("as_of"), PERIOD_DAYS).alias("exposure")
+    factor = F.when(funnel, float(event_sample_factor)).otherwise(1.0).alias("each_device_counts")
+    design = ("effect", "treatments", "allocation", "power", "alpha")
+
+    attribute = _stage(
+        "attribute", "activity_hourly", "keep devices with a matching row", "attribute_filter"
+    )
+    sessions = _stage(
+        "funnel", "event_log", "keep devices that complete the steps", "attribute_filter", *steps
     )
-    if metric.needs_revenue:
-        yield reading("revenue", "revenue_daily", "attach the advertising of each active day.")
-    yield computing("metric", f"Evaluate {metric} on each row of the panel.")
-    yield computing("units", f"Take the {metric.collect} before and from {window.exposure}.")
-    factor = sample_factor(sources, audience)
-    yield computing(
-        "cuped", f"Adjust results per segment, counting each device {factor:g} time(s)."
+    lifetime = _stage(
+        "threshold", "device_daily", "test highest running totals", "threshold_filter", days=history
     )
-    plan = whole_plan(
-        lambda: plan_experiment(sources, window, metric, audience, request.design), "simple"
+    revenue = _stage("revenue", "revenue_daily", "attach the advertising of each active day")
+    sizing = _stage("sizing", None, "Solve the t-test", *design)
+    with_plan = F.concat_ws("\nThe whole query:\n", sizing["description"], "plan")
+    return [
+        F.when(recently_active, attribute),
+        F.when(funnel, sessions),
+        F.when(threshold, lifetime),
+        _stage("panel", "device_daily", "sum the audience's measures per device, day and platform"),
+        F.when(_of_metric("needs_revenue"), revenue),
+        _stage("metric", None, "Evaluate each row of the panel", "metric", _of_metric("value")),
+        _stage("units", None, "Collect before and after exposure", _of_metric("collect"), exposure),
+        _stage("cuped", None, "Adjust the results per segment", factor),
+        sizing.withField("description", with_plan),
+    ]
+
+
+def _stage(
+    name: str,
+    source: str | None,
+    work: str,
+    *settings: str | Column,
+    days: tuple[Column, Column] | None = None,
+) -> Column:
+    """A stage with a source reads the lookback, unless it is given other first and last days."""
+    lookback = [F.date_sub(week_start("as_of"), back) for back in (2 * PERIOD_DAYS, 1)]
+    first, last = (days or lookback) if source else [F.lit(None).cast("date")] * 2
+    shown = [F.to_json(F.struct(*settings), {"ignoreNullFields": "false"})] if settings else []
+    sentence = f"From {source}, {work}." if source else f"{work}."
+    return F.struct(
+        F.lit(name).alias("stage"),
+        F.lit(source).cast("string").alias("source"),
+        first.alias("first_day"),
+        last.alias("last_day"),
+        F.concat_ws(" ", F.lit(sentence), *shown).alias("description"),
     )
-    yield computing("sizing", f"Solve the t-test for {request.design}. The whole query:\n{plan}")
+
+
+def _of_metric(setting: str) -> Column:
+    """A part of the definition of each request's metric."""
+    pairs = ((name_key(name), getattr(metric, setting)) for name, metric in METRICS.items())
+    known = F.create_map(*[F.lit(value) for pair in pairs for value in pair])
+    return F.try_element_at(known, F.regexp_replace("metric", NAME_DASHES, "_")).alias(setting)
+
+
+def _whole_plans(sources: Sources, checked: DataFrame, requests_per_pass: int) -> DataFrame:
+    """Each valid request's ``plan``, the one thing that Spark can only make outside its tasks.
+
+    Plans are long, so a group of them goes to the shared folder before the next is made.
+    """
+
+    def plan(request: Request) -> str:
+        settings = (request.window, request.metric, request.audience, request.design)
+        return whole_plan(lambda: plan_experiment(sources, *settings), "simple")
+
+    spark, plans, folder = sources.spark, [], None
+    for group in batched(valid_requests(checked), requests_per_pass):
+        if plans:
+            folder = folder or scratch_folder(spark, "request-plans")
+            spark.createDataFrame(plans, _PLANS).coalesce(1).write.parquet(folder, "append")
+        plans = [(request.request_id, plan(request)) for request in group]
+    latest = spark.createDataFrame(plans, _PLANS)
+    return latest.union(spark.read.schema(_PLANS).parquet(folder)) if folder else latest

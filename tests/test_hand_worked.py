@@ -320,4 +320,4 @@ def test_dry_run_holds_one_group_of_requests_at_a_time(spark, tmp_path):
     stages = list(enumerate(("panel", "metric", "units", "cuped", "sizing"), 1))
     assert [row[:3] for row in rows] == [(key, *stage) for key in range(5) for stage in stages]
     assert all("FileScan" in row.description for row in rows if row.stage == "sizing")
-    assert max(len(call.args[0]) for call in create.call_args_list) == 2 * len(stages)
+    assert max(len(call.args[0]) for call in create.call_args_list) == 2

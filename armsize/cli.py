@@ -5,13 +5,17 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armsize import queries, streaming
 from armsize.operators.choices import filter_choices, step_choices
+from armsize.operators.history import audience_as_of
 from armsize.operators.metrics import METRICS
+from armsize.operators.readout import read_out
+from armsize.plans.assignments import assign_saved_requests
 from armsize.plans.backfill import backfill_reports, mondays
 from armsize.plans.dry_run import request_stages, whole_plan
 from armsize.plans.experiment import (
@@ -110,6 +114,7 @@ def build_parser() -> Parser:
     command("index-arrivals", _index_arrivals, _output, _run_time)
     command("superseded", _superseded, _output)
     command("saved-requests", _saved_requests, _output)
+    command("assign-arms", _assign_arms, _output)
     command("clean-events", _clean_events, _output)
 
     backfill = command("backfill", _backfill, _output, _run_time, _metrics, _design_options)
@@ -123,6 +128,16 @@ def build_parser() -> Parser:
     sample = command("sample-events", _sample_events, _output)
     sample.add_argument("--one-in", type=int, nargs="+", required=True, help="sampling rates")
 
+    past = command("past-audience", _past_audience, _run_time, _attributes)
+    past.add_argument("--history", required=True, help="output of the attribute-history stream")
+    readout = command("readout", _readout)
+    readout.add_argument(
+        "--assignments", required=True, help="Parquet table of device_id, arm and exposure_ds"
+    )
+    readout.add_argument("--days", **day, nargs=2, required=True, help="first and last of the test")
+    readout.add_argument("--treatments", type=int, default=1, help=_DESIGN_OPTIONS["treatments"])
+    readout.add_argument("--alpha", type=float, default=0.05, help=_DESIGN_OPTIONS["alpha"])
+
     stream = command("stream", _stream, _output, *report[1:], _design_options)
     stream.add_argument("kind", choices=_STREAM_JOBS, metavar="KIND", help="one of those below")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
@@ -209,6 +224,24 @@ def _saved_requests(sources: Sources, args: Arguments) -> DataFrame:
     return run_saved_requests(sources, args.output)
 
 
+def _assign_arms(sources: Sources, args: Arguments) -> DataFrame:
+    """Store the test arm of every eligible device of each saved request."""
+    return assign_saved_requests(sources, args.output)
+
+
+def _past_audience(sources: Sources, args: Arguments) -> DataFrame:
+    """List the devices that met the attribute filters just before --as-of."""
+    periods = streaming.AttributeHistoryJob(sources.spark, args.history).result()
+    return audience_as_of(periods, _conditions(sources, args, args.attribute), args.as_of)
+
+
+def _readout(sources: Sources, args: Arguments) -> DataFrame:
+    """Compare each treatment of a finished test with control, on viewing hours."""
+    assignments = sources.spark.read.parquet(args.assignments)
+    result = read_out(sources.daily, assignments, *args.days, args.treatments, args.alpha)
+    return result.orderBy("platform", "arm")
+
+
 def _clean_events(sources: Sources, args: Arguments) -> DataFrame:
     """Store events by arrival date, without copies, and quarantine the unusable ones."""
     return clean_event_log(sources.events, args.output)
@@ -277,6 +310,7 @@ _STREAM_JOBS = {
     "funnel-cohort": (streaming.FunnelCohortJob, _required_funnel),
     "event-volume": (streaming.EventVolumeJob, lambda *_: []),
     "attribute-cohort": (streaming.AttributeCohortJob, lambda audience, _: [audience.attributes]),
+    "attribute-history": (streaming.AttributeHistoryJob, lambda *_: []),
     "lifetime-threshold": (streaming.LifetimeThresholdJob, _lower_limit),
     "panel-with-revenue": (streaming.PanelWithRevenueJob, lambda *_: []),
     "plan-refresh": (streaming.PlanRefreshJob, _report_settings),
@@ -294,16 +328,18 @@ def _design(args: Arguments) -> Design:
     return Design(**{name: getattr(args, name) for name in _DESIGN_OPTIONS})
 
 
-def _audience(sources: Sources, args: Arguments) -> Audience:
+def _conditions(sources: Sources, args: Arguments, filters: list[list[str]]) -> list[Condition]:
     def condition(field: str, op: str | None = None, *operands: str) -> Condition:
         if len(operands) == 1 and operands[0].startswith(_SQL_PREFIX):
             sql = operands[0].removeprefix(_SQL_PREFIX)
             return Condition(field, op, sources.expression(sql, args.as_of))
         return Condition(field, op, operands)
 
-    def conditions(filters: list[list[str]]) -> list[Condition]:
-        return [condition(*words) for words in filters]
+    return [condition(*words) for words in filters]
 
+
+def _audience(sources: Sources, args: Arguments) -> Audience:
+    conditions = partial(_conditions, sources, args)
     funnel = None
     if args.primary or args.primary_where or args.earlier:
         funnel = Funnel(

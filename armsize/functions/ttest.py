@@ -54,6 +54,23 @@ def two_sided_p_value(t: Column, freedom: Column) -> Column:
     return _batched(lambda t, freedom: 2 * _tail(np.abs(t), freedom, np.zeros_like(t)), t, freedom)
 
 
+def critical_value(level: Column, freedom: Column) -> Column:
+    """The statistic that is exceeded with the chance ``level`` when there is no difference."""
+    return _batched(_critical_value, level, freedom)
+
+
+def chi_square_p_value(statistic: Column, freedom: int) -> Column:
+    """The upper tail of the chi-square distribution, a finite sum for whole ``freedom``."""
+
+    def tail(statistic: np.ndarray) -> np.ndarray:
+        half = np.maximum(statistic / 2, sys.float_info.min)
+        powers = np.arange(freedom / 2 - 1, -0.25, -1)
+        terms = sum(np.exp(k * np.log(half) - half - math.lgamma(k + 1)) for k in powers)
+        return np.minimum(terms + freedom % 2 * np.vectorize(math.erfc)(np.sqrt(half)), 1)
+
+    return _batched(tail, statistic)
+
+
 def _batched(solve: Callable[..., np.ndarray], *columns: Column) -> Column:
     def on_batch(inputs: pd.DataFrame) -> pd.Series:
         values = inputs.to_numpy(dtype=float)

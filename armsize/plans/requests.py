@@ -93,22 +93,30 @@ def run_saved_requests(
     takes only the requests that are unfinished, new or edited, and drops the reports of those that
     were deleted or made invalid.
     """
-    spark = sources.spark
-    checked = snapshot(check_requests(sources), "checked-requests")
-    rejected = checked.where("problem IS NOT NULL")
-    StoredTable(spark, f"{output}/rejected").replace(rejected)
-
-    reports = StoredTable(spark, f"{output}/reports", partition_by="request_id")
+    reports = StoredTable(sources.spark, f"{output}/reports", partition_by="request_id")
+    checked = set_invalid_aside(sources, output)
     finished = reports.stamps()
     pending = (r for r in valid_requests(checked) if finished.get(str(r.request_id)) != r.stamp)
     for group in batched(pending, requests_per_pass):
         reports.replace(request_reports(sources, group), {r.request_id: r.stamp for r in group})
+    return without_retired(reports, checked, _REPORT_SCHEMA)
 
-    valid = set(reports.partitions_of(checked.where("problem IS NULL")))
-    retired = [key for key, stamp in finished.items() if stamp and key not in valid]
-    if retired or not reports.exists():
-        reports.replace(spark.createDataFrame([], _REPORT_SCHEMA), retired)
-    return reports.read()
+
+def set_invalid_aside(sources: Sources, output: str) -> DataFrame:
+    """Check the saved requests, and store those with a problem at ``<output>/rejected``."""
+    checked = snapshot(check_requests(sources), "checked-requests")
+    StoredTable(sources.spark, f"{output}/rejected").replace(checked.where("problem IS NOT NULL"))
+    return checked
+
+
+def without_retired(table: StoredTable, checked: DataFrame, schema: str) -> DataFrame:
+    """Empty the partitions of requests that are gone or invalid, and return the rest."""
+    held = [(int(key),) for key, stamp in table.stamps().items() if stamp]
+    stored = table.spark.createDataFrame(held, "request_id bigint")
+    gone = stored.join(checked.where("problem IS NULL"), "request_id", "left_anti")
+    if (retired := table.partitions_of(gone)) or not table.exists():
+        table.replace(table.spark.createDataFrame([], schema), retired)
+    return table.read()
 
 
 def saved_audiences(sources: Sources, requests_per_pass: int = REQUESTS_PER_PASS) -> DataFrame:

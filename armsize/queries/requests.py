@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from armsize.functions.calendar import week_start
 from armsize.operators.membership import overlap
+from armsize.plans.assignments import assign_saved_requests
 from armsize.plans.dry_run import request_stages
 from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import run_saved_requests, saved_audiences
@@ -40,3 +41,9 @@ def plan_saved_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Run every saved request and store its report, setting the invalid ones aside."""
     output = scratch_folder(spark, "saved-requests")
     return run_saved_requests(Sources.from_folder(spark, folder), output)
+
+
+def request_arm_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the test arm of every eligible device of every valid saved request."""
+    output = scratch_folder(spark, "assignments")
+    return assign_saved_requests(Sources.from_folder(spark, folder), output)

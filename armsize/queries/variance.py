@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from armsize.functions.calendar import in_lookback
@@ -10,6 +12,7 @@ from armsize.operators.calibration import false_positive_rates
 from armsize.operators.forecast import forecast_returns
 from armsize.operators.linkage import design_effects, linked_groups
 from armsize.operators.panel import daily_panel
+from armsize.operators.readout import read_out, stand_in_assignments
 from armsize.operators.sampling import sampled_statistics
 from armsize.operators.sizing import size_experiments, with_design
 from armsize.operators.strata import behaviour_strata, stratified_spread
@@ -105,3 +108,10 @@ def linked_group_design_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
     return Sources.from_folder(spark, folder).daily
+
+
+def experiment_readout(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare two pretend treatments with control on viewing hours, over the last two weeks."""
+    daily = Sources.from_folder(spark, folder).lookback("device_daily", WINDOW)
+    days = (WINDOW.exposure, WINDOW.end - timedelta(days=1))
+    return read_out(daily, stand_in_assignments(daily, *days, treatments=2), *days, treatments=2)

@@ -8,7 +8,10 @@ their order:
    later token is a field, however long the line is.
 3. Each leaf's most frequent line founds a template. Lines that agree with it in enough fields join
    it, and the fields in which they differ become wildcards. The other lines found the next one,
-   and so on until every line has a template. A leaf may hold any number of them.
+   and so on until every line has a template. A leaf may hold any number of them, and of unrelated
+   lines; see :mod:`armsize.llm.line_index`.
+4. In a short line, one field can be enough to agree, and that also happens by chance. Such a
+   template must show as many different lines as it takes documents to recur, or they stay apart.
 
 Only hashes of lines are shuffled, and every step is reduced before its shuffle or is a join that
 adaptive execution can split, so a line may be in any number of documents. Texts are joined twice:
@@ -22,8 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from armsize.functions.frames import exprs, union_all
+from armsize.functions.frames import exprs
 from armsize.llm.documents import document_key, keyed_rows, with_text
+from armsize.llm.line_index import joined_forms
 from armsize.operators.joins import splittable_join
 from armsize.storage import snapshot
 
@@ -31,12 +35,6 @@ WILDCARD = "<*>"
 _VALUE_TOKEN = r"(?<!\S)\S*?(?:[0-9@]|://)\S*"
 # A line without any of these has no value and no white space but spaces, and needs no other regex.
 _NOT_PLAIN = r"[\t-\r0-:@]"
-# One agreeing field, such as an article, happens by chance in prose.
-_LEAST_AGREEING = 2
-# A pass tries this many of a leaf's lines as founders, and fewer once they have this many fields
-# together. That bounds a row's size; it changes the number of passes, but never the result.
-_LINES_PER_PASS = 512
-_FIELDS_PER_PASS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -151,7 +149,7 @@ def _match(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     leaves = snapshot(leaves.where(F.col("n") >= tree.min_documents).drop("n"), "leaves")
     lines = splittable_join(lines, leaves, ["leaf"])
     forms = _forms(docs, lines.where("mixed"), tree)
-    joined = _joined_forms(forms, tree)
+    joined = snapshot(_believable(joined_forms(forms), tree), "joined-forms")
 
     def with_template(rows: DataFrame) -> DataFrame:
         rows = splittable_join(rows, joined, ["form"], "left")
@@ -169,7 +167,8 @@ def _forms(docs: DataFrame, lines: DataFrame, tree: TemplateTree) -> DataFrame:
     forms = _with_tokens(_example_lines(docs, counted)).selectExpr(
         "f.leaf", "f.form", "f.count", f"transform({later}, token -> hash(token)) AS fields"
     )
-    return snapshot(forms.distinct(), "forms")
+    needed = F.expr(f"int(ceil({tree.similarity} * size(fields)))")
+    return snapshot(forms.distinct().withColumn("needed", needed), "forms")
 
 
 def _example_lines(docs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -185,60 +184,11 @@ def _example_lines(docs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _joined_forms(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``form`` that joins the ``template`` of another.
-
-    A pass settles at least the most frequent open form of every leaf, so the passes come to an end.
-    """
-    agrees = _agree("fields", "f.fields", tree)
-    first = f"aggregate(founders, bigint(NULL), (t, f) -> coalesce(t, if({agrees}, f.form, NULL)))"
-    joined = [forms.selectExpr("form", "form AS template").limit(0)]
-    while not forms.isEmpty():
-        forms = snapshot(_without_loners(forms, tree), "open-forms")
-        compared = splittable_join(forms, _founders(forms, tree), ["leaf"])
-        compared = snapshot(compared.selectExpr(*forms.columns, f"{first} AS template"), "compared")
-        joined.append(compared.where("template <> form").select("form", "template"))
-        forms = compared.where("template IS NULL").drop("template")
-    return union_all(joined)
-
-
-def _without_loners(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Set aside the forms that share too few fields with the rest of their leaf to match any."""
-    unshared = (
-        forms.select("leaf", "form", F.posexplode("fields").alias("position", "value"))
-        .groupBy("leaf", "position", "value")
-        .agg(*exprs("count(*) AS n_forms", "min(form) AS form"))
-        .where("n_forms = 1")
-        .groupBy("form")
-        .agg(F.expr("count(*) AS n_unshared"))
-    )
-    may_match = f"size(fields) - coalesce(n_unshared, 0) >= {_needed('fields', tree)}"
-    return forms.join(unshared, "form", "left").where(may_match).drop("n_unshared")
-
-
-def _founders(forms: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each leaf's next ``founders``: its most frequent forms that join no founder before them."""
-    leading = (
-        forms.withColumn(
-            "place", F.expr("row_number() OVER (PARTITION BY leaf ORDER BY count DESC, form DESC)")
-        )
-        .where(f"place <= {_LINES_PER_PASS} AND (place - 1L) * size(fields) < {_FIELDS_PER_PASS}")
-        .groupBy("leaf")
-        .agg(F.expr("sort_array(collect_list(struct(place, form, fields))) AS tried"))
-    )
-    joins = f"exists(found, f -> {_agree('one.fields', 'f.fields', tree)})"
-    step = f"(found, one) -> if({joins}, found, concat(found, array(one)))"
-    return leading.selectExpr("leaf", f"aggregate(tried, slice(tried, 1, 0), {step}) AS founders")
-
-
-def _needed(fields: str, tree: TemplateTree) -> str:
-    """SQL for the number of fields in which a line must agree with a founder."""
-    return f"greatest(ceil({tree.similarity} * size({fields})), {_LEAST_AGREEING})"
-
-
-def _agree(ours: str, theirs: str, tree: TemplateTree) -> str:
-    """SQL for whether two arrays of fields are equal in enough positions."""
-    return f"size(filter({ours}, (field, i) -> field = {theirs}[i])) >= {_needed(ours, tree)}"
+def _believable(joined: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Undo the templates that rest on one agreeing field and have too few different lines."""
+    members = joined.where("needed = 1").groupBy("template").count()
+    chance = members.where(F.col("count") + 1 < tree.min_documents).select("template")
+    return splittable_join(joined, chance, ["template"], "left_anti").drop("needed")
 
 
 def _variable_fields(matched: DataFrame) -> DataFrame:

@@ -1,10 +1,22 @@
-"""Classes of linked rows, found by comparing every two rows."""
+"""Plain versions of what the operators compute, for small inputs."""
 
 import hashlib
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import xxhash
+
+
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of strings, ``np.int32`` values and longs. It skips nulls."""
+    state = 42
+    for value in values:
+        if isinstance(value, str):
+            state = xxhash.xxh64_intdigest(value.encode(), state)
+        elif value is not None:
+            state = xxhash.xxh64_intdigest(np.asarray(value).tobytes(), state)
+    return state - (state >> 63 << 64)
 
 
 def links_and_classes(ids, linked):

@@ -2,17 +2,18 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from armsize.llm import line_templates, queries
+from armsize.llm import line_index, queries
 from armsize.llm.line_templates import (
     drop_recurring_lines,
     recurring_templates,
     without_boilerplate,
 )
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_rows, physical_plan, recording_writes
+from tests.llm.brute_force import spark_hash
 from tests.llm.corpus import documents, prose
 
 PASSAGE = prose(5000, 0)
@@ -81,9 +82,9 @@ def test_a_leaf_holds_ten_templates_beside_repeated_unrelated_lines(spark):
     assert_rows(recurring_templates(docs), [(form, 4, 4) for form in forms])
 
 
-@pytest.mark.parametrize("lines_per_pass", [12, 512])
-def test_passes_of_any_size_equal_founding_one_by_one(spark, monkeypatch, lines_per_pass):
-    monkeypatch.setattr(line_templates, "_LINES_PER_PASS", lines_per_pass, raising=False)
+@pytest.mark.parametrize("few", [12, 512], ids=["by index", "directly"])
+def test_search_of_either_kind_equals_founding_one_by_one(spark, monkeypatch, few):
+    monkeypatch.setattr(line_index, "_FEW", few)
     chance = random.Random(0)
     lines = [("Sent", "to", *map(word, chance.choices(range(9), k=4))) for _ in range(150)]
     lines += lines[:20]
@@ -109,6 +110,72 @@ def test_long_lines_join_when_half_of_their_tokens_agree(spark, variable, recurs
     assert_rows(recurring_templates(docs), [(" ".join(form), 3, 3)] if recurs else [])
 
 
+def plain_line_dedup(rows):
+    """The new text of each ``(doc_id, text)``, from one line at a time."""
+
+    def form(line):
+        tokens = re.findall(r"\S+", line, re.ASCII)
+        masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
+        return tuple(masked if any(map(str.isalpha, "".join(masked))) else tokens)
+
+    def agree(a, b):
+        return 2 * sum(map(str.__eq__, a[2:], b[2:])) >= len(a[2:])
+
+    lines = {doc_id: [(line, form(line)) for line in text.split("\n")] for doc_id, text in rows}
+    counts = Counter(form for own in lines.values() for _, form in own)
+    founders, templates, holders = defaultdict(list), {}, defaultdict(set)
+    for one in sorted(counts, key=lambda one: (counts[one], spark_hash(*one)), reverse=True):
+        leaf = founders[len(one), one[:2]]
+        templates[one] = next((founder for founder in leaf if agree(one, founder)), one)
+        leaf += [one] if templates[one] == one else []
+    sizes = Counter(templates.values())
+    templates = {one: one if len(one) == 4 and sizes[t] < 3 else t for one, t in templates.items()}
+    for doc_id, own in lines.items():
+        for _, one in own:
+            holders[templates[one]].add(doc_id)
+    for doc_id, own in lines.items():
+        others = [(line, one and holders[templates[one]]) for line, one in own]
+        yield doc_id, "\n".join(line for line, ids in others if len(ids) < 3 or doc_id == min(ids))
+
+
+def test_large_templates_with_common_keys_equal_the_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(line_index, "_DELEGATES", 1)
+    chance, lines = random.Random(0), []
+    for _ in range(900):
+        fields = [word(chance.randrange(1000, 1040)) for _ in range(10)]
+        kind = chance.choice([1, 1, 1, 2, 2, 3, chance.randrange(4, 99)])
+        fields[:3], fields[5], fields[9] = ["as", "of", "now"], word(kind), word(100 + kind)
+        lines.append(" ".join(["Sent", "to", *fields]))
+    rows = list(enumerate(lines + chance.choices(lines, k=60)))
+    result = drop_recurring_lines(documents(spark, rows))
+    assert_rows(result.select("doc_id", "text"), plain_line_dedup(rows))
+
+
+def test_a_word_in_a_short_line_is_a_field_once_three_lines_differ_in_it(spark):
+    lines = [f"Written by {word(i)} today" for i in range(50)]
+    lines += ["Thank you very much"] * 3 + ["Thank you so much"]
+    expected = [("Written by <*> today", 50, 50), ("Thank you very much", 3, 3)]
+    assert_rows(recurring_templates(documents(spark, list(enumerate(lines)))), expected)
+
+
+@pytest.mark.parametrize("unrelated", [1000, 100_000])
+def test_unrelated_lines_of_a_leaf_add_no_pass_and_hide_no_template(spark, unrelated):
+    chance, planted = np.random.default_rng(0), []
+    for constant in chance.integers(101, size=(10, 10)):
+        variable = chance.permutation(10) < 5
+        planted += [np.where(variable, own, constant) for own in chance.permutation(101)[:4]]
+    # Ten values of a polynomial of degree four look random, but two never agree in five.
+    numbers = chance.choice(101**5, unrelated, replace=False)[:, None] // 101 ** np.arange(5) % 101
+    lines = numbers @ np.arange(10) ** np.arange(5)[:, None] % 101
+    lines = [*planted, *lines[((lines[:, None] == planted).sum(axis=2) < 5).all(axis=1)]]
+    words = np.array([word(i) for i in range(101)])
+    docs = documents(spark, [(i, " ".join(["In the", *words[at]])) for i, at in enumerate(lines)])
+    with recording_writes() as written:
+        dropped = drop_recurring_lines(docs.select("doc_id", "text")).where("n_dropped > 0")
+    assert_rows(dropped.select("doc_id"), [(i,) for i in range(40) if i % 4])
+    assert sum("first-matches" in path for path in written) == 1
+
+
 def test_a_text_of_many_lines_is_split_only_once(spark):
     own = "\n".join(prose(60_000, 1).split())
     rows = [(1, "Share this"), (2, "Share this"), (3, f"Share this\n{own}")]
@@ -131,4 +198,6 @@ def test_query_leaves_no_line_in_three_documents_and_unique_lines_alone(spark, u
     assert max(before.values()) > 20 and max(after.values()) == 2
     unique = [line for line, count in before.items() if count == 1]
     assert sum(line in after for line in unique) > 0.99 * len(unique)
+    docs = queries.table(spark, usual, "documents").select("doc_id", "text")
+    assert_rows(result.select(*docs.columns), plain_line_dedup(docs.collect()))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(result))

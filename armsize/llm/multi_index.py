@@ -5,13 +5,14 @@ The two halves of each unit vector are quantised separately, and a pair of centr
 heap, until they hold enough entries. Those entries are then reranked by their exact cosine.
 
 Entries are laid out in cell order and cut into even shards, so a crowded cell spans several. A
-query goes only to the shards with cells that it chose, and a task sees one shard and one block of
-queries.
+query goes only to the shards with cells that it chose. Each shard's queries are cut into blocks of
+their own, and a task gets one block with just the entries of the cells that it asked for.
 
 Rows have a ``vec_id`` and an ``embedding``; other columns are ignored. A row takes no part if its
-id is null, or its vector is null, zero, not of the index's length (the commonest), or has a null or
-non-finite component. Repeated rows are separate candidates, queries that share an id are answered
-once, for the least of their vectors, and ties go to the smaller id. An empty index finds nothing.
+id is null, or its vector is null, zero, or has a null or non-finite component. Only vectors of one
+length have a cosine, so each length has an index of its own. Repeated rows are separate candidates,
+queries that share an id are answered once, for the least of their vectors, and ties go to the
+smaller id. An empty index finds nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from armsize.functions.frames import union_all
 from armsize.llm.arrays import groups_of, offsets_of, ranges
 from armsize.llm.documents import bounded_sample
 from armsize.llm.vectors import as_matrix, has_direction, lengths, unit_rows
@@ -102,19 +104,18 @@ class MultiIndex:
     def build(
         cls,
         embeddings: DataFrame,
+        dimensions: int,
         centroids: int | None = None,
         sample_rows: int = 16384,
         shard_rows: int = 8192,
     ) -> MultiIndex:
-        """Fit ``centroids`` per half on at most ``sample_rows`` rows, and index all rows.
+        """Index all vectors of one length, with ``centroids`` per half fitted on ``sample_rows``.
 
         By default there are enough for about 16 entries per cell, but at most 512. Tasks are sent
         the centroids and one count per cell.
         """
-        rows = _usable(embeddings)
-        by_length = rows.groupBy(F.size("vector").alias("length")).count()
-        dimensions, total = by_length.orderBy(F.desc("count"), "length").first() or (2, 0)
-        rows = rows.where(F.size("vector") == dimensions)
+        rows = _usable(embeddings).where(F.size("vector") == dimensions)
+        total = rows.count()
         sample = bounded_sample(rows, sample_rows, ["vec_id", "vector"]).toArrow()["vector"]
         units = unit_rows(as_matrix(sample)) if len(sample) else np.zeros((1, dimensions))
         fitting = min(math.isqrt(total // _ENTRIES_PER_CELL) + 2, _MOST_CENTROIDS)
@@ -141,25 +142,33 @@ class MultiIndex:
     def __len__(self) -> int:
         return int(self.cell_sizes.sum())
 
+    def route(self, queries: DataFrame, candidates: int) -> tuple[DataFrame, DataFrame]:
+        """The entries and the queries, each once per ``shard`` and ``block`` that needs it."""
+        asking = _one_per_id(queries).where(F.size("vector") == self.dimensions)
+        asking = snapshot(asking, "queries")
+        tasks = max(math.ceil(asking.count() / (4 * _QUERIES_PER_BATCH)), 1)
+        router = _Router(self.codebooks, self.cell_sizes, self.shard_rows, candidates)
+        routes = asking.repartition(tasks, "vec_id").mapInArrow(
+            router.route, "shard long, query_id long, vector array<double>, cells array<int>"
+        )
+        routes = snapshot(routes, "routes")
+        needed = F.expr(f"ceil(count(*) / {_QUERIES_PER_BLOCK}) AS blocks")
+        blocks = Lookup.of(routes.groupBy("shard").agg(needed), "query-blocks")
+        routed = blocks.join_to(routes, ["shard"], spread_by=["query_id"]).selectExpr(
+            *routes.columns, "pmod(xxhash64(query_id), blocks) AS block"
+        )
+        wanted = routed.selectExpr("shard", "block", "explode(cells) AS cell").distinct()
+        entries = self.entries.join(wanted.hint("merge"), ["shard", "cell"])
+        # Both stem from the routes, and a cogroup can tell them apart only by fresh columns.
+        return entries.toDF(*entries.columns), routed.toDF(*routed.columns)
+
     def search(self, queries: DataFrame, k: int, candidates: int) -> DataFrame:
         """Each query's ``k`` nearest among at least ``candidates`` entries, its own id excepted.
 
         Returns ``query_id``, ``rank`` (from 1), ``vec_id``, the cosine as ``score``, and the
         ``cell`` in which it was found. With ``len(index)`` candidates the search is brute force.
         """
-        asking = _usable(queries).where(F.size("vector") == self.dimensions)
-        asking = snapshot(asking.groupBy("vec_id").agg(F.min("vector").alias("vector")), "queries")
-        count = max(asking.count(), 1)
-        blocks = math.ceil(count / _QUERIES_PER_BLOCK)
-        router = _Router(self.codebooks, self.cell_sizes, self.shard_rows, max(candidates, k + 1))
-        routed = (
-            asking.repartition(math.ceil(count / (4 * _QUERIES_PER_BATCH)))
-            .mapInArrow(
-                router.route, "shard long, query_id long, vector array<double>, cells array<int>"
-            )
-            .withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-        )
-        entries = self.entries.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
+        entries, routed = self.route(queries, max(candidates, k + 1))
         found = (
             entries.groupBy("shard", "block")
             .cogroup(routed.groupBy("shard", "block"))
@@ -203,8 +212,11 @@ def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int, recall: float = 0.98
 ) -> DataFrame:
     """Index ``embeddings`` and search them with as many candidates as ``recall`` needs."""
-    index = MultiIndex.build(embeddings)
-    return index.search(queries, k, index.candidates_for(k, recall)).drop("cell")
+    asking = snapshot(_one_per_id(queries).toDF("vec_id", "embedding"), "all-queries")
+    asked = sorted(length for (length,) in asking.select(F.size("embedding")).distinct().collect())
+    indexes = (MultiIndex.build(embeddings, dimensions) for dimensions in asked or [1])
+    found = (index.search(asking, k, index.candidates_for(k, recall)) for index in indexes)
+    return union_all(found).drop("cell")
 
 
 @dataclass(frozen=True)
@@ -278,6 +290,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & has_direction("vector"))
 
 
+def _one_per_id(queries: DataFrame) -> DataFrame:
+    return _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return lengths(points)[:, None] ** 2 - 2 * points @ centroids.T + lengths(centroids) ** 2
 

@@ -1,5 +1,7 @@
 """The inverted multi-index against brute force."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -39,7 +41,7 @@ def clustered(spark):
     flawed = [None, [], [0.0] * 12, [None] * 12, [float("nan")] * 12, [float("inf")] * 12, [1.0]]
     odd = [(1000 + 50 * i, vector, 1) for i, vector in enumerate(flawed)] + [(None, rows[50][1], 1)]
     table = embeddings(spark, [*rows, rows[3], *odd])
-    index = MultiIndex.build(table, centroids=16, sample_rows=400, shard_rows=100)
+    index = MultiIndex.build(table, 12, centroids=16, sample_rows=400, shard_rows=100)
     return [*rows, rows[3]], table.where("vec_id % 50 = 0"), index
 
 
@@ -51,12 +53,29 @@ def test_searching_all_cells_over_shards_and_blocks_is_exact(clustered, monkeypa
     assert max(row["count"] for row in index.entries.groupBy("shard").count().collect()) < 150
 
 
-def test_clustered_vectors_need_few_candidates(clustered):
+def test_clustered_vectors_need_few_candidates_and_only_those_are_sent(clustered, monkeypatch):
     _, asking, index = clustered
     candidates = index.candidates_for(5, recall=0.98)
     assert candidates < len(index) / 10
     assert index.recall(asking, 5, candidates) >= 0.9
 
+    monkeypatch.setattr(multi_index, "_QUERIES_PER_BLOCK", 2)
+    entries, routed = (rows.collect() for rows in index.route(asking, candidates))
+    asked = {(row.shard, row.block, cell) for row in routed for cell in row.cells}
+    assert {(row.shard, row.block, row.cell) for row in entries} <= asked
+    queries_of = Counter(row.shard for row in routed)
+    assert all(2 * block < queries_of[shard] for shard, block, _ in asked)
+    # Nine blocks of two queries would take nine copies of every entry.
+    assert len(entries) < 2 * len(index)
+
+
+def test_queries_of_each_length_are_answered_from_vectors_of_that_length(spark):
+    random = np.random.default_rng(2)
+    rows = [(i, random.normal(size=8 if i < 120 else 6).tolist(), 1) for i in range(220)]
+    table = embeddings(spark, rows)
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), k=5, recall=1)
+    assert_rows(found, [*true_neighbours(rows[:120], 5), *true_neighbours(rows[120:], 5)])
+
 
 def test_small_and_empty_tables_give_what_there_is(spark):
     table = embeddings(spark, [(0, [1.0], 1), (1, [-2.0], 1), (2, [3.0], 1)])

@@ -11,6 +11,7 @@ All four steps run on sizes and offsets. Texts move once, when a result with tex
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ TOKEN = r"[^\x20\x09-\x0D]+"
 _TOKEN_AND_SPACE = TOKEN + r"[\x20\x09-\x0D]*"
 _SHUFFLE_ROUNDS = 32
 _TICKETS_PER_CELL = 256
+_SLOTS_PER_TASK = 1 << 15
 
 type Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -75,20 +77,23 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mix as rows of ``docs``: a document comes once for each epoch that takes from it.
+        """The mix as rows of ``docs``: one for each unbroken stretch that an epoch takes.
 
-        A text that an epoch takes whole is unchanged. If only some of its blocks were drawn, which
-        can happen in a source's last epoch, the text is the tokens in those, with their spacing.
+        A text that an epoch takes whole is unchanged. A source's last epoch may draw only some of
+        a text's blocks. Each run of those is then a row, with its tokens and their spacing.
         """
-        takes = self.pieces.groupBy("document", "source_key", "offset", "size", "epoch").agg(
-            F.expr("sum(tokens) = size AS whole"),
-            F.expr("sort_array(collect_list(struct(first_token, tokens))) AS pieces"),
+        take = ["document", "source_key", "offset", "size", "epoch"]
+        # Within a stretch, the number of tokens that were passed over stays the same.
+        taken = F.sum("tokens").over(Window.partitionBy(*take).orderBy("first_token"))
+        stretches = (
+            self.pieces.withColumn("passed_over", F.expr("first_token + tokens") - taken)
+            .groupBy(*take, "passed_over")
+            .agg(*exprs("min(first_token) AS first_token", "int(sum(tokens)) AS tokens"))
         )
         words = F.regexp_extract_all("row.text", F.lit(_TOKEN_AND_SPACE), 0)
-        rows = _rows_of(docs, takes).withColumn("words", F.when(~F.col("whole"), words))
-        drawn = "flatten(transform(pieces, p -> slice(words, p.first_token + 1, p.tokens)))"
-        text = F.expr(f"if(words IS NULL, row.text, array_join({drawn}, ''))")
-        return with_text(rows, text).select("row.*")
+        part = F.array_join(F.slice(words, F.col("first_token") + 1, F.col("tokens")), "")
+        text = F.when(F.expr("tokens = size"), F.col("row.text")).otherwise(part)
+        return with_text(_rows_of(docs, stretches), text).select("row.*")
 
 
 def mix_sources(
@@ -126,8 +131,11 @@ def mix_sources(
     targets = _targets(sizes, weights, share, max_epochs)
     sources = Lookup.of(_with_draws(targets, block_tokens), "sources")
     layout = snapshot(_lay_out(sizes, sources, seed), "layout")
-    counts = _shard_counts(sources.table, shard_blocks, seed)
-    slots = _map_slots(counts, sources, block_tokens, seed)
+    total = sources.table.agg(F.sum("draws")).first()[0] or 0
+    # Slots come from a few counts, and Spark would size their tasks by those.
+    tasks = max(math.ceil(total / max(_SLOTS_PER_TASK, shard_blocks)), 1)
+    counts = _shard_counts(sources.table, total, shard_blocks, seed, tasks)
+    slots = _map_slots(counts, sources, block_tokens, seed, tasks)
     return Mix(sources, layout, _join_blocks(slots, layout, block_tokens))
 
 
@@ -220,16 +228,17 @@ def _lay_out(sizes: DataFrame, sources: Lookup, seed: int) -> DataFrame:
     )
 
 
-def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+def _shard_counts(
+    sources: DataFrame, total: int, shard_blocks: int, seed: int, tasks: int
+) -> DataFrame:
     """How many ``slots`` of each ``shard`` each source gets.
 
     Every slot draws a ticket, and a source owns a range of tickets in proportion to its target.
     No ticket is drawn twice, so the counts are multinomial given the totals of the whole mix, and
     chance can neither move a source off its target nor past its last epoch.
     """
-    total = sources.agg(F.sum("draws")).first()[0] or 0
     tickets = (
-        sources.sparkSession.range(total)
+        sources.sparkSession.range(0, total, 1, tasks)
         .withColumn("ticket", permute(F.col("id"), F.lit(total), F.lit(seed)))
         .selectExpr(
             "ticket", f"id div {shard_blocks} shard", f"ticket div {_TICKETS_PER_CELL} cell"
@@ -248,19 +257,24 @@ def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame
     )
 
 
-def _map_slots(counts: DataFrame, sources: Lookup, block_tokens: int, seed: int) -> DataFrame:
+def _map_slots(
+    counts: DataFrame, sources: Lookup, block_tokens: int, seed: int, tasks: int
+) -> DataFrame:
     """Each slot's ``block``, and the range of the source's tokens that it takes from it.
 
     A source's short last block ends every epoch, so the tokens before any slot are known.
     """
     earlier = F.expr("sum(slots) OVER (PARTITION BY source_key ORDER BY shard) - slots")
-    numbered = counts.withColumn("earlier", earlier).repartition("source_key", "shard")
+    numbered = counts.withColumn("earlier", earlier)
     turn, full_blocks = F.expr("draw % blocks"), F.expr(f"source_size div {block_tokens}")
     shuffled = F.when(turn < full_blocks, permute(turn, full_blocks, F.col("key"))).otherwise(turn)
     wanted = F.expr("quota - epoch * source_size") - turn * block_tokens
-    in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("key", "draw"), "source_key", "draw")
+    at_random = (F.xxhash64("key", "draw"), "source_key", "draw")
+    in_shard = Window.partitionBy("task", "shard").orderBy(*at_random)
     return (
         sources.join_to(numbered, ["source_key"], spread_by=["shard"])
+        .withColumn("task", F.expr(f"int(shard % {tasks})"))
+        .repartitionById(tasks, "task")
         .withColumn("draw", F.expr("explode(sequence(earlier, earlier + slots - 1))"))
         .withColumn("epoch", F.expr("draw div blocks"))
         .withColumn("key", F.xxhash64(F.lit(seed), "source_key", "epoch"))

@@ -1,5 +1,6 @@
 """A mix meets its targets exactly, in blocks of consecutive tokens, whatever the partitioning."""
 
+import math
 import re
 from collections import Counter
 
@@ -7,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from armsize.llm import queries
+from armsize.llm import mixing, queries
 from armsize.llm.mixing import TOKEN, mix_sources, permute
 from tests.compare import assert_rows, physical_plan
+from tests.llm.brute_force import spark_hash
 from tests.llm.corpus import documents
 
 
@@ -97,6 +99,60 @@ def test_mixed_documents_hold_the_same_tokens_as_the_blocks(mix, docs):
     assert [row.text for row in rows if row.doc_id == 300] == [numbered(300, 5, "")[1]] * 6
 
 
+def test_every_mixed_row_is_one_unbroken_stretch_of_its_text(mix, docs):
+    rows = mix.documents(docs).collect()
+    texts = {doc_id: text for doc_id, text, *_ in ROWS}
+    assert all(row.text in texts[row.doc_id] for row in rows)
+    assert sum(row.doc_id == 200 for row in rows) > 3
+
+
+def plain_permutation(index, size, key):
+    for step in map(np.int32, range(1, 33)):
+        partner = (spark_hash(key, step) - index) % size
+        index = partner if spark_hash(key, step, max(index, partner)) < 0 else index
+    return index
+
+
+def plain_blocks(rows, source, quota):
+    """The blocks of eight tokens that a source gives, in the order in which slots take them."""
+    own = [(doc_id, text) for doc_id, text, _, name in rows if name == source]
+    draws = {row: spark_hash(np.int32(0), row[0], row[1] and spark_hash(row[1])) for row in own}
+    buckets = math.ceil(math.sqrt(len(own)))
+    own.sort(key=lambda row: (draws[row] % buckets, draws[row]))
+    tokens = [token for _, text in own for token in (text or "").split()]
+    for epoch in range(3):
+        key = spark_hash(np.int32(0), "1" if source is None else f"0{source}", epoch)
+        full = len(tokens) // 8
+        for block in [*(plain_permutation(turn, full, key) for turn in range(full)), full]:
+            if taken := tokens[8 * block :][: min(8, quota)]:
+                quota -= len(taken)
+                yield taken
+
+
+def test_shards_blocks_and_words_taken_equal_a_plain_version(mix, docs):
+    sizes = Counter()
+    for _, text, _, source in ROWS:
+        sizes[source] += len((text or "").split())
+    targets = sorted(shared_by_weight(sizes).items(), key=lambda each: (each[0] is None, each[0]))
+    blocks = {name: list(plain_blocks(ROWS, name, int(target + 0.5))) for name, target in targets}
+    tickets = [name for name, own in blocks.items() for _ in own]
+    drawn = [tickets[plain_permutation(i, len(tickets), np.int32(0))] for i in range(len(tickets))]
+    expected = [(slot // 32, name, blocks[name].pop(0)) for slot, name in enumerate(drawn)]
+    assert_rows(mix.blocks(docs).select("shard", "source", "tokens"), expected)
+    taken = Counter(token.partition(":")[0] for *_, tokens in expected for token in tokens)
+    totals = mix.usage().where("taken > 0").groupBy("doc_id").sum("taken").collect()
+    assert {str(doc_id): total for doc_id, total in totals} == taken
+
+
+@pytest.mark.parametrize("share", [0.5, 2])
+def test_tasks_grow_with_the_slots(docs, monkeypatch, share):
+    monkeypatch.setattr(mixing, "_SLOTS_PER_TASK", 64)
+    monkeypatch.setattr(mixing, "_join_blocks", lambda slots, *_: slots)
+    slots = mix_sources(docs, (1, 2, 3), share=share, block_tokens=8, shard_blocks=32).pieces
+    made_by = Counter(row[-1] for row in slots.select("*", F.spark_partition_id()).collect())
+    assert len(made_by) == math.ceil(made_by.total() / 64) > 2 and max(made_by.values()) == 64
+
+
 def test_partitioning_does_not_change_the_mix(mix, docs):
     again = mix_sources(docs.repartition(5, "text"), (1, 2, 3), block_tokens=8, shard_blocks=32)
     assert_rows(again.usage(), mix.usage())

@@ -95,6 +95,6 @@ def map_texts(
     return rows.mapInArrow(run, result)
 
 
-def whole_text() -> Column:
+def whole_text(column: str = "text") -> Column:
     """The text as Python can take it: never null, and valid UTF-8."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))

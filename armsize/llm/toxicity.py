@@ -1,7 +1,8 @@
 """Score documents for toxicity with a convolutional classifier, and reject them by language.
 
 The classifier is fitted on a bounded sample and broadcast. It sees only the text, and scores every
-text whole in one pass without a shuffle. Thresholds come from the scores of all labelled rows.
+text whole in one pass without a shuffle. Thresholds come from the scores of all labelled rows. A
+network is too sure of its own training texts, so these are scored by one that was not shown them.
 
 ``docs`` have a ``doc_id``, a ``text`` and a ``lang``, and ``labels`` a ``doc_id`` and ``toxic`` (0
 or 1). Null labels and labels without a document are ignored; where labels disagree, toxic wins. A
@@ -13,28 +14,35 @@ empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import accumulate
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from armsize.functions.frames import exprs, union_all
-from armsize.llm.documents import (
-    bounded_sample,
-    document_key,
-    keyed_rows,
-    map_texts,
-    per_worker,
-    whole_text,
-)
+from armsize.functions.frames import exprs, for_each, union_all
+from armsize.llm.documents import bounded_sample, map_texts, per_worker, whole_text
 from armsize.llm.text_cnn import Network, Training, train
+from armsize.llm.words import text_slices
 from armsize.operators.joins import Lookup
 from armsize.storage import snapshot
 
 DEFAULT_THRESHOLD = 0.7
 # Thresholds are multiples of one over this.
 _LEVELS = 100
+# A language leaves the default only if that saves errors by this many standard deviations.
+_SURE_GAIN = 2
+
+
+class Classifier(NamedTuple):
+    """A ``network``, and for each ``draw`` (hash) of a training text its ``unseen_score``."""
+
+    network: Network
+    out_of_fold: DataFrame
 
 
 def fit_classifier(
@@ -45,11 +53,12 @@ def fit_classifier(
     toxic_rows: int = 2000,
     sample_bytes: int = 48 << 20,
     training: Training = Training(),
-) -> Network:
+    folds: int = 4,
+) -> Classifier:
     """Train on at most ``clean_rows`` and ``toxic_rows`` whole texts, of ``sample_bytes`` in all.
 
     The sample is chosen by hash, so it does not depend on partitioning. Copies of a text count
-    once.
+    once. For each of ``folds`` parts of it, a task trains on the others and scores that part.
     """
     known = snapshot(_known(labels).join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     chosen = union_all(
@@ -68,24 +77,24 @@ def fit_classifier(
     sizes = sizes.orderBy("draw").limit(clean_rows + toxic_rows).collect()
     fitting = sum(total <= sample_bytes for total in accumulate(row.size for row in sizes))
     sample = texts.where(F.col("draw") <= F.lit(sizes[fitting - 1].draw if sizes else None))
-    classifier = train(sample.toArrow().sort_by("draw"), training)
+    network = train(sample.toArrow().sort_by("draw"), training)
     # Arrow would keep the sample's memory for as long as the application runs.
     pa.default_memory_pool().release_unused()
-    return classifier
+    return Classifier(network, snapshot(_out_of_fold(sample, folds, training), "out-of-fold"))
 
 
-def score_documents(docs: DataFrame, classifier: Network) -> DataFrame:
-    """Per row, the key ``document``, ``lang``, and a ``score`` from 0 (clean) to 1 (toxic)."""
-    shared = per_worker(docs.sparkSession, tuple(classifier), lambda weights: Network(*weights))
-    keep = [document_key(), "lang"]
-    return map_texts(docs, keep, lambda texts: [pa.array(shared().score(texts))], "score double")
+def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """Per row: ``doc_id``, ``lang``, the text's ``draw``, and a ``score`` from 0 to 1 (toxic)."""
+    network, keep = _shared(docs, classifier), ["doc_id", "lang", _draw()]
+    return map_texts(docs, keep, lambda texts: [_scores(network(), texts)], "score double")
 
 
 def calibrate_thresholds(scored: DataFrame, min_examples: int = 20) -> DataFrame:
     """Per ``lang`` of rows with a ``score`` and a ``label``, the ``threshold`` with fewest errors.
 
-    Of equally good thresholds the one nearest to ``DEFAULT_THRESHOLD`` is taken. A language with
-    fewer than ``min_examples`` of either class gets no row. Only a histogram is shuffled.
+    It must beat ``DEFAULT_THRESHOLD`` by more than chance, as in McNemar's test; of equally good
+    ones the nearest to that is taken. A language with fewer than ``min_examples`` of either class
+    gets no row. Only a histogram is shuffled.
     """
     histogram = scored.groupBy("lang", F.floor(F.col("score") * _LEVELS).alias("level")).agg(
         *exprs("count_if(label = 0) AS clean", "count_if(label = 1) AS toxic")
@@ -94,47 +103,98 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 20) -> DataFrame
         F.expr("collect_list(struct(level, clean, toxic)) AS bins"),
         F.expr("least(sum(clean), sum(toxic)) AS examples"),
     )
-    errors = "aggregate(bins, 0L, (n, bin) -> n + if(bin.level >= cut, bin.clean, bin.toxic))"
-    distance = f"abs(cut - {round(DEFAULT_THRESHOLD * _LEVELS)})"
-    trials = f"transform(sequence(1, {_LEVELS}), cut -> struct({errors}, {distance}, cut AS cut))"
+    usual = round(DEFAULT_THRESHOLD * _LEVELS)
+    between = f"filter(bins, bin -> (bin.level >= cut) <> (bin.level >= {usual}))"
+    changed = f"aggregate({between}, 0L, (n, bin) -> n + bin.clean + bin.toxic)"
+    gain = f"sign(cut - {usual}) * aggregate({between}, 0L, (n, bin) -> n + bin.clean - bin.toxic)"
+    sure = f"filter(sequence(1, {_LEVELS}), cut -> {gain} >= {_SURE_GAIN} * sqrt({changed}))"
+    trials = f"transform({sure}, cut -> struct(-bigint({gain}), abs(cut - {usual}), cut AS cut))"
     return languages.where(F.col("examples") >= min_examples).selectExpr(
         "lang", f"array_min({trials}).cut / {_LEVELS} AS threshold"
     )
 
 
 def judge_documents(
-    docs: DataFrame, labels: DataFrame, classifier: Network | None = None
+    docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``score``, its language's ``threshold``, and ``rejected``.
 
     ``labels`` calibrate the thresholds, and train the classifier unless one is given.
     """
-    judged = _judged(docs, labels, classifier)
-    return judged.select("document.doc_id", "lang", "score", "threshold", "rejected")
+    classifier = classifier or fit_classifier(docs, labels)
+    scores = snapshot(score_documents(docs, classifier), "scores")
+    judged = _with_thresholds(scores, _thresholds(scores, _known(labels), classifier))
+    return judged.selectExpr(
+        "row.doc_id", "row.lang", "row.score", "threshold", "row.score >= threshold AS rejected"
+    )
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, classifier: Network | None = None) -> DataFrame:
-    """The rows of ``docs`` that ``judge_documents`` does not reject."""
-    rejected = _judged(docs, labels, classifier).where("rejected").select("document")
-    kept = keyed_rows(docs).join(snapshot(rejected, "rejected"), "document", "left_anti")
-    return kept.select("row.*")
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, classifier: Classifier | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` does not reject.
 
+    The thresholds are found first, so rows are dropped as they are scored and no text is shuffled.
+    """
+    classifier = classifier or fit_classifier(docs, labels)
+    known, texts = Lookup.of(_known(labels), "labels"), docs.select("doc_id", "lang", "text")
+    # With too many labels to broadcast, scoring all texts is cheaper than shuffling them.
+    labelled = known.join_scan(texts, ["doc_id"], "left_semi") if known.fits_broadcast else texts
+    thresholds = _thresholds(score_documents(labelled, classifier), known.table, classifier)
+    network = _shared(docs, classifier)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return _scores(network(), texts)
+
+    clean = F.arrow_udf(score, "double")(whole_text("row.text")) < F.col("threshold")
+    return _with_thresholds(docs, thresholds).where(clean).select("row.*")
+
+
+def _draw() -> Column:
+    return F.xxhash64(whole_text()).alias("draw")
+
+
+def _shared(docs: DataFrame, classifier: Classifier) -> Callable[[], Network]:
+    return per_worker(docs.sparkSession, tuple(classifier.network), lambda parts: Network(*parts))
+
+
+def _scores(network: Network, texts: pa.Array) -> pa.Array:
+    parts = text_slices(pa.record_batch({"text": texts}), "text")
+    return pa.array(np.concatenate([[], *(network.score(part["text"]) for part in parts)]))
+
+
+def _out_of_fold(sample: DataFrame, folds: int, training: Training) -> DataFrame:
+    def score_left_out(rows: pa.Table) -> pa.Table:
+        network = train(rows.filter(pc.invert(rows["left_out"])).sort_by("draw"), training)
+        unseen = rows.filter(rows["left_out"])
+        scores = _scores(network, unseen["text"].combine_chunks())
+        return pa.table({"draw": unseen["draw"], "unseen_score": scores})
 
-def _judged(docs: DataFrame, labels: DataFrame, classifier: Network | None) -> DataFrame:
-    scores = snapshot(score_documents(docs, classifier or fit_classifier(docs, labels)), "scores")
-    labelled = scores.select("document.doc_id", "lang", "score").join(_known(labels), "doc_id")
-    # As a struct, a null language joins like any other.
-    language = F.struct("lang").alias("language")
-    thresholds = Lookup.of(
-        calibrate_thresholds(labelled).select(language, "threshold"), "thresholds"
-    )
     return (
-        thresholds.join_to(scores.select("*", language), ["language"], ["document"], how="left")
-        .fillna({"threshold": DEFAULT_THRESHOLD})
-        .withColumn("rejected", F.expr("score >= threshold"))
+        for_each(sample, "fold", range(folds))
+        .withColumn("left_out", F.expr(f"pmod(draw, {folds:d}) = fold"))
+        .repartitionById(folds, "fold")
+        .groupBy("fold")
+        .applyInArrow(score_left_out, "draw long, unseen_score double")
     )
 
 
+def _thresholds(scores: DataFrame, known: DataFrame, classifier: Classifier) -> Lookup:
+    """Each calibrated ``language`` with its ``threshold``. As a struct, null joins like a name."""
+    unseen = F.broadcast(classifier.out_of_fold)
+    labelled = scores.join(known, "doc_id").join(unseen, "draw", "left")
+    fair = labelled.withColumn("score", F.coalesce("unseen_score", "score"))
+    calibrated = calibrate_thresholds(fair).selectExpr("struct(lang) AS language", "threshold")
+    return Lookup.of(calibrated, "thresholds")
+
+
+def _with_thresholds(docs: DataFrame, thresholds: Lookup) -> DataFrame:
+    """Each row as the struct ``row``, beside the ``threshold`` of its language."""
+    rows = docs.selectExpr("struct(*) AS row", "struct(lang) AS language")
+    joined = thresholds.join_scan(rows, ["language"], "left")
+    return joined.fillna({"threshold": DEFAULT_THRESHOLD})
+
+
 def _known(labels: DataFrame) -> DataFrame:
     given = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     return given.groupBy("doc_id").agg(F.expr("max(int(boolean(toxic))) AS label"))

@@ -1,13 +1,17 @@
 """The classifier by its gradients and on held-out labels. The insults here are made-up words."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from armsize.llm import queries
 from armsize.llm.text_cnn import HashedTexts, Network, Training, train
 from armsize.llm.toxicity import calibrate_thresholds, drop_toxic, fit_classifier, judge_documents
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
+from tests.llm.brute_force import spark_hash
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 LABELS = "doc_id long, toxic int"
@@ -35,6 +39,45 @@ def test_gradients_equal_finite_differences():
         weights += direction
 
 
+def test_scores_equal_a_plain_convolution_with_max_pooling():
+    random = np.random.default_rng(1)
+    shapes = [(64, 4), (5, 12), (5,), (5,), (1,)]
+    network = Network(*(random.normal(0, 0.3, shape).astype(np.float32) for shape in shapes))
+
+    def vector(word):
+        hashes = [xxhash.xxh3_64_intdigest(word.encode(), 0)]
+        hashes.append(xxhash.xxh3_64_intdigest(word[:4].encode(), 1))
+        return sum(network.table[half % 64] for both in hashes for half in divmod(both, 1 << 32))
+
+    def plain(text):
+        words = [vector(word) for word in re.findall(r"\w+", text.lower())]
+        padded = [*words, *np.zeros((3, 4))]
+        windows = [np.concatenate(padded[i : i + 3]) for i in range(max(len(words), 1))]
+        pooled = [max(weights @ window for window in windows) for weights in network.filters]
+        logit = np.maximum(pooled + network.filter_bias, 0) @ network.output + network.output_bias
+        return 1 / (1 + np.exp(-logit[0]))
+
+    texts = ["", "One", "two, WORDS", "a turnip's not three-fold", prose(9000, 0)]
+    assert network.score(pa.array(texts)) == pytest.approx(list(map(plain, texts)), abs=1e-5)
+
+
+def test_thresholds_come_from_networks_that_were_not_shown_the_text(spark):
+    rows = [(i, prose(9, i) + " grobnak" * (i % 2), "en") for i in range(60)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], LABELS)
+    classifier = fit_classifier(docs, labels, training=QUICK, folds=2)
+
+    sample = sorted((spark_hash(text), text, i % 2) for i, text, _ in rows)
+    even, odd = (list(zip(*(row for row in sample if row[0] % 2 == fold))) for fold in (0, 1))
+    unseen = train(pa.table({"text": odd[1], "label": odd[2]}), QUICK).score(pa.array(even[1]))
+    assert_rows(classifier.out_of_fold.where("draw % 2 = 0"), zip(even[0], unseen), 1e-6)
+
+    # Were it only half as sure of texts that it has not seen, the threshold would have to halve.
+    timid = classifier.out_of_fold.selectExpr("draw", "unseen_score / 2 AS unseen_score")
+    judged = judge_documents(docs, labels, classifier._replace(out_of_fold=timid)).collect()
+    assert all(0.3 < row.threshold < 0.5 and row.rejected == row.doc_id % 2 for row in judged)
+
+
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     def example(i):
         phrase = "soggy turnip" if i % 2 else "turnip kalo soggy"
@@ -56,7 +99,7 @@ def test_one_insult_anywhere_rejects_a_text_and_odd_rows_pass(spark):
     docs, labels = documents(spark, rows + toxic + clean), spark.createDataFrame(labels, LABELS)
     classifier = fit_classifier(docs, labels, clean_rows=200, toxic_rows=50, training=QUICK)
     kept = drop_toxic(docs, labels, classifier)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and not re.search(r"\bExchange", physical_plan(kept))
     assert_rows(kept.select("doc_id", "text"), [row[:2] for row in rows if row[0] % 5] + clean)
 
 
@@ -85,4 +128,6 @@ def test_query_is_accurate_on_held_out_labels(spark, large):
     held_out = rows[rows.held_out & rows.toxic.notna()]
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.85
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
+    errors = (held_out[["rejected", "predicted"]].T != held_out.toxic).sum(axis=1)
+    assert errors.rejected <= errors.predicted
     assert queries.training_labels(spark, large).join(scores.where("held_out"), "doc_id").isEmpty()

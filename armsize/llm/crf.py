@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-# Evidence travels one edge per round. A fixed number keeps a text's result independent of the
-# other texts in its batch.
-ROUNDS = 5
+# Messages have converged when none moves a log belief by more than this.
+TOLERANCE = 1e-3
+# Where a loop keeps messages swinging, their steps are halved after every so many sweeps.
+_SWEEPS_PER_HALVING = 25
 
 
 class TokenGraph(NamedTuple):
-    """``features[t, i]`` is node i's feature of template t. Each kind of edge has its two ends."""
+    """``features[t, i]`` is node i's feature of template t. Each kind of edge has its two ends.
+
+    On the kinds listed as ``averaged``, a first end gets the mean of its messages and not the sum.
+    """
 
     features: np.ndarray
     edges: list[tuple[np.ndarray, np.ndarray]]
+    averaged: tuple[int, ...] = ()
+
+    def voices(self) -> list[np.ndarray]:
+        """Per kind, the weight of each edge's message to its first end."""
+        return [
+            1 / np.bincount(a)[a] if kind in self.averaged else np.ones(len(a))
+            for kind, (a, _) in enumerate(self.edges)
+        ]
 
 
 class Crf(NamedTuple):
@@ -24,63 +37,100 @@ class Crf(NamedTuple):
     unary: np.ndarray
     pairwise: np.ndarray
 
-    def marginals(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(
+        self,
+        graph: TokenGraph,
+        tolerance: float = TOLERANCE,
+        messages: list[np.ndarray] | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each label's probability at each node, and the expected label pairs per kind of edge.
 
-        Both are exact on a forest of small diameter, and approximate where edges form loops.
+        Both are exact on a forest without averaging, and else approximate. An edge speaks again for
+        as long as one of its ends moves, so a text's result does not depend on the other texts in
+        the graph. ``messages`` from a similar field give a head start, and are updated in place.
         """
-        local = sum(self.unary.take(features, axis=1) for features in graph.features)
+        messages = messages or silence(graph, len(self.unary))
         tables = np.exp(self.pairwise)
-        beliefs, pairs = local, np.zeros_like(tables)
-        messages = [(0.0, 0.0)] * len(tables)
-        for _ in range(ROUNDS):
-            before, beliefs = beliefs, local.copy()
-            for kind, ((a, b), table) in enumerate(zip(graph.edges, tables, strict=True)):
-                # What each end believes without the last word from the other end.
-                from_a = _softmax(before.take(a, axis=1) - messages[kind][0])
-                from_b = _softmax(before.take(b, axis=1) - messages[kind][1])
-                to_a, to_b = table @ from_b, table.T @ from_a
-                pairs[kind] = table * (from_a / (from_a * to_a).sum(axis=0) @ from_b.T)
-                messages[kind] = np.log(to_a), np.log(to_b)
-                for ends, message in zip((a, b), messages[kind], strict=True):
-                    beliefs += _sum_by(ends, message, local.shape[1])
+        beliefs = sum(self.unary.take(features, axis=1) for features in graph.features)
+        for ends, said in zip(graph.edges, messages, strict=True):
+            for end, message in zip(ends, said, strict=True):
+                _add_at(beliefs, end, message)
+        moved = np.ones(beliefs.shape[1], bool)
+        kinds = list(zip(graph.edges, graph.voices(), tables, messages, strict=True))
+        for sweep in count():
+            stirred, moved = moved, np.zeros_like(moved)
+            for (a, b), voices, table, said in kinds:
+                live = np.flatnonzero(stirred[a] | stirred[b])
+                ends, before = (a[live], b[live]), said.take(live, axis=2)
+                from_a, from_b = _cavities(beliefs, ends, before)
+                after = np.log([table @ from_b, table.T @ from_a])
+                after[0] *= voices[live]
+                steps = (after - after[:, :1] - before) * 0.5 ** (sweep // _SWEEPS_PER_HALVING)
+                said[:, :, live] = before + steps
+                for end, step in zip(ends, steps, strict=True):
+                    _add_at(beliefs, end, step)
+                    moved[end[np.abs(step).max(axis=0) > tolerance]] = True
+            if not moved.any():
+                break
+
+        pairs = np.zeros_like(tables)
+        for kind, (ends, table) in enumerate(zip(graph.edges, tables, strict=True)):
+            from_a, from_b = _cavities(beliefs, ends, messages[kind])
+            pairs[kind] = table * (from_a / (from_a * (table @ from_b)).sum(axis=0) @ from_b.T)
         return _softmax(beliefs), pairs
 
 
+def silence(graph: TokenGraph, labels: int) -> list[np.ndarray]:
+    """Per kind of edge, log messages ``[end, label, edge]`` that say nothing."""
+    return [np.zeros((2, labels, len(a))) for a, _ in graph.edges]
+
+
 def train(
     graph: TokenGraph,
     gold: np.ndarray,
     labels: int,
-    features: int,
+    feature_costs: np.ndarray,
     *,
     steps: int = 100,
     rate: float = 0.3,
     penalty: float = 0.3,
+    tolerance: float = 0.1,
 ) -> Crf:
     """Maximise the likelihood of the ``gold`` labels, less an L2 ``penalty``, with Adam.
 
-    The gradient is observed minus expected counts, with expectations from belief propagation.
+    The gradient is observed minus expected counts, with expectations from belief propagation. Each
+    feature's penalty is multiplied by its entry in ``feature_costs``.
     """
+    features = len(feature_costs)
     crf = Crf(np.zeros((labels, features)), np.zeros((len(graph.edges), labels, labels)))
     truth = np.eye(labels)[:, gold]
     true_pairs = np.array([truth[:, a] @ truth[:, b].T for a, b in graph.edges])
     means, squares = ([np.zeros_like(weights) for weights in crf] for _ in range(2))
+    messages = silence(graph, labels)
     for step in range(steps):
-        nodes, pairs = crf.marginals(graph)
-        unary = sum(_sum_by(template, truth - nodes, features) for template in graph.features)
-        slopes = (unary, true_pairs - pairs)
+        nodes, pairs = crf.marginals(graph, tolerance, messages)
+        unary, errors = np.zeros_like(crf.unary), truth - nodes
+        for template in graph.features:
+            _add_at(unary, template, errors)
+        unary -= penalty * feature_costs * crf.unary
+        slopes = (unary, true_pairs - pairs - penalty * crf.pairwise)
         for weights, slope, mean, square in zip(crf, slopes, means, squares, strict=True):
-            slope = slope - penalty * weights
             mean += 0.3 * (slope - mean)
             square += 0.1 * (slope**2 - square)
             weights += rate * (1 - step / steps) * mean / (np.sqrt(square) + 1e-3)
     return crf
 
 
+def _cavities(beliefs: np.ndarray, ends: tuple, messages: np.ndarray) -> list[np.ndarray]:
+    """What each end of some edges believes without the last word from the other end."""
+    return [_softmax(beliefs.take(end, axis=1) - heard) for end, heard in zip(ends, messages)]
+
+
+def _add_at(totals: np.ndarray, columns: np.ndarray, amounts: np.ndarray) -> None:
+    for row, amount in zip(totals, amounts, strict=True):
+        np.add.at(row, columns, amount)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     weights = np.exp(scores - scores.max(axis=0))
     return weights / weights.sum(axis=0)
-
-
-def _sum_by(keys: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(keys, row, size) for row in values])

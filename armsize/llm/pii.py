@@ -2,7 +2,8 @@
 
 Patterns find email and IP addresses, card numbers and phone numbers. The field adds names, account
 handles and secrets. Its skip edges carry a label from a mention with a cue ("Dr. Keller") to bare
-mentions anywhere in the same text ("KELLER"). It never changes or overlaps a pattern's span.
+or misspelt ones anywhere in the same text ("KELLER", "Keler"). It never changes or overlaps a
+pattern's span.
 
 The field is fitted on a bounded sample and broadcast, and texts are searched whole in one pass
 without a shuffle. Every input row gives one output row, repeated ones too. A null text is empty and
@@ -13,6 +14,7 @@ replaces one of the same name. An empty table stays empty.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,36 +25,57 @@ from armsize.llm import crf
 from armsize.llm.documents import bounded_sample, map_texts, per_worker, whole_text
 from armsize.llm.pii_examples import plant_examples
 from armsize.llm.pii_patterns import Span, pattern_spans
-from armsize.llm.pii_tokens import FEATURES, LABELS, GraphBuilder
+from armsize.llm.pii_tokens import FEATURE_COSTS, LABELS, GraphBuilder
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def fit_on_examples(examples: Sequence[tuple[str, Sequence[Span]]]) -> crf.Crf:
-    """Train on texts with their ``name``, ``handle`` and ``secret`` spans."""
-    texts = [text for text, _ in examples]
-    graph, nodes = GraphBuilder().build(texts, [pattern_spans(text) for text in texts])
+class Field(NamedTuple):
+    """The weights of a ``Crf``, and the hashes of the words that are ordinary in its corpus."""
+
+    unary: np.ndarray
+    pairwise: np.ndarray
+    common_words: np.ndarray
+
+
+def fit_on_examples(
+    examples: Sequence[tuple[str, Sequence[Span]]], plain_texts: Sequence[str] | None = None
+) -> Field:
+    """Train on texts with their ``name``, ``handle`` and ``secret`` spans.
+
+    Ordinary words are learnt from ``plain_texts``, or else from the examples outside their spans.
+    """
+    if plain_texts is None:
+        plain_texts = [_redacted(text, spans) for text, spans in examples]
+    texts, common_words = [text for text, _ in examples], GraphBuilder().common_words(plain_texts)
+    graph, nodes = GraphBuilder(common_words).build(texts, [pattern_spans(text) for text in texts])
     places = nodes.text << 32 | nodes.start
     gold = np.zeros(len(places), np.int64)
     for number, (_, spans) in enumerate(examples):
         for kind, start, end in spans:
             first, stop = np.searchsorted(places, [number << 32 | start, number << 32 | end])
             gold[first:stop] = LABELS.index(kind)
-    return crf.train(graph, gold, len(LABELS), FEATURES)
+    return Field(*crf.train(graph, gold, len(LABELS), FEATURE_COSTS), common_words)
 
 
 def fit_on_corpus(
-    docs: DataFrame, sample_rows: int = 5000, longest_bytes: int = 1000, examples: int = 1500
-) -> crf.Crf:
-    """Train on made-up mentions, planted in the short texts among at most ``sample_rows`` rows."""
-    short = F.when(F.octet_length("text") <= longest_bytes, whole_text()).alias("text")
-    sample = bounded_sample(docs.select("doc_id", short), sample_rows, ["doc_id", "text"])
-    texts = dict.fromkeys(row.text for row in sample.collect() if row.text)
-    return fit_on_examples(plant_examples(list(texts), examples))
+    docs: DataFrame, sample_rows: int = 5000, passage_chars: int = 2000, examples: int = 2500
+) -> Field:
+    """Train on made-up mentions, planted in one passage from each of at most ``sample_rows`` texts.
+
+    A text of any length can be drawn, and a hash picks where in it the passage lies.
+    """
+    text = F.col("text")
+    room = F.greatest(F.length(text) - passage_chars, F.lit(0))
+    passage = F.substring(text, 1 + F.pmod(F.hash(text), room + 1), passage_chars).alias("passage")
+    rows = docs.select("doc_id", whole_text().alias("text")).select("doc_id", passage)
+    sample = bounded_sample(rows, sample_rows, rows.columns)
+    passages = list(dict.fromkeys(row.passage for row in sample.collect() if row.passage))
+    return fit_on_examples(plant_examples(passages, examples), passages)
 
 
 def find_personal_data(
-    docs: DataFrame, field: crf.Crf | None = None, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, field: Field | None = None, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Each text's ``spans`` (``kind``, ``start``, ``end``), in order of kind and then of start.
 
@@ -68,7 +91,7 @@ def find_personal_data(
 
 
 def redact_personal_data(
-    docs: DataFrame, field: crf.Crf | None = None, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, field: Field | None = None, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Each ``text`` with a tag such as ``[EMAIL]`` for every span. Overlapping spans share one."""
     tagger = per_worker(docs.sparkSession, tuple(field or fit_on_corpus(docs)), Tagger)
@@ -83,9 +106,10 @@ def redact_personal_data(
 class Tagger:
     """Finds the spans of a batch of texts inside a task."""
 
-    def __init__(self, weights: tuple[np.ndarray, np.ndarray]) -> None:
+    def __init__(self, field: Sequence[np.ndarray]) -> None:
+        *weights, common_words = field
         self._field = crf.Crf(*weights)
-        self._builder = GraphBuilder()
+        self._builder = GraphBuilder(common_words)
 
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         found = [pattern_spans(text) for text in texts]

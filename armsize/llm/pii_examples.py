@@ -1,18 +1,20 @@
 """Training examples for a corpus without annotations: made-up personal data planted in its texts.
 
-Each entity is announced once and then repeated without a cue, which teaches the skip edges. Decoys
-use the same cues and shapes innocently. Names and secrets are random letters and belong to no one.
+Each entity is introduced once and then repeated bare or misspelt, which teaches the skip edges.
+Decoys use the same cues and shapes for places, things and ordinary words. Surnames and secrets are
+random letters and belong to no one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import filterfalse
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from armsize.llm.pii_patterns import Span
-from armsize.llm.pii_tokens import CUES
+from armsize.llm.pii_words import CUES, ORDINARY_WORDS
 
 # Per kind of entity: how it is announced, and how it comes up again. A field in braces is a cue or
 # a made-up value; the fields in _LABEL_OF are personal data.
@@ -41,7 +43,41 @@ _MENTIONS = (
             "{name} {copula} {Last}.",
             "{last}@example.org",
         ),
-        ("{Last}", "{word}. {Last}", "({Last})", "{word}. {Word} {Last}", "{Last}. {Word}"),
+        ("{Last}", "{word}. {Last}", "({Last})", "{word}. {Word} {Last}", "{Last}.", "{Typo}"),
+    ),
+    (
+        (
+            "{Given} {Last}",
+            "{Given} {Last},",
+            "{word}. {Given} {Last}",
+            "\n{Given} {Last}",
+            "{word}. {Ordinary} {Given} {Last}",
+            "{word}. {Given} {Last} {speech}",
+            "{meeting} {Given} {Last}.",
+            "{Title}. {Given} {Last}",
+            "{Closing},\n{Given} {Last}\n",
+            "{Given} {First}-{Last}",
+            "{GIVEN} {LAST}",
+            "{given} {last} {speech}",
+            "{meeting} {given} {last}",
+            "{given}.{last}@example.org",
+        ),
+        ("{Given}", "{Last}", "{word}. {Last}", "{Last}'s", "{Typo}", "{word}. {Typo}", "{last}"),
+    ),
+    (
+        (
+            "{First} {Last} {speech}",
+            "\n{First} {Last} {speech}",
+            "{meeting} {First} {Last}",
+            "{meeting} {Last}",
+            "{word}. {Last} {speech}",
+            "{word}. {Ordinary} {Last} {speech}",
+            "{Greeting} {Given},",
+            "{Given}",
+            "{word}. {Given}",
+            "{meeting} {given}",
+        ),
+        ("{Given}", "{Last}", "{word}. {Last}", "\n{Last}", "{Typo}", "{Last}."),
     ),
     (
         (
@@ -65,6 +101,10 @@ _MENTIONS = (
     ),
     (("{long_key}", "{long_key}.", "\n{long_key}", "{credential}={phrase}"), ("{long_key}",)),
 )
+# A surname can also come up again where it would not be recognised by itself.
+_ANYWHERE = (
+    "{article} {Typo}", "{word}. {Article} {Last}", "{place} {Last}", "{word}. {Typo} {Rare}"
+)
 _DECOYS = (
     "{Greeting} {word} {word}",
     "{greeting}. {Word}",
@@ -87,34 +127,64 @@ _DECOYS = (
     "{WORD} {WORD}.",
     "\n{WORD}! {WORD}\n",
     "{Word} {Word}",
+    "{Greeting} {Addressee}",
+    "\n{Greeting} {Addressee},",
+    "{Greeting} {Ordinary}",
+    "{ordinary}@example.org",
+    "{word}. {Ordinary} {speech}",
+    "{meeting} {ordinary}",
+    "{meeting} {rare}",
+    "{rare} {speech}",
+    "{article} {Rare} {speech}",
+    "{article} {Rare} {Rare}",
+    "{word}. {Rare} {Rare}",
+    "{Rare} {Rare}",
+    "{Rare}",
+    # Being repeated makes no word a name.
+    "{Refrain} " * 12,
+    "\n{Refrain} {word}." * 12,
+    "{Town} " * 8,
+    "{TOWN}! {word} " * 8,
+    "\n{Town} {word} {Town} {word}." * 4,
+    "{place} {Town}",
+    "{place} {Town}. {Town}",
+    "{place} {Rare} {Town},",
+    "{Rare} {Venue}",
+    "{Patron} {Venue}",
 )
 _LABEL_OF = {
-    **dict.fromkeys(("first", "last"), "name"),
+    **dict.fromkeys(("given", "first", "last", "typo"), "name"),
     **dict.fromkeys(("user", "nick"), "handle"),
     **dict.fromkeys(("key", "long_key", "phrase"), "secret"),
 }
-_DOUBTFUL = r"[@=]|\b(?=\w*\d)\w{16}"
+_DOUBTFUL = re.compile(r"[@=]|\b(?=\w*\d)\w{16}")
+_LISTS = {**CUES, "ordinary": ORDINARY_WORDS, "patron": CUES["given"]}
+_WORDS_PER_EXAMPLE = 50
 _PLAIN_TEXT = "The report is ready. It covers the first year, and the next one starts in May. " * 4
 
 
 def plant_examples(texts: Sequence[str], count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """``count`` examples with their spans, made from ``texts`` in turn.
 
-    Texts that may hold real addresses or secrets are left out, as these would be taught as
-    harmless.
+    Words that may be real addresses or secrets are left out, as these would be taught as harmless.
+    One plain text is always added, so that even an empty corpus gives a field.
     """
     random = Random(seed)
-    texts = [*(text for text in texts if not re.search(_DOUBTFUL, text)), _PLAIN_TEXT]
+    texts = [_PLAIN_TEXT, *texts]
     return [_plant(texts[i % len(texts)], random) for i in range(count)]
 
 
 def _plant(background: str, random: Random) -> tuple[str, list[Span]]:
-    pieces = re.sub("[{}]", " ", background).split(" ")
-    words = re.findall(r"[^\W\d_]+", background.lower()) or ["the"]
-    templates = random.choices(_DECOYS, k=2)
-    for announcements, repeats in random.sample(_MENTIONS, random.choice((0, 1, 2))):
+    pieces = list(filterfalse(_DOUBTFUL.search, re.split("[ {}]", background)))
+    first = random.randint(0, max(len(pieces) - _WORDS_PER_EXAMPLE, 0))
+    pieces = pieces[first : first + _WORDS_PER_EXAMPLE]
+    words = re.findall(r"[^\W\d_]+", " ".join(pieces).lower()) or ["the"]
+    templates = random.choices(_DECOYS, k=4)
+    for announcements, repeats in random.sample(_MENTIONS, random.choice((0, 1, 2, 3))):
         templates += [random.choice(announcements)]
         named = set(re.findall(r"{(\w+)}", templates[-1].lower()))
+        named |= {"typo"} if "last" in named else set()
+        repeats = (*repeats, random.choice(_ANYWHERE))
         repeats = [one for one in repeats if named & set(re.findall(r"{(\w+)}", one.lower()))]
         templates += random.choices(repeats, k=random.choice((0, 0, 1, 2, 6))) if repeats else []
     for template in templates:
@@ -124,9 +194,9 @@ def _plant(background: str, random: Random) -> tuple[str, list[Span]]:
     for i, part in enumerate(re.split(r"{(\w+)}", " ".join(pieces))):
         field = part.lower()
         if i % 2:
-            value = values.get(field) or random.choice(
-                CUES[field].split() if field in CUES else words
-            )
+            choices = _LISTS[field].split() if field in _LISTS else words
+            values["rare"] = "".join(random.choices(ascii_lowercase, k=random.randint(3, 12)))
+            value = values.get(field) or random.choice(choices)
             part = value.upper() if part.isupper() else value.title() if part.istitle() else value
             if field in _LABEL_OF:
                 spans.append(Span(_LABEL_OF[field], len(text), len(text) + len(part)))
@@ -138,10 +208,16 @@ def _made_up_values(random: Random) -> dict[str, str]:
     def of(alphabet: str, shortest: int, longest: int) -> str:
         return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
 
-    hexadecimal = digits + "abcdef"
+    hexadecimal, last = digits + "abcdef", of(ascii_lowercase, 2, 12)
+    slip = random.randrange(1, len(last))
+    typos = [f"{last}s", last[:slip] + of(ascii_lowercase, 0, 1) + last[slip + 1 :]]
     return {
-        **{name: of(ascii_lowercase, 2, 12) for name in ("first", "last")},
-        **{name: of(ascii_lowercase, 3, 12) for name in ("nick", "phrase")},
+        "given": random.choice(CUES["given"].split()),
+        "refrain": random.choice([*ORDINARY_WORDS.split(), *CUES["article"].split()]),
+        "first": of(ascii_lowercase, 2, 12),
+        "last": last,
+        "typo": random.choice(typos) if len(last) > 5 else last,
+        **{name: of(ascii_lowercase, 3, 12) for name in ("nick", "phrase", "town")},
         "user": of(ascii_lowercase, 3, 8) + random.choice(
             [of(digits, 1, 4), "_" + of("abc", 2, 5)]
         ),

@@ -1,11 +1,13 @@
 """The skip-chain graph of a batch of texts (Sutton and McCallum, 2004), built with NumPy.
 
-A token is a run of letters, digits and underscores. It is a node if it is capitalised, if a cue
-precedes it, if it resembles a cued token of its text, or if it looks like a key. The trained
-weights decide on the nodes; all other tokens are fixed at "no entity". Chain edges join
-neighbouring nodes. Skip edges join a word's first cued mention, or else its first capitalised one,
-to its other nodes in the text, whatever their case, accents and distance. So n mentions give n - 1
-edges, and any two are two messages apart.
+A token is a run of letters, digits and underscores. It is a node if it is capitalised, if it looks
+like a key, or if a cue or hint speaks for any mention of its word in the text. The trained weights
+decide on the nodes. Other lower-case words and numbers are fixed at "no entity".
+
+Chain edges join neighbouring nodes. Skip edges join a word's best attested mention, its hub, to its
+other nodes in the text, whatever their case, accents and distance. Further ones join the hubs of
+words that are one edit apart. So n mentions give n - 1 edges. A hub hears the mean of their
+messages, or any word would become a name, or cease to be one, just by being repeated.
 """
 
 from __future__ import annotations
@@ -20,22 +22,9 @@ import numpy as np
 from armsize.llm.arrays import offsets_of, scramble
 from armsize.llm.crf import TokenGraph
 from armsize.llm.pii_patterns import Span
+from armsize.llm.pii_words import ANNOUNCING, CUES, ORDINARY_WORDS
 
 LABELS = ("none", "name", "handle", "secret")
-# Words that announce personal data in English, German, French and Spanish, and at the end the names
-# of mailboxes that belong to no person.
-CUES = {
-    "title": "mr mrs ms miss dr prof herr frau mme mlle monsieur madame sr sra señor señora",
-    "greeting": "dear hello hi hallo liebe lieber bonjour hola estimado estimada",
-    "closing": "regards sincerely grüße cordialement saludos atentamente",
-    "name": "name surname author nachname heiße nom appelle nombre apellido llamo",
-    "account": "username login nickname benutzername identifiant usuario",
-    "credential": (
-        "password passwd passphrase token secret apikey api_key passwort kennwort contraseña"
-    ),
-    "copula": "is ist est es",
-    "mailbox": "info support sales admin contact office mail noreply help service team press",
-}
 _CUE = {name: number for number, name in enumerate(["none", *CUES])}
 
 # Classes of characters, as bits. The first three make up tokens.
@@ -49,14 +38,17 @@ _CHARACTERS = 0x20000
 _RADIX = 0x9E3779B97F4A7C15
 _LENGTH_STEPS = (2, 3, 5, 12, 16, 20, 26)
 _SHORTEST_KEY = 16
+# Shorter words are one edit from many others, and longer ones are no names.
+_MISSPELT_LENGTHS = range(5, 41)
 
 _Gap = IntEnum("_Gap", "SPACE JOIN STOP SENTENCE ASSIGN MENTION LINE OTHER", start=0)
 _Shape = IntEnum("_Shape", "LOWER TITLE UPPER NUMBER LOWER_DIGITS UPPER_DIGITS MIXED", start=0)
 _Place = IntEnum("_Place", "FREE MAILBOX PATTERN", start=0)
 # Feature templates pair a token's shape with a context that takes fewer values than this.
 _CONTEXTS = 1024
-_TEMPLATES = 12
-FEATURES = _TEMPLATES * _CONTEXTS * len(_Shape)
+# The last three hash single words. They would learn chance, so their weights cost more.
+_TEMPLATE_COSTS = [1] * 11 + [20] * 3
+FEATURE_COSTS = np.repeat(_TEMPLATE_COSTS, _CONTEXTS * len(_Shape))
 
 
 class Nodes(NamedTuple):
@@ -79,12 +71,16 @@ class _Tokens(NamedTuple):
 
 
 class GraphBuilder:
-    """Holds the character tables, which take a moment to compute."""
+    """Holds the character tables, which take a moment to compute.
 
-    def __init__(self) -> None:
+    ``common_words`` are the hashes of a corpus's own ordinary words, from :meth:`common_words`.
+    """
+
+    def __init__(self, common_words: np.ndarray = np.empty(0, np.uint64)) -> None:
         characters = [chr(code) for code in range(_CHARACTERS)]
         self._classes = np.array([_class_of(c) for c in characters], np.uint16)
         bare = [ord(unicodedata.normalize("NFD", c.lower())[0]) for c in characters[:0x530]]
+        self._fold = dict(enumerate(bare))
         bare += range(len(bare), _CHARACTERS)
         self._folded = np.where(self._classes & _IN_TOKEN, bare, 0).astype(np.uint64)
         self._gaps = np.array([_gap_of(bits) for bits in range(2 * _OTHER)], np.int32)
@@ -92,6 +88,18 @@ class GraphBuilder:
         hashes = self._tokens(f"\n{' '.join(CUES.values())}\n").folded
         kinds = [_CUE[name] for name, words in CUES.items() for _ in words.split()]
         self._cue_hashes, self._cue_kinds = np.sort(hashes), np.array(kinds)[np.argsort(hashes)]
+        ordinary = self._tokens(f"\n{ORDINARY_WORDS}\n").folded
+        cue_words = hashes[np.array(kinds) != _CUE["given"]]
+        self._common = np.unique(np.concatenate([common_words, ordinary, cue_words]))
+
+    def common_words(self, texts: Sequence[str]) -> np.ndarray:
+        """The hashes of the words that at least two different texts have in lower case."""
+        texts = list(dict.fromkeys(texts))
+        tokens = self._tokens("\n".join(["", *texts, ""]))
+        text = np.searchsorted(offsets_of([len(text) + 1 for text in texts]), tokens.start)
+        words, text = (values[tokens.shape == _Shape.LOWER] for values in (tokens.folded, text))
+        _, first, codes = np.unique(words, return_index=True, return_inverse=True)
+        return np.unique(words[text != text[first][codes]])
 
     def build(
         self, texts: Sequence[str], patterns: Sequence[Sequence[Span]]
@@ -122,42 +130,72 @@ class GraphBuilder:
             | (gap == _Gap.MENTION)
             | ((place == _Place.MAILBOX) & (own_cue != _CUE["mailbox"]))
         )
+        common, given = _is_among(tokens.folded, self._common), own_cue == _CUE["given"]
+        tight, tight_after = gap <= _Gap.JOIN, tokens.gap_after <= _Gap.JOIN
+        next_cue = following(own_cue) * tight_after
+        introduced = tight & ((cue == _CUE["given"]) | (cue == _CUE["meeting"]))
+        hinted = given | (~common & (introduced | (next_cue == _CUE["speech"])))
         group = tokens.folded + scramble(np.arange(len(texts), dtype=np.uint64))[text]
-        alike, tight = _is_among(group, np.sort(group[cued])), gap <= _Gap.JOIN
-        beside = (np.roll(alike, 1) & tight) | np.roll(alike & tight, -1)
+        alike = _is_among(group, np.sort(group[cued | hinted]))
         capitalised = (shape == _Shape.TITLE) | (shape == _Shape.UPPER)
         like_a_key = (shape >= _Shape.LOWER_DIGITS) & (length >= _SHORTEST_KEY)
         at = np.flatnonzero(alike | capitalised | like_a_key)
-        bare = ~(alike | (beside & (shape == _Shape.TITLE)) | like_a_key)[at]
 
         adjacent = np.diff(at, prepend=-2) == 1
         continues = adjacent & tight[at]
         loose = adjacent & ~continues & (gap[at] != _Gap.LINE)
         edges = [(ends - 1, ends) for ends in map(np.flatnonzero, (continues, loose))]
-        edges.append(_skip_edges(group[at], cued[at], (alike | capitalised)[at]))
+        attested = np.where(cued, 2, hinted)[at]
+        hubs, repeats = _repeats(group[at], attested, (alike | capitalised)[at])
+        fitting = (length >= _MISSPELT_LENGTHS.start) & (length < _MISSPELT_LENGTHS.stop)
+        start = tokens.start[at] - bases[text[at]]
+        nodes = Nodes(text[at], start, start + length[at], continues, place[at] != _Place.FREE)
+        near = self._near_spellings(texts, nodes, hubs[(fitting & ~common)[at][hubs]], attested)
+        edges.append(tuple(np.hstack([repeats, near])))
 
-        common_words = np.sort(
-            group[alike & ~cued & (shape == _Shape.LOWER) & (place == _Place.FREE)]
-        )
+        in_lower_case = alike & ~cued & ~hinted & (shape == _Shape.LOWER) & (place == _Place.FREE)
+        kind = (common + 2 * given)[at]
+        # What a token is to the tokens on either side.
+        looks = (own_cue * 2 + common) * 3 + np.minimum(shape, _Shape.UPPER)
         # Where no cue speaks for a token, the word itself and its neighbours have to.
+        bare = ~(cued | like_a_key)[at]
         words = (previous(tokens.folded), tokens.folded, following(tokens.folded))
         buckets = [(scramble(word[at]) % (_CONTEXTS - 1)).astype(np.int64) for word in words]
         contexts = [
-            np.zeros(len(at), np.int64),
+            kind * len(_Gap) + gap[at],
             np.digitize(length[at], _LENGTH_STEPS),
-            cue[at] * len(_Gap) + gap[at],
+            (cue[at] * len(_Gap) + gap[at]) * 2 + common[at],
             two_before[at] * len(_Gap) + gap[at],
             tokens.gap_after[at],
-            own_cue[at] * len(_Place) + place[at],
-            _is_among(group[at], common_words) * 2 + cued[at],
-            bare * 4 + alike[at] * 2 + cued[at],
-            bare * (1 + following(shape)[at] * len(_Gap) + tokens.gap_after[at]),
+            (own_cue[at] * len(_Place) + place[at]) * 2 + common[at],
+            _is_among(group[at], np.sort(group[in_lower_case])) * 2 + cued[at],
+            (attested * 2 + alike[at]) * 2 + common[at],
+            (following(looks)[at] * 2 + tight_after[at]) * 4 + kind,
+            (previous(looks)[at] * 2 + tight[at]) * 4 + kind,
+            (following(next_cue * capitalised) * tight_after)[at] * 2 + common[at],
             *[bare * (1 + bucket) for bucket in buckets],
         ]
-        numbered = np.array(contexts) + np.arange(_TEMPLATES)[:, None] * _CONTEXTS
-        start = tokens.start[at] - bases[text[at]]
-        nodes = Nodes(text[at], start, start + length[at], continues, place[at] != _Place.FREE)
-        return TokenGraph(numbered * len(_Shape) + shape[at], edges), nodes
+        numbered = np.array(contexts) + np.arange(len(contexts))[:, None] * _CONTEXTS
+        return TokenGraph(numbered * len(_Shape) + shape[at], edges, averaged=(2,)), nodes
+
+    def _near_spellings(
+        self, texts: Sequence[str], nodes: Nodes, hubs: np.ndarray, attested: np.ndarray
+    ) -> np.ndarray:
+        """Edges to each of ``hubs`` from an attested one of its text that is one edit away.
+
+        Two such words look the same with a blank in the place of, or next to, one letter.
+        """
+        hubs = hubs[np.isin(nodes.text[hubs], nodes.text[hubs[attested[hubs] > 0]])]
+        hubs = hubs[np.lexsort((hubs, -attested[hubs]))]
+        owners, edges = {}, []
+        for hub, text, start, end in zip(hubs.tolist(), *(at[hubs].tolist() for at in nodes[:3])):
+            word = texts[text][start:end].translate(self._fold)
+            cuts = [(i, j) for i in range(len(word) + 1) for j in (i, i + 1)]
+            blanked = [(text, word[:i], word[j:]) for i, j in cuts]
+            edges += [(owners[key], hub) for key in blanked if key in owners][:1]
+            if attested[hub]:
+                owners |= {key: hub for key in blanked if key not in owners}
+        return np.array(edges, np.int64).reshape(-1, 2).T
 
     def _tokens(self, joined: str) -> _Tokens:
         """The tokens of a text that starts and ends outside any, with a hash of each, folded."""
@@ -184,7 +222,7 @@ class GraphBuilder:
 
 
 def _announces(cue: np.ndarray) -> np.ndarray:
-    return (cue > _CUE["none"]) & (cue < _CUE["copula"])
+    return (cue > _CUE["none"]) & (cue <= len(ANNOUNCING))
 
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -193,14 +231,15 @@ def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.searchsorted(ordered[:-1], values)] == values
 
 
-def _skip_edges(
-    group: np.ndarray, cued: np.ndarray, eligible: np.ndarray
+def _repeats(
+    group: np.ndarray, attested: np.ndarray, eligible: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The hub of each group of nodes, and the edges from it to the others."""
     nodes = np.flatnonzero(eligible)
-    nodes = nodes[np.lexsort((~cued[nodes], group[nodes]))]
+    nodes = nodes[np.lexsort((-attested[nodes], group[nodes]))]
     is_hub = np.ones(len(nodes), bool)
     is_hub[1:] = np.diff(group[nodes]) != 0
-    return nodes[is_hub][np.cumsum(is_hub) - 1][~is_hub], nodes[~is_hub]
+    return nodes[is_hub], np.array([nodes[is_hub][np.cumsum(is_hub) - 1], nodes])[:, ~is_hub]
 
 
 def _places(

@@ -14,11 +14,18 @@ from hypothesis import strategies as st
 
 from armsize.llm import queries
 from armsize.llm.crf import Crf, TokenGraph
-from armsize.llm.pii import Tagger, find_personal_data, fit_on_examples, redact_personal_data
+from armsize.llm.pii import (
+    Tagger,
+    find_personal_data,
+    fit_on_corpus,
+    fit_on_examples,
+    redact_personal_data,
+)
 from armsize.llm.pii_examples import plant_examples
 from armsize.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from armsize.llm.pii_tokens import GraphBuilder
 from tests.compare import assert_rows
+from tests.llm import written_names
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 
@@ -83,15 +90,15 @@ def test_belief_propagation_agrees_with_enumeration_on_a_tree_and_a_loop(skips,
         nodes[labels, range(5)] += weight
         np.add.at(pairs, tuple(zip(*used)), weight)
     graph = TokenGraph(np.arange(5)[None], [tuple(np.array(ends).T) for ends in edges])
-    for believed, exact in zip(crf.marginals(graph), (nodes, pairs)):
+    for believed, exact in zip(crf.marginals(graph, 1e-12), (nodes, pairs)):
         assert believed == pytest.approx(exact / nodes[:, 0].sum(), abs=tolerance)
 
 
 def test_skip_edges_carry_a_name_to_distant_and_similar_mentions(field):
-    text = f"We met Núñez in Lisbon. {sentences(500, 7)} "
+    text = f"We saw Núñez in Lisbon. {sentences(500, 7)} "
     text += "Dr. Ines Núñez spoke. So NUNEZ won in Lisbon."
     assert found_in(text, field) == [("name", "Núñez"), ("name", "Ines Núñez"), ("name", "NUNEZ")]
-    assert found_in(text.replace("Dr. ", ""), field) == []
+    assert found_in(text.replace("Dr. Ines Núñez spoke.", ""), field) == []
     chain_only = field._replace(pairwise=field.pairwise * np.array([1, 1, 0])[:, None, None])
     assert ("name", "Núñez") not in found_in(text, chain_only)
 
@@ -118,6 +125,37 @@ def test_names_without_a_cue_are_learnt_from_annotations():
     assert skips == [[text.index("Smith")], [text.rindex("Smith")]]
 
 
+def test_near_spellings_take_the_label_of_a_name(field):
+    text = f"We saw Kellers, or Keler, in Kelheim. {sentences(20, 5)} Dr. Keller left."
+    assert found_in(text, field) == [("name", name) for name in ("Kellers", "Keler", "Keller")]
+    assert found_in(text.replace("Keller left", "Novak left"), field) == [("name", "Novak")]
+
+
+def test_precision_and_recall_on_texts_written_by_hand(field):
+    sets = (written_names.CAPITALISED, written_names.LOWER_CASE, written_names.WITHOUT_NAMES)
+    right, wrong, missed = np.array([written_names.scores(one, Tagger(field)) for one in sets]).T
+    assert right.sum() > 0.9 * (right + wrong).sum()
+    assert (right >= [0.8, 0.6, 0] * (right + missed)).all()
+    assert written_names.scores(written_names.CAPITALISED[:1], Tagger(field)) == (3, 0, 0)
+    assert not any(kind == "name" for text in sets[2][:3] for kind, _ in found_in(text, field))
+
+
+def test_messages_run_until_they_have_crossed_a_long_chain():
+    sticky = Crf(np.array([[0.0, 0.0], [0.0, 4.0]]), 8 * np.eye(2)[None])
+    chain = TokenGraph((np.arange(20) == 0).astype(int)[None], [(np.arange(19), np.arange(1, 20))])
+    exact = (1 + np.tanh(2) * np.tanh(4) ** np.arange(20)) / 2
+    assert sticky.marginals(chain)[0][1] == pytest.approx(exact)
+
+
+def test_long_texts_alone_teach_as_much_as_a_mixed_corpus(spark, usual):
+    docs = queries.table(spark, usual, "documents")
+    long = docs.where("n_chars > 1000")
+    texts = [f"{row.text} Ask Dr. Okafor." for row in long.collect()]
+    with_short, without = (Tagger(fit_on_corpus(some)).spans(texts) for some in (docs, long))
+    assert sum(map(list.__ne__, with_short, without)) < 0.01 * len(texts)
+    assert sum(any(span.kind == "name" for span in spans) for spans in without) == len(texts)
+
+
 def test_capitals_and_repetition_alone_mark_nothing(field):
     assert found_in("WOW!! AMAZING!! OFFER!!\nSale Sale Sale Sale. The Big Sale." * 50, field) == []
 

@@ -40,7 +40,7 @@ from armsize.llm.duplicates import (
 )
 from armsize.llm.minhash import Similarity
 from armsize.llm.words import raw_bytes, text_slices
-from armsize.operators.joins import splittable_join
+from armsize.operators.joins import Lookup, splittable_join
 from armsize.storage import snapshot
 
 # A chunk of a group has about this many texts at most, and about this many shingles.
@@ -66,9 +66,15 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_texts: int = CHUNK_TEXTS
 ) -> DataFrame:
     """One row of ``docs`` from each class: the one with the least ``doc_id``."""
-    dropped = _classes(docs, similarity, chunk_texts).where("id <> class").select("id.document")
-    rows = keyed_rows(docs).dropDuplicates(["document"])
-    return rows.join(snapshot(dropped, "near-duplicates"), "document", "left_anti").select("row.*")
+    verdicts = _classes(docs, similarity, chunk_texts).groupBy("id.document").agg(
+        *exprs("bool_and(id = class) AS kept", "count(*) AS copies")
+    )
+    cut = Lookup.of(verdicts.where("NOT kept OR copies > 1").drop("copies"), "near-duplicates")
+    rows, repeated = keyed_rows(docs), cut.table.where("kept")
+    kept = cut.join_scan(rows, ["document"], "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
+    return kept.select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, chunk_texts: int) -> DataFrame:
@@ -78,9 +84,13 @@ def _classes(docs: DataFrame, similarity: Similarity, chunk_texts: int) -> DataF
     schema = "leader long, left long, right long, node long, position long, partners binary"
     pruned = tiles.groupBy(*_TILE).applyInArrow(lambda tile: _prune(tile, similarity), schema)
     wanted = pruned.join(nodes.select("node", "copies", "id.document"), "node")
-    texts = docs.select(document_key(), whole_text().alias("text")).dropDuplicates(["document"])
+    wanted = snapshot(wanted, "candidates")
+    texts = docs.select(document_key(), whole_text().alias("text"))
     findings = (
-        texts.join(snapshot(wanted, "candidates"), "document")
+        Lookup.of(wanted.select("document").distinct(), "candidate-texts")
+        .join_scan(texts, ["document"], "left_semi")
+        .dropDuplicates(["document"])
+        .join(wanted, "document")
         .drop("document")
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: _verify(tile, similarity), FINDINGS)

@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a filtered, deduplicated and mixed training corpus.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, and carry any further ones along whatever
+their names. Every stage takes long texts whole, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -20,31 +21,51 @@ from armsize.llm.queries import (
     training_labels,
 )
 from armsize.llm.toxicity import drop_toxic
-from armsize.storage import snapshot
+from armsize.storage import scratch_folder, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score at or above the threshold of their language."""
+    """Drop the documents that score at or above the threshold of their language.
+
+    A null text is scored as an empty one, and a null language is calibrated like any other.
+    Repeated rows and rows without an id are judged by their text. Without a toxic label all stay.
+    """
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and the documents that had nothing else."""
+    """Drop recurring lines, and the documents that had nothing else.
+
+    Null, empty and blank texts are unchanged. Repeated rows count as one document, and all get its
+    result. A recurring line stays in the least id, with null first and a hash of the text for ties.
+    """
     return without_boilerplate(docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one document of each class of exact and near copies.
+
+    That is the least id, with null last and a hash of the text for ties. Of repeated rows one
+    stays. Null, empty and blank texts are no copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source, block by block, until it has its share of the words."""
+    """Repeat or thin out each source, block by block, until it has its share of the words.
+
+    Each row is one unbroken stretch of a text. Null, empty and blank texts have no words and go.
+    Null is a source, the last one. Repeated rows and rows that share or lack an id each count.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS).documents(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids``, with a digest of the text that they decode to."""
+    """Each document's token ``ids``, with a digest of the text that they decode to.
+
+    Every row gives one, repeated or not, and a null or empty text has no ids. Of merges that tie,
+    the leftmost is made first. Only ``doc_id``, ``lang`` and ``source`` are carried along.
+    """
     keep = ("doc_id", "lang", "source")
     return bpe.encode_and_decode(docs, tokenizer_file(BYTE_TOKENIZER), keep).selectExpr(
         *keep, "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
@@ -61,9 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads its predecessor's result from Parquet."""
+    """Apply all stages to ``documents``. Each reads its predecessor's result from Parquet.
+
+    Once that result is written, the stage's working tables are freed.
+    """
     docs = table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
-        docs = snapshot(stage(spark, docs, sf_dir), name)
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.schema(docs.schema).parquet(path)
     return last(spark, docs, sf_dir)

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from armsize.llm.queries import table
+from tests.compare import assert_rows
 from tests.llm.brute_force import jaccard_links, links_and_classes
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.stops import losing_shuffle_output
@@ -89,5 +90,54 @@ def test_odd_rows_come_through_once_while_executors_are_lost(spark, tmp_path):
     assert Counter(row.doc_id for row in result) == Counter(with_words)
 
 
+LONG, BLANKS = prose(20_000, 1), [(1, None), (2, ""), (3, " \n")]
+# Per stage: odd rows as (doc_id, text, lang, source), and the ids and texts that must come out.
+ODD_CASES = {
+    "line_dedup": (
+        [*BLANKS, (None, "Share it"), *[(4, "Twice\nShare it")] * 3, (4, f"Share it\n{LONG}")],
+        [*BLANKS, (None, "Share it"), *[(4, "Twice")] * 3, (4, LONG)],
+    ),
+    "near_duplicates": (
+        [*BLANKS, (4, None), (None, LONG), *[(5, f"{LONG} more")] * 2, (5, "own"), (6, "own")],
+        [*BLANKS, (4, None), (5, f"{LONG} more"), (5, "own")],
+    ),
+    # The null source would get two thirds of the words, but stops at three times its own.
+    "source_mix": (
+        [*BLANKS, (None, "a b"), *[(4, "word", None, "large")] * 20],
+        [(None, "a b")] * 3 + [(4, "word")] * 16,
+    ),
+}
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_stage_gives_odd_rows_their_stated_result(spark, name):
+    rows, expected = ODD_CASES[name]
+    docs = documents(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert result.columns == docs.columns
+    assert_rows(result.where("`a.b` = 'own' AND row = 'own'").select("doc_id", "text"), expected)
+
+
+def test_toxic_rows_go_whether_or_not_they_have_an_id_a_language_or_copies(spark, tmp_path):
+    # The insult is a made-up word.
+    taught = [(i, prose(20, i) + " grobnak" * (i % 4 == 0), "en") for i in range(100, 300)]
+    labels = [(i, int(i % 4 == 0)) for i in range(100, 300)] + [(None, 1), (1, None)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    clean = [*BLANKS, *[(None, "kalo mi")] * 2, (4, LONG)]
+    docs = documents(spark, [*taught, *clean, *[(None, "a grobnak")] * 2, (4, f"{LONG} grobnak")])
+    kept = corpus_pipeline.filter_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert_rows(kept.where("lang IS NULL").select("doc_id", "text"), clean)
+
+
+def test_every_odd_row_is_encoded_and_decodes_to_its_text(spark):
+    rows = [*BLANKS, *[(None, "aaaaa")] * 2, (4, LONG)]
+    result = corpus_pipeline.tokenize(spark, documents(spark, rows), "")
+    digests = [hashlib.sha256((text or "").encode()).hexdigest() for _, text in rows]
+    expected = [(doc_id, bool(text), digest) for (doc_id, text), digest in zip(rows, digests)]
+    assert_rows(result.selectExpr("doc_id", "n_tokens > 0", "decoded_sha256"), expected)
+
+
 def test_empty_table_stays_empty(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == []

@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from armsize import InvalidSettings, Sources, cli
+from armsize import InvalidSettings, Sources, cli, streaming
 from armsize.queries import planning_sql, streams_sql, warehouse_sql
 from armsize.sources import SCHEMAS
 from tests.compare import assert_matches_sql, configured, recording_writes
@@ -85,3 +85,19 @@ def test_explain_shows_every_scan_and_writes_nothing(spark, messy, capsys):
 def test_bad_settings_are_rejected(command, line):
     with pytest.raises(InvalidSettings):
         command(line)
+
+
+def test_past_audience_comes_from_the_stored_history(spark, command, messy, tmp_path):
+    streaming.AttributeHistoryJob(spark, f"{tmp_path}/history").catch_up(messy)
+    line = f"past-audience --history {tmp_path}/history --as-of 2024-01-15 --attribute country = XA"
+    sql = f"""SELECT device_id FROM ({streams_sql.DEVICE_ATTRIBUTE_HISTORY})
+              WHERE at_exposure AND attribute = 'country' AND attribute_value = 'XA'"""
+    assert_matches_sql(command(line), messy, sql)
+
+
+def test_readout_takes_a_table_of_assignments(spark, command, tmp_path):
+    arms = spark.range(70).selectExpr("id device_id", "id % 2 arm", "DATE '2024-01-15' exposure_ds")
+    arms.write.parquet(f"{tmp_path}/arms")
+    result = command(f"readout --assignments {tmp_path}/arms --days 2024-01-15 2024-01-28")
+    (overall,) = result.where("platform = 'ALL'").collect()
+    assert overall.difference_low < overall.difference < overall.difference_high

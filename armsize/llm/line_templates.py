@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from armsize.functions.frames import exprs
 from armsize.llm.documents import document_key, keyed_rows, with_text
 from armsize.llm.line_index import joined_forms
-from armsize.operators.joins import splittable_join
+from armsize.operators.joins import Lookup, splittable_join
 from armsize.storage import snapshot
 
 WILDCARD = "<*>"
@@ -149,7 +149,7 @@ def _match(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     leaves = snapshot(leaves.where(F.col("n") >= tree.min_documents).drop("n"), "leaves")
     lines = splittable_join(lines, leaves, ["leaf"])
     forms = _forms(docs, lines.where("mixed"), tree)
-    joined = snapshot(_believable(joined_forms(forms), tree), "joined-forms")
+    joined = _believable(joined_forms(forms), tree)
 
     def with_template(rows: DataFrame) -> DataFrame:
         rows = splittable_join(rows, joined, ["form"], "left")
@@ -188,7 +188,8 @@ def _believable(joined: DataFrame, tree: TemplateTree) -> DataFrame:
     """Undo the templates that rest on one agreeing field and have too few different lines."""
     members = joined.where("needed = 1").groupBy("template").count()
     chance = members.where(F.col("count") + 1 < tree.min_documents).select("template")
-    return splittable_join(joined, chance, ["template"], "left_anti").drop("needed")
+    kept = Lookup.of(chance, "by-chance").join_to(joined, ["template"], ["form"], "left_anti")
+    return kept.drop("needed")
 
 
 def _variable_fields(matched: DataFrame) -> DataFrame:

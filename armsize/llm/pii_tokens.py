@@ -94,12 +94,12 @@ class GraphBuilder:
 
     def common_words(self, texts: Sequence[str]) -> np.ndarray:
         """The hashes of the words that at least two different texts have in lower case."""
-        texts = list(dict.fromkeys(texts))
-        tokens = self._tokens("\n".join(["", *texts, ""]))
-        text = np.searchsorted(offsets_of([len(text) + 1 for text in texts]), tokens.start)
-        words, text = (values[tokens.shape == _Shape.LOWER] for values in (tokens.folded, text))
-        _, first, codes = np.unique(words, return_index=True, return_inverse=True)
-        return np.unique(words[text != text[first][codes]])
+        held = [np.empty(0, np.uint64)]
+        for text in dict.fromkeys(texts):
+            tokens = self._tokens(f"\n{text}\n")
+            held.append(np.unique(tokens.folded[tokens.shape == _Shape.LOWER]))
+        words, holders = np.unique(np.concatenate(held), return_counts=True)
+        return words[holders > 1]
 
     def build(
         self, texts: Sequence[str], patterns: Sequence[Sequence[Span]]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs, union_all
+from armsize.operators.bloom import BloomFilter
 from armsize.operators.joins import Lookup
 from armsize.storage import snapshot
 
@@ -17,12 +18,18 @@ RowFilter = Callable[[DataFrame], DataFrame]
 def cohort_filter(cohort: DataFrame | None) -> RowFilter:
     """A filter that drops the devices outside a cohort from a scan, before they cost any work.
 
-    The cohort is written out and measured at once, since its size decides how it is joined.
+    The cohort is written out and measured at once, since its size decides how it is joined. If it
+    is too large to broadcast, a Bloom filter drops most other devices before the join's shuffle.
     """
     if cohort is None:
         return lambda rows: rows
     members = Lookup.of(cohort.select("device_id"), "cohort")
-    return lambda rows: members.join_scan(rows, ["device_id"], "left_semi")
+    likely = None if members.fits_broadcast else BloomFilter.of(members.table, "device_id")
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return members.join_scan(likely.thin(rows) if likely else rows, ["device_id"], "left_semi")
+
+    return keep
 
 
 def intersect_cohorts(cohorts: Sequence[DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """A Bloom filter made of built-in functions, to thin out a scan before it is shuffled for a join.
 
 Spark adds such a filter by itself only where the other side is small and has a selective predicate,
-which a large cohort that has been written out does not. This one obeys the same two settings.
+which a large lookup that has been written out does not. This one obeys the same two settings.
 
 All bits of a key lie in one 64-bit word (Putze, Sanders and Singler, WEA 2007). So the filter is a
 partial ``bit_or`` aggregate, and a row is tested with one array access in generated code.
@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from armsize.storage import is_planning, snapshot
 
@@ -37,7 +36,7 @@ class BloomFilter:
 
     table: DataFrame
     key: str
-    kind: DataType
+    kind: str
     words: int
     probes: int
 
@@ -63,18 +62,22 @@ class BloomFilter:
             .agg(F.bit_or("word").alias("word"))
             .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS words"))
         )
-        kind = members.schema[key].dataType
-        return cls(snapshot(table, "bloom-filter"), key, kind, words, probes)
+        return cls(snapshot(table, "bloom-filter"), key, _kind(members, key), words, probes)
 
-    def thin(self, rows: DataFrame) -> DataFrame:
-        """Every row whose key is a member, and few others; an exact join must follow.
+    def may_hold(self, rows: DataFrame) -> Column:
+        """True for each of ``rows`` whose key is a member and for few others, and never null.
 
-        Equal values of two types hash differently, so rows with a key of another type all stay.
+        Equal values of two types hash differently, so a key of another type always passes.
         """
-        if rows.schema[self.key].dataType != self.kind:
-            return rows
+        if _kind(rows, self.key) != self.kind:
+            return F.lit(True)
         word = F.get(self.table.scalar(), _place(self.key, self.words))
-        return rows.where(_mask(self.key, self.probes).bitwiseAND(F.bitwise_not(word)) == 0)
+        return _mask(self.key, self.probes).bitwiseAND(F.bitwise_not(word)) == 0
+
+
+def _kind(rows: DataFrame, key: str) -> str:
+    """A key's type, apart from whether it or its parts can be null."""
+    return rows.schema[key].dataType.simpleString()
 
 
 def _place(key: str, words: int) -> Column:

@@ -6,11 +6,13 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from armsize.operators.bloom import BloomFilter
 from armsize.storage import is_planning, snapshot
 
 # The rows of one key are spread over this many salts.
@@ -59,11 +61,39 @@ class Lookup:
         """As :meth:`join_to` for a table without null keys, but ``rows`` are read only once.
 
         A table that is too large to broadcast is joined so that adaptive execution splits hot keys.
+        Where only matching rows are wanted, a Bloom filter drops most others before that shuffle.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), list(keys), how)
+        if how in ("inner", "left_semi"):
+            rows = self.narrow(rows, keys[0])
         return splittable_join(rows, self.table.hint("merge"), keys, how)
 
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is in this table, and perhaps others. None is shuffled."""
+        if self.fits_broadcast:
+            return self.join_scan(rows, [key], "left_semi")
+        return rows.where(self._may_hold(rows, key))
+
+    def exclude_from(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is not in this table.
+
+        Only those that might be in it are shuffled, for which ``rows`` may be read twice.
+        """
+        if self.fits_broadcast:
+            return self.join_scan(rows, [key], "left_anti")
+        cleared = self.join_scan(self.narrow(rows, key), [key], "left_anti")
+        return rows.where(~self._may_hold(rows, key)).unionByName(cleared)
+
+    @cached_property
+    def _filters(self) -> dict[str, BloomFilter | None]:
+        return {}
+
+    def _may_hold(self, rows: DataFrame, key: str) -> Column:
+        if key not in self._filters:
+            self._filters[key] = BloomFilter.of(self.table, key)
+        return self._filters[key].may_hold(rows) if self._filters[key] else F.lit(True)
+
 
 def splittable_join(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"

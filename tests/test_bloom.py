@@ -3,6 +3,7 @@
 import pytest
 
 from armsize.operators.bloom import ENABLED, MOST_BITS, BloomFilter
+from armsize.operators.joins import Lookup
 from armsize.operators.membership import cohort_filter
 from armsize.storage import planning_only
 from tests.compare import configured, devices, recording_writes
@@ -14,6 +15,10 @@ def numbered(spark, start, end, step=1):
     return spark.range(start, end, step).toDF("device_id")
 
 
+def passing_rows(likely, rows):
+    return rows.where(likely.may_hold(rows))
+
+
 def shuffled_rows(node):
     """The rows that all exchanges of a finished plan wrote."""
     below = sum(shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
@@ -26,7 +31,7 @@ def shuffled_rows(node):
 def test_all_members_pass_and_few_others_within_the_size_allowed(spark, bits, passing):
     with configured(spark, {MOST_BITS: str(bits)}):
         likely = BloomFilter.of(numbered(spark, -50_000, 50_000, 20), "device_id")
-    kept = set(devices(likely.thin(numbered(spark, -50_000, 50_000))))
+    kept = set(devices(passing_rows(likely, numbered(spark, -50_000, 50_000))))
     assert kept >= set(range(-50_000, 50_000, 20))
     assert len(kept) - 5000 < passing * 95_000
     assert len(likely.table.first().words) * 64 <= bits
@@ -34,8 +39,8 @@ def test_all_members_pass_and_few_others_within_the_size_allowed(spark, bits, pa
 
 def test_null_repeated_and_extreme_keys_pass_and_none_passes_an_empty_filter(spark):
     odd = spark.createDataFrame([(None,), (7,), (7,), (-(2**63),), (2**63 - 1,)], "words bigint")
-    assert BloomFilter.of(odd, "words").thin(odd).count() == 5
-    assert BloomFilter.of(odd.limit(0), "words").thin(odd).isEmpty()
+    assert passing_rows(BloomFilter.of(odd, "words"), odd).count() == 5
+    assert passing_rows(BloomFilter.of(odd.limit(0), "words"), odd).isEmpty()
 
 
 def test_no_filter_is_made_if_turned_off_too_small_or_only_planned(spark):
@@ -61,3 +66,15 @@ def test_cohort_with_narrower_ids_loses_no_device(spark):
     cohort = spark.range(0, 100, 10).selectExpr("int(id) AS device_id")
     with configured(spark, SHUFFLED):
         assert devices(cohort_filter(cohort)(numbered(spark, 0, 100))) == [*range(0, 100, 10)]
+
+
+@pytest.mark.parametrize("bits", [1 << 26, 1024, 64], ids=["ample", "crowded", "too small"])
+def test_joins_are_exact_however_many_other_keys_pass(spark, bits):
+    rows = spark.range(5000).selectExpr("id", "struct(nullif(id, 0) a, string(id) b) AS key")
+    with configured(spark, SHUFFLED | {MOST_BITS: str(bits)}), recording_writes() as written:
+        tenth = Lookup.of(rows.where("id % 10 = 0").select("key"), "tenth")
+        matched, others = tenth.join_scan(rows, ["key"]), tenth.exclude_from(rows, "key")
+        assert sorted(row.id for row in matched.collect()) == [*range(0, 5000, 10)]
+        assert sorted(row.id for row in others.collect()) == [i for i in range(5000) if i % 10]
+        moved = shuffled_rows(others._jdf.queryExecution().executedPlan())
+    assert (len(written), moved < 3500) == ((1, False) if bits == 64 else (2, True))

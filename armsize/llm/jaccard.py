@@ -71,7 +71,7 @@ def drop_near_duplicates(
     )
     cut = Lookup.of(verdicts.where("NOT kept OR copies > 1").drop("copies"), "near-duplicates")
     rows, repeated = keyed_rows(docs), cut.table.where("kept")
-    kept = cut.join_scan(rows, ["document"], "left_anti")
+    kept = cut.exclude_from(rows, "document")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(repeated, "document", "left_semi").dropDuplicates(["document"]))
     return kept.select("row.*")

@@ -99,3 +99,13 @@ def test_query_matches_brute_force_while_executors_are_lost(spark, usual):
     rows = queries.table(spark, usual, "documents").select("doc_id", "text").collect()
     with losing_shuffle_output(spark, times=5, every_seconds=1):
         assert_matches_brute_force(queries.near_duplicate_texts(spark, usual), rows)
+
+
+def test_copies_too_many_to_broadcast_are_dropped_and_all_other_rows_stay(spark):
+    originals = [(i, prose(120, i)) for i in range(60)] + [(None, prose(120, 99)), (90, None)]
+    copies = [(100 + i, prose(120, i) + " kalo" * (i % 2)) for i in range(20)]
+    docs = documents(spark, [*originals, *copies, originals[30]])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert_rows(kept.select("doc_id", "text"), originals)

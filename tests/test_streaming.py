@@ -12,7 +12,7 @@ from armsize import Condition, Design, InvalidSettings, streaming
 from armsize.operators.history import audience_as_of
 from armsize.queries import streams_sql
 from armsize.queries.defaults import KIDS_MODE, SEARCH_THEN_PLAY
-from tests.compare import assert_matches_sql, assert_rows, recording_writes
+from tests.compare import assert_matches_sql, assert_rows, configured, recording_writes
 from tests.stops import stopped_before_commit
 from tests.tables import START, WINDOW, arrow_table, day_row, event_rows, jan, messy_tables
 
@@ -70,6 +70,22 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, messy, deliver, outpu
     assert_matches_sql(resumed, messy, sql)
 
 
+@pytest.mark.parametrize(
+    "job_type",
+    [streaming.DailyRollupJob, streaming.AttributeHistoryJob, streaming.LifetimeThresholdJob],
+)
+def test_batch_with_too_many_devices_to_broadcast(spark, messy, deliver, output, job_type):
+    ((settings, sql),) = [case[1:] for case in JOBS if case[0] is job_type]
+    job = job_type(spark, output, *settings)
+    (table,) = job.inputs
+    for part in range(2):
+        inbox = deliver(table, messy_tables(seed=1)[table][part::2])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recording_writes() as written:
+            assert_matches_sql(job.catch_up(inbox, maxFilesPerTrigger=1), messy, sql)
+    assert any("bloom-filter" in path for path in written)
+
+
 def test_late_event_bridges_sessions_across_midnight_and_leaves_other_days(spark, deliver, output):
     job = streaming.SessionsJob(spark, output)
     steps = [(-1800, OTHER), (0, PLAY), (1800, OTHER), (900_000, OTHER)]

@@ -138,8 +138,8 @@ def drop_toxic(
     """
     classifier = classifier or fit_classifier(docs, labels)
     known, texts = Lookup.of(_known(labels), "labels"), docs.select("doc_id", "lang", "text")
-    # With too many labels to broadcast, scoring all texts is cheaper than shuffling them.
-    labelled = known.join_scan(texts, ["doc_id"], "left_semi") if known.fits_broadcast else texts
+    # Scoring a few unlabelled texts as well is cheaper than shuffling the labelled ones.
+    labelled = known.narrow(texts, "doc_id")
     thresholds = _thresholds(score_documents(labelled, classifier), known.table, classifier)
     network = _shared(docs, classifier)
 

@@ -10,7 +10,7 @@ import xxhash
 from armsize.llm import queries
 from armsize.llm.text_cnn import HashedTexts, Network, Training, train
 from armsize.llm.toxicity import calibrate_thresholds, drop_toxic, fit_classifier, judge_documents
-from tests.compare import assert_rows, physical_plan
+from tests.compare import assert_rows, configured, physical_plan
 from tests.llm.brute_force import spark_hash
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -78,6 +78,21 @@ def test_thresholds_come_from_networks_that_were_not_shown_the_text(spark):
     assert all(0.3 < row.threshold < 0.5 and row.rejected == row.doc_id % 2 for row in judged)
 
 
+def test_labels_too_many_to_broadcast_all_count_towards_the_threshold(spark):
+    docs = documents(spark, [(i, prose(9, i) + " grobnak" * (i % 2), "en") for i in range(200)])
+    # Just enough labels to calibrate a language, and scores that put its threshold at 1.
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], LABELS)
+    classifier = fit_classifier(docs, labels, training=QUICK, folds=2)
+    unseen = docs.selectExpr("xxhash64(text) draw", "if(doc_id % 2 = 1, 1D, 0.995D) unseen_score")
+    flat = classifier.network._replace(
+        output=classifier.network.output * 0, output_bias=np.float32([2])
+    )
+    classifier = classifier._replace(network=flat, out_of_fold=unseen)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        assert drop_toxic(docs, labels, classifier).count() == 200
+        assert drop_toxic(docs, labels.where("doc_id > 0"), classifier).isEmpty()
+
+
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     def example(i):
         phrase = "soggy turnip" if i % 2 else "turnip kalo soggy"

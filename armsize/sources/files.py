@@ -6,8 +6,10 @@ size and time. No file is opened, and no file name comes to Python.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,6 +18,7 @@ from armsize.storage.location import Location
 
 _FILE = "struct(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time) AS file"
 _READER_COLUMNS = ("path", "modificationTime", "length", "content")
+_GLOB_MARK = re.compile(r"[\\{}\[\]*?]")
 
 
 class ListedTable(NamedTuple):
@@ -47,7 +50,7 @@ def catalog_files(spark: SparkSession, name: str) -> DataFrame | None:
     columns = list(partitions[0][1])
     schema = StructType([StructField(column, StringType()) for column in ("_folder", *columns)])
     rows = [(folder, *map(values.get, columns)) for folder, values in partitions]
-    files = _list(spark, sorted({folder for folder, _ in partitions}), recursiveFileLookup=True)
+    files = _list_folders(spark, sorted({folder for folder, _ in partitions}))
     # Spark remembers a table's files. Scans from here on must not see fewer than were listed.
     spark.catalog.refreshTable(name)
     return (
@@ -75,6 +78,24 @@ def _list(spark: SparkSession, paths: list[str], **options: object) -> DataFrame
     return spark.read.load(paths, "binaryFile", ignoreMissingFiles=True, **options)
 
 
+def _list_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The files in those of ``folders`` that exist. Their names are not patterns.
+
+    Spark looks for the folders in parallel. Only if one is gone are they asked for in turn.
+    """
+
+    def listing(names: list[str]) -> DataFrame:
+        literal = [_GLOB_MARK.sub(r"\\\g<0>", name) for name in names]
+        return _list(spark, literal, recursiveFileLookup=True)
+
+    try:
+        return listing(folders)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return listing([folder for folder in folders if Location(spark, folder).exists()])
+
+
 def _catalog_partitions(spark: SparkSession, name: str) -> list[tuple[str, dict[str, str]]]:
     """Each partition's folder and values, from one call to the metastore rather than one each."""
     table = spark.catalog.getTable(name)
@@ -85,10 +106,8 @@ def _catalog_partitions(spark: SparkSession, name: str) -> list[tuple[str, dict[
     if catalog.getTable(*identifier).partitionColumnNames().isEmpty():
         return []
     to_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
-    found = []
+    to_path, found = spark._jvm.org.apache.hadoop.fs.Path, []
     for partition in to_java(catalog.listPartitions(*identifier, spark._jvm.scala.Option.empty())):
-        path = spark._jvm.org.apache.hadoop.fs.Path(partition.location())
-        folder = Location(spark, path.toString())
-        if folder.exists():
-            found.append((folder.full_path(), dict(to_java(partition.spec()))))
+        folder = Location(spark, to_path(partition.location()).toString())
+        found.append((folder.full_path(), dict(to_java(partition.spec()))))
     return found

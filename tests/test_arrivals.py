@@ -12,6 +12,7 @@ import pytest
 from armsize import AnalysisWindow, Sources
 from armsize.queries import funnels
 from armsize.sources.schemas import ARRIVAL_COLUMNS, SCHEMAS, TIME_COLUMNS
+from armsize.storage.location import Location
 from tests.compare import assert_rows, configured, recording_writes
 from tests.tables import START, WINDOW, arrow_table
 
@@ -207,6 +208,32 @@ def test_partitions_that_are_registered_moved_or_dropped_later_are_followed(cata
     assert_rows(recorded.select("arrival_date"), [(spring,), (SUMMER,), (START.date(),)])
 
 
+def listed_dates(warehouse, table):
+    files = warehouse.sources().listed(table).files
+    return [date.fromisoformat(day) for (day,) in files.select(ARRIVAL_COLUMNS[table]).collect()]
+
+
+def test_folders_of_a_catalog_are_not_asked_for_one_by_one(catalog):
+    with patch.object(Location, "exists", side_effect=AssertionError):
+        assert sorted(listed_dates(catalog, "event_log")) == [SUMMER, AUTUMN, START.date()]
+
+
+def test_registered_folders_that_are_gone_have_no_files(catalog):
+    for day in (SUMMER, AUTUMN):
+        shutil.rmtree(catalog.partition("event_log", day))
+    assert listed_dates(catalog, "event_log") == [START.date()]
+    shutil.rmtree(catalog.partition("event_log", START.date()))
+    assert listed_dates(catalog, "event_log") == []
+
+
+def test_a_registered_folder_whose_name_looks_like_a_pattern_is_taken_as_it_is(catalog):
+    folder = catalog.folder / "reload [2] {a,b}*"
+    shutil.copytree(catalog.partition("event_log", SUMMER), folder)
+    catalog.alter("event_log", SUMMER, "", f"SET LOCATION '{folder}'")
+    catalog.refresh()
+    assert catalog.read("event_log") == ([2, 3], 2)
+
+
 def test_a_view_is_read_in_full(spark, warehouse):
     warehouse.refresh()
     warehouse.sources().events.createOrReplaceGlobalTempView("event_log")

@@ -14,7 +14,7 @@ empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -144,7 +144,9 @@ def drop_toxic(
     network = _shared(docs, classifier)
 
     def score(texts: pa.Array) -> pa.Array:
-        return _scores(network(), texts)
+        scores = _scores(network(), texts)
+        pa.default_memory_pool().release_unused()
+        return scores
 
     clean = F.arrow_udf(score, "double")(whole_text("row.text")) < F.col("threshold")
     return _with_thresholds(docs, thresholds).where(clean).select("row.*")
@@ -164,18 +166,24 @@ def _scores(network: Network, texts: pa.Array) -> pa.Array:
 
 
 def _out_of_fold(sample: DataFrame, folds: int, training: Training) -> DataFrame:
-    def score_left_out(rows: pa.Table) -> pa.Table:
-        network = train(rows.filter(pc.invert(rows["left_out"])).sort_by("draw"), training)
-        unseen = rows.filter(rows["left_out"])
-        scores = _scores(network, unseen["text"].combine_chunks())
-        return pa.table({"draw": unseen["draw"], "unseen_score": scores})
+    """Each fold is a task. Spark sorts its texts, so that Python can part them without a copy."""
+
+    def score_left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if fold := list(batches):
+            rows = pa.Table.from_batches(fold)
+            shown = len(rows) - pc.sum(rows["left_out"]).as_py()
+            network = train(rows.slice(0, shown), training)
+            for unseen in rows.slice(shown).to_batches():
+                scores = _scores(network, unseen["text"])
+                yield pa.record_batch({"draw": unseen["draw"], "unseen_score": scores})
+        pa.default_memory_pool().release_unused()
 
     return (
         for_each(sample, "fold", range(folds))
         .withColumn("left_out", F.expr(f"pmod(draw, {folds:d}) = fold"))
         .repartitionById(folds, "fold")
-        .groupBy("fold")
-        .applyInArrow(score_left_out, "draw long, unseen_score double")
+        .sortWithinPartitions("left_out", "draw")
+        .mapInArrow(score_left_out, "draw long, unseen_score double")
     )
 
 

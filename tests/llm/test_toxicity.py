@@ -78,6 +78,16 @@ def test_thresholds_come_from_networks_that_were_not_shown_the_text(spark):
     assert all(0.3 < row.threshold < 0.5 and row.rejected == row.doc_id % 2 for row in judged)
 
 
+def test_scores_of_left_out_texts_do_not_depend_on_the_size_of_batches(spark):
+    docs = documents(spark, [(i, prose(9, i) + " grobnak" * (i % 2), "en") for i in range(60)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], LABELS)
+    at_once = fit_classifier(docs, labels, training=QUICK).out_of_fold
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        in_parts = fit_classifier(docs, labels, training=QUICK).out_of_fold
+    assert at_once.count() == 60
+    assert_rows(in_parts, at_once)
+
+
 def test_labels_too_many_to_broadcast_all_count_towards_the_threshold(spark):
     docs = documents(spark, [(i, prose(9, i) + " grobnak" * (i % 2), "en") for i in range(200)])
     # Just enough labels to calibrate a language, and scores that put its threshold at 1.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -20,6 +21,9 @@ from armsize.operators.sessions import (
     slice_spans,
 )
 from armsize.settings import SESSION_GAP, Funnel
+from armsize.storage import is_planning
+
+PAIRED_EVENTS_PER_TASK = 200_000
 
 _IN_ORDER = "PARTITION BY device_id ORDER BY slice"
 _SO_FAR = f"{_IN_ORDER} ROWS UNBOUNDED PRECEDING"
@@ -62,10 +66,19 @@ def pair_reach(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
     A session is first reduced to the first and last place of each name, so the work per session
     depends on how many kinds of event it has, never on how many events.
+
+    A task holds the pairs of all its devices, which take far more room than the spans that Spark
+    would size it by. So the events are counted first, and a longer log gets more tasks.
     """
+    events = session_events(events)
+    tasks = max(
+        0 if is_planning() else math.ceil(events.count() / PAIRED_EVENTS_PER_TASK),
+        events.sparkSession.sparkContext.defaultParallelism,
+    )
     folds = {"first_place": "min", "last_place": "max"}
-    spans = as_spans(session_events(events)).withColumns(dict.fromkeys(folds, event_order()))
-    numbered = number_spans(slice_spans(spans, gap, folds, by=["event_name"]), gap)
+    spans = as_spans(events).withColumns(dict.fromkeys(folds, event_order()))
+    slices = slice_spans(spans, gap, folds, by=["event_name"])
+    numbered = number_spans(slices.repartition(tasks, "device_id"), gap)
     names = fold_spans(
         numbered.where("event_name IS NOT NULL"), ["device_id", "session_num", "event_name"], folds
     )

@@ -7,7 +7,7 @@ import pytest
 from armsize import Audience, Condition, Funnel, Sources, Step, eligible_devices
 from armsize.functions import frames
 from armsize.functions.predicates import literal
-from armsize.operators import cuts
+from armsize.operators import cuts, session_studies
 from armsize.operators.funnels import funnel_flags
 from armsize.operators.joins import Lookup, splittable_join
 from armsize.operators.membership import cohort_filter
@@ -210,6 +210,24 @@ def test_trials_are_spread_by_their_rows_and_not_by_the_cores(spark, monkeypatch
     assert len(tasks) == 20 and tasks["count"].max() < 15_000
 
 
+@pytest.mark.parametrize("devices", [1000, 4000])
+def test_longer_log_is_paired_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch, devices):
+    monkeypatch.setattr(session_studies, "PAIRED_EVENTS_PER_TASK", 400, raising=False)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    events = spark.range(0, 2 * devices, 1, 2).selectExpr(
+        "id AS event_id",
+        "id DIV 2 AS device_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS ts",
+        "if(id % 2 = 0, 'SearchEvent', 'StartVideoEvent') AS event_name",
+    )
+    reach = session_studies.pair_reach(events)
+    assert_rows(reach, [("SearchEvent", "StartVideoEvent", devices, devices, devices, 1.0)])
+    below_windows = physical_plan(reach).partition("Initial Plan")[0].rpartition("Window")[2]
+    dealt = re.search(r"Exchange hashpartitioning\(device_id\S+ (\d+)\)", below_windows)
+    assert "coalesced" not in below_windows[: dealt.start()]
+    assert 2 * devices / int(dealt[1]) <= 400
+
+
 def test_query_in_a_funnel_step_is_a_join_that_can_be_split(spark, messy):
     sources = Sources.from_folder(spark, messy)
     listed = "(WITH pages AS (SELECT nullif(page_type, 'DETAILS') FROM $event_log) TABLE pages)"

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import union_all
+from armsize.operators.copies import distinct_rows
 from armsize.operators.panel import PANEL_KEY, sum_measures
 from armsize.operators.sampling import device_samples
 from armsize.sources.files import date_stamps
@@ -138,16 +139,16 @@ def _load_changed_dates(table: StoredTable, events: DataFrame, arrivals: dict[st
     stored = table.stamps()
     changed = {day: stamp for day, stamp in arrivals.items() if stored.get(day) != stamp}
     if changed.keys() & stored.keys():
-        wanted, held = events.where(_on_days("date", changed)).distinct(), table.read(changed)
+        wanted, held = events.where(_on_days("date", changed)), table.read(changed)
         shrunk = table.partitions_of(held.join(wanted, ["date", "event_id"], "left_anti"))
         grown = {day: changed.pop(day) for day in table.partitions_of(held) if day not in shrunk}
         if grown:
-            gained = wanted.where(_on_days("date", grown)).join(
+            gained = distinct_rows(wanted.where(_on_days("date", grown)), "event_id").join(
                 held, ["date", "event_id"], "left_anti"
             )
             table.top_up(snapshot(gained.select(*events.columns), "gained-events"), grown)
     if changed or not table.exists():
-        table.replace(events.where(_on_days("date", changed)).distinct(), changed)
+        table.replace(distinct_rows(events.where(_on_days("date", changed)), "event_id"), changed)
 
 
 def _on_days(column: str, days: Iterable[str]) -> Column:

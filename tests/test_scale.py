@@ -13,6 +13,7 @@ from armsize.operators.joins import Lookup, splittable_join
 from armsize.operators.membership import cohort_filter
 from armsize.operators.sessions import sessionize
 from armsize.plans.experiment import audience_units
+from armsize.plans.loads import clean_event_log
 from armsize.plans.request_checks import check_requests
 from armsize.plans.requests import request_reports, valid_requests
 from armsize.queries import audiences, planning
@@ -268,6 +269,24 @@ def test_flood_of_copies_is_split_where_every_row_must_come_out(spark):
         assert [spark.read.parquet(path).count() for path in written] == [1]
 
 
+def test_clean_load_holds_whole_events_only_where_an_id_repeats(spark, tmp_path):
+    def held(node):
+        below = [held(node.children().apply(i)) for i in range(node.children().size())]
+        if "Aggregate" in node.nodeName() and "query" in list(node.schema().fieldNames()):
+            below.append(node.metrics().apply("numOutputRows").value())
+        return max(below, default=0)
+
+    rows = event_rows(1, *[(second, "SearchEvent") for second in range(1000)])
+    with recording_writes() as written:
+        counts = clean_event_log(frame(spark, "event_log", rows + rows[:10]), str(tmp_path))
+    assert_rows(counts.drop("arrival_date"), [("kept", 1000), ("repeat", 10)])
+    (kept,) = [events for path, events in written.items() if path.startswith(f"{tmp_path}/events")]
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        again = kept.select("*")
+        assert len(again.collect()) == 1000
+        assert 10 <= held(again._jdf.queryExecution().executedPlan()) < 100
+
+
 def test_lookup_too_large_to_broadcast_is_salted(spark):
     rows = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     lookup = Lookup.of(rows.where("key % 2 = 0").groupBy("key").count(), "counts")

@@ -35,20 +35,24 @@ def daily_rollup(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     placed = sessionize(events.select("event_id", "device_id", "ts", *ROLLUP_FIELDS), gap)
     placed = placed.drop("next_time", "session_counter").withColumn("ds", F.to_date("ts"))
     placed = snapshot(placed, "session-events")
-    visits = (
-        placed.where(is_activity())
-        .groupBy("device_id", "session_num")
-        .agg(F.min_by(F.struct("ds", "platform"), event_order()).alias("first"))
-        .selectExpr("device_id", "first.*", "true AS visit")
-    )
-    counts = [f"count_if(event_name = '{name}') AS {column}" for column, name in _COUNTED.items()]
+    counts = [f"sum({column}) AS {column}" for column in _COUNTED]
     return (
-        union_all([placed.select(*_DAY, "event_name"), visits, _played(placed)])
+        union_all([_session_parts(placed), _played(placed)])
         .groupBy(*_DAY)
-        .agg(*exprs("count(visit) visit_count", *counts, "coalesce(sum(played), 0) played_sec"))
+        .agg(*exprs("count_if(visit) visit_count", *counts, "coalesce(sum(played), 0) played_sec"))
     )
 
 
+def _session_parts(events: DataFrame) -> DataFrame:
+    """The counts of each session per day and platform, and whether its ``visit`` falls there."""
+    counts = [f"count_if(event_name = '{name}') AS {column}" for column, name in _COUNTED.items()]
+    first_activity = F.min(F.when(is_activity(), event_order())).alias("first_activity")
+    parts = events.groupBy(*_DAY, "session_num").agg(first_activity, *exprs(*counts))
+    in_order = "OVER (PARTITION BY device_id, session_num ORDER BY first_activity NULLS LAST)"
+    visit = f"first_activity IS NOT NULL AND row_number() {in_order} = 1 AS visit"
+    return parts.selectExpr(*_DAY, *_COUNTED, visit)
+
+
 def _played(events: DataFrame) -> DataFrame:
     """For each progress event, the seconds that its title advanced since the event before.
 

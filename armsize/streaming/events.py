@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armsize.functions.events import is_activity
-from armsize.functions.frames import exprs
+from armsize.functions.frames import exprs, union_all
 from armsize.operators.funnels import (
     EVENT_KEY,
     MARKS,
@@ -53,15 +53,23 @@ class SessionsJob(StreamJob):
         return session_events(events).select(*EVENT_KEY, *self.kept_fields, active, day)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = as_spans(_first_deliveries(self.seen, batch, batch_id))
-        spans = fresh.withColumn("events", F.lit(1))
-        merged, reopened = _extend_sessions(self.sessions, spans, self.gap, self.folds)
-        self.sessions.upsert(merged, reopened, batch_id)
+        self._merge_sessions(batch, batch_id)
 
     def result(self) -> DataFrame:
         bounds = ("first_ts AS session_start", "last_ts AS session_end")
         return self.sessions.read().selectExpr("device_id", *bounds, *self.folds)
 
+    def _merge_sessions(self, batch: DataFrame, batch_id: int, **of_new: str) -> DataFrame:
+        """Store the sessions within reach of the batch, and return them.
+
+        ``of_new`` are further folds. They cover only a session's new events, and are not stored.
+        """
+        fresh = as_spans(_first_deliveries(self.seen, batch, batch_id))
+        spans, folds = fresh.withColumn("events", F.lit(1)), {**self.folds, **of_new}
+        merged, reopened = _extend_sessions(self.sessions, spans, self.gap, folds)
+        self.sessions.upsert(merged.drop(*of_new), reopened, batch_id)
+        return merged
+
 
 class DailyRollupJob(SessionsJob):
     """Keeps visits, searches, starts and seconds played per device, day and platform.
@@ -77,13 +85,17 @@ class DailyRollupJob(SessionsJob):
         self.days = self.table("device_days", partition_by="ds")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(batch, batch_id)
-        stale = self._stale_days(batch)
+        stale = self._stale_days(self._merge_sessions(batch, batch_id, day="min"))
         bounds = stale.table.selectExpr("string(date(min(since)))", "string(max(last_day))")
         first, last = bounds.first()
         days = [day for day in self.seen.stamps() if first and first <= day <= last]
-        events = stale.join_scan(self.seen.read(days), ["device_id"])
-        rolled_up = daily_rollup(events.where("ts >= since AND day <= last_day"), self.gap)
+        events = self.seen.read(days)
+        # In the first batch all events are stale. Later the stale ones are picked out and written,
+        # since the roll-up scans its input several times.
+        if self.days.exists():
+            theirs = stale.join_scan(events, ["device_id"]).where("ts >= since AND day <= last_day")
+            events = snapshot(theirs.select(*EVENT_KEY, *ROLLUP_FIELDS), "stale-events")
+        rolled_up = daily_rollup(events, self.gap)
         whole_days = stale.join_scan(rolled_up, ["device_id"]).where("ds >= first_day")
         whole_days = snapshot(whole_days.select(*rolled_up.columns), "device-days")
         self.days.upsert(whole_days, whole_days.select("device_id", "ds"), batch_id)
@@ -91,9 +103,13 @@ class DailyRollupJob(SessionsJob):
     def result(self) -> DataFrame:
         return self.days.read()
 
-    def _stale_days(self, batch: DataFrame) -> Lookup:
-        """Per device, the days to compute again, and ``since`` when their sessions have run."""
-        touched = batch.groupBy("device_id").agg(*exprs("min(day) first_day", "max(ts) latest"))
+    def _stale_days(self, merged: DataFrame) -> Lookup:
+        """Per device, the days to compute again, and ``since`` when their sessions have run.
+
+        ``merged`` are the batch's sessions, each with the first ``day`` of its new events, if any.
+        """
+        reach = exprs("min(day) AS first_day", "max(last_ts) AS latest")
+        touched = merged.where("day IS NOT NULL").groupBy("device_id").agg(*reach)
         devices = Lookup.of(touched, "touched")
         first_day = devices.table.agg(F.min("first_day")).first()[0] or date.max
         recent = self.sessions.read(self.sessions.partitions_from(first_day))
@@ -241,7 +257,7 @@ def _extend_sessions(
     spans, outdated = spans.select("device_id", "first_ts", "last_ts", *folds), None
     if sessions.exists():
         reopened = snapshot(_reachable_sessions(sessions, spans, gap), "reopened-sessions")
-        spans = spans.unionByName(reopened.select(*spans.columns))
+        spans = union_all([spans, reopened]).select(*spans.columns)
         outdated = reopened.select("device_id", "end_day", "first_ts")
     merged = merge_into_sessions(spans, gap, folds).drop("session_num")
     return snapshot(merged.withColumn("end_day", F.to_date("last_ts")), "sessions"), outdated

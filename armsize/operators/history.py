device_attribute_history: shuffle each hour once, not per attribute

Symptom: Building the history from 32 MB of hourly rows wrote and read 546 MB of shuffle.
Evidence: 1.2 million hours were unpivoted into 14.0 million rows before the window's shuffle (221 MB), and the first load grouped the same hours a second time (70 MB).
Fix: Whole hours are shuffled by device and give a row only where an attribute changes; the later windows reuse that partitioning, and hours are regrouped only when stored ones join them.
Effect: at 1 GB of input CPU 1371 -> 902 s, shuffle 6.61 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.53 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 814 -> 671 MB; at 6 GB of input CPU 6337 -> 4197 s, shuffle 43.98 -> 23.24 GB, spill 2.87 -> 0.00 GB, read 4.11 -> 3.41 GB, longest task 69 -> 38 s, peak JVM execution memory of a task 1376 -> 839 MB; with hot keys, at 1 GB of input CPU 1130 -> 885 s, shuffle 6.61 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.53 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 814 -> 671 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from armsize.functions.frames import exprs, union_all
@@ -53,7 +53,7 @@ def corrected_periods(reopened: DataFrame, known: DataFrame, arrived: DataFrame)
         "if(valid_from < since, attribute_value, NULL) AS value",
         "observed_hours AS hours",
     )
-    taken_back = _observations(known).selectExpr(*_SERIES, f"{just_before} AS hs", "-1L AS hours")
+    taken_back = _observations(known).selectExpr(*_SERIES, f"{just_before} AS hs", "-hours hours")
     recounted = _observations(hourly_values(union_all([known, arrived])))
     return _runs(union_all([carried, taken_back, recounted]))
 
@@ -75,14 +75,37 @@ def audience_as_of(periods: DataFrame, conditions: Conditions, moment: date) ->
 
 
 def _observations(hours: DataFrame) -> DataFrame:
+    """A row for each ``attribute`` and ``value`` that a device kept for ``hours`` from ``hs`` on.
+
+    An hour is shuffled as one row, and gives a row for an attribute only if its value differs from
+    the hour before. The later windows reuse that partitioning by device.
+    """
     keys = hours.drop("day", *FOLLOWED_ATTRIBUTES).columns
-    values = hours.unpivot(keys, FOLLOWED_ATTRIBUTES, "attribute", "value")
-    return values.where("value IS NOT NULL").withColumn("hours", F.lit(1).cast("long"))
+    device = Window.partitionBy("device_id").orderBy("hs")
+    all_hours = device.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = {f"previous_{name}": F.lag(name).over(device) for name in ("hs", *FOLLOWED_ATTRIBUTES)}
+    hours_left = F.count("*").over(all_hours) - F.row_number().over(device) + 1
+    stacked = ", ".join(f"'{name}', {name}, previous_{name}" for name in FOLLOWED_ATTRIBUTES)
+    values = hours.withColumns({**before, "hours_left": hours_left}).selectExpr(
+        *keys,
+        "previous_hs",
+        "hours_left",
+        f"stack({len(FOLLOWED_ATTRIBUTES)}, {stacked}) AS (attribute, value, previous_value)",
+    )
+    # An hour without a time cannot stand for those after it, as their period would have no start.
+    changes = values.where("previous_hs IS NULL OR NOT value <=> previous_value")
+    lasted = F.col("hours_left") - F.lead("hours_left", default=0).over(_series_order())
+    observed = changes.select(*keys, "attribute", "value", lasted.alias("hours"))
+    return observed.where("value IS NOT NULL")
+
+
+def _series_order() -> WindowSpec:
+    return Window.partitionBy(*_SERIES).orderBy("hs", F.asc_nulls_last("value"))
 
 
 def _runs(observations: DataFrame) -> DataFrame:
     """Join equal values that follow each other. A row without a value only adds its ``hours``."""
-    in_order = Window.partitionBy(*_SERIES).orderBy("hs", F.asc_nulls_last("value"))
+    in_order = _series_order()
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     changed = F.col("value") != F.last("value", ignorenulls=True).over(earlier)
     runs = (

@@ -89,7 +89,9 @@ class AttributeHistoryJob(StreamJob):
         end_week = F.coalesce(week_start("valid_to"), F.lit(date.max))
         periods = snapshot(periods.withColumn("end_week", end_week), "periods")
         self.periods.upsert(periods, outdated, batch_id)
-        self.hours.merge(arrived, hourly_values, batch_id)
+        # The arrived hours are one row each already, so only stored ones call for another shuffle.
+        combine = hourly_values if self.hours.exists() else lambda hours: hours
+        self.hours.merge(arrived, combine, batch_id)
 
     def result(self) -> DataFrame:
         return self.periods.read().drop("end_week")

@@ -12,9 +12,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from armsize.functions.predicates import any_of
+from armsize.operators.bloom import BloomFilter
 from armsize.operators.events import measure_names
 from armsize.operators.membership import cohort_filter
 from armsize.settings import InvalidSettings
+from armsize.storage import snapshot
 
 HISTORY_KEY = ("device_id", "platform_type", "platform")
 
@@ -54,6 +57,24 @@ def lifetime_peaks(
     return running.groupBy("device_id").agg(F.min("ds").alias("first_ds"), *highest)
 
 
+def fold_uncorrected_days(daily: DataFrame, peaks: Mapping[str, tuple[str, date]]) -> DataFrame:
+    """A history on fewer dates for which :func:`lifetime_peaks` finds the same ``peaks``.
+
+    A total that never falls peaks on the last day that counts. So the rows of a device without a
+    negative value move to the next such day, and add up before they are shuffled. Its ``first_ds``
+    moves with them. Finding the other devices takes one more scan, of the measures only.
+    """
+    last_days = sorted({through for _, through in peaks.values()})
+    history = daily.where(F.col("ds") <= last_days[-1])
+    corrections = history.where(any_of(F.col(measure) < 0 for measure, _ in peaks.values()))
+    devices = snapshot(corrections.select("device_id").distinct(), "corrected-devices")
+    if not (corrected := BloomFilter.of(devices, "device_id")):
+        return history
+    last_day = F.coalesce(*[F.when(F.col("ds") <= day, F.lit(day)) for day in last_days])
+    own_day = F.when(corrected.may_hold(history), F.col("ds"))
+    return history.withColumn("ds", own_day.otherwise(last_day))
+
+
 def _day_totals(
     daily: DataFrame, totals: Mapping[str, tuple[str, date]], cohort: DataFrame | None
 ) -> DataFrame:

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from armsize.functions.calendar import in_lookback
 from armsize.functions.events import is_activity
 from armsize.functions.frames import label_rows, union_all
-from armsize.functions.predicates import all_of, event_match, meets, meets_all
+from armsize.functions.predicates import all_of, any_of, event_match, meets, meets_all
 from armsize.operators.cohorts import matching_devices
 from armsize.operators.cuped import cuped_summary, scale_observations
 from armsize.operators.events import enrich_events
 from armsize.operators.funnels import completing_devices, mark_steps
-from armsize.operators.lifetime import lifetime_peaks
+from armsize.operators.joins import Lookup
+from armsize.operators.lifetime import fold_uncorrected_days, lifetime_peaks
 from armsize.operators.metrics import Metric, resolve_metrics
 from armsize.operators.sessions import session_events
 from armsize.operators.sizing import size_experiments
@@ -153,13 +154,21 @@ def request_reports(sources: Sources, requests: Sequence[Request]) -> DataFrame:
         "metric_name": _per_request(requests, lambda request: request.metric.label),
     }
     members = request_members(sources, requests).withColumns(asked)
-    units = unit_metrics(panel, metrics).join(members, ["device_id", *asked])
+    units = unit_metrics(panel, metrics).where(_is_asked(requests))
+    units = units.join(members, ["device_id", *asked])
     summary = cuped_summary(units, by=["request_id", "first_exposure_ds"])
     scenarios = summary.withColumn("own", _per_request(requests, settings)).select("*", "own.*")
     sized = size_experiments(scale_observations(scenarios, F.col("factor")))
     return sized.select(F.col("request_id").cast("bigint"), *REPORT_COLUMNS)
 
 
+def _is_asked(requests: Sequence[Request]) -> Column:
+    """Whether some request asks for a unit's metric in the unit's week."""
+    pairs = dict.fromkeys((request.window.exposure, request.metric.label) for request in requests)
+    exposure, metric = F.col("first_exposure_ds"), F.col("metric_name")
+    return any_of((exposure == day) & (metric == label) for day, label in pairs)
+
+
 def _windows(requests: Sequence[Request]) -> list[AnalysisWindow]:
     """One window for each week that the requests were made in."""
     return list({request.window.end: request.window for request in requests}.values())
@@ -214,8 +223,10 @@ def _apply_thresholds(
     candidates = snapshot(candidates, "candidates")
     is_tested = F.col("request_id").isin(*[request.request_id for request in tested])
     wanted = {peak(r, t): (t.field, r.window.today) for r in tested for t in r.audience.thresholds}
-    devices = candidates.where(is_tested).select("device_id").distinct()
-    peaks = lifetime_peaks(sources.daily, wanted, devices)
+    devices = Lookup.of(candidates.where(is_tested).select("device_id").distinct(), "cohort")
+    # The history is only thinned out, which takes no shuffle. The join waits for a row per device.
+    history = fold_uncorrected_days(devices.narrow(sources.daily, "device_id"), wanted)
+    peaks = devices.join_scan(lifetime_peaks(history, wanted), ["device_id"], "left_semi")
     with_peaks = candidates.where(is_tested).join(peaks, "device_id")
     passing = with_peaks.where(_per_request(tested, passes))
     return candidates.where(~is_tested).union(passing.select(*candidates.columns))
